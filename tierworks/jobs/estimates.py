@@ -25,7 +25,7 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, share: float = 0.002)
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50th, 90th and 99th percentile of the time to reach bronze, per source and month of loading."""
-    return by_source(lambda source: sketches.arrival_delay(read_records(spark, data_dir, source)))
+    return by_source(spark, lambda source: sketches.arrival_delay(read_records(spark, data_dir, source)))
 
 
 def approx_partner_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,17 @@ from tierworks.sources.dataset import read_both_records, read_lines, read_record
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types of each source's landing JSON, discovered from all of its lines."""
-    return by_source(lambda source: landing.infer_fields(read_lines(spark, data_dir, source)))
+    return by_source(spark, lambda source: landing.infer_fields(read_lines(spark, data_dir, source)))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files with extra or missing fields, found before silver drops or nulls them."""
-    return by_source(lambda source: landing.schema_drift(read_lines(spark, data_dir, source), source))
+    return by_source(spark, lambda source: landing.schema_drift(read_lines(spark, data_dir, source), source))
 
 
 def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files delivered again under a new name, which loading each file once does not catch."""
-    return by_source(lambda source: landing.duplicate_files(read_lines(spark, data_dir, source)))
+    return by_source(spark, lambda source: landing.duplicate_files(read_lines(spark, data_dir, source)))
 
 
 def device_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ def date_coverage(
 
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, nulls, distinct values and range of every declared field in silver."""
-    return by_source(lambda source: quality.profile(read_records(spark, data_dir, source), source))
+    return by_source(spark, lambda source: quality.profile(read_records(spark, data_dir, source), source))
 
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, lag and late records of every silver load."""
-    return by_source(lambda source: quality.load_latency(read_records(spark, data_dir, source)))
+    return by_source(spark, lambda source: quality.load_latency(read_records(spark, data_dir, source)))

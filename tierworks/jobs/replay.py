@@ -29,7 +29,11 @@ def fresh_lakehouse(spark: SparkSession) -> Lakehouse:
 def lakehouse_with_history(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> Lakehouse:
     """A fresh lakehouse whose silver starts as the dataset's records."""
     lake = fresh_lakehouse(spark)
-    run_together(partial(import_history, lake, s, read_records(spark, data_dir, s), "history") for s in sources)
+
+    def seed(source: Source) -> None:
+        import_history(lake, source, read_records(spark, data_dir, source), "history")
+
+    run_together(spark, [partial(seed, source) for source in sources])
     return lake
 
 
@@ -45,9 +49,9 @@ def in_batches(rows: DataFrame, time: str, *cutoffs: datetime) -> list[DataFrame
     return [rows.where(start & ~end) for start, end in zip(reached, reached[1:], strict=False)]
 
 
-def by_source(report: Callable[[Source], DataFrame]) -> DataFrame:
+def by_source(spark: SparkSession, report: Callable[[Source], DataFrame]) -> DataFrame:
     """The reports of both sources, made side by side and led by a ``source`` column."""
-    reports = run_together(partial(report, source) for source in SOURCES)
+    reports = run_together(spark, [partial(report, source) for source in SOURCES])
     return union_tagged("source", {source.name: rows for source, rows in zip(SOURCES, reports, strict=True)})
 
 
@@ -59,8 +63,8 @@ class LandingReplay:
     ):
         self.root = work_folder(spark, "landing")
         delivery = batch_number("arrived_at", cutoffs)
-        held = run_together(partial(Deliveries, read_lines(spark, data_dir, source), delivery) for source in sources)
-        self._held = dict(zip(sources, held, strict=True))
+        restores = [partial(Deliveries, read_lines(spark, data_dir, source), delivery) for source in sources]
+        self._held = dict(zip(sources, run_together(spark, restores), strict=True))
         self._delivered = 0
 
     def deliver_next(self) -> None:

@@ -102,6 +102,6 @@ def _replay_silver(
     lake = fresh_lakehouse(spark)
     batches = {s: in_batches(read_records(spark, data_dir, s), "silver_ingestion_time", *cutoffs) for s in sources}
     for number in range(len(cutoffs) + 1):
-        run_together(partial(import_history, lake, s, batches[s][number], f"batch-{number}") for s in sources)
+        run_together(spark, [partial(import_history, lake, s, batches[s][number], f"batch-{number}") for s in sources])
         follow(lake)
     return lake

@@ -1,6 +1,7 @@
 """From landing through bronze into silver and quarantine, each line exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,10 +95,8 @@ def _promote_load(lake: Lakehouse, source: Source, load: Commit, audit: Audit, o
     good = to_silver(rows, source, audit)
     if only_unseen:
         good = unseen_records(good, silver.read(), source)
-    appended, _ = run_together(
-        [
-            lambda: silver.append(good, load.label),
-            lambda: lake.quarantine(source).append(to_quarantine(rows), load.label),
-        ]
-    )
-    return appended
+    writes = [
+        partial(silver.append, good, load.label),
+        partial(lake.quarantine(source).append, to_quarantine(rows), load.label),
+    ]
+    return run_together(lake.spark, writes)[0]

@@ -40,7 +40,7 @@ def publish_gold(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame,
     def rebuild(spec: gold.GoldSpec) -> tuple[str, int]:
         return spec.name, publish(lake, spec, builders[spec](), audit).number
 
-    return dict(run_together(partial(rebuild, spec) for spec in builders))
+    return dict(run_together(lake.spark, [partial(rebuild, spec) for spec in builders]))
 
 
 def register_gold(lake: Lakehouse) -> None:

@@ -56,11 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def run_together(steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
 
     Results come in the order of the steps. A failure is raised after all steps have ended.
     """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(step)) for step in steps]
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

@@ -47,11 +47,11 @@ class Deliveries:
 
 
 def stored_name(file_name: Column) -> Column:
-    """A file name in URL encoding, so that every file system takes it and Spark does not hide it."""
+    """A name that every file system takes: URL-encoded, and led by a tilde if Spark would hide it."""
     encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, r"^_", "%5F"), r"^\.", "%2E")
+    return F.regexp_replace(encoded, "^([_.])", "~$1")
 
 
 def captured_name(file_name: Column) -> Column:
     """The inverse of ``stored_name``."""
-    return F.url_decode(file_name)
+    return F.url_decode(F.regexp_replace(file_name, "^~", ""))

@@ -82,7 +82,7 @@ class Inbox:
             # By default Spark skips a file that is a week older than the newest one, as a restored one is.
             maxFileAge="36500d",
             **self._READ_OPTIONS,
-        ).text(self.folder)
+        ).load(self.folder, "text")
         texts = files.select(
             "value",
             F.col("_metadata.file_path"),
