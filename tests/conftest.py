@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.datasets import write_awkward_dataset
+from tests.datasets import write_awkward_dataset, write_dataset
 from tests.support import session_settings
 from tierworks import Lakehouse, build_session
 from tierworks.operators.skew import MIN_ROWS_SETTING
@@ -32,6 +32,11 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake"))
@@ -48,3 +53,11 @@ def split_small_keys(spark):
 def far_from_utc(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Pago_Pago"}):
         yield
+
+
+@pytest.fixture
+def many_small_tasks(spark):
+    """Keep small shuffles and small files in several partitions, as large ones are."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "4096"}
+    with session_settings(spark, settings):
+        yield

@@ -7,7 +7,7 @@ from tierworks.functions.json_text import field_names, kind_of, tagged_members
 from tierworks.operators.joins import with_group_totals
 from tierworks.operators.timeline import Timeline, count_before
 from tierworks.schemas import Source
-from tierworks.sources.landing import is_json_file
+from tierworks.sources.lines import is_json_file
 
 # Hexadecimal digits of a line's digest that make one summand of a file's fingerprint: 60 bits.
 _DIGEST_DIGITS = 15

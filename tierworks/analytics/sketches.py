@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.functions.dates import record_day, utc_date
-from tierworks.operators.skew import task_count
+from tierworks.operators.skew import frequent_values, task_count
 from tierworks.schemas import DATE, TIME_FIELD
 
 # Distinct-count sketches of 2**14 slots have a standard error of 0.8%.
 _LOG_SLOTS = 14
 # A quantile sketch of this width is off by less than 0.1% of the rank.
 _QUANTILE_WIDTH = 4096
-# A frequent-items sketch with m slots is off by at most 3.5 / m of the rows; this keeps that under a fifth
-# of the share that is looked for.
-_SLOTS_PER_HEAVY_USER = 20
 _GREATEST_BIGINT = (1 << 63) - 1
 
 
@@ -42,24 +39,8 @@ def users_by_period(daily_sketches: DataFrame) -> DataFrame:
 
 
 def heavy_users(devices: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every user with at least ``share`` of the records and none with less than half of that.
-
-    Sketches are merged in two steps, so that no task has to read one from every split of the input.
-    """
-    slots, listed = math.ceil(_SLOTS_PER_HEAVY_USER / share), math.ceil(2 / share)
-    lane = F.pmod(F.spark_partition_id(), F.lit(task_count(devices.sparkSession)))
-    lanes = (
-        devices.dropna(subset="user_id")
-        .select("user_id", lane.alias("lane"))
-        .groupBy("lane")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(user_id, {slots})").alias("sketch"))
-    )
-    merged = lanes.agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"))
-    frequent = merged.dropna(subset="total_rows").select(
-        F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")).alias("user_id", "device_count_estimate"),
-        "total_rows",
-    )
-    return frequent.where(F.col("device_count_estimate") >= 0.75 * share * F.col("total_rows"))
+    """Every user with at least ``share`` of the records and none with less than half of that."""
+    return frequent_values(devices, "user_id", share).toDF("user_id", "device_count_estimate", "total_rows")
 
 
 def arrival_delay(records: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

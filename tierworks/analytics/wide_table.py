@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.operators.joins import fanout_join, lookup_join, rows_per_key
+from tierworks.operators.joins import lookup_join, rows_per_key
 from tierworks.operators.timeline import as_of_join
 from tierworks.schemas import ACTIVE_STATUS, TIME_FIELD
 
@@ -33,14 +33,14 @@ def segment_counts(devices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Pairs, users and active users per manufacturer and plan.
 
     Each side is first reduced to one row per user and value. A joined row is then one user of one segment,
-    and its pairs are a product.
+    its pairs are a product, and no user has more joined rows than the report has lines.
     """
     makers = devices.groupBy("user_id", "manufacturer").agg(F.count("*").alias("device_rows"))
     plans = subscriptions.groupBy("user_id", "plan").agg(
         F.count("*").alias("subscription_rows"), F.bool_or(is_active()).alias("active")
     )
     return (
-        fanout_join(makers, plans, "user_id")
+        makers.join(plans, "user_id")
         .groupBy("manufacturer", "plan")
         .agg(
             F.sum(F.col("device_rows") * F.col("subscription_rows")).alias("obt_rows"),

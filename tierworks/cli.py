@@ -5,17 +5,26 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierworks import Audit, Lakehouse, build_session, run_medallion
+from tierworks.analytics.landing import duplicate_files, infer_fields, schema_drift
 from tierworks.jobs.listing import available_jobs
+from tierworks.operators.frames import union_tagged
 from tierworks.plans import ingest, upkeep
 from tierworks.plans.medallion import STOPS, RunStopped
 from tierworks.plans.publish import expose_silver, register_gold
-from tierworks.schemas import SOURCES
+from tierworks.schemas import SOURCES, Source
+from tierworks.sources.lines import capture_lines
+
+_LANDING_REPORTS = {
+    "fields": lambda lines, _: infer_fields(lines),
+    "drift": schema_drift,
+    "copies": lambda lines, _: duplicate_files(lines),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,15 +67,25 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(spark.sql(options.query), options)
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
+    def report(source: Source) -> DataFrame:
+        lines = capture_lines(spark, f"{options.landing}/{source.name}")
+        return _LANDING_REPORTS[options.report](lines, source)
+
+    _emit(union_tagged("source", {source.name: report(source) for source in SOURCES}), options)
+
+
 def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lakehouse(spark, options.lakehouse)
-    for source in SOURCES:
-        outcome = {
-            "source": source.name,
-            "records_recovered": ingest.replay_quarantine(lake, source, Audit()).count(),
+    lake, audit = Lakehouse(spark, options.lakehouse), Audit()
+    outcome = {
+        source.name: {
+            "records_recovered": ingest.replay_quarantine(lake, source, audit).count(),
             "compacted": upkeep.compact(lake.silver(source), options.file_megabytes << 20) is not None,
         }
-        print(json.dumps(outcome))
+        for source in SOURCES
+    }
+    outcome["obsolete_paths"] = upkeep.obsolete_paths(lake, audit.run_time - timedelta(days=options.keep_days))
+    print(json.dumps(outcome))
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,9 +126,15 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.set_defaults(action=_sql)
 
-    tidy = commands.add_parser("tidy", help="recover what quarantine allows and compact silver")
+    inspect = commands.add_parser("inspect", parents=[result], help="report on the files that wait in landing")
+    inspect.add_argument("report", choices=_LANDING_REPORTS)
+    inspect.add_argument("landing")
+    inspect.set_defaults(action=_inspect)
+
+    tidy = commands.add_parser("tidy", help="replay quarantine, compact silver and list obsolete files")
     tidy.add_argument("lakehouse")
-    tidy.add_argument("--file-megabytes", type=int, default=256)
+    tidy.add_argument("--file-megabytes", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
+    tidy.add_argument("--keep-days", type=float, default=30, help="how long earlier versions stay readable")
     tidy.set_defaults(action=_tidy)
 
     job = commands.add_parser("job", parents=[result], help="run a ready-made job on a dataset")

@@ -47,8 +47,8 @@ _VARIANT_KINDS = {
 
 
 def is_blank(text: Column) -> Column:
-    """Whether the text is empty or holds only spaces, tabs and line ends."""
-    return F.btrim(text, F.lit(" \t\r\n")) == ""
+    """Whether the text is empty or holds only spaces, tabs and line ends. Most lines end the test at once."""
+    return ~(text.startswith("{") | text.rlike(r"[^ \t\r\n]"))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:

@@ -19,7 +19,7 @@ from tierworks.plans.publish import publish, publish_gold, register_gold
 from tierworks.plans.snapshots import PartnershipSnapshots, partnerships_by_load_date
 from tierworks.schemas import DEVICE, SUBSCRIPTION
 from tierworks.sources.dataset import read_both_records, read_lines, read_records
-from tierworks.sources.landing import Load
+from tierworks.sources.lines import Load
 
 
 def gold_obt(spark: SparkSession, data_dir: str, audit: Audit = RUN) -> DataFrame:
@@ -99,9 +99,9 @@ def gold_devices_partition_refresh(
 
 def obt_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
     """Store the wide table as of ``cutoff``, then append only the pairs that later silver rows create."""
-    lake, records = fresh_lakehouse(spark), read_both_records(spark, data_dir)
-    refresh.refresh_wide_table(lake, *(rows.where(F.col("silver_ingestion_time") < cutoff) for rows in records))
-    refresh.refresh_wide_table(lake, *records)
+    lake, silver = fresh_lakehouse(spark), refresh.Sides(*read_both_records(spark, data_dir))
+    refresh.refresh_wide_table(lake, silver, before=cutoff)
+    refresh.refresh_wide_table(lake, silver)
     return refresh.growing_wide_table(lake).read()
 
 

@@ -14,13 +14,14 @@ from tierworks.jobs.terms_sql import (
     good_lines,
     strict_json,
 )
+from tierworks.layers.audit import describe_schema
 from tierworks.schemas import DEVICE, SUBSCRIPTION, Source
 
 
 def _stamped(checked: str, source: Source, run_time: str) -> str:
     return f"""(
     SELECT *, {run_time} AS bronze_ingestion_time, 'demo_users' AS bronze_source_system,
-        '{source.landing_schema.json()}' AS bronze_schema, 'loader' AS bronze_user_name,
+        '{describe_schema(source.landing_schema)}' AS bronze_schema, 'loader' AS bronze_user_name,
         count(*) OVER (PARTITION BY {run_time}) AS bronze_rows_written, 'json' AS bronze_base_format
     FROM {checked} WHERE {IN_BRONZE})"""
 

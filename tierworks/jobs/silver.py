@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierworks.jobs.replay import (
     LANDING_CUTOFF,
@@ -13,12 +14,11 @@ from tierworks.jobs.replay import (
     lakehouse_with_history,
 )
 from tierworks.layers.audit import Audit
-from tierworks.operators.frames import union_tagged
 from tierworks.plans import dimensions, upkeep
 from tierworks.plans.ingest import import_history, ingest
 from tierworks.schemas import DEVICE, INGESTION_TIMES, SUBSCRIPTION
 from tierworks.sources.dataset import read_both_records, read_lines, read_records
-from tierworks.sources.landing import Load
+from tierworks.sources.lines import Load
 
 
 def silver_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def silver_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().select(*DEVICE.fields, *INGESTION_TIMES.names)
 
 
-def silver_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 256 << 20) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: str, target_bytes: int = upkeep.TARGET_FILE_BYTES) -> DataFrame:
     """Silver subscriptions after the small files of their nightly loads are merged into large ones."""
     lake = fresh_lakehouse(spark)
     import_history(lake, SUBSCRIPTION, read_records(spark, data_dir, SUBSCRIPTION), "history", by_load=True)
@@ -39,9 +39,9 @@ def silver_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 25
 def silver_devices_merge(spark: SparkSession, data_dir: str, audit: Audit = RUN) -> DataFrame:
     """Silver devices after inserting only the landing records that it lacked, which are marked."""
     lake = lakehouse_with_history(spark, data_dir, [DEVICE])
-    existing = lake.silver(DEVICE).read()
-    inserted = ingest(lake, DEVICE, Load.of(read_lines(spark, data_dir, DEVICE)), audit, only_unseen=True)
-    return union_tagged("inserted", {False: existing, True: inserted}).select(*DEVICE.fields, "inserted")
+    ingest(lake, DEVICE, Load.of(read_lines(spark, data_dir, DEVICE)), audit, only_unseen=True)
+    from_landing = F.col("file_name").isNotNull()
+    return lake.silver(DEVICE).read().select(*DEVICE.fields, from_landing.alias("inserted"))
 
 
 def subscriptions_current_upsert(

@@ -12,11 +12,11 @@ from tierworks.layers.audit import Audit
 from tierworks.plans.dimensions import current_table
 from tierworks.plans.ingest import import_history, ingest
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.plans.refresh import growing_wide_table, merge_purchase_counts
+from tierworks.plans.refresh import merge_purchase_counts
 from tierworks.schemas import DEVICE, SOURCES, SUBSCRIPTION, Source
 from tierworks.session import run_together
 from tierworks.sources.dataset import read_records
-from tierworks.sources.landing import Load
+from tierworks.sources.lines import Load
 from tierworks.streaming import followers
 from tierworks.streaming.daily_counts import daily_counts, follow_daily_counts
 
@@ -65,7 +65,7 @@ def stream_gold_devices(
 def stream_obt(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = SILVER_BATCHES) -> DataFrame:
     """The wide table, kept current while device and subscription records both arrive as streams."""
     lake = _replay_silver(spark, data_dir, SOURCES, cutoffs, followers.follow_wide_table)
-    return growing_wide_table(lake).read().drop("refresh_no")
+    return followers.streamed_wide_table(lake).read().drop("refresh_no")
 
 
 def stream_daily_device_counts(

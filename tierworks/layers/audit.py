@@ -1,5 +1,6 @@
 """The audit columns with which a run signs the rows of each layer."""
 
+import json
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -29,7 +30,7 @@ class Audit:
             {
                 "bronze_ingestion_time": F.lit(self.run_time),
                 "bronze_source_system": F.lit(self.source_system),
-                "bronze_schema": F.lit(landing_schema.json()),
+                "bronze_schema": F.lit(describe_schema(landing_schema)),
                 "bronze_user_name": F.lit(self.user_name),
                 "bronze_rows_written": F.lit(row_count).cast("bigint"),
                 "bronze_base_format": F.lit("json"),
@@ -41,3 +42,8 @@ class Audit:
 
     def stamp_gold(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("gold_ingestion_time", F.lit(self.run_time))
+
+
+def describe_schema(schema: StructType) -> str:
+    """A JSON object from field to type. Every bronze and silver row carries it, so it is kept short."""
+    return json.dumps({column.name: column.dataType.simpleString() for column in schema}, separators=(",", ":"))

@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tierworks.functions.dates import parse_epoch_millis
 from tierworks.functions.json_text import as_written, field_names, parse_object, parse_variants, variant_as
 from tierworks.layers.audit import Audit
 from tierworks.schemas import TEXT, TIME_FIELD, Source
-from tierworks.sources.landing import Load
+from tierworks.sources.lines import Load
 
 MALFORMED, BAD_TIME = "malformed", "bad_time"
 
@@ -24,20 +25,9 @@ def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
     or a bare 64-bit integer; all its fields are then null. It has a bad time unless the time is null or a
     64-bit integer, bare or quoted. Missing fields are null, and text fields take any JSON value as text.
     """
-
-    def value_of(field: StructField) -> Column:
-        parsed = F.col("_record")[field.name]
-        if field.dataType != TEXT:
-            return parsed
-        return as_written(F.col("raw_line"), field.name, parsed, nested=field.name == TIME_FIELD)
-
-    time = F.col("_record")[TIME_FIELD]
-    bad_time = time.isNotNull() & parse_epoch_millis(time).isNull()
-    fault = F.when(F.col("_record").isNull(), MALFORMED).when(bad_time, BAD_TIME)
+    record, values = _parse_expressions(source)
     # The generator keeps filters on the fields from being pushed below the parse, which would repeat it.
-    record = F.explode(F.array(parse_object(F.col("raw_line"), source.landing_schema)))
-    values = {field.name: value_of(field) for field in source.landing_schema}
-    return lines.withColumn("_record", record).withColumns(values | {"fault": fault}).drop("_record")
+    return lines.withColumn("_record", F.explode(F.array(record))).withColumns(values).drop("_record")
 
 
 def to_bronze(load: Load, source: Source, audit: Audit, max_new_columns: int = 0) -> DataFrame:
@@ -85,3 +75,19 @@ def undeclared_value(bronze: DataFrame, source: Source, field: str, data_type: s
     """An undeclared field of bronze as ``data_type``: null where it is absent or holds another kind."""
     column = column_for(field, source)
     return variant_as(F.col(column), data_type) if column in bronze.columns else F.lit(None).cast(data_type)
+
+
+@cache
+def _parse_expressions(source: Source) -> tuple[Column, dict[str, Column]]:
+    """The parse of ``raw_line``, and the columns made of its result ``_record``. Every load reuses them."""
+    raw_line, record = F.col("raw_line"), F.col("_record")
+
+    def value_of(field: StructField) -> Column:
+        if field.dataType != TEXT:
+            return record[field.name]
+        return as_written(raw_line, field.name, record[field.name], nested=field.name == TIME_FIELD)
+
+    bad_time = record[TIME_FIELD].isNotNull() & parse_epoch_millis(record[TIME_FIELD]).isNull()
+    fault = F.when(record.isNull(), MALFORMED).when(bad_time, BAD_TIME)
+    values = {field.name: value_of(field) for field in source.landing_schema}
+    return parse_object(raw_line, source.landing_schema), values | {"fault": fault}

@@ -1,9 +1,15 @@
-"""Connected components by alternating large-star and small-star passes.
+"""Connected components by alternating two passes over the links.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
-never grows, and long chains collapse in a logarithmic number of passes.
+The scheme is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with its small-star
+pass widened from one node to all links of a partition. The number of links never grows, and long chains
+collapse in a logarithmic number of passes.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +17,56 @@ from tierworks.operators.joins import with_group_totals
 from tierworks.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(``node``, ``root``) for two columns of linked ids; ``root`` is the smallest id of the component.
+def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+    """(``node``, ``root``) for two bigint columns of linked ids; ``root`` is the smallest id of the component.
 
     Roots themselves and unlinked nodes have no row.
     """
     one, other = edges.columns
     ordered = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(ordered.where(F.col("node") > F.col("root")).distinct())
+    links = materialize(ordered.where("node > root").distinct())
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    links = materialize(_merge_within_partitions(links, tasks))
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_merge_within_partitions(_large_star(links), tasks))
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
     around = with_group_totals(_both_ways(links), ["node"], "neighbour", smallest=(F.min, "neighbour"))
-    larger = around.where(F.col("neighbour") > F.col("node"))
-    return larger.select(F.col("neighbour").alias("node"), F.least("node", "smallest").alias("root")).distinct()
+    return around.where("neighbour > node").select("neighbour", F.least("node", "smallest")).toDF("node", "root")
+
+
+def _merge_within_partitions(links: DataFrame, tasks: int) -> DataFrame:
+    """Point every node at the smallest one that it can reach over the links of its partition.
+
+    Rebalancing keeps the links of a node together, unless they are too many for one task.
+    """
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
+        if not pairs:
+            return
+        ids, ends = np.unique(np.hstack(pairs), return_inverse=True)
+        ends, parent = ends.reshape(2, -1), np.arange(len(ids))
+        while ends.size:
+            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(parent, grandparent := parent[parent]):
+                parent = grandparent
+            ends = parent[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        linked = ids != ids[parent]
+        yield pa.record_batch({"node": ids[linked], "root": ids[parent[linked]]})
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    around = with_group_totals(links, ["node"], "root", smallest=(F.min, "root"))
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return around.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return links.hint("rebalance", tasks, "node").mapInArrow(merge, "node bigint, root bigint")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("high"))
-    return nodes.where((F.col("low") < F.col("node")) & (F.col("low") != F.col("high"))).isEmpty()
+    """Whether every node has at most one link to a smaller node, and then no other link at all."""
+    nodes = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("links"))
+    return nodes.where("smallest < node AND links > 1").isEmpty()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "neighbour"))
+    return links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")

@@ -81,17 +81,14 @@ def _grids_of_heavy_keys(left: DataFrame, right: DataFrame, key: str) -> list[tu
     """(key, rows of tiles, columns of tiles) for each key with more than ``piece_size`` pairs."""
     pairs = F.col("left_rows").cast("double") * F.col("right_rows")
     sizes = rows_per_key(left, right, key)
-    total, largest = sizes.agg(F.sum(pairs), F.max(pairs)).first()
-    tile_pairs = piece_size(left.sparkSession, total or 0)
-    if not total or largest <= tile_pairs:
-        return []
+    limited = sizes.withColumn("tile_pairs", piece_size(left.sparkSession, sizes.agg(F.sum(pairs)).scalar()))
 
-    def cuts(own_rows: int, other_rows: int) -> int:
+    def cuts(own_rows: int, other_rows: int, tile_pairs: float) -> int:
         """Square tiles copy the fewest rows, unless the other side is too short to fill one."""
         return math.ceil(own_rows / max(math.sqrt(tile_pairs), tile_pairs / other_rows))
 
-    heavy = sizes.where(pairs > tile_pairs).collect()
-    return [(value, cuts(lefts, rights), cuts(rights, lefts)) for value, lefts, rights in heavy]
+    heavy = limited.where(pairs > F.col("tile_pairs")).collect()
+    return [(value, cuts(lefts, rights, tile), cuts(rights, lefts, tile)) for value, lefts, rights, tile in heavy]
 
 
 def _lay_on_grids(

@@ -11,6 +11,10 @@ _DEFAULT_MIN_ROWS = 250_000
 _PIECES_PER_TASK = 4
 _MAX_BROADCAST_BYTES = 256 << 20
 
+# A frequent-items sketch with m slots is off by at most 3.5 / m of the rows. Spark allows a million slots.
+_SLOTS_PER_FREQUENT_VALUE, _MAX_SLOTS = 20, 1_000_000
+_MERGE_LANES = 512
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle should keep busy."""
@@ -22,24 +26,44 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_TASK * task_count(spark)
 
 
-def piece_size(spark: SparkSession, total: float) -> int:
+def piece_size(spark: SparkSession, total: Column) -> Column:
     """The most of ``total`` rows that one key may bring to a task.
 
     At most ``piece_count`` keys can exceed it, whatever the size of the data. That bounds everything that
     is collected or broadcast about hot keys.
     """
     floor = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    return max(floor, math.ceil(total / piece_count(spark)))
+    return F.greatest(F.lit(floor), total / piece_count(spark))
+
+
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """(``value``, ``estimate``, ``total``) for the non-null values of a column that hold ``share`` of them.
+
+    It takes one scan and shuffles only sketches. No value with that share is missed, none with half of it is
+    listed, and an estimate is off by less than a fifth of it. ``total`` is exact. Sketches are merged in two
+    steps, so that no task has to read one from every split of the input.
+    """
+    slots = min(math.ceil(_SLOTS_PER_FREQUENT_VALUE / share), _MAX_SLOTS)
+    listed = min(math.ceil(2 / share), slots)
+    lanes = (
+        rows.selectExpr(f"`{column}` AS value")
+        .dropna()
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {slots}) AS sketch"))
+    )
+    merged = lanes.selectExpr("sum(rows) AS total", f"approx_top_k_combine(sketch, {slots}) AS sketch").dropna()
+    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS (value, estimate)", "total")
+    return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The non-null keys with more than ``piece_size`` rows, each with the number of pieces it needs."""
-    total = rows.count()
-    size = piece_size(rows.sparkSession, total)
-    if total <= size:
-        return {}
-    hot = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > size)
-    return {value: math.ceil(count / size) for value, count in hot.collect()}
+    spark = rows.sparkSession
+    pieces = F.ceil(F.col("estimate") / piece_size(spark, F.col("total"))).alias("pieces")
+    candidates = frequent_values(rows, key, 1 / piece_count(spark)).select("value", pieces)
+    hot = candidates.where("pieces > 1").toArrow().to_pydict()
+    return dict(zip(hot["value"], hot["pieces"], strict=True))
 
 
 def scatter(rows: DataFrame, pieces: Column | int) -> Column:

@@ -11,7 +11,7 @@ from tierworks.operators.frames import union_all, union_tagged
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BIGINT, SOURCES, Source
 from tierworks.session import materialize
-from tierworks.sources.landing import is_json_file
+from tierworks.sources.lines import is_json_file
 
 
 class UnbalancedLayers(Exception):

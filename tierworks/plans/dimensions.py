@@ -73,12 +73,12 @@ def merge_status_history(lake: Lakehouse, subscriptions: DataFrame, new_subscrip
     So touched subscriptions are derived from their records again, and the others are left as they are.
     """
     history = status_history(lake)
-    revision = len(history.table.commits()) + 1
+    revision = 1 + max((commit.number for commit in history.table.commits()), default=0)
     if revision > 1:
         touched = new_subscriptions.select("uid").distinct()
         needed = subscriptions.select("uid", TIME_FIELD, "id", "plan", "status")
         subscriptions = lookup_join(needed, touched, "uid", "left_semi")
-    history.upsert(status_periods(subscriptions).withColumn("revision", F.lit(revision)))
+    history.upsert_states(status_periods(subscriptions).withColumn("revision", F.lit(revision)))
 
 
 def user_keys(lake: Lakehouse) -> Table:

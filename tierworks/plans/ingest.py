@@ -12,7 +12,8 @@ from tierworks.layers.silver import repair_written_times, to_quarantine, to_silv
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import Source
 from tierworks.session import run_together
-from tierworks.sources.landing import Inbox, Load
+from tierworks.sources.landing import Inbox
+from tierworks.sources.lines import Load
 from tierworks.sources.table import APPEND, Commit
 
 

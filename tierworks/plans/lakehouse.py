@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tierworks.layers.gold import GoldSpec
@@ -24,16 +24,12 @@ class Lakehouse:
         self.root = Storage(spark, root).qualify(root)
         self.database = database or f"gold_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
-    def table(self, path: str, schema: StructType | None = None, partition_by: tuple[str, ...] = ()) -> Table:
+    def table(self, path: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{path}", schema, partition_by)
 
     def bronze(self, source: Source) -> Table:
         return self.table(f"bronze/{source.table}", source.bronze_schema)
 
-    def evolved_bronze(self, source: Source) -> DataFrame:
-        """Bronze with the undeclared columns of all loads; each is null in the loads that lack it."""
-        return self.table(f"bronze/{source.table}").read()
-
     def silver(self, source: Source) -> Table:
         return self.table(f"silver/{source.table}", source.silver_schema)
 

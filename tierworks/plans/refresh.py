@@ -1,12 +1,14 @@
 """Bringing gold up to date from new silver rows alone, at a cost that follows the increment."""
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.layers import gold
 from tierworks.layers.audit import Audit
+from tierworks.operators.frames import union_all
 from tierworks.operators.ranking import rank_by_count
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.plans.publish import publish
@@ -14,44 +16,50 @@ from tierworks.schemas import INT, columns
 from tierworks.sources.table import Commit, Table
 
 _GROWING_OBT = columns(gold.DEVICE_TRAITS, gold.SUBSCRIPTION_TRAITS, refresh_no=INT)
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 
-def growing_wide_table(lake: Lakehouse) -> Table:
-    """The wide table in the form that is appended to. ``refresh_no`` tells which refresh added a pair."""
-    return lake.table("gold/obt_growing", _GROWING_OBT)
+class Sides(NamedTuple):
+    """The two inputs of the wide table."""
 
+    devices: DataFrame
+    subscriptions: DataFrame
 
-def append_new_pairs(
-    lake: Lakehouse, old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame], label: str
-) -> Commit:
+    def where(self, condition: Column) -> "Sides":
+        return Sides(self.devices.where(condition), self.subscriptions.where(condition))
+
+
+def growing_wide_table(lake: Lakehouse, name: str = "obt_refreshed") -> Table:
+    """A wide table that is appended to. ``refresh_no`` tells which refresh added a pair."""
+    return lake.table(f"gold/{name}", _GROWING_OBT)
+
+
+def append_new_pairs(table: Table, old: Sides, new: Sides, label: str) -> Commit:
     """Append each pair with a new device, a new subscription or both, once per ``label``.
 
-    ``old`` and ``new`` are (devices, subscriptions). Old rows are never paired with each other again.
+    Old rows are never paired with each other again.
     """
-    table = growing_wide_table(lake)
     if applied := table.find(label):
         return applied
-    (old_devices, old_subscriptions), (new_devices, new_subscriptions) = old, new
-    pairs = gold.wide_table(new_devices, old_subscriptions.unionByName(new_subscriptions)).unionByName(
-        gold.wide_table(old_devices, new_subscriptions)
-    )
+    with_new_device = gold.wide_table(new.devices, old.subscriptions.unionByName(new.subscriptions))
+    pairs = with_new_device.unionByName(gold.wide_table(old.devices, new.subscriptions))
     return table.append(pairs.withColumn("refresh_no", F.lit(len(table.commits()) + 1)), label)
 
 
-def refresh_wide_table(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame) -> None:
-    """Append the pairs made by silver rows that are newer than any which the last refresh saw."""
-    loaded = F.unix_micros("silver_ingestion_time")
-    newest = devices.select(loaded.alias("at")).union(subscriptions.select(loaded)).agg(F.max("at")).first()[0]
-    if newest is None:
+def refresh_wide_table(lake: Lakehouse, silver: Sides, before: datetime | None = None) -> None:
+    """Append the pairs made by the silver rows loaded since the last refresh, up to ``before`` if it is given."""
+    table, loaded = growing_wide_table(lake), F.col("silver_ingestion_time")
+    if before is None:
+        newest = union_all(side.select(loaded) for side in silver).agg(F.unix_micros(F.max(loaded))).first()[0]
+        end = (newest or 0) + 1
+    else:
+        end = (before - _EPOCH) // timedelta(microseconds=1)
+    start = max((int(commit.label.removeprefix("before-")) for commit in table.commits()), default=None)
+    if start is not None and end <= start:
         return
-    earlier = growing_wide_table(lake).commits()
-    is_new = F.lit(True)
-    if earlier:
-        seen = int(earlier[-1].label.removeprefix("through-"))
-        is_new = F.col("silver_ingestion_time") > F.timestamp_micros(F.lit(seen))
-        newest = max(newest, seen)
-    old = devices.where(~is_new), subscriptions.where(~is_new)
-    append_new_pairs(lake, old, (devices.where(is_new), subscriptions.where(is_new)), f"through-{newest}")
+    is_old = F.lit(False) if start is None else loaded < F.timestamp_micros(F.lit(start))
+    is_new = ~is_old & (loaded < F.timestamp_micros(F.lit(end)))
+    append_new_pairs(table, silver.where(is_old), silver.where(is_new), f"before-{end}")
 
 
 def merge_purchase_counts(lake: Lakehouse, new_subscriptions: DataFrame, audit: Audit, label: str) -> Commit:

@@ -1,21 +1,27 @@
 """Rewrites of stored silver. Each swaps only the files it has to, in one commit, so a stop loses nothing."""
 
 import math
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierworks.layers.gold import GOLD_TABLES
 from tierworks.operators.joins import lookup_join
 from tierworks.operators.skew import scatter
+from tierworks.plans.lakehouse import Lakehouse
+from tierworks.schemas import SOURCES
 from tierworks.session import materialize
 from tierworks.sources.table import Commit, Table
 
+TARGET_FILE_BYTES = 128 << 20
+
 # Files above this share of the target size are not worth rewriting.
 _FULL_ENOUGH = 0.75
 
 
-def compact(silver: Table, target_bytes: int = 256 << 20) -> Commit | None:
+def compact(silver: Table, target_bytes: int = TARGET_FILE_BYTES) -> Commit | None:
     """Merge the small files into fewer of about ``target_bytes``, changing no row; None if that gains nothing.
 
     The new files follow the order of loading, so that readers of recent loads can still skip the others.
@@ -56,3 +62,9 @@ def remove_replayed_loads(silver: Table) -> Commit | None:
         return None
     rows = silver.read_paths(paths)
     return silver.replace(paths, with_first_append(rows).where(~is_replay).select(*rows.columns))
+
+
+def obsolete_paths(lake: Lakehouse, keep_since: datetime) -> list[str]:
+    """The silver and gold paths that no version since ``keep_since`` reads. Removing them is up to the caller."""
+    tables = [lake.silver(source) for source in SOURCES] + [lake.gold(spec).versions for spec in GOLD_TABLES]
+    return [path for table in tables for path in table.obsolete_paths(table.version_at(keep_since))]

@@ -36,8 +36,10 @@ class PublishedTable:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 
     def unregister(self) -> None:
-        """Forget the name. The table is external, so its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        """Forget the name and keep the files. A managed table would lose them, so it is refused."""
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not an external table")
+        self.spark.sql(f"DROP TABLE {self.name}")
 
     def publish(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Overwrite the whole table, unless ``label`` was published before."""

@@ -25,22 +25,24 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> Commit:
         """Update known keys and insert new ones, unless the batch ``label`` was applied before."""
-        live = self.table.live_commits()
-        if not live:
-            return self.table.overwrite(self.combine(changes), label)
-        if self._worth_rewriting(live[0], live[1:]):
+        if self._rewrite_is_due():
             return self.table.overwrite(self.combine(self.table.read().unionByName(changes)), label)
         return self.table.append(self.combine(changes), label)
 
+    def upsert_states(self, states: DataFrame) -> None:
+        """Like ``upsert``, for rows that are one state per key already and are too costly to compute twice."""
+        self.table.append(states)
+        if len(self.table.live_commits()) > 1 and self._rewrite_is_due():
+            self.table.overwrite(self.read())
+
     def read(self, version: int | None = None) -> DataFrame:
         rows = self.table.read(version)
         return self.combine(rows) if len(self.table.live_commits(version)) > 1 else rows
 
-    def _worth_rewriting(self, base: Commit, pending: list[Commit]) -> bool:
-        base_bytes = self.table.storage.size(base.folder)
-        pending_bytes = sum(self.table.storage.size(commit.folder) for commit in pending)
+    def _rewrite_is_due(self) -> bool:
+        base, *pending = [self.table.storage.size(commit.folder) for commit in self.table.live_commits()] or [0]
         return (
-            base_bytes <= self.small_table_bytes
-            or pending_bytes >= self.max_pending_share * base_bytes
+            base <= self.small_table_bytes
+            or sum(pending) >= self.max_pending_share * base
             or len(pending) >= self.max_pending_batches
         )

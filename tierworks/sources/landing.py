@@ -1,98 +1,60 @@
 """Landing folders: each ``*.json`` file is read once and moved to history after its rows are stored."""
 
 from collections.abc import Callable, Container
-from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierworks.functions.json_text import document_records, is_blank
+from tierworks.functions.json_text import is_blank
 from tierworks.operators.skew import fits_broadcast
-from tierworks.schemas import BIGINT, LANDING_LINES, TEXT, columns
+from tierworks.schemas import TEXT, columns
+from tierworks.sources import lines
 from tierworks.sources.batches import drain
+from tierworks.sources.lines import Load
 from tierworks.sources.storage import Bookmark, Storage
 from tierworks.sources.table import Table
 
-# One row per load and split of a file: what was read, and what is needed to number its lines.
-_RECEIPTS = columns(
-    load=TEXT, file_path=TEXT, file_name=TEXT, split_start=BIGINT, line_shift=BIGINT, filled_lines=BIGINT
-)
-_RECEIPT_BYTES = 1024
-
-
-def is_json_file() -> Column:
-    """Whether ``file_name`` is one to load. Anything else, such as ``x.json.tmp``, is an unfinished upload."""
-    return F.col("file_name").endswith(".json")
-
-
-@dataclass(frozen=True)
-class Load:
-    """Non-blank landing lines that enter bronze together. A load with a ``label`` enters only once."""
-
-    lines: DataFrame
-    row_count: int
-    label: str | None = None
-
-    @classmethod
-    def of(cls, lines: DataFrame, label: str | None = None) -> "Load":
-        """The load made of any rows with ``file_name``, ``line_no``, ``arrived_at`` and ``raw_line``."""
-        loadable = lines.where(is_json_file() & ~is_blank(F.col("raw_line")))
-        return cls(loadable, loadable.count(), label)
-
-
-def split_documents(documents: DataFrame) -> DataFrame:
-    """Turn whole JSON files into landing lines: one per array element, numbered from 1.
-
-    A lone object is one element. Any other file stays whole as line 0, which then fails validation.
-    """
-    records = documents.withColumn("records", document_records(F.col("raw_text")))
-    elements = F.posexplode(F.coalesce("records", F.array("raw_text"))).alias("place", "raw_line")
-    split = records.withColumn("first", F.col("records").isNotNull().cast("bigint")).select("*", elements)
-    return split.withColumn("line_no", F.col("place") + F.col("first")).select(*LANDING_LINES.names)
+_RECEIPTS = columns(lines.SPLITS, load=TEXT)
+# A receipt is a path, which object stores limit to 1,024 bytes, a name and a few numbers.
+_RECEIPT_BYTES = 1500
 
 
 class Inbox:
     """A landing ``folder`` of files with one JSON object per line, in subfolders or not.
 
-    Files must appear whole, for instance by renaming them to ``*.json`` after the upload. What has been read
-    and archived is kept in the folder ``state``.
+    Files must appear whole, for instance by being renamed to ``*.json`` after the upload. The folder ``state``
+    keeps the progress, and a receipt for every split of a file that a load has read.
     """
 
     _READ_OPTIONS = {"lineSep": "\n"}
 
-    def __init__(self, spark: SparkSession, folder: str, history: str, state: str, max_load_files: int = 100_000):
+    def __init__(self, spark: SparkSession, folder: str, history: str, state: str):
         self._spark = spark
         self._storage = Storage(spark, folder)
         self.folder = self._storage.qualify(folder)
         self.history = history
-        self._max_load_files = max_load_files
         self._checkpoints = f"{state}/checkpoints"
         self._receipts = Table(spark, f"{state}/receipts", _RECEIPTS)
         self._archived = Bookmark(spark, f"{state}/archived")
 
-    def drain(self, handle: Callable[[Load], object]) -> None:
-        """Hand over all files not read before, in one or more loads. A missing or empty folder gives none."""
+    def drain(self, handle: Callable[[Load], object], files_per_load: int = 100_000) -> None:
+        """Hand over all files not read before, in as many loads as it takes. A missing folder is empty."""
         if not self._storage.exists(self.folder):
             return
-        files = self._spark.readStream.options(
+        reader = self._spark.readStream.options(
             pathGlobFilter="*.json",
             recursiveFileLookup="true",
-            maxFilesPerTrigger=self._max_load_files,
+            maxFilesPerTrigger=files_per_load,
             # By default Spark skips a file that is a week older than the newest one, as a restored one is.
             maxFileAge="36500d",
             **self._READ_OPTIONS,
-        ).load(self.folder, "text")
-        texts = files.select(
-            "value",
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
         # Archiving leaves only unread files behind, so a fresh checkpoint follows it. The list of known files
         # stays as small as one increment, and a name can be used again.
         checkpoint = f"{self._checkpoints}/{self._archived.position()}"
-        drain(texts, checkpoint, lambda batch, label: handle(self._load(batch, label)))
+        texts = lines.with_origin(reader.load(self.folder, "text"))
+        drain(texts, checkpoint, lambda batch, label: handle(self._load(lines.with_serials(batch), label)))
 
     def archive(self, stored_loads: Container[str]) -> int:
         """Move the files of the loads with these labels to ``history/<label>/`` and count them."""
@@ -110,36 +72,19 @@ class Inbox:
         self._archived.advance(waiting[-1].number)
         return moved
 
-    def _load(self, batch: DataFrame, label: str) -> Load:
-        """Number the lines without shuffling them, even where many tasks share one large file.
-
-        A batch keeps its splits and their order from one pass to the next. The first pass counts the lines
-        of each split, and the second shifts each line's serial number by what came before its split.
-        """
-        texts = batch.withColumn("serial", F.monotonically_increasing_id())
-        receipts = self._write_receipts(texts, label)
-        splits, filled_lines = receipts.agg(F.count("*"), F.sum("filled_lines")).first()
-        shifts = receipts.select("file_path", "split_start", "file_name", "line_shift")
-        if fits_broadcast(splits, _RECEIPT_BYTES):
-            shifts = F.broadcast(shifts)
-        lines = (
-            texts.where(~is_blank(F.col("value")))
-            .join(shifts, ["file_path", "split_start"], "left")
-            .withColumns({"line_no": F.col("serial") + F.col("line_shift"), "raw_line": F.col("value")})
-        )
-        return Load(lines.select(*LANDING_LINES.names), filled_lines or 0, label)
+    def _load(self, texts: DataFrame, label: str) -> Load:
+        """Number the lines. A batch of a stream keeps its splits, so it need not be stored in between."""
+        receipts, totals = self._write_receipts(texts, label)
+        if fits_broadcast(totals["splits"], _RECEIPT_BYTES):
+            receipts = F.broadcast(receipts)
+        filled = texts.where(~is_blank(F.col("raw_line")))
+        return Load(lines.number_lines(filled, receipts), totals["filled_lines"] or 0, label)
 
-    def _write_receipts(self, texts: DataFrame, label: str) -> DataFrame:
-        splits = texts.groupBy("file_path", "split_start").agg(
-            F.count("*").alias("lines"),
-            F.count_if(~is_blank(F.col("value"))).alias("filled_lines"),
-            F.max("serial").alias("last_serial"),
-        )
-        last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-        receipts = splits.withColumns(
-            {"load": F.lit(label), "file_name": file_name_of("file_path"), "line_shift": last_line - F.col("last_serial")}
-        )
-        return self._receipts.read_commits([self._receipts.append(receipts.select(*_RECEIPTS.names))])
+    def _write_receipts(self, texts: DataFrame, label: str) -> tuple[DataFrame, dict[str, int]]:
+        totals = Observation()
+        splits = lines.measure_splits(texts).withColumn("load", F.lit(label))
+        observed = splits.observe(totals, F.count("*").alias("splits"), F.sum("filled_lines").alias("filled_lines"))
+        return self._receipts.read_commits([self._receipts.append(observed)]), totals.get
 
 
 class ExportInbox(Inbox):
@@ -147,20 +92,7 @@ class ExportInbox(Inbox):
 
     _READ_OPTIONS = {"wholetext": "true"}
 
-    def _load(self, batch: DataFrame, label: str) -> Load:
-        self._write_receipts(batch.withColumn("serial", F.lit(1)), label)
-        documents = batch.withColumns({"file_name": file_name_of("file_path"), "raw_text": F.col("value")})
-        return Load.of(split_documents(documents), label)
-
-
-def count_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line_count`` of every ``file_name`` below a folder, whatever its ending."""
-    folders = [folder] if Storage(spark, folder).exists(folder) else []
-    lines = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-    by_path = lines.groupBy("_metadata.file_path").count()
-    return by_path.groupBy(file_name_of("file_path").alias("file_name")).agg(F.sum("count").alias("line_count"))
-
-
-def file_name_of(url: Column | str) -> Column:
-    """The plain name of the file at a URL such as ``_metadata.file_path``."""
-    return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B")))
+    def _load(self, texts: DataFrame, label: str) -> Load:
+        self._write_receipts(texts, label)
+        documents = texts.withColumns({"file_name": lines.file_name_of("file_path"), "raw_text": F.col("raw_line")})
+        return Load.of(lines.split_documents(documents), label)

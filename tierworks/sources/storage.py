@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from datetime import datetime, timezone
 from itertools import islice
 from typing import NamedTuple
 
@@ -57,6 +58,10 @@ class Storage:
         """The bytes stored at or below a path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def modified(self, path: str) -> datetime:
+        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -12,9 +12,10 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierworks.sources.storage import Storage
@@ -36,15 +37,9 @@ class Commit:
 
 
 class Table:
-    """The table stored at ``location``. Without a ``schema``, the stored files supply it."""
+    """The table stored at ``location``. Written rows must have the columns of ``schema`` and may have more."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | None = None,
-        partition_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.storage = Storage(spark, location)
         self.location = self.storage.qualify(location)
@@ -77,12 +72,17 @@ class Table:
         if not paths:
             return self._no_rows()
         layout = {"basePath": self.location} if self.partition_by else {"recursiveFileLookup": "true"}
-        reader = self.spark.read.options(**layout)
-        if self.schema is None:
-            return reader.option("mergeSchema", "true").parquet(*paths)
-        rows = reader.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.options(**layout).schema(self.schema).parquet(*paths)
         return rows.select(*self.schema.names) if self.partition_by else rows
 
+    def read_all_columns(self) -> DataFrame:
+        """The rows with the further columns of all writes, each null where a write did not have it."""
+        paths = self.paths()
+        samples = [file.path for path in paths for file in islice(self.storage.data_files(path), 1)]
+        stored = self.spark.read.parquet(*samples, mergeSchema=True).schema if samples else []
+        schema = StructType([*self.schema, *(field for field in stored if field.name not in self.schema.names)])
+        return Table(self.spark, self.location, schema, self.partition_by).read_paths(paths)
+
     def stream_appends(self, max_batch_bytes: int = 1 << 40) -> DataFrame:
         """Appended rows as a stream. Rewrites, such as compaction, do not deliver their rows again."""
         reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes)
@@ -126,6 +126,17 @@ class Table:
 
         return [path for commit in live for path in remaining(commit.folder)]
 
+    def obsolete_paths(self, oldest_version: int) -> list[str]:
+        """What neither ``oldest_version`` nor a later one reads, for the storage's owner to remove."""
+        live = self.live_commits(oldest_version)
+        overwritten = [commit.folder for commit in self.commits() if live and commit.number < live[0].number]
+        return overwritten + list(filter(self.storage.exists, self._replaced_by(live)))
+
+    def version_at(self, time: datetime) -> int:
+        """The version that was the newest at a time, by the storage's clock; 0 before the first write."""
+        earlier = (commit for commit in reversed(self.commits()) if self.storage.modified(commit.folder) <= time)
+        return next((commit.number for commit in earlier), 0)
+
     def discard_replaced(self) -> list[str]:
         """Remove the replaced files and folders that this object wrote; versions that held them are lost.
 
@@ -164,7 +175,8 @@ class Table:
 
         hidden, folder = f"{self.location}/.{name}", f"{self.location}/{name}"
         if rows is not None:
-            self._write(self._conform(rows, files_by), hidden, (*self.partition_by, *files_by))
+            self._check_columns(rows)
+            rows.write.parquet(hidden, partitionBy=[*self.partition_by, *files_by])
         if kind == REPLACE:
             relative = [path.removeprefix(f"{self.location}/") for path in replaced]
             self.storage.write_text(f"{hidden}/{_REPLACED_PATHS}", json.dumps(relative))
@@ -172,19 +184,11 @@ class Table:
         self._written_here.add(folder)
         return Commit(number, kind, label, folder)
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        rows.write.parquet(folder, partitionBy=list(partition_by))
-
-    def _conform(self, rows: DataFrame, files_by: Sequence[str]) -> DataFrame:
-        """Refuse rows that could not be read back with the table's schema."""
-        if self.schema is not None:
-            given = {name: data_type for name, data_type in rows.dtypes if name not in files_by}
-            wrong = [f.simpleString() for f in self.schema if given.get(f.name) != f.dataType.simpleString()]
-            if wrong:
-                raise ValueError(f"rows for {self.location} lack the columns {', '.join(wrong)}")
-        return rows
+    def _check_columns(self, rows: DataFrame) -> None:
+        given = {field.simpleString() for field in rows.schema}
+        if lacking := [field.simpleString() for field in self.schema if field.simpleString() not in given]:
+            raise ValueError(f"rows for {self.location} lack the columns {', '.join(lacking)}")
 
     def _no_rows(self) -> DataFrame:
-        if self.schema is None:
-            raise FileNotFoundError(f"nothing is stored at {self.location}")
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

@@ -14,9 +14,10 @@ from tierworks.layers import gold
 from tierworks.layers.audit import Audit
 from tierworks.plans.dimensions import upsert_current
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.plans.refresh import append_new_pairs, merge_device_counts, merge_purchase_counts
+from tierworks.plans.refresh import Sides, append_new_pairs, growing_wide_table, merge_device_counts, merge_purchase_counts
 from tierworks.schemas import BOOLEAN, DEVICE, SUBSCRIPTION, Source, columns
 from tierworks.sources.batches import drain
+from tierworks.sources.table import Table
 
 _PAIRED_RECORDS = columns(gold.DEVICE_TRAITS, gold.SUBSCRIPTION_TRAITS, is_device=BOOLEAN)
 
@@ -56,7 +57,7 @@ def streamed_device_days(lake: Lakehouse) -> DataFrame:
 
 
 def follow_wide_table(lake: Lakehouse) -> None:
-    """Append the pairs that new records of either side make to the growing wide table.
+    """Append the pairs that new records of either side make to a wide table.
 
     Both streams share one checkpoint, so every batch has a definite past. A join of two streams would keep
     all rows of a hot user in one partition of its state; this join is an ordinary one and can split them.
@@ -67,16 +68,22 @@ def follow_wide_table(lake: Lakehouse) -> None:
     )
     paired = lake.table("state/paired_records", _PAIRED_RECORDS)
 
-    def sides(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return records.where("is_device"), records.where("NOT is_device")
+    def sides(records: DataFrame) -> Sides:
+        return Sides(records.where("is_device"), records.where("NOT is_device"))
 
     def pair_up(batch: DataFrame, label: str) -> None:
         arrival = paired.append(batch, label)
-        append_new_pairs(lake, sides(paired.read(arrival.number - 1)), sides(paired.read_commits([arrival])), label)
+        old, new = paired.read(arrival.number - 1), paired.read_commits([arrival])
+        append_new_pairs(streamed_wide_table(lake), sides(old), sides(new), label)
 
     arrivals = devices.unionByName(subscriptions, allowMissingColumns=True).dropna(subset="user_id")
     drain(arrivals, lake.checkpoint("wide_table"), pair_up)
 
 
+def streamed_wide_table(lake: Lakehouse) -> Table:
+    """The wide table that ``follow_wide_table`` writes."""
+    return growing_wide_table(lake, "obt_streamed")
+
+
 def _streamed_days_folder(lake: Lakehouse) -> str:
     return f"{lake.root}/gold/devices_streamed"
