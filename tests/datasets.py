@@ -56,7 +56,8 @@ ODD_TIMES += ['"0001-01-01"', '"1582-10-10"', '"9999-12-31T23:59:59Z"', '"2024-0
 ODD_TIMES += ['"2024-03-01T10:00:60Z"', '"2024-03-01T10:00:00.5Z"', '"2024-03-01 "', '"2024-03-01T10:20:30"']
 ODD_LINES += [f'{{"user_id":7,"{TIME_FIELD}":{time}}}' for time in ODD_TIMES]
 
-FILE_NAMES = ["plain.json", "_hidden.json", ".json", "a b+c%20:[x]*.json", "\u00e9/\u5c9a=1.json", "x.json.tmp", "Y.JSON"]
+FILE_NAMES = ["plain.json", "_hidden.json", ".json", "a b+c%20:[x]*.json", "\u00e9/\u5c9a=1.json"]
+FILE_NAMES += ["x.json.tmp", "Y.JSON", "z.json.gz"]
 
 ODD_DOCUMENTS = ["", " \n", "[]", " [\n] ", "{}", "null", "7", '[{"id":1},{"id":2}', '[{"id":1}] x', '[{"id":1},]']
 ODD_DOCUMENTS += ['{"id":1}\n{"id":2}', '{"id":1},{"id":2}', '[{"id":1}],[{"id":2}]', '[{"uid":"],[\\""},{"id":2}]']
@@ -109,10 +110,10 @@ def _record(chance, source):
 
 
 def _silver_rows(chance, source):
-    rows = []
+    rows, lags = [], [timedelta(0), timedelta(microseconds=-1), timedelta(hours=9, microseconds=7)]
     for _ in range(400):
         loaded = utc(2024, 2, 23) + timedelta(days=chance.choice([-70, -25, -24, -23, -3, -1, 0, 2, 5]))
-        lag = chance.choices([timedelta(0), timedelta(microseconds=-1), timedelta(hours=9, microseconds=7)], [50, 1, 9])[0]
+        lag = chance.choices(lags, [50, 1, 9])[0]
         row = _record(chance, source) | {"bronze_ingestion_time": loaded, "silver_ingestion_time": loaded + lag}
         rows += [row] * chance.choice([1, 1, 1, 2, 3])
     return rows

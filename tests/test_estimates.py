@@ -71,7 +71,8 @@ def test_arrival_delay(spark, data_dir):
 
 def test_partner_reach(spark, data_dir):
     def users_by(column, table):
-        sql = f"SELECT {column}, list(user_id) FROM {table} WHERE {column} IS NOT NULL AND user_id IS NOT NULL GROUP BY 1"
+        known = f"{column} IS NOT NULL AND user_id IS NOT NULL"
+        sql = f"SELECT {column}, list(user_id) FROM {table} WHERE {known} GROUP BY 1"
         return {value: set(users) for (value,), (users,) in exact(data_dir, sql, 1).items()}
 
     methods, platforms = users_by("payment_method", "subscription_records"), users_by("platform", "device_records")

@@ -14,7 +14,7 @@ from tierworks.layers import gold
 from tierworks.plans.accounting import UnbalancedLayers, reconcile, table_sizes
 from tierworks.plans.ingest import append_bronze, archive, ingest, promote
 from tierworks.plans.medallion import STOPS, DateCheck, RunStopped
-from tierworks.sources.deliveries import Deliveries
+from tierworks.sources.deliveries import restore_files
 from tierworks.sources.lines import Load, capture_lines
 from tierworks.sources.storage import Storage
 
@@ -156,10 +156,11 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, lake, tmp_
 
 def test_captured_lines_and_restored_files_make_a_round_trip(spark, tmp_path):
     captured = lines(spark, ["one", "", "tw\ro", " é ", ""]).union(lines(spark, ["x"], "b.tmp"))
-    Deliveries(captured).release(str(tmp_path / "whole"))
-    assert bag(capture_lines(spark, str(tmp_path / "whole")).drop("arrived_at")) == bag(captured.drop("arrived_at"))
+    restore_files(captured, str(tmp_path / "100% whole"))
+    recaptured = capture_lines(spark, str(tmp_path / "100% whole"))
+    assert bag(recaptured.drop("arrived_at")) == bag(captured.drop("arrived_at"))
 
-    Deliveries(captured, piece_lines=2).release(str(tmp_path / "pieces"))
+    restore_files(captured, str(tmp_path / "pieces"), piece_lines=2)
     assert len(list((tmp_path / "pieces").rglob("a.json"))) == 3
     assert bag(capture_lines(spark, str(tmp_path / "pieces")), "raw_line") == bag(captured, "raw_line")
 

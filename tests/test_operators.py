@@ -12,7 +12,7 @@ from tierworks.operators.frames import literal_frame
 from tierworks.operators.joins import fanout_join, lookup_join, with_group_totals
 from tierworks.operators.ranking import number_rows, rank_by_count, top_ranks
 from tierworks.operators.skew import hot_keys
-from tierworks.operators.timeline import Timeline, as_of_join, count_before, greatest_before, least_after
+from tierworks.operators.timeline import Timeline, as_of_join, following, position, previous
 from tierworks.schemas import BIGINT, columns
 
 pytestmark = pytest.mark.usefixtures("split_small_keys")
@@ -92,12 +92,10 @@ def test_rows_are_numbered_across_many_ranges(spark):
 def test_timeline_scans_across_the_slices_of_a_hot_key(spark):
     times = {1: list(range(-900, 900, 3)), 2: [-(2**63), 5, 2**63 - 1]}
     rows = frame(spark, "key time", [(key, time) for key in times for time in times[key]])
-    time = F.col("time")
-    scanned = Timeline(rows, "key", "time").scan(
-        rows, earlier=count_before(), previous=greatest_before(time), following=least_after(time)
-    )
-    assert set(bag(scanned.fillna({"earlier": 0}))) == {
-        (key, time, at, [None, *history][at], [*history, None][at + 1])
+    time, timeline = F.col("time"), Timeline(rows, "key", "time")
+    scanned = timeline.scan(timeline.slice(rows), number=position(), before=previous(time), after=following(time))
+    assert set(bag(scanned, "key", "time", "number", "before", "after")) == {
+        (key, time, at + 1, [None, *history][at], [*history, None][at + 1])
         for key, history in times.items()
         for at, time in enumerate(history)
     }

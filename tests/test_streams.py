@@ -1,6 +1,5 @@
 """A stream gives the same table after a replayed batch, an idle restart and a compaction of silver."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,34 +17,43 @@ REPORT = {"id": 1, "uid": "a", "user_id": 1, "dt_current_timestamp": 4_102_444_7
 LATE_REPORT = REPORT | {"id": 2, "user_id": 2, "dt_current_timestamp": 0}
 BATCHES = [[REPORT, {}], [REPORT, LATE_REPORT], [REPORT]]
 
+
+def devices(lake):
+    return lake.silver(DEVICE).stream_appends()
+
+
+def subscriptions(lake):
+    return lake.silver(SUBSCRIPTION).stream_appends()
+
+
 FOLLOWERS = {
     "purchase_counts": (
-        partial(followers.follow_purchase_counts, audit=AUDIT),
+        lambda lake: followers.follow_purchase_counts(lake, subscriptions(lake), AUDIT),
         lambda lake: bag(lake.gold(gold.PARTNERSHIPS).read(), "payment_method", "purchases_per_user_id"),
         {("Card", 4): 1, (None, 1): 1},
     ),
     "device_ranking": (
-        partial(followers.follow_device_ranking, audit=AUDIT),
+        lambda lake: followers.follow_device_ranking(lake, devices(lake), AUDIT),
         lambda lake: bag(lake.gold(gold.DEVICE_RANKING).read(), "user_id", "device_count", "rank"),
         {(1, 3, 1): 1, (2, 1, 2): 1, (None, 1, 2): 1},
     ),
     "current_state": (
-        partial(followers.follow_current_state, source=DEVICE),
+        lambda lake: followers.follow_current_state(lake, devices(lake), DEVICE),
         lambda lake: bag(current_table(lake, DEVICE).read(), "uid", "user_id", "reports"),
         {("a", 1, 4): 1},
     ),
     "device_days": (
-        partial(followers.follow_device_days, audit=AUDIT),
+        lambda lake: followers.follow_device_days(lake, devices(lake), AUDIT),
         lambda lake: bag(followers.streamed_device_days(lake), "year"),
         {2099: 3, 1970: 1, None: 1},
     ),
     "wide_table": (
-        followers.follow_wide_table,
+        lambda lake: followers.follow_wide_table(lake, devices(lake), subscriptions(lake)),
         lambda lake: bag(followers.streamed_wide_table(lake).read(), "user_id"),
         {1: 9, 2: 1},
     ),
     "daily_counts": (
-        follow_daily_counts,
+        lambda lake: follow_daily_counts(lake, devices(lake)),
         lambda lake: bag(daily_counts(lake).read(), "records", "unique_records"),
         {(3, 1): 1, (1, 1): 2},
     ),
@@ -79,5 +87,5 @@ def test_every_batch_takes_effect_once(spark, lake, name):
 def test_a_pair_appears_whichever_side_comes_first(spark, lake, order):
     for number, source in enumerate(order):
         import_history(lake, source, records(spark, source, [REPORT]), f"batch-{number}")
-        followers.follow_wide_table(lake)
+        followers.follow_wide_table(lake, devices(lake), subscriptions(lake))
     assert followers.streamed_wide_table(lake).read().count() == 2

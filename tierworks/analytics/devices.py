@@ -8,9 +8,7 @@ from tierworks.layers.gold import device_counts
 from tierworks.operators.components import connected_components
 from tierworks.operators.joins import lookup_join, null_safe_join, with_group_totals
 from tierworks.operators.ranking import count_levels, top_ranks
-
-# What senders write when a device has no serial number.
-PLACEHOLDER_SERIALS = ("", "UNKNOWN", "00000000000000")
+from tierworks.schemas import PLACEHOLDER_SERIALS
 
 _WEEK = 7
 
@@ -67,7 +65,8 @@ def daily_activity(devices: DataFrame) -> DataFrame:
         )
     )
     covered = spans.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-    on_the_day = (F.sum(F.when(F.col("later") == 0, F.col(name))).alias(name) for name in ("records", "users", "new_users"))
+    own_counts = ("records", "users", "new_users")
+    on_the_day = (F.sum(F.when(F.col("later") == 0, F.col(name))).alias(name) for name in own_counts)
     days = covered.groupBy(F.date_add("visited", "later").alias("dt_current"))
     return days.agg(*on_the_day, F.sum("users").alias("users_7d")).dropna(subset="records")
 

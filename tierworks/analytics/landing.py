@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierworks.functions.json_text import field_names, kind_of, tagged_members
 from tierworks.operators.joins import with_group_totals
-from tierworks.operators.timeline import Timeline, count_before
+from tierworks.operators.timeline import Timeline, position
 from tierworks.schemas import Source
 from tierworks.sources.lines import is_json_file
 
@@ -43,8 +43,8 @@ def schema_drift(lines: DataFrame, source: Source) -> DataFrame:
     declared = F.lit(source.fields)
     mentions = shapes.withColumn("field", F.explode(F.array_union("names", declared)))
     fields = mentions.groupBy("file_name", "field").agg(
-        F.sum("count").alias("examined"),
-        F.sum(F.when(F.array_contains("names", F.col("field")), F.col("count")).otherwise(0)).alias("objects_with_field"),
+        F.expr("sum(count) AS examined"),
+        F.expr("sum(if(array_contains(names, field), count, 0)) AS objects_with_field"),
     )
     # A declared field is looked for in every object, so its tally is the size of the file.
     sized = with_group_totals(fields, ["file_name"], "field", file_objects=(F.max, "examined"))
@@ -74,9 +74,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
 
 def _last_entries(members: Column) -> Column:
+    """The entries of a parsed object, without those whose name comes again."""
     names, entries = F.map_keys(members), F.map_entries(members)
-    is_last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]))
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(is_last)
+    last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
 
 
 def _numbered_without_gaps(lines: DataFrame) -> DataFrame:
@@ -84,5 +85,5 @@ def _numbered_without_gaps(lines: DataFrame) -> DataFrame:
     complete = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
     if lines.groupBy("file_name").agg(complete.alias("complete")).where("NOT complete").isEmpty():
         return lines
-    counted = Timeline(lines, "file_name", "line_no").scan(lines, earlier=count_before())
-    return counted.withColumn("line_no", F.coalesce("earlier", F.lit(0)) + 1)
+    timeline = Timeline(lines, "file_name", "line_no")
+    return timeline.scan(timeline.slice(lines), place=position()).withColumn("line_no", F.col("place"))

@@ -35,9 +35,9 @@ def score_active_probability(training: DataFrame, unseen: DataFrame) -> DataFram
 
     Values are hashed to features, so there is no vocabulary to grow and new values can be scored.
     """
-    outcomes = F.stack(F.lit(2), F.lit(1.0), "active", F.lit(0.0), F.col("records") - F.col("active"))
-    tallies = training.groupBy(*_FEATURES).agg(F.sum("records").alias("records"), F.sum("active_records").alias("active"))
-    weighted = materialize(tallies.select(*_FEATURES, outcomes.alias("label", "weight")).where("weight > 0"))
+    outcomes = "stack(2, 1D, active_records, 0D, records - active_records) AS (label, weight)"
+    labelled = training.selectExpr(*_FEATURES, outcomes).where("weight > 0")
+    weighted = materialize(labelled.groupBy(*_FEATURES, "label").agg(F.sum("weight").alias("weight")))
     if weighted.isEmpty():
         return unseen.withColumn("active_probability", F.lit(0.5))
 

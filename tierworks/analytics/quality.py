@@ -1,48 +1,84 @@
 """Checks on silver: its values, its calendar and how late its records are."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tierworks.functions.dates import record_day
-from tierworks.operators.frames import union_tagged
-from tierworks.schemas import BIGINT, TEXT, TIME_FIELD, Source
+from tierworks.functions.dates import record_day, utc_date
+from tierworks.operators.frames import literal_frame, union_all, union_tagged
+from tierworks.operators.joins import with_group_totals
+from tierworks.schemas import BIGINT, DEVICE, PLACEHOLDER_SERIALS, STATUSES, TEXT, TIME_FIELD, Source, columns
+
+# The first millisecond of the year 2000. A clock that is unset, or that counts seconds, stays below it.
+_EARLIEST_PLAUSIBLE_MS = 946_684_800_000
 
 
 def profile(records: DataFrame, source: Source) -> DataFrame:
-    """The type, nulls, exact number of distinct values and range of each declared field, in one scan."""
-
-    def cells(value_of, weight: int) -> Column:
-        return F.inline(
-            F.array(
-                *(
-                    F.struct(
-                        F.lit(at).alias("at"),
-                        (value_of(field.name) if field.dataType == BIGINT else F.lit(None)).cast(BIGINT).alias("number"),
-                        (value_of(field.name) if field.dataType == TEXT else F.lit(None)).cast(TEXT).alias("text"),
-                        F.lit(weight).alias("weight"),
-                    )
-                    for at, field in enumerate(source.declared)
-                )
-            )
+    """The type, nulls, exact number of distinct values and range of each declared field.
+
+    The fields of one type are stacked and counted by value, so each column is read once.
+    """
+
+    def of_type(data_type: DataType) -> DataFrame:
+        names = [field.name for field in source.declared if field.dataType == data_type]
+        values = records.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+        # A null that counts for nothing keeps the columns of an empty table in the report.
+        schema = columns(column_name=TEXT, value=data_type, count=BIGINT)
+        padded = values.union(literal_frame(records.sparkSession, [(name, None, 0) for name in names], schema))
+        return padded.groupBy("column_name").agg(
+            F.lit(data_type.simpleString()).alias("data_type"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").cast(TEXT).alias("min_value"),
+            F.max("value").cast(TEXT).alias("max_value"),
         )
 
-    # A weightless null in every column keeps the columns of an empty table in the report.
-    padding = records.sparkSession.range(1, numPartitions=1).select(cells(lambda _: F.lit(None), 0))
-    all_cells = records.select(cells(F.col, 1)).union(padding)
-    values = all_cells.groupBy("at", "number", "text").agg(F.sum("weight").alias("rows"))
-    is_null = F.col("number").isNull() & F.col("text").isNull()
-    types = [field.dataType.simpleString() for field in source.declared]
-    return values.groupBy("at").agg(
-        F.get(F.lit(source.fields), "at").alias("column_name"),
-        F.get(F.lit(types), "at").alias("data_type"),
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.coalesce(F.min("number").cast(TEXT), F.min("text")).alias("min_value"),
-        F.coalesce(F.max("number").cast(TEXT), F.max("text")).alias("max_value"),
-    ).drop("at")
+    return union_all(map(of_type, dict.fromkeys(field.dataType for field in source.declared)))
+
+
+def standard_rules(source: Source) -> dict[str, str]:
+    """Faults that validation lets through: for each rule, the SQL condition under which a record breaks it."""
+    texts = [field.name for field in source.declared if field.dataType == TEXT]
+    rules = {
+        "missing_user": "user_id IS NULL",
+        "missing_uid": "uid IS NULL",
+        "missing_time": f"{TIME_FIELD} IS NULL",
+        "time_before_2000": f"{TIME_FIELD} < {_EARLIEST_PLAUSIBLE_MS}",
+        "time_after_arrival": f"{TIME_FIELD} > unix_millis(bronze_ingestion_time)",
+        "empty_text": " OR ".join(f"{name} IN ('', 'null')" for name in texts),
+        "padded_text": " OR ".join(f"{name} != trim({name})" for name in texts),
+    }
+    if source is DEVICE:
+        return rules | {"placeholder_serial": f"serial_number IN {PLACEHOLDER_SERIALS}"}
+    return rules | {"unknown_status": f"status NOT IN {STATUSES}"}
+
+
+def rule_violations(records: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Per date of loading and rule, the records and how many of them break it. All rules share one scan."""
+    loads = records.groupBy(utc_date("silver_ingestion_time").alias("load_date"))
+    broken = (F.count_if(F.expr(condition)).alias(rule) for rule, condition in rules.items())
+    counts = loads.agg(F.count("*").alias("records"), *broken)
+    by_rule = counts.unpivot(["load_date", "records"], list(rules), "rule", "violations")
+    return by_rule.select("load_date", "rule", "records", "violations")
+
+
+def spelling_variants(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The values of text columns that differ from a commoner one only in case, outer spaces or Unicode form.
+
+    Gold compares text exactly, so each of them splits off a group of its own there. ``usual_value`` is the
+    spelling with the most records; among equals, the smallest by code point.
+    """
+    cells = records.unpivot([], list(names), "column_name", "value").dropna()
+    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("records"))
+    meanings = counts.withColumn("meaning", F.collate(F.trim("value"), "UNICODE_CI"))
+    commonest = (F.min, F.struct(-F.col("records"), "value"))
+    compared = with_group_totals(meanings, ["column_name", "meaning"], "value", usual=commonest)
+    variants = compared.selectExpr("column_name", "value", "usual.value AS usual_value", "records")
+    return variants.where("value != usual_value")
 
 
 def date_coverage(devices: DataFrame, subscriptions: DataFrame, first: date, last: date) -> DataFrame:

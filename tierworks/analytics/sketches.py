@@ -19,7 +19,8 @@ _GREATEST_BIGINT = (1 << 63) - 1
 def daily_user_sketches(devices: DataFrame) -> DataFrame:
     """Per record ``day``: the number of records with a user and a HyperLogLog sketch of these ``users``."""
     dated = devices.select(record_day().alias("day"), "user_id").dropna()
-    return dated.groupBy("day").agg(F.count("*").alias("records"), F.hll_sketch_agg("user_id", _LOG_SLOTS).alias("users"))
+    users = F.hll_sketch_agg("user_id", _LOG_SLOTS).alias("users")
+    return dated.groupBy("day").agg(F.count("*").alias("records"), users)
 
 
 def merge_daily_sketches(sketches: DataFrame) -> DataFrame:

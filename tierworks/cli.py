@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierworks import Audit, Lakehouse, build_session, run_medallion
 from tierworks.analytics.landing import duplicate_files, infer_fields, schema_drift
+from tierworks.analytics.quality import rule_violations, standard_rules
 from tierworks.jobs.listing import available_jobs
 from tierworks.operators.frames import union_tagged
 from tierworks.plans import ingest, upkeep
+from tierworks.plans.accounting import gold_freshness, table_sizes
 from tierworks.plans.medallion import STOPS, RunStopped
 from tierworks.plans.publish import expose_silver, register_gold
 from tierworks.schemas import SOURCES, Source
@@ -75,6 +77,19 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(union_tagged("source", {source.name: report(source) for source in SOURCES}), options)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = Lakehouse(spark, options.lakehouse, options.database)
+    silver = {source: lake.silver(source).read() for source in SOURCES}
+    if options.report == "sizes":
+        report = table_sizes(lake)
+    elif options.report == "freshness":
+        report = gold_freshness(lake, *silver.values())
+    else:
+        violations = {source.name: rule_violations(rows, standard_rules(source)) for source, rows in silver.items()}
+        report = union_tagged("source", violations).where("violations > 0")
+    _emit(report, options)
+
+
 def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
     lake, audit = Lakehouse(spark, options.lakehouse), Audit()
     outcome = {
@@ -131,6 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     inspect.add_argument("landing")
     inspect.set_defaults(action=_inspect)
 
+    audit = commands.add_parser("audit", parents=[catalog, result], help="report on the stored tables")
+    audit.add_argument("report", choices=("sizes", "freshness", "rules"))
+    audit.add_argument("lakehouse")
+    audit.set_defaults(action=_audit)
+
     tidy = commands.add_parser("tidy", help="replay quarantine, compact silver and list obsolete files")
     tidy.add_argument("lakehouse")
     tidy.add_argument("--file-megabytes", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)

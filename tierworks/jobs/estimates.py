@@ -13,7 +13,8 @@ from tierworks.sources.keyed import KeyedTable
 def approx_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct device users per day, per month and overall, within 5%, from stored daily summaries."""
     daily = sketches.daily_user_sketches(read_records(spark, data_dir, DEVICE))
-    summaries = KeyedTable(fresh_lakehouse(spark).table("gold/daily_users", daily.schema), sketches.merge_daily_sketches)
+    table = fresh_lakehouse(spark).table("gold/daily_users", daily.schema)
+    summaries = KeyedTable(table, sketches.merge_daily_sketches)
     summaries.upsert(daily)
     return sketches.users_by_period(summaries.read())
 

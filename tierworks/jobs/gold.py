@@ -13,7 +13,7 @@ from tierworks.layers import gold
 from tierworks.layers.audit import Audit
 from tierworks.operators.joins import null_safe_join
 from tierworks.plans import refresh
-from tierworks.plans.accounting import gold_partition_sizes
+from tierworks.plans.accounting import gold_freshness, gold_partition_sizes
 from tierworks.plans.ingest import ingest
 from tierworks.plans.publish import publish, publish_gold, register_gold
 from tierworks.plans.snapshots import PartnershipSnapshots, partnerships_by_load_date
@@ -76,6 +76,15 @@ def gold_rank_version_diff(
     return rank_changes(ranking.versions.read(first.number), ranking.read())
 
 
+def gold_freshness_audit(
+    spark: SparkSession, data_dir: str, audit: Audit = RUN, cutoff: datetime = SILVER_CUTOFF
+) -> DataFrame:
+    """Publish gold as of ``cutoff`` and measure how far each table has fallen behind today's silver."""
+    lake, silver = fresh_lakehouse(spark), refresh.Sides(*read_both_records(spark, data_dir))
+    publish_gold(lake, *silver.where(F.col("silver_ingestion_time") < cutoff), replace(audit, run_time=cutoff))
+    return gold_freshness(lake, *silver)
+
+
 def gold_snapshot_retention(spark: SparkSession, data_dir: str, keep_days: int = 30) -> DataFrame:
     """Store a snapshot of partnerships for every date with a load, expire the old ones and read the rest."""
     snapshots = PartnershipSnapshots(fresh_lakehouse(spark))
@@ -94,7 +103,9 @@ def gold_devices_partition_refresh(
     refresh.refresh_device_days(lake, devices, cutoff, audit)
     added = F.col("gold_ingestion_time") == audit.run_time
     days = lake.gold(gold.DEVICES).read().groupBy(gold.partition_day().alias("dt_current"))
-    return days.agg(F.count_if(~added).alias("rows_before"), F.count("*").alias("rows_after"), F.bool_or(added).alias("refreshed"))
+    return days.agg(
+        F.count_if(~added).alias("rows_before"), F.count("*").alias("rows_after"), F.bool_or(added).alias("refreshed")
+    )
 
 
 def obt_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:

@@ -76,3 +76,18 @@ SELECT payment_method, count(*) AS purchases_per_user_id, count(*) FILTER (lande
     UNION ALL SELECT payment_method, true FROM {GOOD_SUBSCRIPTIONS})
 GROUP BY payment_method
 """
+
+_IS_OLD = f"silver_ingestion_time < {SILVER_CUTOFF}"
+
+FRESHNESS = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, coalesce(sum(due), 0)::BIGINT AS silver_total,
+    coalesce(sum(held), 0)::BIGINT AS gold_total, count(*) AS group_count,
+    count(*) FILTER (held < due) AS stale_groups
+    FROM (SELECT count(*) AS due, count(*) FILTER ({published}) AS held FROM {rows} GROUP BY {key})"""
+    for table, rows, key, published in [
+        ("obt", f"({PAIRS_BY_REFRESH})", "user_id", "refresh_no = 1"),
+        ("partnerships", "subscription_records", "payment_method", _IS_OLD),
+        ("devices_count_by_users", "device_records", "user_id", _IS_OLD),
+        ("devices", DATED_DEVICES, "dt_current", _IS_OLD),
+    ]
+)

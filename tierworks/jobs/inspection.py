@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierworks.analytics import landing, quality
 from tierworks.jobs.replay import by_source
 from tierworks.plans.publish import expose_silver, view_dates
-from tierworks.schemas import DEVICE, SUBSCRIPTION
+from tierworks.schemas import DEVICE, SUBSCRIPTION, Source
 from tierworks.sources.dataset import read_both_records, read_lines, read_records
 
 
@@ -60,3 +60,21 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, lag and late records of every silver load."""
     return by_source(spark, lambda source: quality.load_latency(read_records(spark, data_dir, source)))
+
+
+def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each day's loads break each quality rule, to see when a sender went wrong."""
+
+    def violations(source: Source) -> DataFrame:
+        return quality.rule_violations(read_records(spark, data_dir, source), quality.standard_rules(source))
+
+    return by_source(spark, violations)
+
+
+def silver_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of plans, payment methods, platforms and the like, each with the usual one to map it to."""
+
+    def variants(source: Source) -> DataFrame:
+        return quality.spelling_variants(read_records(spark, data_dir, source), source.categories)
+
+    return by_source(spark, variants)

@@ -92,3 +92,42 @@ FROM (
     FROM {BOTH_RECORDS})
 GROUP BY ALL
 """
+
+VIOLATIONS_BY_RULE = f"""
+WITH records AS (
+    SELECT *, dt_current_timestamp AS ms, [uid, manufacturer, model, platform, serial_number, plan, status,
+        payment_method, payment_term, subscription_term] AS texts
+    FROM {BOTH_RECORDS}
+), checks AS (
+    SELECT source, timezone('UTC', silver_ingestion_time)::DATE AS load_date, unnest([
+        ('missing_user', user_id IS NULL),
+        ('missing_uid', uid IS NULL),
+        ('missing_time', ms IS NULL),
+        ('time_before_2000', ms < epoch_ms(TIMESTAMP '2000-01-01')),
+        ('time_after_arrival', ms > epoch_us(bronze_ingestion_time) // 1000),
+        ('empty_text', list_has_any(texts, ['', 'null'])),
+        ('padded_text', len([text FOR text IN texts IF text LIKE ' %' OR text LIKE '% ']) > 0),
+        if(source = 'device',
+            ('placeholder_serial', serial_number IN ('', 'UNKNOWN', '00000000000000')),
+            ('unknown_status', status NOT IN ('Active', 'Cancelled', 'Paused', 'Pending', 'Overdue')))]) AS outcome
+    FROM records
+)
+SELECT source, load_date, outcome[1] AS rule, count(*) AS records, count(*) FILTER (outcome[2]) AS violations
+FROM checks GROUP BY ALL
+"""
+
+_CATEGORY_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{source.name}' AS source, '{name}' AS column_name, {name} AS value, count(*) AS records
+    FROM {source.name}_records GROUP BY {name}"""
+    for source in SOURCES
+    for name in source.categories
+)
+
+SPELLING_VARIANTS = f"""
+SELECT source, column_name, value,
+    first(value) OVER (
+        PARTITION BY source, column_name, lower(nfc_normalize(trim(value, ' '))) ORDER BY records DESC, value
+    ) AS usual_value,
+    records
+FROM ({_CATEGORY_COUNTS}) QUALIFY value != usual_value
+"""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import SOURCES, Source
 from tierworks.session import run_together, work_folder
 from tierworks.sources.dataset import read_lines, read_records
-from tierworks.sources.deliveries import Deliveries
+from tierworks.sources.deliveries import restore_files
+from tierworks.sources.storage import Storage
 
 # Defaults that make the jobs repeatable: the run, and where landing and silver divide into old and new.
 RUN = Audit(datetime(2024, 3, 5, 6, tzinfo=timezone.utc))
@@ -23,6 +25,7 @@ SILVER_CUTOFF = datetime(2024, 2, 23, tzinfo=timezone.utc)
 
 
 def fresh_lakehouse(spark: SparkSession) -> Lakehouse:
+    """An empty lakehouse below ``spark.checkpoint.dir``."""
     return Lakehouse(spark, work_folder(spark, "lakehouse"))
 
 
@@ -37,16 +40,15 @@ def lakehouse_with_history(spark: SparkSession, data_dir: str, sources: Sequence
     return lake
 
 
-def batch_number(time: Column | str, cutoffs: Sequence[datetime]) -> Column:
-    """How many of the cutoffs a time has reached."""
-    time = F.col(time) if isinstance(time, str) else time
-    return sum(((time >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
+def batch_number(time: str, cutoffs: Sequence[datetime]) -> Column:
+    """How many of the cutoffs the column ``time`` has reached."""
+    return sum(((F.col(time) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
 
 
 def in_batches(rows: DataFrame, time: str, *cutoffs: datetime) -> list[DataFrame]:
     """All rows, divided at ascending cutoffs: those before the first, those before the next, and the rest."""
     reached = [F.lit(True), *(F.col(time) >= cutoff for cutoff in cutoffs), F.lit(False)]
-    return [rows.where(start & ~end) for start, end in zip(reached, reached[1:], strict=False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
 def by_source(spark: SparkSession, report: Callable[[Source], DataFrame]) -> DataFrame:
@@ -56,19 +58,46 @@ def by_source(spark: SparkSession, report: Callable[[Source], DataFrame]) -> Dat
 
 
 class LandingReplay:
-    """A landing area at ``root`` that receives the dataset's files, one delivery more than ``cutoffs``."""
+    """A landing area at ``root`` that receives the dataset's files in deliveries, divided at ``cutoffs``."""
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, sources: Sequence[Source], cutoffs: Sequence[datetime] = ()
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, sources: Sequence[Source], cutoffs: Sequence[datetime] = ()):
         self.root = work_folder(spark, "landing")
-        delivery = batch_number("arrived_at", cutoffs)
-        restores = [partial(Deliveries, read_lines(spark, data_dir, source), delivery) for source in sources]
-        self._held = dict(zip(sources, run_together(spark, restores), strict=True))
-        self._delivered = 0
+
+        def hold_back(source: Source) -> HeldBatches:
+            batches = HeldBatches(spark, f"{self.root}/{source.name}")
+            batches.hold_files(read_lines(spark, data_dir, source), batch_number("arrived_at", cutoffs))
+            return batches
+
+        self._deliveries = run_together(spark, [partial(hold_back, source) for source in sources])
 
     def deliver_next(self) -> None:
         """Put the next delivery of every source into its landing folder; after the last, nothing."""
-        for source, deliveries in self._held.items():
-            deliveries.release(f"{self.root}/{source.name}", self._delivered)
-        self._delivered += 1
+        for batches in self._deliveries:
+            batches.release_next()
+
+
+class HeldBatches:
+    """Input that is written aside in one pass, and then appears in ``folder`` one numbered batch at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder, self._held = folder, work_folder(spark, "held")
+        self._storage = Storage(spark, folder)
+        self._storage.make_folder(folder)
+        self._released = 0
+
+    def hold_files(self, lines: DataFrame, batch: Column) -> None:
+        """Restore landing lines to their files."""
+        restore_files(lines, self._held, F.concat(F.lit("batch="), batch.cast("string")))
+
+    def hold_stream(self, rows: DataFrame, batch: Column, names: Sequence[str]) -> DataFrame:
+        """Store the named columns of the rows, and return the stream in which released batches arrive."""
+        rows.select(*names, batch.alias("batch")).write.parquet(self._held, partitionBy="batch")
+        reader = rows.sparkSession.readStream.schema(rows.select(*names).schema)
+        return reader.parquet(self._folder, recursiveFileLookup=True)
+
+    def release_next(self) -> None:
+        """Move the next batch into the folder. A batch without rows brings nothing."""
+        batch = f"batch={self._released}"
+        if self._storage.exists(f"{self._held}/{batch}"):
+            self._storage.move(f"{self._held}/{batch}", f"{self._folder}/{batch}")
+        self._released += 1

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierworks.analytics import devices, payments, wide_table
-from tierworks.operators.frames import union_tagged
+from tierworks.analytics import devices, lifecycle, payments, wide_table
+from tierworks.jobs.replay import by_source
 from tierworks.schemas import DEVICE, SUBSCRIPTION
 from tierworks.sources.dataset import read_both_records, read_records
 
@@ -16,11 +16,8 @@ def obt_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def obt_unmatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both sources that the wide table leaves out, and why."""
     device_records, subscription_records = read_both_records(spark, data_dir)
-    left_out = {
-        DEVICE.name: wide_table.unmatched_records(device_records, subscription_records),
-        SUBSCRIPTION.name: wide_table.unmatched_records(subscription_records, device_records),
-    }
-    return union_tagged("source", left_out)
+    sides = {DEVICE: (device_records, subscription_records), SUBSCRIPTION: (subscription_records, device_records)}
+    return by_source(spark, lambda source: wide_table.unmatched_records(*sides[source]))
 
 
 def obt_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +63,18 @@ def partnerships_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each payment method has and how many purchases they make."""
     return payments.purchases_per_user(read_records(spark, data_dir, SUBSCRIPTION))
+
+
+def subscription_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscriptions moved from each status to each other one per month: churn, pauses and returns."""
+    return lifecycle.status_transitions(read_records(spark, data_dir, SUBSCRIPTION))
+
+
+def subscriptions_active_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of active subscriptions of each plan from day to day, with those that started and ended."""
+    return lifecycle.active_by_day(read_records(spark, data_dir, SUBSCRIPTION))
+
+
+def device_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every handover of a device from one account to another, recognised by its serial number."""
+    return lifecycle.owner_changes(read_records(spark, data_dir, DEVICE))

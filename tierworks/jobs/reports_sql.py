@@ -111,3 +111,43 @@ FROM (
     WHERE user_id IS NOT NULL GROUP BY ALL)
 GROUP BY payment_method
 """
+
+
+def _changes(records: str, key: str, *state: str) -> str:
+    winner_first = ", ".join(f"{name} DESC NULLS LAST" for name in ("id", *state))
+    return f"""(
+    SELECT *, row_number() OVER history AS report_no,
+        {", ".join(f"lag({name}) OVER history AS old_{name}" for name in state)}
+    FROM (
+        SELECT *, {RECORD_DAY} AS change_date FROM {records} WHERE {key} IS NOT NULL AND change_date IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {key}, dt_current_timestamp ORDER BY {winner_first}) = 1)
+    WINDOW history AS (PARTITION BY {key} ORDER BY dt_current_timestamp)
+    QUALIFY report_no = 1 OR {" OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in state)})"""
+
+
+STATUS_TRANSITIONS = f"""
+SELECT date_trunc('month', change_date)::DATE AS month_start, old_status AS from_status, status AS to_status,
+    count(*) AS transitions, count(DISTINCT uid) AS subscriptions
+FROM {_changes("subscription_records", "uid", "status")} WHERE report_no > 1 GROUP BY ALL
+"""
+
+ACTIVE_SUBSCRIPTIONS = f"""
+WITH periods AS (
+    SELECT plan, status, change_date AS first_day,
+        lead(change_date) OVER (PARTITION BY uid ORDER BY dt_current_timestamp) AS last_day
+    FROM {_changes("subscription_records", "uid", "plan", "status")} QUALIFY status = 'Active'
+), days AS (SELECT plan, first_day AS day FROM periods UNION SELECT plan, last_day FROM periods)
+SELECT days.plan, day AS change_date, count(*) FILTER (first_day = day) AS started,
+    count(*) FILTER (last_day = day) AS ended,
+    count(*) FILTER (last_day > day OR last_day IS NULL) AS active_subscriptions
+FROM days JOIN periods ON days.plan IS NOT DISTINCT FROM periods.plan AND first_day <= day GROUP BY ALL
+"""
+
+_OWNED_DEVICES = """(
+    SELECT * FROM device_records
+    WHERE user_id IS NOT NULL AND serial_number NOT IN ('', 'UNKNOWN', '00000000000000'))"""
+
+OWNER_CHANGES = f"""
+SELECT serial_number, dt_current_timestamp AS changed_at_ms, old_user_id AS from_user_id, user_id AS to_user_id
+FROM {_changes(_OWNED_DEVICES, "serial_number", "user_id")} WHERE report_no > 1
+"""

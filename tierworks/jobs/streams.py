@@ -1,20 +1,28 @@
 """Jobs that feed the dataset to streams in three batches. Each stream stops after a batch and then resumes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierworks.jobs.replay import LANDING_CUTOFF, RUN, SILVER_CUTOFF, LandingReplay, fresh_lakehouse, in_batches
+from tierworks.jobs.replay import (
+    LANDING_CUTOFF,
+    RUN,
+    SILVER_CUTOFF,
+    HeldBatches,
+    LandingReplay,
+    batch_number,
+    fresh_lakehouse,
+)
 from tierworks.layers import gold
 from tierworks.layers.audit import Audit
 from tierworks.plans.dimensions import current_table
-from tierworks.plans.ingest import import_history, ingest
+from tierworks.plans.ingest import ingest
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.plans.refresh import merge_purchase_counts
-from tierworks.schemas import DEVICE, SOURCES, SUBSCRIPTION, Source
-from tierworks.session import run_together
+from tierworks.schemas import DEVICE, INGESTION_TIMES, SUBSCRIPTION, TIME_FIELD, Source
+from tierworks.session import run_together, work_folder
 from tierworks.sources.dataset import read_records
 from tierworks.sources.lines import Load
 from tierworks.streaming import followers
@@ -43,28 +51,40 @@ def stream_landing_to_partnerships(
         merge_purchase_counts(lake, ingest(lake, SUBSCRIPTION, load, audit), audit, load.label)
 
     _replay_landing(lake, data_dir, SUBSCRIPTION, cutoffs, count_purchases)
-    return lake.gold(gold.PARTNERSHIPS).versions.read().select("payment_method", "purchases_per_user_id")
+    return lake.gold(gold.PARTNERSHIPS).read().select("payment_method", "purchases_per_user_id")
 
 
 def stream_device_rank(
     spark: SparkSession, data_dir: str, audit: Audit = RUN, cutoffs: Sequence[datetime] = SILVER_BATCHES
 ) -> DataFrame:
     """Device counts per user and their ranking, kept current as silver grows."""
-    lake = _replay_silver(spark, data_dir, [DEVICE], cutoffs, partial(followers.follow_device_ranking, audit=audit))
+    follow = partial(followers.follow_device_ranking, audit=audit)
+    lake = _replay_silver(spark, data_dir, {DEVICE: ["user_id"]}, cutoffs, follow)
     return lake.gold(gold.DEVICE_RANKING).read().select("user_id", "device_count", "rank")
 
 
+def stream_partnerships(
+    spark: SparkSession, data_dir: str, audit: Audit = RUN, cutoffs: Sequence[datetime] = SILVER_BATCHES
+) -> DataFrame:
+    """Purchases per payment method, kept current as silver grows."""
+    follow = partial(followers.follow_purchase_counts, audit=audit)
+    lake = _replay_silver(spark, data_dir, {SUBSCRIPTION: ["payment_method"]}, cutoffs, follow)
+    return lake.gold(gold.PARTNERSHIPS).read().select("payment_method", "purchases_per_user_id")
+
+
 def stream_gold_devices(
     spark: SparkSession, data_dir: str, audit: Audit = RUN, cutoffs: Sequence[datetime] = SILVER_BATCHES
 ) -> DataFrame:
     """Gold devices, with each new silver row streamed into the partition of its own day."""
-    lake = _replay_silver(spark, data_dir, [DEVICE], cutoffs, partial(followers.follow_device_days, audit=audit))
+    streamed = {DEVICE: [*gold.DEVICE_TRAITS.names, TIME_FIELD, *INGESTION_TIMES.names]}
+    lake = _replay_silver(spark, data_dir, streamed, cutoffs, partial(followers.follow_device_days, audit=audit))
     return followers.streamed_device_days(lake).drop("gold_ingestion_time")
 
 
 def stream_obt(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = SILVER_BATCHES) -> DataFrame:
     """The wide table, kept current while device and subscription records both arrive as streams."""
-    lake = _replay_silver(spark, data_dir, SOURCES, cutoffs, followers.follow_wide_table)
+    streamed = {DEVICE: gold.DEVICE_TRAITS.names, SUBSCRIPTION: ["user_id", *gold.SUBSCRIPTION_TRAITS.names]}
+    lake = _replay_silver(spark, data_dir, streamed, cutoffs, followers.follow_wide_table)
     return followers.streamed_wide_table(lake).read().drop("refresh_no")
 
 
@@ -72,15 +92,16 @@ def stream_daily_device_counts(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = SILVER_BATCHES
 ) -> DataFrame:
     """Streamed device records per day and platform, with and without redelivered ones."""
-    return daily_counts(_replay_silver(spark, data_dir, [DEVICE], cutoffs, follow_daily_counts)).read()
+    lake = _replay_silver(spark, data_dir, {DEVICE: ["id", "platform", TIME_FIELD]}, cutoffs, follow_daily_counts)
+    return daily_counts(lake).read()
 
 
 def stream_current_devices(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = SILVER_BATCHES
 ) -> DataFrame:
     """Each device's latest owner and software version, upserted from the stream of reports."""
-    lake = _replay_silver(spark, data_dir, [DEVICE], cutoffs, partial(followers.follow_current_state, source=DEVICE))
-    return current_table(lake, DEVICE).read()
+    follow = partial(followers.follow_current_state, source=DEVICE)
+    return current_table(_replay_silver(spark, data_dir, {DEVICE: DEVICE.fields}, cutoffs, follow), DEVICE).read()
 
 
 def _replay_landing(
@@ -95,13 +116,20 @@ def _replay_landing(
 def _replay_silver(
     spark: SparkSession,
     data_dir: str,
-    sources: Sequence[Source],
+    streamed_columns: Mapping[Source, Sequence[str]],
     cutoffs: Sequence[datetime],
-    follow: Callable[[Lakehouse], None],
+    follow: Callable[..., None],
 ) -> Lakehouse:
-    lake = fresh_lakehouse(spark)
-    batches = {s: in_batches(read_records(spark, data_dir, s), "silver_ingestion_time", *cutoffs) for s in sources}
-    for number in range(len(cutoffs) + 1):
-        run_together(spark, [partial(import_history, lake, s, batches[s][number], f"batch-{number}") for s in sources])
-        follow(lake)
+    """A fresh lakehouse for which ``follow(lake, *streams)`` was run after each batch of silver records."""
+    lake, batch = fresh_lakehouse(spark), batch_number("silver_ingestion_time", cutoffs)
+    feeds = {source: HeldBatches(spark, work_folder(spark, "feed")) for source in streamed_columns}
+
+    def stream_of(source: Source) -> DataFrame:
+        return feeds[source].hold_stream(read_records(spark, data_dir, source), batch, streamed_columns[source])
+
+    streams = run_together(spark, [partial(stream_of, source) for source in feeds])
+    for _ in range(len(cutoffs) + 1):
+        for feed in feeds.values():
+            feed.release_next()
+        follow(lake, *streams)
     return lake

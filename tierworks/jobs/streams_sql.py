@@ -33,3 +33,7 @@ CURRENT_DEVICES = f"""
 SELECT {DEVICE_FIELDS}, count(*) OVER (PARTITION BY uid) AS reports FROM device_records WHERE uid IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY uid ORDER BY {latest_first(DEVICE_FIELDS)}) = 1
 """
+
+PURCHASES_BY_METHOD = """
+SELECT payment_method, count(*) AS purchases_per_user_id FROM subscription_records GROUP BY payment_method
+"""

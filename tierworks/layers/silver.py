@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tierworks.functions.dates import parse_written_time
 from tierworks.layers.audit import Audit
 from tierworks.layers.bronze import BAD_TIME, parse_lines
-from tierworks.operators.joins import null_safe_join
-from tierworks.operators.skew import fits_broadcast
+from tierworks.operators.joins import null_safe_join, possible_matches
+from tierworks.operators.skew import HASH_ENTRY_BYTES, fits_broadcast
 from tierworks.schemas import QUARANTINE, TIME_FIELD, Source
 
-_HASH_ENTRY_BYTES = 48
-
 
 def to_silver(bronze: DataFrame, source: Source, audit: Audit) -> DataFrame:
     """The good bronze rows with fixed, typed columns."""
@@ -42,9 +40,8 @@ def unseen_records(arrivals: DataFrame, silver: DataFrame, source: Source) -> Da
     rows that can be equal, and only those are shuffled for the exact comparison.
     """
     held = silver.select(*source.fields)
-    if fits_broadcast(arrivals.count(), _HASH_ENTRY_BYTES):
-        hashes = arrivals.select(F.xxhash64(*source.fields).alias("_hash"))
-        held = held.join(F.broadcast(hashes), F.xxhash64(*source.fields) == F.col("_hash"), "left_semi")
+    if fits_broadcast(arrivals.count(), HASH_ENTRY_BYTES):
+        held = possible_matches(held, arrivals, source.fields)
 
     trail = F.struct(*(name for name in arrivals.columns if name not in source.fields))
     distinct = arrivals.groupBy(*source.fields).agg(F.min(trail).alias("_trail"))

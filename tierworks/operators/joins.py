@@ -6,43 +6,82 @@ aggregate on the join key, and it cannot see a key whose small inputs multiply i
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tierworks.operators.frames import literal_frame
-from tierworks.operators.skew import hot_keys, piece_count, piece_size, scatter, task_count
+from tierworks.operators.skew import (
+    HASH_ENTRY_BYTES,
+    HotKeys,
+    fits_broadcast,
+    hot_keys,
+    piece_count,
+    piece_size,
+    scatter,
+    task_count,
+)
 from tierworks.schemas import INT, columns
 
-_TILE = ("_row", "_column")
+_SALTS = ("_left_salt", "_right_salt")
+
+
+class _Split(NamedTuple):
+    """Into how many pieces each side of a hot key is cut. Every left piece meets every right piece once."""
+
+    key: object
+    left_pieces: int
+    right_pieces: int
 
 
 def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A many-to-many inner join in which no task makes more than its share of the output.
+    """A many-to-many inner join in which no task reads or makes more than its share of the rows.
 
-    The pairs of a heavy key form a grid. Each left row goes to one row of tiles and each right row to one
-    column, so every pair meets in exactly one tile. Other keys have a single tile and are not copied.
+    The keys are counted first. That tells which of them to salt, and whether the join is that of a small
+    increment with a large history, most of which need not be shuffled.
     """
+    spark = left.sparkSession
     left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
-    grids = _grids_of_heavy_keys(left, right, key)
-    if not grids:
+    total, *largest = _measure_join(left, right, key) or [None]
+    if total is None or total.work <= piece_size(spark):
         return left.join(right, key)
-    left, right = _lay_on_grids(left, right, key, grids)
-    # A fixed number of partitions keeps adaptive execution from merging tiles because their input is small.
-    spread = left.repartition(task_count(left.sparkSession), key, *_TILE)
-    return spread.join(right, [key, *_TILE]).drop(*_TILE)
+
+    if 2 * total.left_paired < total.left_rows and fits_broadcast(total.right_rows, HASH_ENTRY_BYTES):
+        left = possible_matches(left, right, [key])
+    elif 2 * total.right_paired < total.right_rows and fits_broadcast(total.left_rows, HASH_ENTRY_BYTES):
+        right = possible_matches(right, left, [key])
+
+    size, keys = piece_size(spark, total.work), [key]
+    if splits := [_split(hot[key], hot.left_rows, hot.right_rows, size) for hot in largest if hot.work > size]:
+        left, right = _salt(left, right, key, splits)
+        keys += _SALTS
+    # A fixed number of partitions keeps adaptive execution from merging them because their input is small.
+    return left.repartition(task_count(spark), *keys).join(right, keys).drop(*_SALTS)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join with a ``lookup`` of one row per key.
 
-    The rows of a hot key are dealt into pieces, and its lookup row is copied to each.
+    The rows of a hot key are cut into pieces, and its lookup row is copied to each. Finding these keys takes a
+    scan of the key column, unless they are passed in as ``hot``.
     """
-    grids = [(value, pieces, 1) for value, pieces in hot_keys(rows, key).items()]
-    if not grids:
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
         return rows.join(lookup, key, how)
-    rows, lookup = _lay_on_grids(rows, lookup, key, grids)
-    return rows.join(lookup, [key, *_TILE], how).drop(*_TILE)
+    rows, lookup = _salt(rows, lookup, key, [_Split(value, pieces, 1) for value, pieces in hot.items()])
+    return rows.join(lookup, [key, *_SALTS], how).drop(*_SALTS)
+
+
+def possible_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys hash like those of a row of ``few``: all that match, and hardly any others.
+
+    Nothing is shuffled. The hashes are broadcast, so the caller must have checked the size of ``few``.
+    """
+    hashes = few.select(F.xxhash64(*keys).alias("_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def with_group_totals(
@@ -73,34 +112,52 @@ def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return (
         sides.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows"))
+        .agg(F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows"))
+    )
+
+
+def _measure_join(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
+    """The sizes of the whole join, then of its largest keys; nothing if both sides are empty.
+
+    ``work`` is the rows that go in and come out. ``left_paired`` is the left rows that have a partner.
+    """
+    spark = left.sparkSession
+    sizes = rows_per_key(left, right, key).selectExpr(
+        "double(left_rows) * right_rows + left_rows + right_rows AS work",
+        f"if(work > {piece_size(spark)}, `{key}`, NULL) AS `{key}`",
+        "left_rows",
+        "right_rows",
+        "if(right_rows > 0, left_rows, 0) AS left_paired",
+        "if(left_rows > 0, right_rows, 0) AS right_paired",
     )
+    sums = (F.sum(name).alias(name) for name in sizes.columns if name != key)
+    summed = sizes.rollup(key).agg(F.grouping(key).alias("is_total"), *sums)
+    listed = summed.where(f"is_total = 1 OR `{key}` IS NOT NULL").orderBy(F.desc("is_total"), F.desc("work"))
+    return listed.take(1 + piece_count(spark))
 
 
-def _grids_of_heavy_keys(left: DataFrame, right: DataFrame, key: str) -> list[tuple[object, int, int]]:
-    """(key, rows of tiles, columns of tiles) for each key with more than ``piece_size`` pairs."""
-    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
-    sizes = rows_per_key(left, right, key)
-    limited = sizes.withColumn("tile_pairs", piece_size(left.sparkSession, sizes.agg(F.sum(pairs)).scalar()))
+def _split(key: object, left_rows: int, right_rows: int, pairs_per_piece: float) -> _Split:
+    """Pieces of equal length copy the fewest rows, unless the other side is too short to fill one."""
 
-    def cuts(own_rows: int, other_rows: int, tile_pairs: float) -> int:
-        """Square tiles copy the fewest rows, unless the other side is too short to fill one."""
-        return math.ceil(own_rows / max(math.sqrt(tile_pairs), tile_pairs / other_rows))
+    def pieces(own_rows: int, other_rows: int) -> int:
+        return math.ceil(own_rows / max(math.sqrt(pairs_per_piece), pairs_per_piece / max(other_rows, 1)))
 
-    heavy = limited.where(pairs > F.col("tile_pairs")).collect()
-    return [(value, cuts(lefts, rights, tile), cuts(rights, lefts, tile)) for value, lefts, rights, tile in heavy]
+    return _Split(key, pieces(left_rows, right_rows), pieces(right_rows, left_rows))
 
 
-def _lay_on_grids(
-    left: DataFrame, right: DataFrame, key: str, grids: list[tuple[object, int, int]]
-) -> tuple[DataFrame, DataFrame]:
-    schema = columns(left.select(key).schema, _rows=INT, _columns=INT)
-    shapes = F.broadcast(literal_frame(left.sparkSession, grids, schema))
+def _salt(left: DataFrame, right: DataFrame, key: str, splits: Sequence[_Split]) -> tuple[DataFrame, DataFrame]:
+    """Put each row in one piece of its own side and copy it for every piece of the other.
+
+    Keys without a split have one piece on each side. A hot key that the other side lacks gets no copies.
+    """
+    schema = columns(left.select(key).schema, _left_pieces=INT, _right_pieces=INT)
+    pieces = F.broadcast(literal_frame(left.sparkSession, splits, schema))
 
-    def lay(side: DataFrame, dealt: str, copied: str) -> DataFrame:
-        shaped = side.join(shapes, key, "left")
-        own_line = F.when(F.col(f"{dealt}s") > 1, scatter(side, F.col(f"{dealt}s"))).otherwise(0)
-        every_line = F.explode(F.sequence(F.lit(0), F.coalesce(f"{copied}s", F.lit(1)) - 1))
-        return shaped.withColumn(dealt, own_line).select(*side.columns, dealt, every_line.alias(copied))
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_pieces, other_pieces = F.col(f"_{own}_pieces"), F.coalesce(f"_{other}_pieces", F.lit(1))
+        own_salt = F.when(own_pieces > 1, scatter(rows, own_pieces)).otherwise(0)
+        copies = F.posexplode(F.array_repeat(F.lit(0), other_pieces)).alias(f"_{other}_salt", "_filler")
+        placed = rows.join(pieces, key, "left").withColumn(f"_{own}_salt", own_salt)
+        return placed.select(*rows.columns, f"_{own}_salt", copies).drop("_filler")
 
-    return lay(left, "_row", "_column"), lay(right, "_column", "_row")
+    return salted(left, "left", "right"), salted(right, "right", "left")

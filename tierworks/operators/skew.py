@@ -5,7 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+HotKeys = dict[object, int]
+
 MIN_ROWS_SETTING = "spark.tierworks.skew.minRows"
+# What a 64-bit key takes up in the hash table of a broadcast join.
+HASH_ENTRY_BYTES = 48
 
 _DEFAULT_MIN_ROWS = 250_000
 _PIECES_PER_TASK = 4
@@ -26,14 +30,14 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_TASK * task_count(spark)
 
 
-def piece_size(spark: SparkSession, total: Column) -> Column:
-    """The most of ``total`` rows that one key may bring to a task.
+def piece_size(spark: SparkSession, total: float = 0) -> float:
+    """The most of ``total`` rows that one key may bring to a task. Below a floor, splitting costs more than it saves.
 
     At most ``piece_count`` keys can exceed it, whatever the size of the data. That bounds everything that
     is collected or broadcast about hot keys.
     """
     floor = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    return F.greatest(F.lit(floor), total / piece_count(spark))
+    return max(floor, total / piece_count(spark))
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
@@ -57,13 +61,12 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The non-null keys with more than ``piece_size`` rows, each with the number of pieces it needs."""
     spark = rows.sparkSession
-    pieces = F.ceil(F.col("estimate") / piece_size(spark, F.col("total"))).alias("pieces")
-    candidates = frequent_values(rows, key, 1 / piece_count(spark)).select("value", pieces)
-    hot = candidates.where("pieces > 1").toArrow().to_pydict()
-    return dict(zip(hot["value"], hot["pieces"], strict=True))
+    frequent = frequent_values(rows, key, 1 / piece_count(spark)).toArrow().to_pylist()
+    size = piece_size(spark, frequent[0]["total"] if frequent else 0)
+    return {found["value"]: math.ceil(found["estimate"] / size) for found in frequent if found["estimate"] > size}
 
 
 def scatter(rows: DataFrame, pieces: Column | int) -> Column:

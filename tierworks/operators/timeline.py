@@ -8,104 +8,126 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tierworks.operators.frames import literal_frame
-from tierworks.operators.skew import hot_keys, scatter
+from tierworks.operators.skew import HotKeys, hot_keys, scatter
 from tierworks.schemas import BIGINT, INT, columns
 
-# Rows of equal time are told apart by a jitter below this number, so that a cut can fall among them.
+# Rows of equal time can be told apart by a jitter below this number, so that a cut may fall among them.
 _JITTERS = 1 << 20
 _CUT = columns(time=BIGINT, jitter=INT)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a key's rows before (or after) the current one, and how two parts of it merge."""
+    """A window function of the non-null ``value`` of a key's rows, and how to carry it from slice to slice.
+
+    ``fold`` reduces the values of a slice to a summary, and the summaries of the earlier slices (of the later
+    ones if it ``looks_ahead``) to what a slice inherits. ``merge`` adds that to the result ``within_slice``.
+    """
 
     value: Column
+    within_slice: Column
     fold: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
     looks_ahead: bool = False
 
-    def frame(self, partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-        direction = [column.desc() if self.looks_ahead else column for column in order]
-        return Window.partitionBy(*partition).orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
 
+def previous(value: Column) -> Running:
+    """The value of the row before. Values must grow with time, as a struct that starts with the time does."""
+    return Running(value, F.lag(value), F.max)
 
-def greatest_before(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
 
+def following(value: Column) -> Running:
+    """The value of the row after. Values must grow with time."""
+    return Running(value, F.lead(value), F.min, looks_ahead=True)
 
-def least_after(value: Column) -> Running:
-    return Running(value, F.min, F.least, looks_ahead=True)
 
+def latest(value: Column) -> Running:
+    """The last non-null value so far. Values must grow with time."""
+    return Running(value, F.last(value, ignorenulls=True), F.max)
 
-def count_before() -> Running:
-    return Running(F.lit(1), F.sum, lambda one, other: F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0)))
+
+def position() -> Running:
+    """The number of the row, from 1."""
+    return Running(F.lit(1), F.row_number(), F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
 
 class Timeline:
-    """The slices that suit ``rows``. They serve for any rows with that ``key`` and bigint ``time``."""
+    """The cuts that suit ``rows``. They serve for any rows with that ``key`` and bigint ``time``.
+
+    Finding the hot keys takes a scan of the key column, unless they are passed in as ``hot``.
+    """
 
-    def __init__(self, rows: DataFrame, key: str, time: str):
+    def __init__(self, rows: DataFrame, key: str, time: str, hot: HotKeys | None = None):
         self._key, self._time = key, time
-        cuts = _cuts_of_hot_keys(rows, key, time)
+        cuts = _cuts_of(rows, key, time, hot_keys(rows, key) if hot is None else hot)
         self._most_cuts = max(map(len, cuts.values()), default=0)
         schema = columns(rows.select(key).schema, _cuts=ArrayType(_CUT))
         self._cuts = literal_frame(rows.sparkSession, list(cuts.items()), schema) if cuts else None
 
-    def scan(self, rows: DataFrame, onlooker: Column | None = None, **outputs: Running) -> DataFrame:
-        """Add a column for each running aggregate.
+    def slice(self, rows: DataFrame, jitter: Column | None = None) -> DataFrame:
+        """Add ``_slice``: the number of the key's cuts below the row, found by binary search.
 
-        ``onlooker`` marks rows that add nothing to the aggregates. They come last among the rows of their
-        time, any number of them may share one, and those without a key or a time see nothing.
+        Only rows with a ``jitter`` can be parted from others of their time. Rows without a key or a time go to
+        slices of their own, by jitter, and inherit nothing.
         """
-        order = [F.col(self._time)] if onlooker is None else [F.col(self._time), onlooker]
-        jitter = F.lit(0) if onlooker is None else F.when(onlooker, scatter(rows, _JITTERS)).otherwise(0)
-        scanned = self._sliced(rows, jitter).withColumns(
-            {
-                name: running.fold(running.value).over(running.frame([self._key, "_slice"], order))
-                for name, running in outputs.items()
-            }
-        )
+        sliced = rows.withColumns({"_jitter": F.lit(0) if jitter is None else jitter, "_slice": F.lit(0)})
         if self._cuts is not None:
-            inherited = self._inheritance(rows if onlooker is None else rows.where(~onlooker), outputs)
-            scanned = scanned.join(F.broadcast(inherited), [self._key, "_slice"], "left").withColumns(
-                {name: running.merge(F.col(name), F.col(f"_{name}")) for name, running in outputs.items()}
-            )
-        return scanned.select(*rows.columns, *outputs)
-
-    def _sliced(self, rows: DataFrame, jitter: Column) -> DataFrame:
-        """Add ``_slice``: the number of the key's cuts below the row, found by binary search."""
-        rows = rows.withColumns({"_jitter": jitter, "_slice": F.lit(0)})
-        if self._cuts is not None:
-            rows = rows.join(F.broadcast(self._cuts), self._key, "left")
+            sliced = sliced.join(F.broadcast(self._cuts), self._key, "left")
             place = F.struct(F.col(self._time).alias("time"), F.col("_jitter").alias("jitter"))
             for bit in reversed(range(self._most_cuts.bit_length())):
                 further = F.col("_slice") + (1 << bit)
                 passed = F.get("_cuts", further - 1) < place
-                rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        unplaced = F.col(self._key).isNull() | F.col(self._time).isNull()
-        return rows.withColumn("_slice", F.when(unplaced, -1 - F.col("_jitter")).otherwise(F.col("_slice")))
+                sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+        placed = f"if(`{self._key}` IS NULL OR `{self._time}` IS NULL, -1 - _jitter, _slice) AS _slice"
+        return sliced.select(*rows.columns, F.expr(placed))
+
+    def scan(self, sliced: DataFrame, then_by: Sequence[str] = (), **outputs: Running) -> DataFrame:
+        """Add a column for each running function, in the order of time and ``then_by``.
 
-    def _inheritance(self, rows: DataFrame, outputs: dict[str, Running]) -> DataFrame:
+        Scans that follow each other share one shuffle and one sort.
+        """
+        in_slice = Window.partitionBy(self._key, "_slice").orderBy(self._time, *then_by)
+        scanned = sliced.withColumns({name: running.within_slice.over(in_slice) for name, running in outputs.items()})
+        if self._cuts is None:
+            return scanned
+        inherited = F.broadcast(self._inheritance(sliced, outputs))
+        merged = {name: running.merge(F.col(name), F.col(f"_{name}")) for name, running in outputs.items()}
+        return scanned.join(inherited, [self._key, "_slice"], "left").withColumns(merged).select(*scanned.columns)
+
+    def changes(self, reports: DataFrame, state: Sequence[str], precedence: str) -> DataFrame:
+        """The times at which the ``state`` columns of a key changed, with the structs ``state`` and ``before``.
+
+        A key's first report is a change with no ``before``. Among reports of one time, the one with the greatest
+        ``precedence`` counts, then the greatest state. Keys and times must not be null. The result is sliced.
+        """
+        winner = F.max(F.struct(precedence, F.struct(*state).alias("state")))
+        states = reports.groupBy(self._key, self._time).agg(winner["state"].alias("state"))
+        compared = self.scan(self.slice(states), earlier=previous(F.struct(self._time, "state")))
+        return compared.withColumn("before", F.col("earlier.state")).drop("earlier").where("NOT state <=> before")
+
+    def _inheritance(self, sliced: DataFrame, outputs: dict[str, Running]) -> DataFrame:
         """What each slice of a hot key inherits from the others: one row per cut and one per hot key."""
-        hot_rows = self._sliced(rows, F.lit(0)).where(F.col("_cuts").isNotNull())
-        values = hot_rows.select(self._key, "_slice", *(r.value.alias(name) for name, r in outputs.items()))
+        values = sliced.select(self._key, "_slice", *(running.value.alias(name) for name, running in outputs.items()))
+        filled = values.where(" OR ".join(f"{name} IS NOT NULL" for name in outputs))
         slices = self._cuts.select(self._key, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
         summaries = (
-            values.unionByName(slices, allowMissingColumns=True)
+            filled.join(F.broadcast(self._cuts), self._key, "left_semi")
+            .unionByName(slices, allowMissingColumns=True)
             .groupBy(self._key, "_slice")
             .agg(*(running.fold(F.col(name)).alias(name) for name, running in outputs.items()))
         )
-        inherited = (
-            running.fold(F.col(name)).over(running.frame([self._key], [F.col("_slice")])).alias(f"_{name}")
-            for name, running in outputs.items()
-        )
-        return summaries.select(self._key, "_slice", *inherited)
+
+        def from_other_slices(name: str, running: Running) -> Column:
+            order = F.desc("_slice") if running.looks_ahead else F.asc("_slice")
+            others = Window.partitionBy(self._key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            return running.fold(F.col(name)).over(others).alias(f"_{name}")
+
+        return summaries.select(self._key, "_slice", *(from_other_slices(*output) for output in outputs.items()))
 
 
 def as_of_join(probes: DataFrame, states: DataFrame, key: str, time: str, into: str) -> DataFrame:
@@ -116,35 +138,33 @@ def as_of_join(probes: DataFrame, states: DataFrame, key: str, time: str, into:
     """
     state = F.struct(time, *(name for name in states.columns if name not in (key, time)))
     winners = states.dropna(subset=[key, time]).groupBy(key, time).agg(F.max(state).alias("_state"))
-    events = probes.withColumn("_probe", F.lit(True)).unionByName(
-        winners.withColumn("_probe", F.lit(False)), allowMissingColumns=True
-    )
     timeline = Timeline(probes.select(key, time).union(states.select(key, time)), key, time)
-    matched = timeline.scan(events, F.col("_probe"), **{into: greatest_before(F.col("_state"))})
+    # States have no jitter and sort first, so each comes before all probes of its time.
+    sliced_probes = timeline.slice(probes, scatter(probes, _JITTERS)).withColumn("_probe", F.lit(True))
+    sliced_states = timeline.slice(winners).withColumn("_probe", F.lit(False))
+    events = sliced_probes.unionByName(sliced_states, allowMissingColumns=True)
+    matched = timeline.scan(events, ["_probe"], **{into: latest(F.col("_state"))})
     return matched.where("_probe").select(*probes.columns, into)
 
 
-def _cuts_of_hot_keys(rows: DataFrame, key: str, time: str) -> dict[object, list[tuple[int, int]]]:
+def _cuts_of(rows: DataFrame, key: str, time: str, hot: HotKeys) -> dict[object, list[tuple[int, int]]]:
     """Ascending (time, jitter) cuts for each hot key. Their accuracy affects balance, never results."""
-    hot = hot_keys(rows, key)
     if not hot:
         return {}
     steps = 2 * max(hot.values())
     wanted = literal_frame(rows.sparkSession, list(hot.items()), columns(rows.select(key).schema, pieces=INT))
-    shares = F.lit([step / steps for step in range(steps)])
+    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps))})")
     quantiles = (
         rows.where(F.col(time).isNotNull())
         .join(F.broadcast(wanted), key)
         .groupBy(key, "pieces")
         .agg(F.percentile_approx(time, shares, 10 * steps).alias("quantiles"))
     )
-    times = F.transform(
-        F.sequence(F.lit(1), F.col("pieces") - 1),
-        lambda piece: F.get("quantiles", (piece / F.col("pieces") * steps).cast("int")),
-    )
+    times = F.expr(f"transform(sequence(1, pieces - 1), piece -> quantiles[int(piece / pieces * {steps})])")
     return {value: _separate_ties(cut_times) for value, cut_times in quantiles.select(key, times).collect()}
 
 
 def _separate_ties(times: list[int]) -> list[tuple[int, int]]:
+    """Give cuts that fall on the same time evenly spaced jitters."""
     runs = ((time, len(list(equal))) for time, equal in groupby(times))
     return [(time, _JITTERS * at // (size + 1)) for time, size in runs for at in range(1, size + 1)]

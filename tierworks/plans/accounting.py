@@ -1,15 +1,16 @@
-"""Counting what the layers hold, to prove that no line was lost or doubled on the way."""
+"""Counting what the layers hold, to prove that nothing was lost or doubled between landing and gold."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.functions.dates import utc_date
+from tierworks.functions.dates import record_day, utc_date
 from tierworks.functions.json_text import is_blank
 from tierworks.layers import gold
 from tierworks.layers.bronze import BAD_TIME, MALFORMED
-from tierworks.operators.frames import union_all, union_tagged
+from tierworks.operators.frames import literal_frame, union_all, union_tagged
+from tierworks.operators.joins import rows_per_key
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.schemas import BIGINT, SOURCES, Source
+from tierworks.schemas import BOOLEAN, INT, SOURCES, TEXT, Source, columns
 from tierworks.session import materialize
 from tierworks.sources.lines import is_json_file
 
@@ -20,26 +21,62 @@ class UnbalancedLayers(Exception):
 
 def table_sizes(lake: Lakehouse) -> DataFrame:
     """The rows of every stored table and, where its ``user_id`` is validated, its distinct users."""
+    layers = {"bronze": lake.bronze, "silver": lake.silver, "quarantine": lake.quarantine}
+    tables = {(layer, source.table): table(source).read() for layer, table in layers.items() for source in SOURCES}
+    tables |= {("gold", spec.name): lake.gold(spec).read() for spec in gold.GOLD_TABLES}
 
-    def size(rows: DataFrame, layer: str, name: str) -> DataFrame:
+    listed, user_ids = [], {}
+    for number, ((layer, name), rows) in enumerate(tables.items()):
         has_users = layer in ("silver", "gold") and "user_id" in rows.columns
-        users = F.count_distinct("user_id") if has_users else F.lit(None).cast(BIGINT)
-        table = [F.lit(layer).alias("layer"), F.lit(name).alias("table_name")]
-        return rows.agg(*table, F.count("*").alias("row_count"), users.alias("users"))
-
-    layers = {"bronze": lake.bronze, "silver": lake.silver, "quarantine": lake.quarantine}
-    sizes = [size(table(source).read(), layer, source.table) for layer, table in layers.items() for source in SOURCES]
-    return union_all(sizes + [size(lake.gold(spec).read(), "gold", spec.name) for spec in gold.GOLD_TABLES])
+        listed.append((number, layer, name, has_users))
+        user_ids[number] = rows.selectExpr("user_id" if has_users else "bigint(NULL) AS user_id")
+    per_user = union_tagged("number", user_ids).groupBy("number", "user_id").count()
+    sizes = per_user.groupBy("number").agg(F.sum("count").alias("rows"), F.count("user_id").alias("users"))
+    names = literal_frame(lake.spark, listed, columns(number=INT, layer=TEXT, table_name=TEXT, has_users=BOOLEAN))
+    return names.join(sizes, "number", "left").selectExpr(
+        "layer", "table_name", "coalesce(rows, 0) AS row_count", "if(has_users, coalesce(users, 0), NULL) AS users"
+    )
 
 
 def gold_partition_sizes(lake: Lakehouse) -> DataFrame:
     """The rows in each partition of each gold table, read by its catalog name."""
 
-    def sizes(spec: gold.GoldSpec) -> DataFrame:
+    def partitions(spec: gold.GoldSpec) -> DataFrame:
         day = gold.partition_day() if spec is gold.DEVICES else F.col("date")
-        return lake.gold(spec).read().groupBy(day.alias("partition_date")).agg(F.count("*").alias("row_count"))
+        return lake.gold(spec).read().select(day.alias("partition_date"))
+
+    rows = union_tagged("table_name", {spec.name: partitions(spec) for spec in gold.GOLD_TABLES})
+    return rows.groupBy("table_name", "partition_date").agg(F.count("*").alias("row_count"))
+
+
+def gold_freshness(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """How far each stored gold table is from these silver records, found without building it again.
+
+    Both sides are reduced to a count per group: pairs per user, purchases per method, devices per user and
+    devices per day. A table is up to date if none of its groups is stale.
+    """
+    stored = {spec: lake.gold(spec).read() for spec in gold.GOLD_TABLES}
+    users = rows_per_key(devices, subscriptions, "user_id").where("left_rows > 0 AND right_rows > 0")
+    one = F.lit(1)
+
+    def compare(expected: DataFrame, held: DataFrame) -> DataFrame:
+        counts = expected.toDF("key", "expected").unionByName(held.toDF("key", "held"), allowMissingColumns=True)
+        groups = counts.groupBy("key").agg(F.sum("expected").alias("expected"), F.sum("held").alias("held"))
+        return groups.selectExpr(
+            "coalesce(sum(expected), 0) AS silver_total",
+            "coalesce(sum(held), 0) AS gold_total",
+            "count(*) AS group_count",
+            "count_if(NOT expected <=> held) AS stale_groups",
+        )
 
-    return union_tagged("table_name", {spec.name: sizes(spec) for spec in gold.GOLD_TABLES})
+    counted = {
+        gold.OBT: (users.selectExpr("user_id", "left_rows * right_rows"), ["user_id", one]),
+        gold.PARTNERSHIPS: (subscriptions.select("payment_method", one), ["payment_method", "purchases_per_user_id"]),
+        gold.DEVICE_RANKING: (devices.select("user_id", one), ["user_id", "device_count"]),
+        gold.DEVICES: (devices.select(record_day(), one), [gold.partition_day(), one]),
+    }
+    reports = {spec.name: compare(expected, stored[spec].select(held)) for spec, (expected, held) in counted.items()}
+    return union_tagged("table_name", reports)
 
 
 def reconcile(lake: Lakehouse, source: Source, lines: DataFrame) -> DataFrame:

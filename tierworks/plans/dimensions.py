@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.operators.frames import union_all
-from tierworks.operators.joins import lookup_join, with_group_totals
+from tierworks.operators.joins import lookup_join
 from tierworks.operators.ranking import number_rows
-from tierworks.operators.timeline import Timeline, count_before, greatest_before, least_after
+from tierworks.operators.skew import hot_keys
+from tierworks.operators.timeline import Timeline, following, position
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BIGINT, BOOLEAN, INT, TEXT, TIME_FIELD, TIMESTAMP, Source, columns
 from tierworks.sources.keyed import KeyedTable
@@ -36,52 +37,48 @@ def upsert_current(lake: Lakehouse, source: Source, records: DataFrame, label: s
     current_table(lake, source).upsert(reports, label)
 
 
-def status_periods(subscriptions: DataFrame) -> DataFrame:
+def status_periods(reports: DataFrame, timeline: Timeline) -> DataFrame:
     """The periods in which each subscription had one plan and status, numbered in time order.
 
-    Among the records of one uid and time the greatest id counts, then plan, then status.
+    Among the reports of one uid and time the greatest id counts, then plan, then status.
     """
-    timed = subscriptions.dropna(subset=["uid", TIME_FIELD]).withColumnRenamed(TIME_FIELD, "valid_from_ms")
-    reports = (
-        timed.groupBy("uid", "valid_from_ms")
-        .agg(F.max(F.struct("id", F.struct("plan", "status").alias("state"))).alias("winner"))
-        .select("uid", "valid_from_ms", "winner.state")
-    )
-    timeline = Timeline(timed, "uid", "valid_from_ms")
-    compared = timeline.scan(reports, previous=greatest_before(F.struct("valid_from_ms", "state")))
-    changes = compared.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")
-    periods = timeline.scan(changes, earlier=count_before(), valid_to_ms=least_after(F.col("valid_from_ms")))
-    return periods.select(
+    changes = timeline.changes(reports, ["plan", "status"], precedence="id")
+    periods = timeline.scan(changes, period_no=position(), valid_to_ms=following(F.col(TIME_FIELD)))
+    return periods.selectExpr(
         "uid",
-        (F.coalesce("earlier", F.lit(0)) + 1).cast(INT).alias("period_no"),
+        "int(period_no) AS period_no",
         "state.*",
-        "valid_from_ms",
+        f"{TIME_FIELD} AS valid_from_ms",
         "valid_to_ms",
-        F.col("valid_to_ms").isNull().alias("is_current"),
+        "valid_to_ms IS NULL AS is_current",
     )
 
 
-def status_history(lake: Lakehouse) -> KeyedTable:
-    """The stored periods. A later ``revision`` of a subscription replaces all its earlier periods."""
-    return KeyedTable(lake.table("gold/status_history", columns(STATUS_PERIODS, revision=INT)), _newest_revisions)
+def status_history(lake: Lakehouse) -> Table:
+    """The stored periods of every subscription."""
+    return lake.table("gold/status_history", STATUS_PERIODS)
 
 
 def merge_status_history(lake: Lakehouse, subscriptions: DataFrame, new_subscriptions: DataFrame) -> None:
     """Revise the periods of the subscriptions that have new records; ``subscriptions`` holds all records.
 
     A late record can split a period, whose second half then starts at a report that the period had absorbed.
-    So touched subscriptions are derived from their records again, and the others are left as they are.
+    So touched subscriptions are derived from their records again, and the others keep their stored periods.
+    Records without a uid or a time are skipped.
     """
     history = status_history(lake)
-    revision = 1 + max((commit.number for commit in history.table.commits()), default=0)
-    if revision > 1:
-        touched = new_subscriptions.select("uid").distinct()
-        needed = subscriptions.select("uid", TIME_FIELD, "id", "plan", "status")
-        subscriptions = lookup_join(needed, touched, "uid", "left_semi")
-    history.upsert_states(status_periods(subscriptions).withColumn("revision", F.lit(revision)))
+    reports = subscriptions.select("uid", TIME_FIELD, "id", "plan", "status").dropna(subset=["uid", TIME_FIELD])
+    hot = hot_keys(reports, "uid")
+    timeline, kept = Timeline(reports, "uid", TIME_FIELD, hot), history.read()
+    if history.commits():
+        touched = new_subscriptions.select("uid").dropna().distinct()
+        reports = lookup_join(reports, touched, "uid", "left_semi", hot)
+        kept = lookup_join(kept, touched, "uid", "left_anti", hot)
+    history.overwrite(kept.unionByName(status_periods(reports, timeline)))
 
 
 def user_keys(lake: Lakehouse) -> Table:
+    """The stored surrogate key of every user."""
     return lake.table("gold/user_keys", USER_KEYS)
 
 
@@ -103,8 +100,3 @@ def _winning_records(reports: DataFrame, source: Source) -> DataFrame:
     ranked = F.struct(TIME_FIELD, *(name for name in source.fields if name not in ("uid", TIME_FIELD)))
     winners = reports.groupBy("uid").agg(F.max(ranked).alias("winner"), F.sum("reports").alias("reports"))
     return winners.select("uid", "winner.*", "reports").select(*source.fields, "reports")
-
-
-def _newest_revisions(periods: DataFrame) -> DataFrame:
-    marked = with_group_totals(periods, ["uid"], "period_no", newest=(F.max, "revision"))
-    return marked.where(F.col("revision") == F.col("newest")).select(*periods.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierworks.layers.audit import Audit
 from tierworks.layers.bronze import to_bronze
 from tierworks.layers.silver import repair_written_times, to_quarantine, to_silver, unseen_records
+from tierworks.operators.skew import task_count
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import Source
 from tierworks.session import run_together
@@ -66,9 +67,11 @@ def import_history(lake: Lakehouse, source: Source, records: DataFrame, label: s
     silver = lake.silver(source)
     absent = {f.name: F.lit(None).cast(f.dataType) for f in silver.schema if f.name not in records.columns}
     rows = records.withColumns(absent).select(*silver.schema.names)
-    if by_load:
-        return silver.append(rows.withColumn("load", F.unix_micros("silver_ingestion_time")), label, ["load"])
-    return silver.append(rows, label)
+    if not by_load:
+        return silver.append(rows, label)
+    # Loads are written side by side, and a large one by as many tasks as have read it.
+    loads = rows.withColumns({"load": F.unix_micros("silver_ingestion_time"), "_split": F.spark_partition_id()})
+    return silver.append(loads.repartition(task_count(lake.spark), "load", "_split").drop("_split"), label, ["load"])
 
 
 def replay_quarantine(lake: Lakehouse, source: Source, audit: Audit) -> DataFrame:

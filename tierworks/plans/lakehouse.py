@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tierworks.layers.gold import GoldSpec
 from tierworks.schemas import QUARANTINE, Source
-from tierworks.sources.catalog import PublishedTable, sql_string
+from tierworks.sources.catalog import PublishedTable
 from tierworks.sources.landing import ExportInbox, Inbox
 from tierworks.sources.storage import Bookmark, Storage
 from tierworks.sources.table import Table
@@ -37,10 +37,7 @@ class Lakehouse:
         return self.table(f"quarantine/{source.table}", QUARANTINE)
 
     def gold(self, spec: GoldSpec) -> PublishedTable:
-        folder = f"{self.root}/gold"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(folder)}")
-        name = f"`{self.database}`.{spec.name}"
-        return PublishedTable(self.spark, name, f"{folder}/{spec.name}", spec.schema, spec.partition_by)
+        return PublishedTable(self.database, spec.name, self.table(f"gold/{spec.name}", spec.schema, spec.partition_by))
 
     def inbox(self, landing: str, source: Source) -> Inbox:
         """The line files in ``<landing>/<source>``. Their history is ``<landing>/history/<source>``."""

@@ -1,6 +1,7 @@
 """Bringing gold up to date from new silver rows alone, at a cost that follows the increment."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tierworks.operators.ranking import rank_by_count
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.plans.publish import publish
 from tierworks.schemas import INT, columns
+from tierworks.session import run_together
 from tierworks.sources.table import Commit, Table
 
 _GROWING_OBT = columns(gold.DEVICE_TRAITS, gold.SUBSCRIPTION_TRAITS, refresh_no=INT)
@@ -41,8 +43,9 @@ def append_new_pairs(table: Table, old: Sides, new: Sides, label: str) -> Commit
     """
     if applied := table.find(label):
         return applied
-    with_new_device = gold.wide_table(new.devices, old.subscriptions.unionByName(new.subscriptions))
-    pairs = with_new_device.unionByName(gold.wide_table(old.devices, new.subscriptions))
+    with_new_device = partial(gold.wide_table, new.devices, old.subscriptions.unionByName(new.subscriptions))
+    with_old_device = partial(gold.wide_table, old.devices, new.subscriptions)
+    pairs = union_all(run_together(table.spark, [with_new_device, with_old_device]))
     return table.append(pairs.withColumn("refresh_no", F.lit(len(table.commits()) + 1)), label)
 
 

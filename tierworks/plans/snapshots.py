@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierworks.functions.dates import utc_date
+from tierworks.operators.skew import task_count
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BIGINT, DATE, TEXT, columns
 from tierworks.session import materialize
@@ -16,7 +17,8 @@ _SNAPSHOTS = columns(date=DATE, payment_method=TEXT, purchases_per_user_id=BIGIN
 
 def partnerships_by_load_date(subscriptions: DataFrame) -> DataFrame:
     """The partnerships table as it stood after each date with a silver load, from one pass over silver."""
-    loads = materialize(subscriptions.groupBy(utc_date("silver_ingestion_time").alias("loaded"), "payment_method").count())
+    loaded = utc_date("silver_ingestion_time").alias("loaded")
+    loads = materialize(subscriptions.groupBy(loaded, "payment_method").count())
     load_dates = loads.agg(F.collect_set("loaded")).scalar()
     history = Window.partitionBy("payment_method").orderBy("loaded")
     totals = loads.withColumns(
@@ -39,7 +41,8 @@ class PartnershipSnapshots:
         """Store the snapshots of one or more dates in place of earlier ones of just these dates."""
         dates = {day for (day,) in snapshots.select("date").distinct().collect()}
         outdated = [folder for day, folder in self._partitions() if day in dates]
-        self.table.replace(outdated, snapshots.select(*_SNAPSHOTS.names).hint("rebalance", "date"))
+        by_date = snapshots.select(*_SNAPSHOTS.names).repartition(task_count(self.table.spark), "date")
+        self.table.replace(outdated, by_date)
 
     def expire(self, keep_days: int = 30) -> list[str]:
         """Drop all but the newest date and the ``keep_days - 1`` calendar dates before it.

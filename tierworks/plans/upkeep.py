@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierworks.layers.gold import GOLD_TABLES
 from tierworks.operators.joins import lookup_join
-from tierworks.operators.skew import scatter
+from tierworks.operators.skew import HASH_ENTRY_BYTES, fits_broadcast, scatter
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import SOURCES
 from tierworks.session import materialize
@@ -46,13 +46,15 @@ def remove_replayed_loads(silver: Table) -> Commit | None:
 
     Loads are told apart by their times and not by content, so repeats that came from the source all stay.
     """
-    appends = silver.read().groupBy("bronze_ingestion_time").agg(
-        F.min("silver_ingestion_time").alias("_first_append"), F.max("silver_ingestion_time").alias("_last_append")
-    )
-    replayed_loads = materialize(appends.where("_last_append > _first_append").drop("_last_append"))
-    is_replay = F.coalesce(F.col("silver_ingestion_time") > F.col("_first_append"), F.lit(False))
+    loads = silver.read().groupBy("bronze_ingestion_time")
+    appends = loads.agg(F.min("silver_ingestion_time").alias("_first"), F.max("silver_ingestion_time").alias("_last"))
+    replayed_loads = materialize(appends.where("_last > _first").drop("_last"))
+    few_loads = fits_broadcast(replayed_loads.count(), HASH_ENTRY_BYTES)
+    is_replay = F.expr("coalesce(silver_ingestion_time > _first, false)")
 
     def with_first_append(rows: DataFrame) -> DataFrame:
+        if few_loads:
+            return rows.join(F.broadcast(replayed_loads), "bronze_ingestion_time", "left")
         return lookup_join(rows, replayed_loads, "bronze_ingestion_time", "left")
 
     in_files = silver.read().select("_metadata.file_path", "bronze_ingestion_time", "silver_ingestion_time")

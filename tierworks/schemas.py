@@ -18,7 +18,13 @@ BIGINT, INT, BOOLEAN = LongType(), IntegerType(), BooleanType()
 TEXT, DATE, TIMESTAMP = StringType(), DateType(), TimestampType()
 
 TIME_FIELD = "dt_current_timestamp"
+
+# The states that a subscription can be in.
 ACTIVE_STATUS = "Active"
+STATUSES = (ACTIVE_STATUS, "Cancelled", "Paused", "Pending", "Overdue")
+
+# What senders write when a device has no serial number.
+PLACEHOLDER_SERIALS = ("", "UNKNOWN", "00000000000000")
 
 
 def columns(*inherited: StructType, **types: DataType) -> StructType:
@@ -48,12 +54,16 @@ QUARANTINE = columns(LANDING_LINES, columns(reason=TEXT), BRONZE_AUDIT)
 
 @dataclass(frozen=True)
 class Source:
-    """A system that delivers JSON records: its landing folder, table name, SQL view and declared fields."""
+    """A system that delivers JSON records: its landing folder, table name, SQL view and declared fields.
+
+    ``categories`` are the text fields that take their values from a short list, by which reports group.
+    """
 
     name: str
     table: str
     view: str
     declared: StructType
+    categories: tuple[str, ...]
 
     @property
     def fields(self) -> list[str]:
@@ -101,6 +111,7 @@ DEVICE = Source(
         build_number=BIGINT,
         dt_current_timestamp=BIGINT,
     ),
+    categories=("manufacturer", "model", "platform"),
 )
 
 SUBSCRIPTION = Source(
@@ -118,6 +129,7 @@ SUBSCRIPTION = Source(
         subscription_term=TEXT,
         dt_current_timestamp=BIGINT,
     ),
+    categories=("plan", "status", "payment_method", "payment_term", "subscription_term"),
 )
 
 SOURCES = (DEVICE, SUBSCRIPTION)

@@ -32,6 +32,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_unless_chosen(spark: SparkSession, name: str, value: str | int) -> None:
+    """Give a tuning option of the session a value, unless the session's owner has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder that every executor can reach, below ``spark.checkpoint.dir``."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

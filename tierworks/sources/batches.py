@@ -1,12 +1,28 @@
-"""Reading a stream batch by batch, so that each batch takes effect once."""
+"""Running a stream over all input that waits, so that each batch takes effect once."""
 
 import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
+from tierworks.session import set_unless_chosen
 from tierworks.sources.storage import Storage
 
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
+def catch_up(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """A writer that resumes from ``checkpoint``, takes all input that waits, and stops."""
+    spark = stream.sparkSession
+    # By default a file stream starts one task per file of a batch, only to look up its size.
+    listing_tasks = spark.sparkContext.defaultParallelism
+    set_unless_chosen(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    if checkpoint.startswith("file:"):
+        # On a mounted disk the default manager starts several processes for each file that it renames.
+        set_unless_chosen(spark, "spark.sql.streaming.checkpointFileManagerClass", _PLAIN_CHECKPOINT_FILES)
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object]) -> None:
     """Call ``handle(batch, label)`` for all input that waits, then stop. The next call resumes from here.
@@ -21,5 +37,4 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str],
         checkpoint_id = json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"]
         handle(batch, f"{checkpoint_id[-12:]}-{batch_id}")
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.foreachBatch(handle_batch).start().awaitTermination()
+    catch_up(stream, checkpoint).foreachBatch(handle_batch).start().awaitTermination()

@@ -1,9 +1,8 @@
 """Tables that analysts reach by name in Spark's catalog."""
 
-from collections.abc import Sequence
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from tierworks.sources.table import Commit, Table
 
@@ -15,16 +14,20 @@ class PublishedTable:
     the old table or the new one, never a mixture, and a failed write changes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, location: str, schema: StructType, partition_by: Sequence[str]
-    ):
-        self.spark = spark
-        self.name = name
-        self.versions = Table(spark, location, schema, partition_by)
+    def __init__(self, database: str, table: str, versions: Table):
+        self.spark = versions.spark
+        self.database = database
+        self.name = f"`{database}`.{table}"
+        self.versions = versions
 
     def register(self) -> None:
         """Create the name if it is missing and point it at the newest version. No stored file changes."""
-        location = sql_string(self._newest_folder())
+        location = _sql_string(self._newest_folder())
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+            return
+        parent = _sql_string(posixpath.dirname(self.versions.location))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {parent}")
         # Created in such a session, the table finds its partitions in its folder. Partitions listed in the
         # catalog would have to be swapped one by one, and repaired whenever the name is created again.
         creator = self.spark.newSession()
@@ -33,7 +36,6 @@ class PublishedTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.versions.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(self.versions.partition_by)}) LOCATION {location}"
         )
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 
     def unregister(self) -> None:
         """Forget the name and keep the files. A managed table would lose them, so it is refused."""
@@ -52,7 +54,9 @@ class PublishedTable:
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
     def read(self) -> DataFrame:
-        """The table by its name, with the columns in their declared order."""
+        """The table by its name, which is created if it is missing, with the columns in their declared order."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.register()
         return self.spark.table(self.name).select(*self.versions.schema.names)
 
     def _newest_folder(self) -> str:
@@ -60,7 +64,7 @@ class PublishedTable:
         return commits[-1].folder
 
 
-def sql_string(text: str) -> str:
+def _sql_string(text: str) -> str:
     """A Spark SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -1,57 +1,53 @@
-"""Restoring captured landing lines to the files they came in, to replay them delivery by delivery."""
+"""Restoring captured landing lines to the files they came in, so that a delivery can be replayed."""
 
+import posixpath
 import re
-from urllib.parse import unquote
+import uuid
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.operators.skew import task_count
-from tierworks.session import work_folder
 from tierworks.sources.storage import Storage
 
-_WRITTEN_PATH = re.compile(r".*/piece=(-?\d+)/name=([^/]+)/[^/]+")
+# Endings by which Spark takes a file for compressed, or for a copy in progress.
+_SPECIAL_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd", "_COPYING_")
 
 
-class Deliveries:
-    """Files written from ``lines`` and held back until they are released into a landing folder.
+def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None, piece_lines: int = 100_000) -> None:
+    """Write landing lines to ``<folder>/<subfolder>/<piece>/<file name>``, in the order of their numbers.
 
-    ``delivery`` is the integer that tells with which delivery a line arrives. A file longer than
-    ``piece_lines`` comes in pieces of the same name, in different subfolders, so that no task writes more.
+    A file longer than ``piece_lines`` comes in several pieces of the same name, so no task holds more than that.
+    Spark's writers cannot name their files, so the tasks write through Arrow, which reaches shared disks, HDFS,
+    S3, GCS and Azure. A file gets its name only when it is complete, so a task may be run again.
     """
+    location = Storage(lines.sparkSession, folder).qualify(folder)
+    uri = quote(re.sub("^s3a:", "s3:", location), safe=":/@")
 
-    def __init__(self, lines: DataFrame, delivery: Column | None = None, piece_lines: int = 250_000):
-        spark = lines.sparkSession
-        self._held = work_folder(spark, "deliveries")
-        self._storage = Storage(spark, self._held)
-        file = ["delivery", "piece", "name"]
-        placed = lines.select(
-            (F.lit(0) if delivery is None else delivery).alias("delivery"),
-            F.floor((F.col("line_no") - 1) / piece_lines).alias("piece"),
-            stored_name(F.col("file_name")).alias("name"),
-            "line_no",
-            "raw_line",
-        )
-        ordered = placed.repartition(task_count(spark), *file).sortWithinPartitions(*file, "line_no")
-        ordered.drop("line_no").write.partitionBy(*file).text(self._held)
+    def write_file(piece: pa.Table) -> pa.Table:
+        filesystem, root = FileSystem.from_uri(uri)
+        parent, name = posixpath.split(f"{root}/{piece['path'][0]}")
+        unfinished = f"{parent}/.{uuid.uuid4().hex}"
+        filesystem.create_dir(parent)
+        with filesystem.open_output_stream(unfinished) as file:
+            file.write("".join(f"{line}\n" for line in piece.sort_by("line_no")["raw_line"].to_pylist()).encode())
+        filesystem.move(unfinished, f"{parent}/{name}")
+        return piece.select(["path"]).slice(0, 1)
 
-    def release(self, folder: str, delivery: int = 0) -> None:
-        """Move the files of one delivery into subfolders of ``folder``, on the same file system."""
-
-        def target(path: str) -> str:
-            piece, name = _WRITTEN_PATH.fullmatch(path).groups()
-            return f"{folder}/{delivery}-{piece}/{unquote(name)}"
-
-        written = self._storage.glob(f"{self._held}/delivery={delivery}/*/*/part-*")
-        self._storage.move_all((path, target(path)) for path in written)
+    piece_no = F.floor((F.col("line_no") - 1) / piece_lines)
+    path = F.concat_ws("/", F.lit(subfolder).cast("string"), piece_no.cast("string"), stored_name(F.col("file_name")))
+    pieces = lines.select(path.alias("path"), "line_no", "raw_line").groupBy("path")
+    pieces.applyInArrow(write_file, "path string").write.save(format="noop", mode="append")
 
 
 def stored_name(file_name: Column) -> Column:
-    """A name that every file system takes: URL-encoded, and led by a tilde if Spark would hide it."""
+    """A URL-encoded name, which every file system takes. A tilde keeps Spark from hiding or unpacking the file."""
     encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(encoded, "^([_.])", "~$1")
+    return F.regexp_replace(encoded, rf"^(?=[_.]|$)|(?<=\.(?i:{'|'.join(_SPECIAL_ENDINGS)}))$", "~")
 
 
 def captured_name(file_name: Column) -> Column:
     """The inverse of ``stored_name``."""
-    return F.url_decode(F.regexp_replace(file_name, "^~", ""))
+    return F.url_decode(F.replace(file_name, F.lit("~")))

@@ -29,12 +29,6 @@ class KeyedTable:
             return self.table.overwrite(self.combine(self.table.read().unionByName(changes)), label)
         return self.table.append(self.combine(changes), label)
 
-    def upsert_states(self, states: DataFrame) -> None:
-        """Like ``upsert``, for rows that are one state per key already and are too costly to compute twice."""
-        self.table.append(states)
-        if len(self.table.live_commits()) > 1 and self._rewrite_is_due():
-            self.table.overwrite(self.read())
-
     def read(self, version: int | None = None) -> DataFrame:
         rows = self.table.read(version)
         return self.combine(rows) if len(self.table.live_commits(version)) > 1 else rows

@@ -58,8 +58,10 @@ class Storage:
         """The bytes stored at or below a path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def modified(self, path: str) -> datetime:
-        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+    def modified(self, folder: str) -> datetime:
+        """When the last file directly in a folder was written. Folders of an object store have no time."""
+        files = (entry for entry in self._fs.listStatus(self._path(folder)) if entry.isFile())
+        millis = max((file.getModificationTime() for file in files), default=0)
         return datetime.fromtimestamp(millis / 1000, timezone.utc)
 
     def read_text(self, path: str) -> str:

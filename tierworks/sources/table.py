@@ -1,8 +1,8 @@
-"""Parquet tables whose every write is all or nothing.
+"""Parquet tables in which every write is a folder of its own, and is there whole or not at all.
 
-Spark writes into a hidden folder, and one rename publishes it as ``commit=<number>-<kind>-<label>``.
-Published files are never written again. So a failed write leaves no trace, a reader keeps the version it
-started with, and earlier versions stay readable. A label is written once, which makes retries harmless.
+A write goes to ``commit=<number>-<kind>-<label>`` and counts once the hidden entry of the same name is gone.
+Files are never written twice. So a failed write changes nothing, a reader keeps the version it started with,
+and earlier versions stay readable. A label is written once, which makes retries harmless.
 
 A table has one writer at a time and any number of readers.
 """
@@ -89,10 +89,7 @@ class Table:
         return reader.parquet(f"{self.location}/commit=*-{APPEND}-*")
 
     def commits(self) -> list[Commit]:
-        """Every finished write, oldest first.
-
-        An object store renames by copying. While the hidden folder is still there, the copy is incomplete.
-        """
+        """Every finished write, oldest first."""
         names = set(self.storage.names(self.location))
         published = (name for name in names if not name.startswith(".") and f".{name}" not in names)
         found = filter(None, map(_FOLDER.fullmatch, published))
@@ -166,6 +163,8 @@ class Table:
     ) -> Commit:
         if label and (earlier := self.find(label)):
             return earlier
+        if rows is not None:
+            self._check_columns(rows)
         attempts = filter(None, map(_FOLDER.fullmatch, self.storage.names(self.location)))
         number = 1 + max((int(attempt[1]) for attempt in attempts), default=0)
         label = label or uuid.uuid4().hex[:12]
@@ -174,13 +173,19 @@ class Table:
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
 
         hidden, folder = f"{self.location}/.{name}", f"{self.location}/{name}"
-        if rows is not None:
-            self._check_columns(rows)
+        if kind == APPEND:
+            # Streams take up appended files as soon as they see them, so all must appear at once.
             rows.write.parquet(hidden, partitionBy=[*self.partition_by, *files_by])
-        if kind == REPLACE:
+            self.storage.move(hidden, folder)
+        else:
+            # An object store renames by copying, so a rewrite goes to its place and only a marker moves.
             relative = [path.removeprefix(f"{self.location}/") for path in replaced]
-            self.storage.write_text(f"{hidden}/{_REPLACED_PATHS}", json.dumps(relative))
-        self.storage.move(hidden, folder)
+            self.storage.write_text(hidden, json.dumps(relative))
+            if rows is None:
+                self.storage.make_folder(folder)
+            else:
+                rows.write.parquet(folder, partitionBy=self.partition_by)
+            self.storage.move(hidden, f"{folder}/{_REPLACED_PATHS}")
         self._written_here.add(folder)
         return Commit(number, kind, label, folder)
 

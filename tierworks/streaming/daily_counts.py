@@ -6,44 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.functions.dates import record_day
-from tierworks.operators.joins import null_safe_join
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.schemas import BIGINT, DATE, DEVICE, INT, TEXT, columns
+from tierworks.schemas import BIGINT, DATE, INT, TEXT, columns
+from tierworks.sources.batches import drain
 from tierworks.sources.keyed import KeyedTable
-from tierworks.streaming.followers import follow
 
 _GROUP = columns(dt_current=DATE, platform=TEXT)
-_COUNTED_IDS = columns(_GROUP, id=BIGINT, month=INT)
+_COUNTS = columns(_GROUP, records=BIGINT, unique_records=BIGINT)
+_SIGHTINGS = columns(_COUNTS, id=BIGINT, month=INT)
 
 
 def daily_counts(lake: Lakehouse) -> KeyedTable:
     """``records`` and ``unique_records`` per day and platform. Each record without an id is unique."""
-    table = lake.table("gold/daily_device_counts", columns(_GROUP, records=BIGINT, unique_records=BIGINT))
-    return KeyedTable(table, _add_up)
+    return KeyedTable(lake.table("gold/daily_device_counts", _COUNTS), _add_up)
 
 
-def follow_daily_counts(lake: Lakehouse) -> None:
-    """Count the device records that are new in silver, whatever their day."""
-    follow(lake, DEVICE, "daily_device_counts", partial(count_batch, lake))
+def follow_daily_counts(lake: Lakehouse, devices: DataFrame) -> None:
+    """Count the device records that are new in the stream, whatever their day."""
+    dated = devices.select(record_day().alias("dt_current"), "platform", "id")
+    month = F.expr("coalesce(year(dt_current) * 100 + month(dt_current), 0)")
+    drain(dated.withColumn("month", month), lake.checkpoint("daily_device_counts"), partial(_count_batch, lake))
 
 
-def count_batch(lake: Lakehouse, devices: DataFrame, label: str) -> None:
+def _count_batch(lake: Lakehouse, batch: DataFrame, label: str) -> None:
     """Add a batch to the daily counts, once per ``label``.
 
-    Counted ids are kept for good, by month, so a repeat is known however late it comes. A batch is compared
-    with the months that it touches and no others.
+    What each id added to the counts is kept for good, by month, so a repeat is known however late it comes.
+    A batch is compared with the months that it touches and no others.
     """
-    counted = lake.table("state/counted_device_ids", _COUNTED_IDS, ("month",))
-    month = F.coalesce(F.year("dt_current") * 100 + F.month("dt_current"), F.lit(0))
-    records = devices.select(record_day().alias("dt_current"), "platform", "id").withColumn("month", month)
-
-    months = [number for (number,) in records.select("month").distinct().collect()]
-    known = counted.read().where(F.col("month").isin(months))
-    unknown = null_safe_join(records.dropna(subset="id").distinct(), known, _COUNTED_IDS.names, "left_anti")
-    first_seen = counted.read_commits([counted.append(unknown, label)])
-
-    arrived = records.select(*_GROUP.names, F.lit(1).alias("records"), F.col("id").isNull().cast(INT).alias("unique_records"))
-    daily_counts(lake).upsert(arrived.union(first_seen.select(*_GROUP.names, F.lit(0), F.lit(1))), label)
+    sightings = lake.table("state/device_sightings", _SIGHTINGS, ("month",))
+    months = [month for (month,) in batch.select("month").distinct().collect()]
+    known = sightings.read().where(F.col("month").isin(months)).where("id IS NOT NULL AND unique_records > 0")
+    both = batch.withColumn("arrived", F.lit(1)).union(known.select(*batch.columns, F.lit(0)))
+    per_id = both.groupBy(*batch.columns).agg(
+        F.expr("sum(arrived) AS records"), F.expr("if(id IS NULL, sum(arrived), min(arrived)) AS unique_records")
+    )
+    added = sightings.append(per_id.where("records > 0"), label)
+    daily_counts(lake).upsert(sightings.read_commits([added]).select(*_COUNTS.names), label)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

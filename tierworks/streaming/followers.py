@@ -1,53 +1,57 @@
-"""Tables that follow silver as streams.
+"""Gold tables that follow a stream of silver records, such as ``lake.silver(DEVICE).stream_appends()``.
 
-Each function processes what was appended to silver since its last call and returns. Records may be months
-late and may carry any clock, so no watermark could ever close their state. The state is therefore kept in
-the stored tables, where it is columnar and can be queried, and not in a state store that only grows.
+Each function processes what has arrived since its last call and returns. Records may be months late and may
+carry any clock, so no watermark could ever close their state. The state is therefore kept in the stored
+tables, where it is columnar and can be queried, and not in a state store that only grows.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.layers import gold
 from tierworks.layers.audit import Audit
+from tierworks.plans import refresh
 from tierworks.plans.dimensions import upsert_current
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.plans.refresh import Sides, append_new_pairs, growing_wide_table, merge_device_counts, merge_purchase_counts
-from tierworks.schemas import BOOLEAN, DEVICE, SUBSCRIPTION, Source, columns
-from tierworks.sources.batches import drain
+from tierworks.schemas import BOOLEAN, Source, columns
+from tierworks.sources.batches import catch_up, drain
 from tierworks.sources.table import Table
 
 _PAIRED_RECORDS = columns(gold.DEVICE_TRAITS, gold.SUBSCRIPTION_TRAITS, is_device=BOOLEAN)
 
 
-def follow(lake: Lakehouse, source: Source, name: str, handle: Callable[[DataFrame, str], object]) -> None:
-    """Call ``handle(batch, label)`` with the silver rows that the follower ``name`` has not seen."""
-    drain(lake.silver(source).stream_appends(), lake.checkpoint(name), handle)
+def follow_purchase_counts(lake: Lakehouse, subscriptions: DataFrame, audit: Audit) -> None:
+    """Keep the gold partnerships table current."""
 
+    def merge(batch: DataFrame, label: str) -> None:
+        refresh.merge_purchase_counts(lake, batch, audit, label)
 
-def follow_purchase_counts(lake: Lakehouse, audit: Audit) -> None:
-    """Keep the gold partnerships table current."""
-    follow(lake, SUBSCRIPTION, "partnerships", lambda batch, label: merge_purchase_counts(lake, batch, audit, label))
+    drain(subscriptions.select("payment_method"), lake.checkpoint("partnerships"), merge)
 
 
-def follow_device_ranking(lake: Lakehouse, audit: Audit) -> None:
+def follow_device_ranking(lake: Lakehouse, devices: DataFrame, audit: Audit) -> None:
     """Keep the gold device counts and their ranking current."""
-    follow(lake, DEVICE, "device_ranking", lambda batch, label: merge_device_counts(lake, batch, audit, label))
 
+    def merge(batch: DataFrame, label: str) -> None:
+        refresh.merge_device_counts(lake, batch, audit, label)
+
+    drain(devices.select("user_id"), lake.checkpoint("device_ranking"), merge)
 
-def follow_current_state(lake: Lakehouse, source: Source) -> None:
+
+def follow_current_state(lake: Lakehouse, records: DataFrame, source: Source) -> None:
     """Keep the latest record of each device or subscription current."""
-    follow(lake, source, f"{source.table}_current", lambda batch, label: upsert_current(lake, source, batch, label))
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        upsert_current(lake, source, batch, label)
+
+    drain(records.select(*source.fields), lake.checkpoint(f"{source.table}_current"), upsert)
 
 
-def follow_device_days(lake: Lakehouse, audit: Audit) -> None:
+def follow_device_days(lake: Lakehouse, devices: DataFrame, audit: Audit) -> None:
     """Append new device records to the partitions of their days. Spark's file sink stores each batch once."""
-    rows = gold.DEVICES.stamp(gold.devices_by_day(lake.silver(DEVICE).stream_appends()), audit)
-    writer = rows.writeStream.partitionBy(*gold.DEVICES.partition_by).trigger(availableNow=True)
-    query = writer.start(_streamed_days_folder(lake), "parquet", checkpointLocation=lake.checkpoint("device_days"))
-    query.awaitTermination()
+    rows = gold.DEVICES.stamp(gold.devices_by_day(devices), audit)
+    writer = catch_up(rows, lake.checkpoint("device_days")).partitionBy(*gold.DEVICES.partition_by)
+    writer.start(_streamed_days_folder(lake), "parquet").awaitTermination()
 
 
 def streamed_device_days(lake: Lakehouse) -> DataFrame:
@@ -56,33 +60,31 @@ def streamed_device_days(lake: Lakehouse) -> DataFrame:
     return stored.select(*gold.DEVICES.schema.names)
 
 
-def follow_wide_table(lake: Lakehouse) -> None:
+def follow_wide_table(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame) -> None:
     """Append the pairs that new records of either side make to a wide table.
 
     Both streams share one checkpoint, so every batch has a definite past. A join of two streams would keep
     all rows of a hot user in one partition of its state; this join is an ordinary one and can split them.
     """
-    devices = lake.silver(DEVICE).stream_appends().select(*gold.DEVICE_TRAITS.names, F.lit(True).alias("is_device"))
-    subscriptions = lake.silver(SUBSCRIPTION).stream_appends().select(
-        "user_id", *gold.SUBSCRIPTION_TRAITS.names, F.lit(False).alias("is_device")
-    )
     paired = lake.table("state/paired_records", _PAIRED_RECORDS)
 
-    def sides(records: DataFrame) -> Sides:
-        return Sides(records.where("is_device"), records.where("NOT is_device"))
+    def sides(records: DataFrame) -> refresh.Sides:
+        return refresh.Sides(records.where("is_device"), records.where("NOT is_device"))
 
     def pair_up(batch: DataFrame, label: str) -> None:
         arrival = paired.append(batch, label)
         old, new = paired.read(arrival.number - 1), paired.read_commits([arrival])
-        append_new_pairs(streamed_wide_table(lake), sides(old), sides(new), label)
+        refresh.append_new_pairs(streamed_wide_table(lake), sides(old), sides(new), label)
 
-    arrivals = devices.unionByName(subscriptions, allowMissingColumns=True).dropna(subset="user_id")
+    device_side = devices.select(*gold.DEVICE_TRAITS.names, F.lit(True).alias("is_device"))
+    other_side = subscriptions.select("user_id", *gold.SUBSCRIPTION_TRAITS.names, F.lit(False).alias("is_device"))
+    arrivals = device_side.unionByName(other_side, allowMissingColumns=True).dropna(subset="user_id")
     drain(arrivals, lake.checkpoint("wide_table"), pair_up)
 
 
 def streamed_wide_table(lake: Lakehouse) -> Table:
     """The wide table that ``follow_wide_table`` writes."""
-    return growing_wide_table(lake, "obt_streamed")
+    return refresh.growing_wide_table(lake, "obt_streamed")
 
 
 def _streamed_days_folder(lake: Lakehouse) -> str:
