@@ -3,9 +3,8 @@ import os
 import pytest
 
 from tests.datasets import write_awkward_dataset, write_dataset
-from tests.support import session_settings
+from tests.support import FAR_FROM_UTC, SPLIT_SMALL_KEYS, session_settings
 from tierworks import Lakehouse, build_session
-from tierworks.operators.skew import MIN_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +44,13 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def split_small_keys(spark):
     """Treat a key with a handful of rows as hot, and shuffle every join, as on large tables."""
-    with session_settings(spark, {MIN_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, SPLIT_SMALL_KEYS):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Pago_Pago"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield
 
 

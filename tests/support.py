@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from tierworks import Audit
 from tierworks.operators.frames import literal_frame
+from tierworks.operators.skew import MIN_ROWS_SETTING
 from tierworks.schemas import INGESTION_TIMES, LANDING_LINES, columns
 
 
@@ -19,6 +20,8 @@ def utc(*parts):
 
 
 AUDIT = Audit(utc(2024, 3, 5, 6))
+SPLIT_SMALL_KEYS = {MIN_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Pago_Pago"}
 
 
 def records(spark, source, rows):
@@ -56,6 +59,14 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled_last(frame):
+    """How many rows each shuffle brought to the last stage."""
+    frame.collect()
+    adaptive_plan = frame._jdf.queryExecution().executedPlan()
+    stages = adaptive_plan.executedPlan().plan().collectLeaves()
+    return [stages.apply(at).getRuntimeStatistics().rowCount().get() for at in range(stages.size())]
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {name: spark.conf.get(name, None) for name in settings}
@@ -78,8 +89,9 @@ def duckdb_over(data_dir):
     return connection
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    actual, expected = frame.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
+def assert_matches_sql(actual, sql, data_dir):
+    """An Arrow table has the columns, types and rows that the SQL gives, in any order of rows."""
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert _column_types(actual) == _column_types(expected)
     actual_rows, expected_rows = _arrow_bag(actual), _arrow_bag(expected)
     surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)

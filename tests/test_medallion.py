@@ -151,7 +151,7 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, lake, tmp_
     lake.inbox(str(tmp_path), DEVICE).drain(partial(append_bronze, lake, DEVICE, audit=AUDIT))
     bronze = lake.bronze(DEVICE).read()
     assert len(bronze.inputFiles()) > 4
-    assert bag(bronze.selectExpr("id = line_no", "bronze_rows_written")) == {(True, 4000): 1}
+    assert bag(bronze.selectExpr("id = line_no", "bronze_rows_written")) == {(True, 4000): 4000}
 
 
 def test_captured_lines_and_restored_files_make_a_round_trip(spark, tmp_path):
@@ -188,6 +188,12 @@ def test_the_command_line(spark, lake, landing, sample_dir, tmp_path, capsys):
     assert not (landing / "history").exists()
     assert json.loads(printed("tidy", lake.root))["subscription"]["records_recovered"] == 1
 
+    assert "quarantine" in printed("audit", "sizes", lake.root)
+    assert "missing_uid" in printed("audit", "rules", lake.root)
+    printed("audit", "freshness", lake.root, "--output", tmp_path / "freshness")
+    stale = spark.read.parquet(str(tmp_path / "freshness")).where("stale_groups > 0")
+    assert bag(stale, "table_name", "silver_total", "gold_total") == {("partnerships", 4, 3): 1}
+
     query = "SELECT date, count(*) AS pairs, (SELECT count(*) FROM vw_subscription) AS silver FROM obt GROUP BY date"
     printed("sql", lake.root, query, "--output", tmp_path / "answer")
     spark.catalog.setCurrentDatabase("default")

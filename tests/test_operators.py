@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, rows_shuffled_last
 from tierworks.operators.components import connected_components
 from tierworks.operators.frames import literal_frame
 from tierworks.operators.joins import fanout_join, lookup_join, with_group_totals
@@ -52,6 +52,18 @@ def test_fanout_join_spreads_the_pairs_of_a_single_key(spark, lefts, rights):
     assert largest_task_share(fanout_join(left, right, "key")) < 0.35
 
 
+def test_fanout_join_does_not_shuffle_a_hot_key_without_partners(spark):
+    left = spark.range(3000).selectExpr("if(id < 1000, -1, id) AS key", "id AS a")
+    right = spark.range(1000, 3000).toDF("key")
+    assert rows_shuffled_last(fanout_join(left, right, "key")) == [2000, 2000]
+
+
+def test_fanout_join_shuffles_only_the_history_that_an_increment_touches(spark):
+    history, increment = spark.range(5000).toDF("key"), spark.range(4990, 5010).toDF("key")
+    assert sorted(rows_shuffled_last(fanout_join(history, increment, "key"))) == [10, 20]
+    assert sorted(rows_shuffled_last(fanout_join(increment, history, "key"))) == [10, 20]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, how):
     chance = random.Random(4)
@@ -119,6 +131,15 @@ def test_as_of_join_finds_the_latest_state(spark, seed):
     assert bag(joined) == Counter((key, time, value, latest(key, time)) for key, time, value in probes)
 
 
+@pytest.mark.usefixtures("many_small_tasks")
+@pytest.mark.parametrize(("key", "time"), [("1L", "id"), ("1L", "7L"), ("1L", "bigint(NULL)"), ("bigint(NULL)", "id")])
+def test_as_of_join_spreads_probes_that_share_a_key_or_even_a_time(spark, key, time):
+    probes = spark.range(20_000).selectExpr(f"{key} AS key", f"{time} AS time", "id")
+    joined = as_of_join(probes, frame(spark, "key time b", [(1, 5, 0)]), "key", "time", "state")
+    sizes = Counter(task for task, _ in joined.select(F.spark_partition_id(), "state").collect())
+    assert max(sizes.values()) < 0.35 * sizes.total()
+
+
 @pytest.mark.parametrize("links_per_task", [40, 1_000_000])
 def test_connected_components_of_chains_hubs_and_loose_pairs(spark, links_per_task, many_small_tasks):
     chance = random.Random(5)

@@ -1,17 +1,18 @@
 """Stored tables: atomic writes, versions, labels, upserts and catalog names."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AUDIT, bag, parquet_files, records, utc
+from tests.support import AUDIT, bag, parquet_files, records, session_settings, utc
 from tierworks import DEVICE, Audit, Lakehouse
 from tierworks.layers import gold
 from tierworks.plans.publish import publish, register_gold
 from tierworks.schemas import BIGINT, columns
-from tierworks.session import work_folder
+from tierworks.session import tuned, work_folder
 from tierworks.sources.keyed import KeyedTable
 from tierworks.sources.table import APPEND, OVERWRITE
 
@@ -126,6 +127,21 @@ def test_a_reader_by_name_sees_one_whole_version(spark, lake):
     assert bag(earlier_reader, "day") == {1: 1, 2: 1, None: 1}
 
 
+def test_readers_during_overwrites_never_see_a_mixture(spark, lake):
+    def overwrite(size):
+        users = spark.range(size, numPartitions=4).selectExpr("id AS user_id", f"{size}L AS device_count", "1 AS rank")
+        publish(lake, gold.DEVICE_RANKING, users, AUDIT)
+
+    overwrite(100)
+    seen = set()
+    with ThreadPoolExecutor(1) as writer:
+        writes = [writer.submit(overwrite, size) for size in (200, 300, 400)]
+        while not writes[-1].done():
+            seen.add(tuple(bag(lake.gold(gold.DEVICE_RANKING).read(), "device_count").items()))
+    assert [write.exception() for write in writes] == [None] * 3
+    assert seen and seen <= {((size, size),) for size in (100, 200, 300, 400)}
+
+
 def test_gold_tables_are_typed_and_partitioned_before_their_first_write(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path / "it's a lake"))
     register_gold(lake)
@@ -151,3 +167,9 @@ def test_registering_again_rewrites_no_file(spark, lake):
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert work_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert work_folder(spark, "any") != work_folder(spark, "any")
+
+
+def test_tuning_is_undone_and_yields_to_the_owner_of_the_session(spark):
+    with session_settings(spark, {"chosen": "1"}), tuned(spark, {"chosen": 2, "open": 3}):
+        assert (spark.conf.get("chosen"), spark.conf.get("open")) == ("1", "3")
+    assert spark.conf.get("open", None) is None

@@ -37,7 +37,9 @@ def test_compaction_merges_small_files_and_leaves_large_ones(spark, lake):
     assert bag(table.read()) == before
 
 
-def test_repair_rewrites_only_the_files_with_replayed_rows(spark, lake):
+@pytest.mark.parametrize("few_loads", [True, False])
+def test_repair_rewrites_only_the_files_with_replayed_rows(spark, lake, monkeypatch, few_loads):
+    monkeypatch.setattr(upkeep, "fits_broadcast", lambda *_: few_loads)
     table = lake.silver(DEVICE)
     first = import_history(lake, DEVICE, records(spark, DEVICE, [loaded_on(1, id=1)] * 2), "first")
     replayed = loaded_on(1, id=1, silver_ingestion_time=utc(2024, 1, 2))
@@ -122,7 +124,7 @@ def test_a_late_record_splits_a_stored_period(spark, lake):
     assert dimensions.status_history(lake).read().count() == 2
     for _ in range(2):
         dimensions.merge_status_history(lake, early.union(late), late)
-        assert bag(dimensions.status_history(lake).read().drop("plan", "revision")) == {
+        assert bag(dimensions.status_history(lake).read().drop("plan")) == {
             ("a", 1, "Active", 1, 5, False): 1,
             ("a", 2, "Paused", 5, 9, False): 1,
             ("a", 3, "Active", 9, None, True): 1,

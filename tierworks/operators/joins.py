@@ -156,8 +156,8 @@ def _salt(left: DataFrame, right: DataFrame, key: str, splits: Sequence[_Split])
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_pieces, other_pieces = F.col(f"_{own}_pieces"), F.coalesce(f"_{other}_pieces", F.lit(1))
         own_salt = F.when(own_pieces > 1, scatter(rows, own_pieces)).otherwise(0)
-        copies = F.posexplode(F.array_repeat(F.lit(0), other_pieces)).alias(f"_{other}_salt", "_filler")
+        copies = F.posexplode(F.array_repeat(key, other_pieces)).alias(f"_{other}_salt", key)
         placed = rows.join(pieces, key, "left").withColumn(f"_{own}_salt", own_salt)
-        return placed.select(*rows.columns, f"_{own}_salt", copies).drop("_filler")
+        return placed.select(copies, f"_{own}_salt", *(name for name in rows.columns if name != key))
 
     return salted(left, "left", "right"), salted(right, "right", "left")

@@ -12,6 +12,7 @@ MIN_ROWS_SETTING = "spark.tierworks.skew.minRows"
 HASH_ENTRY_BYTES = 48
 
 _DEFAULT_MIN_ROWS = 250_000
+_STORED_ROW_BYTES = 64
 _PIECES_PER_TASK = 4
 _MAX_BROADCAST_BYTES = 256 << 20
 
@@ -40,6 +41,15 @@ def piece_size(spark: SparkSession, total: float = 0) -> float:
     return max(floor, total / piece_count(spark))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are read from would fit one piece, judging by its size in storage."""
+    if rows.isStreaming:
+        return False
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored_bytes = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+    return stored_bytes <= _STORED_ROW_BYTES * piece_size(rows.sparkSession)
+
+
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """(``value``, ``estimate``, ``total``) for the non-null values of a column that hold ``share`` of them.
 
@@ -56,13 +66,17 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         .groupBy("lane")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {slots}) AS sketch"))
     )
-    merged = lanes.selectExpr("sum(rows) AS total", f"approx_top_k_combine(sketch, {slots}) AS sketch").dropna()
+    # All lanes form one group. Without a grouping key, Spark 4.1 fails to combine the sketches of an empty partition.
+    all_lanes = lanes.groupBy(F.col("lane") < _MERGE_LANES)
+    merged = all_lanes.agg(F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"))
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS (value, estimate)", "total")
     return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The non-null keys with more than ``piece_size`` rows, each with the number of pieces it needs."""
+    if is_small(rows):
+        return {}
     spark = rows.sparkSession
     frequent = frequent_values(rows, key, 1 / piece_count(spark)).toArrow().to_pylist()
     size = piece_size(spark, frequent[0]["total"] if frequent else 0)

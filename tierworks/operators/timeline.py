@@ -96,7 +96,7 @@ class Timeline:
         if self._cuts is None:
             return scanned
         inherited = F.broadcast(self._inheritance(sliced, outputs))
-        merged = {name: running.merge(F.col(name), F.col(f"_{name}")) for name, running in outputs.items()}
+        merged = {name: running.merge(F.col(name), F.col(f"_carried_{name}")) for name, running in outputs.items()}
         return scanned.join(inherited, [self._key, "_slice"], "left").withColumns(merged).select(*scanned.columns)
 
     def changes(self, reports: DataFrame, state: Sequence[str], precedence: str) -> DataFrame:
@@ -125,7 +125,7 @@ class Timeline:
         def from_other_slices(name: str, running: Running) -> Column:
             order = F.desc("_slice") if running.looks_ahead else F.asc("_slice")
             others = Window.partitionBy(self._key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-            return running.fold(F.col(name)).over(others).alias(f"_{name}")
+            return running.fold(F.col(name)).over(others).alias(f"_carried_{name}")
 
         return summaries.select(self._key, "_slice", *(from_other_slices(*output) for output in outputs.items()))
 

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -32,10 +33,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_unless_chosen(spark: SparkSession, name: str, value: str | int) -> None:
-    """Give a tuning option of the session a value, unless the session's owner has chosen one."""
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply options that affect only speed for a while, except those that the session's owner has chosen."""
+    own = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in own:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in own:
+            spark.conf.unset(name)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,28 +1,14 @@
 """Running a stream over all input that waits, so that each batch takes effect once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tierworks.session import set_unless_chosen
+from tierworks.session import tuned
 from tierworks.sources.storage import Storage
 
-_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-
-
-def catch_up(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-    """A writer that resumes from ``checkpoint``, takes all input that waits, and stops."""
-    spark = stream.sparkSession
-    # By default a file stream starts one task per file of a batch, only to look up its size.
-    listing_tasks = spark.sparkContext.defaultParallelism
-    set_unless_chosen(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
-    if checkpoint.startswith("file:"):
-        # On a mounted disk the default manager starts several processes for each file that it renames.
-        set_unless_chosen(spark, "spark.sql.streaming.checkpointFileManagerClass", _PLAIN_CHECKPOINT_FILES)
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object]) -> None:
     """Call ``handle(batch, label)`` for all input that waits, then stop. The next call resumes from here.
@@ -37,4 +23,19 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str],
         checkpoint_id = json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"]
         handle(batch, f"{checkpoint_id[-12:]}-{batch_id}")
 
-    catch_up(stream, checkpoint).foreachBatch(handle_batch).start().awaitTermination()
+    _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), checkpoint)
+
+
+def drain_to_parquet(stream: DataFrame, checkpoint: str, folder: str, partition_by: Sequence[str]) -> None:
+    """Append all input that waits to a folder, then stop. Spark's file sink stores each batch once."""
+    writer = stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
+    # Even a small batch touches many partitions, whose files should not all be opened by one task.
+    with tuned(stream.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        _catch_up(stream.sparkSession, writer, checkpoint)
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    # By default a file stream starts one task for each file of a batch, only to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with tuned(spark, listing):
+        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

@@ -6,6 +6,7 @@ import uuid
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tierworks.sources.storage import Storage
 _SPECIAL_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd", "_COPYING_")
 
 
-def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None, piece_lines: int = 100_000) -> None:
+def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None, piece_lines: int = 50_000) -> None:
     """Write landing lines to ``<folder>/<subfolder>/<piece>/<file name>``, in the order of their numbers.
 
     A file longer than ``piece_lines`` comes in several pieces of the same name, so no task holds more than that.
@@ -32,7 +33,9 @@ def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None
         unfinished = f"{parent}/.{uuid.uuid4().hex}"
         filesystem.create_dir(parent)
         with filesystem.open_output_stream(unfinished) as file:
-            file.write("".join(f"{line}\n" for line in piece.sort_by("line_no")["raw_line"].to_pylist()).encode())
+            for texts in piece.sort_by("line_no")["raw_line"].chunks:
+                file.write(pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "\n")[0].as_buffer())
+                file.write(b"\n")
         filesystem.move(unfinished, f"{parent}/{name}")
         return piece.select(["path"]).slice(0, 1)
 

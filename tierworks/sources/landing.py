@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierworks.functions.json_text import is_blank
 from tierworks.operators.skew import fits_broadcast
 from tierworks.schemas import TEXT, columns
+from tierworks.session import tuned
 from tierworks.sources import lines
 from tierworks.sources.batches import drain
 from tierworks.sources.lines import Load
@@ -18,6 +19,9 @@ from tierworks.sources.table import Table
 _RECEIPTS = columns(lines.SPLITS, load=TEXT)
 # A receipt is a path, which object stores limit to 1,024 bytes, a name and a few numbers.
 _RECEIPT_BYTES = 1500
+# Parsing JSON is slow next to opening a file. Spark's default of 4 MB would give each task only 32 small files,
+# and bronze a small file for each task.
+_OPEN_COST = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 class Inbox:
@@ -54,7 +58,8 @@ class Inbox:
         # stays as small as one increment, and a name can be used again.
         checkpoint = f"{self._checkpoints}/{self._archived.position()}"
         texts = lines.with_origin(reader.load(self.folder, "text"))
-        drain(texts, checkpoint, lambda batch, label: handle(self._load(lines.with_serials(batch), label)))
+        with tuned(self._spark, _OPEN_COST):
+            drain(texts, checkpoint, lambda batch, label: handle(self._load(lines.with_serials(batch), label)))
 
     def archive(self, stored_loads: Container[str]) -> int:
         """Move the files of the loads with these labels to ``history/<label>/`` and count them."""

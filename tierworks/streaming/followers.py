@@ -14,7 +14,7 @@ from tierworks.plans import refresh
 from tierworks.plans.dimensions import upsert_current
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BOOLEAN, Source, columns
-from tierworks.sources.batches import catch_up, drain
+from tierworks.sources.batches import drain, drain_to_parquet
 from tierworks.sources.table import Table
 
 _PAIRED_RECORDS = columns(gold.DEVICE_TRAITS, gold.SUBSCRIPTION_TRAITS, is_device=BOOLEAN)
@@ -48,10 +48,9 @@ def follow_current_state(lake: Lakehouse, records: DataFrame, source: Source) ->
 
 
 def follow_device_days(lake: Lakehouse, devices: DataFrame, audit: Audit) -> None:
-    """Append new device records to the partitions of their days. Spark's file sink stores each batch once."""
+    """Append new device records to the partitions of their days, however old these are."""
     rows = gold.DEVICES.stamp(gold.devices_by_day(devices), audit)
-    writer = catch_up(rows, lake.checkpoint("device_days")).partitionBy(*gold.DEVICES.partition_by)
-    writer.start(_streamed_days_folder(lake), "parquet").awaitTermination()
+    drain_to_parquet(rows, lake.checkpoint("device_days"), _streamed_days_folder(lake), gold.DEVICES.partition_by)
 
 
 def streamed_device_days(lake: Lakehouse) -> DataFrame:
