@@ -196,8 +196,11 @@ def test_the_command_line(spark, lake, landing, sample_dir, tmp_path, capsys):
 
     query = "SELECT date, count(*) AS pairs, (SELECT count(*) FROM vw_subscription) AS silver FROM obt GROUP BY date"
     printed("sql", lake.root, query, "--output", tmp_path / "answer")
-    spark.catalog.setCurrentDatabase("default")
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == {(date(2024, 3, 6), 6, 4): 1}
 
+    assert json.loads(printed("follow", lake.root, "user_keys")) == {"up_to_date": ["user_keys"]}
+    assert " 3|" in printed("sql", lake.root, "SELECT max(user_key) FROM user_keys")
+    spark.catalog.setCurrentDatabase("default")
+
     assert "gold_partnerships: " in printed("jobs")
     assert "purchases_per_user_id" in printed("job", "gold_partnerships", sample_dir)

@@ -6,58 +6,33 @@ import pytest
 
 from tests.support import AUDIT, bag, records
 from tierworks import DEVICE, SUBSCRIPTION
-from tierworks.layers import gold
-from tierworks.plans.dimensions import current_table
 from tierworks.plans.ingest import import_history
+from tierworks.plans.publish import publish_gold
 from tierworks.plans.upkeep import compact
-from tierworks.streaming import followers
-from tierworks.streaming.daily_counts import daily_counts, follow_daily_counts
+from tierworks.streaming.tables import following_tables
 
 REPORT = {"id": 1, "uid": "a", "user_id": 1, "dt_current_timestamp": 4_102_444_799_000, "payment_method": "Card"}
 LATE_REPORT = REPORT | {"id": 2, "user_id": 2, "dt_current_timestamp": 0}
 BATCHES = [[REPORT, {}], [REPORT, LATE_REPORT], [REPORT]]
 
+# For each table, some of its columns and their values after all batches.
+EXPECTED = {
+    "partnerships": (["payment_method", "purchases_per_user_id"], {("Card", 4): 1, (None, 1): 1}),
+    "devices_count_by_users": (["user_id", "device_count", "rank"], {(1, 3, 1): 1, (2, 1, 2): 1, (None, 1, 2): 1}),
+    "devices_streamed": (["year"], {2099: 3, 1970: 1, None: 1}),
+    "obt_streamed": (["user_id"], {1: 9, 2: 1}),
+    "devices_current": (["uid", "user_id", "reports"], {("a", 1, 4): 1}),
+    "subscriptions_current": (["uid", "user_id", "reports"], {("a", 1, 4): 1}),
+    "status_history": (["uid", "valid_from_ms", "is_current"], {("a", 0, True): 1}),
+    "user_keys": (["user_id", "user_key"], {(1, 1): 1, (2, 2): 1}),
+    "daily_device_counts": (["records", "unique_records"], {(3, 1): 1, (1, 1): 2}),
+}
 
-def devices(lake):
-    return lake.silver(DEVICE).stream_appends()
-
-
-def subscriptions(lake):
-    return lake.silver(SUBSCRIPTION).stream_appends()
 
-
-FOLLOWERS = {
-    "purchase_counts": (
-        lambda lake: followers.follow_purchase_counts(lake, subscriptions(lake), AUDIT),
-        lambda lake: bag(lake.gold(gold.PARTNERSHIPS).read(), "payment_method", "purchases_per_user_id"),
-        {("Card", 4): 1, (None, 1): 1},
-    ),
-    "device_ranking": (
-        lambda lake: followers.follow_device_ranking(lake, devices(lake), AUDIT),
-        lambda lake: bag(lake.gold(gold.DEVICE_RANKING).read(), "user_id", "device_count", "rank"),
-        {(1, 3, 1): 1, (2, 1, 2): 1, (None, 1, 2): 1},
-    ),
-    "current_state": (
-        lambda lake: followers.follow_current_state(lake, devices(lake), DEVICE),
-        lambda lake: bag(current_table(lake, DEVICE).read(), "uid", "user_id", "reports"),
-        {("a", 1, 4): 1},
-    ),
-    "device_days": (
-        lambda lake: followers.follow_device_days(lake, devices(lake), AUDIT),
-        lambda lake: bag(followers.streamed_device_days(lake), "year"),
-        {2099: 3, 1970: 1, None: 1},
-    ),
-    "wide_table": (
-        lambda lake: followers.follow_wide_table(lake, devices(lake), subscriptions(lake)),
-        lambda lake: bag(followers.streamed_wide_table(lake).read(), "user_id"),
-        {1: 9, 2: 1},
-    ),
-    "daily_counts": (
-        lambda lake: follow_daily_counts(lake, devices(lake)),
-        lambda lake: bag(daily_counts(lake).read(), "records", "unique_records"),
-        {(3, 1): 1, (1, 1): 2},
-    ),
-}
+def append_to_silver(lake, number):
+    for source in (DEVICE, SUBSCRIPTION):
+        import_history(lake, source, records(lake.spark, source, BATCHES[number]), f"batch-{number}")
+        compact(lake.silver(source))
 
 
 def lose_the_record_of_the_last_batch(lake):
@@ -68,24 +43,36 @@ def lose_the_record_of_the_last_batch(lake):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", FOLLOWERS)
-def test_every_batch_takes_effect_once(spark, lake, name):
-    follow, stored, expected = FOLLOWERS[name]
-    follow(lake)
-    for number, batch in enumerate(BATCHES):
-        for source in (DEVICE, SUBSCRIPTION):
-            import_history(lake, source, records(spark, source, batch), f"batch-{number}")
-            compact(lake.silver(source))
-        follow(lake)
+@pytest.mark.parametrize("name", EXPECTED)
+def test_every_batch_takes_effect_once(lake, name):
+    table, (names, expected) = following_tables(lake, AUDIT)[name], EXPECTED[name]
+    assert table.read().count() == 0
+    table.catch_up()
+    for number in range(len(BATCHES)):
+        append_to_silver(lake, number)
+        table.catch_up()
         if number == 1:
             lose_the_record_of_the_last_batch(lake)
-    follow(lake)
-    assert stored(lake) == expected
+    table.catch_up()
+    assert bag(table.read(), *names) == expected
+
+
+def test_a_batch_that_a_full_run_has_counted_is_not_counted_again(lake):
+    tables = {name: following_tables(lake, AUDIT)[name] for name in ("partnerships", "devices_count_by_users")}
+    for number in range(len(BATCHES)):
+        append_to_silver(lake, number)
+        publish_gold(lake, lake.silver(DEVICE).read(), lake.silver(SUBSCRIPTION).read(), AUDIT)
+        for table in tables.values():
+            table.catch_up()
+    for name, table in tables.items():
+        names, expected = EXPECTED[name]
+        assert bag(table.read(), *names) == expected
 
 
 @pytest.mark.parametrize("order", [(DEVICE, SUBSCRIPTION, DEVICE), (SUBSCRIPTION, DEVICE, DEVICE)])
 def test_a_pair_appears_whichever_side_comes_first(spark, lake, order):
+    table = following_tables(lake, AUDIT)["obt_streamed"]
     for number, source in enumerate(order):
         import_history(lake, source, records(spark, source, [REPORT]), f"batch-{number}")
-        followers.follow_wide_table(lake, devices(lake), subscriptions(lake))
-    assert followers.streamed_wide_table(lake).read().count() == 2
+        table.catch_up()
+    assert table.read().count() == 2

@@ -96,6 +96,14 @@ def test_obsolete_paths_are_listed_and_not_removed(spark, numbers):
     assert numbers.read(first.number).count() == 1
 
 
+def test_the_remains_of_a_failed_write_are_obsolete_with_their_marker_last(spark, numbers):
+    with pytest.raises(Exception, match="stop"):
+        numbers.overwrite(failing_after_some_tasks(spark), "lost")
+    version = numbers.overwrite(spark.range(1)).number
+    names = [path.rpartition("/")[2] for path in numbers.obsolete_paths(version)]
+    assert names == ["commit=00000001-overwrite-lost", ".commit=00000001-overwrite-lost"]
+
+
 def test_a_large_keyed_table_takes_changes_without_being_rewritten(spark, lake):
     table = lake.table("totals", columns(id=BIGINT, total=BIGINT))
     totals = KeyedTable(

@@ -1,4 +1,4 @@
-"""Models for the data science team, fitted with Spark ML on weighted aggregates of all records."""
+"""Models for the data science team, fitted with Spark ML on aggregates of all records."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -7,11 +7,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.analytics.wide_table import commonest, is_active
+from tierworks.analytics.wide_table import is_active
 from tierworks.session import materialize
 
 _OFFER = ("payment_method", "payment_term", "plan")
-_FEATURES = (*_OFFER, "platform", "manufacturer")
+_DEVICE_KIND = ("platform", "manufacturer")
+_FEATURES = (*_OFFER, *_DEVICE_KIND)
 _HASHED_FEATURES = 1 << 13
 _LEAST_PROBABILITY = 1e-6
 
@@ -19,15 +20,17 @@ _LEAST_PROBABILITY = 1e-6
 def active_examples(devices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Records with a status and the active ones among them, per user with a device and per offer.
 
-    A user's devices are described by their commonest platform and manufacturer. Joining every device record
-    instead would weigh a subscription by how often its user's devices report.
+    A user's devices are described by the platform and manufacturer that they report most often together. Joining
+    every device record instead would weigh a subscription by how often its user's devices report.
     """
     offers = (
         subscriptions.dropna(subset="status")
         .groupBy("user_id", *_OFFER)
         .agg(F.count("*").alias("records"), F.count_if(is_active()).alias("active_records"))
     )
-    return offers.join(commonest(devices, "platform").join(commonest(devices, "manufacturer"), "user_id"), "user_id")
+    kinds = devices.groupBy("user_id", *_DEVICE_KIND).count()
+    usual = kinds.groupBy("user_id").agg(F.max(F.struct("count", *_DEVICE_KIND)).alias("kind"))
+    return offers.join(usual.select("user_id", "kind.*").drop("count"), "user_id")
 
 
 def score_active_probability(training: DataFrame, unseen: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def score_active_probability(training: DataFrame, unseen: DataFrame) -> DataFram
         return unseen.withColumn("active_probability", F.lit(0.5))
 
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner = LogisticRegression(weightCol="weight", regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(weightCol="weight", regParam=0.002, standardization=False, maxIter=12)
     scored = learner.fit(hasher.transform(weighted)).transform(hasher.transform(unseen))
     probability = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
@@ -57,11 +60,7 @@ def score_held_out_users(devices: DataFrame, subscriptions: DataFrame, held_out:
 
 
 def segment_users(devices: DataFrame, subscriptions: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Cluster all users with k-means by the logarithms of their record counts and their active share.
-
-    Many users have the same point, so the model is fitted to the distinct points, weighted by their users.
-    That has the same optimum as fitting it to every user.
-    """
+    """Cluster all users with k-means by the logarithms of their record counts and their active share."""
     records = devices.select("user_id", F.lit(None).alias("active")).union(subscriptions.select("user_id", is_active()))
     users = materialize(
         records.dropna(subset="user_id")
@@ -72,10 +71,9 @@ def segment_users(devices: DataFrame, subscriptions: DataFrame, segments: int =
             F.coalesce(F.try_divide(F.count_if("active"), F.count("active")), F.lit(0.0)).alias("active_share"),
         )
     )
-    point = array_to_vector(F.array(F.log1p("device_rows"), F.log1p("subscription_rows"), "active_share"))
-    points = materialize(users.groupBy("device_rows", "subscription_rows", "active_share").count())
-    if points.isEmpty():
+    if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    learner = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=30)
-    model = learner.fit(points.withColumn("features", point))
-    return model.transform(users.withColumn("features", point)).drop("features")
+    point = F.array(F.log1p("device_rows"), F.log1p("subscription_rows"), "active_share")
+    points = users.withColumn("features", array_to_vector(point))
+    model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=30).fit(points)
+    return model.transform(points).drop("features")

@@ -50,21 +50,19 @@ def segment_counts(devices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def commonest(devices: DataFrame, column: str) -> DataFrame:
-    """Each user's most frequent non-null value of a column, the smallest of equals; null if there is none."""
-    counts = devices.dropna(subset="user_id").groupBy("user_id", column).count()
-    standing = F.when(F.col(column).isNotNull(), F.struct(-F.col("count"), column))
-    return counts.groupBy("user_id").agg(F.min(standing)[column].alias(column))
-
-
 def user_summary(devices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One wide row for each user that has both devices and subscriptions."""
+    """One wide row for each user that has both devices and subscriptions.
+
+    ``top_platform`` is the non-null platform with the most records; among equals, the smallest by code point.
+    """
     fleet = devices.groupBy("user_id").agg(
         F.count("*").alias("device_rows"),
         F.count_distinct("uid").alias("devices"),
         F.max("version").alias("max_version"),
     )
-    platforms = commonest(devices, "platform").withColumnRenamed("platform", "top_platform")
+    standing = F.when(F.col("platform").isNotNull(), F.struct(-F.col("count"), "platform"))
+    per_platform = devices.groupBy("user_id", "platform").count()
+    platforms = per_platform.groupBy("user_id").agg(F.min(standing)["platform"].alias("top_platform"))
     purchases = subscriptions.groupBy("user_id").agg(
         F.count("*").alias("subscription_rows"),
         F.count_distinct("uid").alias("subscriptions"),

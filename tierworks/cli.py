@@ -14,13 +14,17 @@ from tierworks import Audit, Lakehouse, build_session, run_medallion
 from tierworks.analytics.landing import duplicate_files, infer_fields, schema_drift
 from tierworks.analytics.quality import rule_violations, standard_rules
 from tierworks.jobs.listing import available_jobs
+from tierworks.layers.gold import PARTNERSHIPS
 from tierworks.operators.frames import union_tagged
 from tierworks.plans import ingest, upkeep
 from tierworks.plans.accounting import gold_freshness, table_sizes
 from tierworks.plans.medallion import STOPS, RunStopped
 from tierworks.plans.publish import expose_silver, register_gold
+from tierworks.plans.snapshots import PartnershipSnapshots
 from tierworks.schemas import SOURCES, Source
+from tierworks.session import run_together
 from tierworks.sources.lines import capture_lines
+from tierworks.streaming.tables import following_tables
 
 _LANDING_REPORTS = {
     "fields": lambda lines, _: infer_fields(lines),
@@ -52,6 +56,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             archive=not options.keep_files,
             only_unseen=options.only_unseen,
             max_new_columns=options.max_new_columns,
+            files_per_load=options.files_per_load,
             stop_after=options.stop_after,
         )
     except RunStopped as stop:
@@ -60,11 +65,22 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         print(json.dumps(asdict(report), default=str))
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = following_tables(Lakehouse(spark, options.lakehouse, options.database), Audit())
+    if unknown := set(options.tables) - set(tables):
+        raise SystemExit(f"unknown tables: {', '.join(sorted(unknown))}; choose from {', '.join(tables)}")
+    chosen = [name for name in tables if name in options.tables or not options.tables]
+    run_together(spark, [tables[name].catch_up for name in chosen])
+    print(json.dumps({"up_to_date": chosen}))
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = Lakehouse(spark, options.lakehouse, options.database)
     register_gold(lake)
     for source in SOURCES:
         expose_silver(lake.silver(source).read(), source)
+    for name, table in following_tables(lake, Audit()).items():
+        table.read().createOrReplaceTempView(name)
     spark.catalog.setCurrentDatabase(lake.database)
     _emit(spark.sql(options.query), options)
 
@@ -99,7 +115,11 @@ def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
         }
         for source in SOURCES
     }
-    outcome["obsolete_paths"] = upkeep.obsolete_paths(lake, audit.run_time - timedelta(days=options.keep_days))
+    snapshots = PartnershipSnapshots(lake)
+    snapshots.write(lake.gold(PARTNERSHIPS).versions.read())
+    expired = snapshots.expire(options.keep_days)
+    unread = upkeep.obsolete_paths(lake, audit.run_time - timedelta(days=options.keep_days))
+    outcome["obsolete_paths"] = list(dict.fromkeys(expired + unread))
     print(json.dumps(outcome))
 
 
@@ -133,9 +153,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--keep-files", action="store_true", help="leave loaded files in landing")
     run.add_argument("--only-unseen", action="store_true", help="skip records that silver holds already")
     run.add_argument("--max-new-columns", type=int, default=0, help="undeclared fields to keep as bronze columns")
+    run.add_argument("--files-per-load", type=int, help="divide a large backlog into loads of this many files")
     run.add_argument("--stop-after", choices=STOPS)
     run.set_defaults(action=_run)
 
+    follow = commands.add_parser("follow", parents=[catalog], help="stream new silver rows into derived tables")
+    follow.add_argument("lakehouse")
+    follow.add_argument("tables", nargs="*", help="the tables to bring up to date; all by default")
+    follow.set_defaults(action=_follow)
+
     sql = commands.add_parser("sql", parents=[catalog, result], help="query the gold tables and the silver views")
     sql.add_argument("lakehouse")
     sql.add_argument("query")
@@ -151,10 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("lakehouse")
     audit.set_defaults(action=_audit)
 
-    tidy = commands.add_parser("tidy", help="replay quarantine, compact silver and list obsolete files")
+    tidy = commands.add_parser("tidy", help="replay quarantine, compact, snapshot and list obsolete files")
     tidy.add_argument("lakehouse")
     tidy.add_argument("--file-megabytes", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
-    tidy.add_argument("--keep-days", type=float, default=30, help="how long earlier versions stay readable")
+    tidy.add_argument("--keep-days", type=int, default=30, help="how long snapshots and earlier versions are kept")
     tidy.set_defaults(action=_tidy)
 
     job = commands.add_parser("job", parents=[result], help="run a ready-made job on a dataset")

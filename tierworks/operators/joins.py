@@ -20,7 +20,7 @@ from tierworks.operators.skew import (
     piece_count,
     piece_size,
     scatter,
-    task_count,
+    tasks_for,
 )
 from tierworks.schemas import INT, columns
 
@@ -57,7 +57,7 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         left, right = _salt(left, right, key, splits)
         keys += _SALTS
     # A fixed number of partitions keeps adaptive execution from merging them because their input is small.
-    return left.repartition(task_count(spark), *keys).join(right, keys).drop(*_SALTS)
+    return left.repartition(tasks_for(spark, total.work), *keys).join(right, keys).drop(*_SALTS)
 
 
 def lookup_join(

@@ -41,6 +41,11 @@ def piece_size(spark: SparkSession, total: float = 0) -> float:
     return max(floor, total / piece_count(spark))
 
 
+def tasks_for(spark: SparkSession, total: float) -> int:
+    """The tasks to share ``total`` rows among: all, unless that leaves each too few for a file of its own."""
+    return min(task_count(spark), math.ceil(_PIECES_PER_TASK * total / piece_size(spark)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that ``rows`` are read from would fit one piece, judging by its size in storage."""
     if rows.isStreaming:

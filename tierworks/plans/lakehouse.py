@@ -21,12 +21,19 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = Storage(spark, root).qualify(root)
+        self._storage = Storage(spark, root)
+        self.root = self._storage.qualify(root)
         self.database = database or f"gold_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
     def table(self, path: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{path}", schema, partition_by)
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written, without its columns: enough to look after its files."""
+        layers = ("bronze", "silver", "quarantine", "gold", "state")
+        paths = (f"{layer}/{name}" for layer in layers for name in self._storage.names(f"{self.root}/{layer}"))
+        return [self.table(path, StructType()) for path in paths]
+
     def bronze(self, source: Source) -> Table:
         return self.table(f"bronze/{source.table}", source.bronze_schema)
 

@@ -65,15 +65,19 @@ def refresh_wide_table(lake: Lakehouse, silver: Sides, before: datetime | None =
     append_new_pairs(table, silver.where(is_old), silver.where(is_new), f"before-{end}")
 
 
-def merge_purchase_counts(lake: Lakehouse, new_subscriptions: DataFrame, audit: Audit, label: str) -> Commit:
-    """Add a batch to the stored partnerships table, once per ``label``. Silver is not counted again."""
-    counts = _add_to_stored(lake, gold.PARTNERSHIPS, gold.purchases_by_method(new_subscriptions))
+def merge_purchase_counts(
+    lake: Lakehouse, new_subscriptions: DataFrame, audit: Audit, label: str, version: int | None = None
+) -> Commit:
+    """Add a batch to the stored partnerships table, or to an earlier ``version`` of it, once per ``label``."""
+    counts = _add_to_stored(lake, gold.PARTNERSHIPS, gold.purchases_by_method(new_subscriptions), version)
     return publish(lake, gold.PARTNERSHIPS, counts, audit, label)
 
 
-def merge_device_counts(lake: Lakehouse, new_devices: DataFrame, audit: Audit, label: str) -> Commit:
-    """Add a batch to the stored device counts and rank all users again, once per ``label``."""
-    counts = _add_to_stored(lake, gold.DEVICE_RANKING, gold.device_counts(new_devices))
+def merge_device_counts(
+    lake: Lakehouse, new_devices: DataFrame, audit: Audit, label: str, version: int | None = None
+) -> Commit:
+    """Add a batch to the stored device counts, or to an earlier ``version``, and rank again, once per ``label``."""
+    counts = _add_to_stored(lake, gold.DEVICE_RANKING, gold.device_counts(new_devices), version)
     return publish(lake, gold.DEVICE_RANKING, rank_by_count(counts, "device_count"), audit, label)
 
 
@@ -96,7 +100,7 @@ def refresh_device_days(lake: Lakehouse, devices: DataFrame, since: datetime, au
     table.insert(gold.DEVICES.stamp(gold.gather_by_day(missing), audit))
 
 
-def _add_to_stored(lake: Lakehouse, spec: gold.GoldSpec, batch_counts: DataFrame) -> DataFrame:
+def _add_to_stored(lake: Lakehouse, spec: gold.GoldSpec, batch_counts: DataFrame, version: int | None) -> DataFrame:
     key, count = batch_counts.columns
-    stored = lake.gold(spec).versions.read().select(key, count)
+    stored = lake.gold(spec).versions.read(version).select(key, count)
     return stored.union(batch_counts).groupBy(key).agg(F.sum(count).alias(count))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierworks.functions.dates import utc_date
-from tierworks.operators.skew import task_count
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BIGINT, DATE, TEXT, columns
 from tierworks.session import materialize
@@ -41,8 +40,8 @@ class PartnershipSnapshots:
         """Store the snapshots of one or more dates in place of earlier ones of just these dates."""
         dates = {day for (day,) in snapshots.select("date").distinct().collect()}
         outdated = [folder for day, folder in self._partitions() if day in dates]
-        by_date = snapshots.select(*_SNAPSHOTS.names).repartition(task_count(self.table.spark), "date")
-        self.table.replace(outdated, by_date)
+        writers = self.table.spark.sparkContext.defaultParallelism
+        self.table.replace(outdated, snapshots.select(*_SNAPSHOTS.names).repartition(writers, "date"))
 
     def expire(self, keep_days: int = 30) -> list[str]:
         """Drop all but the newest date and the ``keep_days - 1`` calendar dates before it.

@@ -7,11 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.layers.gold import GOLD_TABLES
 from tierworks.operators.joins import lookup_join
 from tierworks.operators.skew import HASH_ENTRY_BYTES, fits_broadcast, scatter
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.schemas import SOURCES
 from tierworks.session import materialize
 from tierworks.sources.table import Commit, Table
 
@@ -67,6 +65,5 @@ def remove_replayed_loads(silver: Table) -> Commit | None:
 
 
 def obsolete_paths(lake: Lakehouse, keep_since: datetime) -> list[str]:
-    """The silver and gold paths that no version since ``keep_since`` reads. Removing them is up to the caller."""
-    tables = [lake.silver(source) for source in SOURCES] + [lake.gold(spec).versions for spec in GOLD_TABLES]
-    return [path for table in tables for path in table.obsolete_paths(table.version_at(keep_since))]
+    """The paths that no version of any table since ``keep_since`` reads. Removing them is up to the caller."""
+    return [path for table in lake.stored_tables() for path in table.obsolete_paths(table.version_at(keep_since))]

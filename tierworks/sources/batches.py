@@ -26,6 +26,11 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str],
     _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), checkpoint)
 
 
+def same_stream(label: str, other_label: str) -> bool:
+    """Whether two labels are those of batches of one checkpoint."""
+    return label.rpartition("-")[0] == other_label.rpartition("-")[0]
+
+
 def drain_to_parquet(stream: DataFrame, checkpoint: str, folder: str, partition_by: Sequence[str]) -> None:
     """Append all input that waits to a folder, then stop. Spark's file sink stores each batch once."""
     writer = stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)

@@ -42,18 +42,19 @@ class Inbox:
         self._receipts = Table(spark, f"{state}/receipts", _RECEIPTS)
         self._archived = Bookmark(spark, f"{state}/archived")
 
-    def drain(self, handle: Callable[[Load], object], files_per_load: int = 100_000) -> None:
-        """Hand over all files not read before, in as many loads as it takes. A missing folder is empty."""
+    def drain(self, handle: Callable[[Load], object], files_per_load: int | None = None) -> None:
+        """Hand over all files not read before, as one load or in loads of a given size. A missing folder is empty."""
         if not self._storage.exists(self.folder):
             return
         reader = self._spark.readStream.options(
             pathGlobFilter="*.json",
             recursiveFileLookup="true",
-            maxFilesPerTrigger=files_per_load,
             # By default Spark skips a file that is a week older than the newest one, as a restored one is.
             maxFileAge="36500d",
             **self._READ_OPTIONS,
         )
+        if files_per_load:
+            reader = reader.option("maxFilesPerTrigger", files_per_load)
         # Archiving leaves only unread files behind, so a fresh checkpoint follows it. The list of known files
         # stays as small as one increment, and a name can be used again.
         checkpoint = f"{self._checkpoints}/{self._archived.position()}"

@@ -8,6 +8,7 @@ A table has one writer at a time and any number of readers.
 """
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -22,19 +23,23 @@ from tierworks.sources.storage import Storage
 
 APPEND, OVERWRITE, REPLACE = "append", "overwrite", "replace"
 
-_FOLDER = re.compile(r"\.?commit=(\d+)-(append|overwrite|replace)-([\w-]+)", re.ASCII)
+_FOLDER = re.compile(r"\.?commit=(?P<number>\d+)-(?P<kind>append|overwrite|replace)-(?P<label>[\w-]+)", re.ASCII)
 _REPLACED_PATHS = "_replaces.json"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. Its number is the version of the table that it made."""
+    """One write. Once it is finished, its number is the version of the table that it made."""
 
     number: int
     kind: str
     label: str
     folder: str
 
+    @property
+    def is_hidden(self) -> bool:
+        return posixpath.basename(self.folder).startswith(".")
+
 
 class Table:
     """The table stored at ``location``. Written rows must have the columns of ``schema`` and may have more."""
@@ -90,11 +95,9 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        names = set(self.storage.names(self.location))
-        published = (name for name in names if not name.startswith(".") and f".{name}" not in names)
-        found = filter(None, map(_FOLDER.fullmatch, published))
-        commits = (Commit(int(name[1]), name[2], name[3], f"{self.location}/{name[0]}") for name in found)
-        return sorted(commits, key=lambda commit: commit.number)
+        attempts = self._attempts()
+        unfinished = {attempt.number for attempt in attempts if attempt.is_hidden}
+        return [attempt for attempt in attempts if attempt.number not in unfinished]
 
     def live_commits(self, version: int | None = None) -> list[Commit]:
         """The commits that make up a version: its last overwrite and all that followed."""
@@ -124,10 +127,15 @@ class Table:
         return [path for commit in live for path in remaining(commit.folder)]
 
     def obsolete_paths(self, oldest_version: int) -> list[str]:
-        """What neither ``oldest_version`` nor a later one reads, for the storage's owner to remove."""
+        """What neither ``oldest_version`` nor a later one reads, for the storage's owner to remove in this order.
+
+        These are overwritten and replaced data, and the remains of writes that failed before that version.
+        """
         live = self.live_commits(oldest_version)
-        overwritten = [commit.folder for commit in self.commits() if live and commit.number < live[0].number]
-        return overwritten + list(filter(self.storage.exists, self._replaced_by(live)))
+        needed = {commit.number for commit in live}
+        earlier = (attempt for attempt in self._attempts() if live and attempt.number < live[-1].number)
+        unread = [attempt.folder for attempt in earlier if attempt.number not in needed]
+        return unread + list(filter(self.storage.exists, self._replaced_by(live)))
 
     def version_at(self, time: datetime) -> int:
         """The version that was the newest at a time, by the storage's clock; 0 before the first write."""
@@ -147,6 +155,12 @@ class Table:
                 left.append(path)
         return left
 
+    def _attempts(self) -> list[Commit]:
+        """The folders of all writes, finished or not, oldest first. A hidden entry follows the folder it marks."""
+        matches = filter(None, map(_FOLDER.fullmatch, self.storage.names(self.location)))
+        found = (Commit(int(m["number"]), m["kind"], m["label"], f"{self.location}/{m.string}") for m in matches)
+        return sorted(found, key=lambda attempt: (attempt.number, attempt.is_hidden))
+
     def _replaced_by(self, commits: Sequence[Commit]) -> Iterator[str]:
         for commit in commits:
             if commit.kind == REPLACE:
@@ -165,8 +179,7 @@ class Table:
             return earlier
         if rows is not None:
             self._check_columns(rows)
-        attempts = filter(None, map(_FOLDER.fullmatch, self.storage.names(self.location)))
-        number = 1 + max((int(attempt[1]) for attempt in attempts), default=0)
+        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         label = label or uuid.uuid4().hex[:12]
         name = f"commit={number:08d}-{kind}-{label}"
         if not _FOLDER.fullmatch(name):

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tierworks.layers import gold
 from tierworks.layers.audit import Audit
-from tierworks.plans import refresh
-from tierworks.plans.dimensions import upsert_current
+from tierworks.plans import dimensions, refresh
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.schemas import BOOLEAN, Source, columns
-from tierworks.sources.batches import drain, drain_to_parquet
+from tierworks.schemas import BOOLEAN, SUBSCRIPTION, Source, columns
+from tierworks.sources.batches import drain, drain_to_parquet, same_stream
+from tierworks.sources.storage import Storage
 from tierworks.sources.table import Table
 
 _PAIRED_RECORDS = columns(gold.DEVICE_TRAITS, gold.SUBSCRIPTION_TRAITS, is_device=BOOLEAN)
@@ -24,7 +24,7 @@ def follow_purchase_counts(lake: Lakehouse, subscriptions: DataFrame, audit: Aud
     """Keep the gold partnerships table current."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        refresh.merge_purchase_counts(lake, batch, audit, label)
+        refresh.merge_purchase_counts(lake, batch, audit, label, _own_version(lake, gold.PARTNERSHIPS, label))
 
     drain(subscriptions.select("payment_method"), lake.checkpoint("partnerships"), merge)
 
@@ -33,7 +33,7 @@ def follow_device_ranking(lake: Lakehouse, devices: DataFrame, audit: Audit) ->
     """Keep the gold device counts and their ranking current."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        refresh.merge_device_counts(lake, batch, audit, label)
+        refresh.merge_device_counts(lake, batch, audit, label, _own_version(lake, gold.DEVICE_RANKING, label))
 
     drain(devices.select("user_id"), lake.checkpoint("device_ranking"), merge)
 
@@ -42,11 +42,27 @@ def follow_current_state(lake: Lakehouse, records: DataFrame, source: Source) ->
     """Keep the latest record of each device or subscription current."""
 
     def upsert(batch: DataFrame, label: str) -> None:
-        upsert_current(lake, source, batch, label)
+        dimensions.upsert_current(lake, source, batch, label)
 
     drain(records.select(*source.fields), lake.checkpoint(f"{source.table}_current"), upsert)
 
 
+def follow_status_history(lake: Lakehouse, subscriptions: DataFrame) -> None:
+    """Revise the periods of the subscriptions in the stream, from all that silver holds about them."""
+
+    def revise(batch: DataFrame, _: str) -> None:
+        dimensions.merge_status_history(lake, lake.silver(SUBSCRIPTION).read(), batch)
+
+    drain(subscriptions.select("uid"), lake.checkpoint("status_history"), revise)
+
+
+def follow_user_keys(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame) -> None:
+    """Give a key to every user who is new in either stream."""
+    sighting = ["user_id", "silver_ingestion_time"]
+    sightings = devices.select(sighting).union(subscriptions.select(sighting))
+    drain(sightings, lake.checkpoint("user_keys"), lambda batch, _: dimensions.assign_user_keys(lake, batch))
+
+
 def follow_device_days(lake: Lakehouse, devices: DataFrame, audit: Audit) -> None:
     """Append new device records to the partitions of their days, however old these are."""
     rows = gold.DEVICES.stamp(gold.devices_by_day(devices), audit)
@@ -55,8 +71,9 @@ def follow_device_days(lake: Lakehouse, devices: DataFrame, audit: Audit) -> Non
 
 def streamed_device_days(lake: Lakehouse) -> DataFrame:
     """The gold devices table that ``follow_device_days`` writes."""
-    stored = lake.spark.read.schema(gold.DEVICES.schema).parquet(_streamed_days_folder(lake))
-    return stored.select(*gold.DEVICES.schema.names)
+    folder = _streamed_days_folder(lake)
+    written = [folder] if Storage(lake.spark, folder).exists(folder) else []
+    return lake.spark.read.schema(gold.DEVICES.schema).parquet(*written).select(*gold.DEVICES.schema.names)
 
 
 def follow_wide_table(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame) -> None:
@@ -86,5 +103,11 @@ def streamed_wide_table(lake: Lakehouse) -> Table:
     return refresh.growing_wide_table(lake, "obt_streamed")
 
 
+def _own_version(lake: Lakehouse, spec: gold.GoldSpec, label: str) -> int:
+    """The version that this stream published last. One that a full run published may count the batch already."""
+    commits = lake.gold(spec).versions.commits()
+    return max((commit.number for commit in commits if same_stream(commit.label, label)), default=0)
+
+
 def _streamed_days_folder(lake: Lakehouse) -> str:
     return f"{lake.root}/gold/devices_streamed"
