@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, rows_shuffled_last
+from tests.support import bag, final_plan, rows_shuffled_last, session_settings
 from tierworks.operators.components import connected_components
 from tierworks.operators.frames import literal_frame
 from tierworks.operators.joins import fanout_join, lookup_join, with_group_totals
@@ -140,11 +140,13 @@ def test_as_of_join_spreads_probes_that_share_a_key_or_even_a_time(spark, key, t
     assert max(sizes.values()) < 0.35 * sizes.total()
 
 
-@pytest.mark.parametrize("links_per_task", [40, 1_000_000])
-def test_connected_components_of_chains_hubs_and_loose_pairs(spark, links_per_task, many_small_tasks):
+@pytest.mark.usefixtures("many_small_tasks")
+@pytest.mark.parametrize(("links_per_task", "adaptive"), [(40, True), (40, False), (1_000_000, True)])
+def test_connected_components_of_chains_hubs_and_loose_pairs(spark, links_per_task, adaptive):
     chance = random.Random(5)
     chain, hub, pair = chance.sample(range(-100, 200), 300), list(range(1000, 1100)), [-(2**63), 2**63 - 1]
     edges = [*zip(chain, chain[1:], strict=False), *((hub[-1], spoke) for spoke in hub), tuple(pair), (7000, 7000)]
-    found = connected_components(frame(spark, "a b", edges + edges[:50]), links_per_task)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        found = connected_components(frame(spark, "a b", edges + edges[:50]).repartition(8), links_per_task)
     expected = [(node, min(group)) for group in (chain, hub, pair) for node in group if node != min(group)]
     assert bag(found) == Counter(expected)

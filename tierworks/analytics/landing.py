@@ -7,7 +7,7 @@ from tierworks.functions.json_text import field_names, kind_of, tagged_members
 from tierworks.operators.joins import with_group_totals
 from tierworks.operators.timeline import Timeline, position
 from tierworks.schemas import Source
-from tierworks.sources.lines import is_json_file
+from tierworks.sources.lines import is_json_file, lines_to_parse
 
 # Hexadecimal digits of a line's digest that make one summand of a file's fingerprint: 60 bits.
 _DIGEST_DIGITS = 15
@@ -19,7 +19,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     A field is ``integer``, ``number``, ``boolean``, ``object`` or ``array`` if all its non-null values are,
     and ``string`` otherwise. Where an object repeats a name, the last value counts.
     """
-    objects = lines.where(is_json_file()).select(tagged_members(F.col("raw_line")).alias("members"))
+    objects = lines_to_parse(lines).select(tagged_members(F.col("raw_line")).alias("members"))
     members = objects.select(F.inline(_last_entries(F.col("members"))))
     kinds = members.groupBy("key", kind_of(F.col("value")).alias("kind")).count()
 
@@ -39,7 +39,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame, source: Source) -> DataFrame:
     """Per file, the undeclared fields that some object has and the declared ones that no object has."""
     # Nearly all objects of a file have the same names, so they are counted by shape before being taken apart.
-    shapes = lines.where(is_json_file()).groupBy("file_name", field_names(F.col("raw_line")).alias("names")).count()
+    shapes = lines_to_parse(lines).groupBy("file_name", field_names(F.col("raw_line")).alias("names")).count()
     declared = F.lit(source.fields)
     mentions = shapes.withColumn("field", F.explode(F.array_union("names", declared)))
     fields = mentions.groupBy("file_name", "field").agg(

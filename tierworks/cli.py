@@ -131,7 +131,7 @@ def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(options.show)
+        rows.show(options.show, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

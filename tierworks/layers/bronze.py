@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from tierworks.functions.dates import parse_epoch_millis
-from tierworks.functions.json_text import as_written, field_names, parse_object, parse_variants, variant_as
+from tierworks.functions.json_text import as_written, parse_object, parse_variants, variant_as
 from tierworks.layers.audit import Audit
 from tierworks.schemas import TEXT, TIME_FIELD, Source
 from tierworks.sources.lines import Load
@@ -55,7 +55,7 @@ def to_bronze(load: Load, source: Source, audit: Audit, max_new_columns: int = 0
 
 def undeclared_fields(lines: DataFrame, source: Source, most: int) -> Sequence[str]:
     """The commonest top-level fields of the lines that the source does not declare."""
-    names = F.array_except(field_names(F.col("raw_line")), F.lit(source.fields))
+    names = F.array_except(F.json_object_keys("raw_line"), F.lit(source.fields))
     counts = lines.select(F.explode(names).alias("field")).groupBy("field").count()
     return [row.field for row in counts.orderBy(F.desc("count"), "field").take(most)]
 

@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> D
 
     Roots themselves and unlinked nodes have no row.
     """
-    one, other = edges.columns
-    ordered = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(ordered.where("node > root").distinct())
+    links = materialize(_merge_within_partitions(edges.toDF("node", "root").where("node != root")))
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    links = materialize(_merge_within_partitions(links, tasks))
-    while not _is_star_forest(links):
-        links = materialize(_merge_within_partitions(_large_star(links), tasks))
-    return links
+    while True:
+        # After a merge a node has one link per partition, so bringing its links together overloads no task.
+        links = materialize(_merge_within_partitions(links.repartition(tasks, "node")))
+        if tasks == 1 or _is_star_forest(links):
+            return links
+        links = _merge_within_partitions(_large_star(links))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -38,11 +38,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     return around.where("neighbour > node").select("neighbour", F.least("node", "smallest")).toDF("node", "root")
 
 
-def _merge_within_partitions(links: DataFrame, tasks: int) -> DataFrame:
-    """Point every node at the smallest one that it can reach over the links of its partition.
-
-    Rebalancing keeps the links of a node together, unless they are too many for one task.
-    """
+def _merge_within_partitions(links: DataFrame) -> DataFrame:
+    """Point every node at the smallest one that it can reach over the links of its partition."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
@@ -50,6 +47,7 @@ def _merge_within_partitions(links: DataFrame, tasks: int) -> DataFrame:
             return
         ids, ends = np.unique(np.hstack(pairs), return_inverse=True)
         ends, parent = ends.reshape(2, -1), np.arange(len(ids))
+        # Hook the larger end of each link onto the smaller, flatten the trees, and keep the links between trees.
         while ends.size:
             np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(parent, grandparent := parent[parent]):
@@ -59,7 +57,7 @@ def _merge_within_partitions(links: DataFrame, tasks: int) -> DataFrame:
         linked = ids != ids[parent]
         yield pa.record_batch({"node": ids[linked], "root": ids[parent[linked]]})
 
-    return links.hint("rebalance", tasks, "node").mapInArrow(merge, "node bigint, root bigint")
+    return links.mapInArrow(merge, "node bigint, root bigint")
 
 
 def _is_star_forest(links: DataFrame) -> bool:

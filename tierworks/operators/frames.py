@@ -1,5 +1,6 @@
-"""Small helpers for putting DataFrames together."""
+"""Small helpers for putting DataFrames together and sizing them up."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -24,3 +25,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     """A few Python tuples as a local relation, which needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def input_bytes(rows: DataFrame) -> float:
+    """The stored size of the tables that ``rows`` are read from, known without a job; infinite for a stream."""
+    if rows.isStreaming:
+        return math.inf
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierworks.operators.frames import input_bytes
+
 HotKeys = dict[object, int]
 
 MIN_ROWS_SETTING = "spark.tierworks.skew.minRows"
@@ -48,11 +50,7 @@ def tasks_for(spark: SparkSession, total: float) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that ``rows`` are read from would fit one piece, judging by its size in storage."""
-    if rows.isStreaming:
-        return False
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    stored_bytes = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
-    return stored_bytes <= _STORED_ROW_BYTES * piece_size(rows.sparkSession)
+    return input_bytes(rows) <= _STORED_ROW_BYTES * piece_size(rows.sparkSession)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:

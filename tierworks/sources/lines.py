@@ -11,18 +11,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierworks.functions.json_text import document_records, is_blank
+from tierworks.operators.frames import input_bytes
 from tierworks.schemas import BIGINT, LANDING_LINES, TEXT, columns
 from tierworks.session import materialize
 from tierworks.sources.storage import Storage
 
 SPLITS = columns(file_path=TEXT, split_start=BIGINT, file_name=TEXT, line_shift=BIGINT, filled_lines=BIGINT)
 
+# Stored lines that one task parses in a moment, and the least that a task usually gets of a Parquet table.
+_FEW_BYTES, _ROW_GROUP_BYTES = 512 << 10, 8 << 20
+
 
 def is_json_file() -> Column:
     """Whether ``file_name`` is one to load. Anything else, such as ``x.json.tmp``, is an unfinished upload."""
     return F.col("file_name").endswith(".json")
 
 
+def lines_to_parse(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of ``*.json`` files.
+
+    Parsing a line costs ten times as much as shuffling it, so a table too small to occupy all cores is spread.
+    """
+    filled = lines.where(is_json_file() & ~is_blank(F.col("raw_line")))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    is_worth_spreading = _FEW_BYTES < input_bytes(lines) < cores * _ROW_GROUP_BYTES
+    return filled.repartition(cores, "file_name", "line_no") if is_worth_spreading else filled
+
+
 @dataclass(frozen=True)
 class Load:
     """Non-blank landing lines that enter bronze together. A load with a ``label`` enters only once."""
@@ -34,7 +49,7 @@ class Load:
     @classmethod
     def of(cls, lines: DataFrame, label: str | None = None) -> "Load":
         """The load made of the non-blank lines of the ``*.json`` files among any landing lines."""
-        loadable = lines.where(is_json_file() & ~is_blank(F.col("raw_line")))
+        loadable = lines_to_parse(lines)
         return cls(loadable, loadable.count(), label)
 
 
