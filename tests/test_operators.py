@@ -11,7 +11,7 @@ from tierworks.operators.components import connected_components
 from tierworks.operators.frames import literal_frame
 from tierworks.operators.joins import fanout_join, lookup_join, with_group_totals
 from tierworks.operators.ranking import number_rows, rank_by_count, top_ranks
-from tierworks.operators.skew import hot_keys
+from tierworks.operators.skew import MIN_ROWS_SETTING, hot_keys
 from tierworks.operators.timeline import Timeline, as_of_join, following, position, previous
 from tierworks.schemas import BIGINT, columns
 
@@ -33,11 +33,19 @@ def largest_task_share(rows):
 
 def test_hot_keys_get_pieces_by_their_size(spark):
     rows = spark.range(3200).selectExpr("CASE WHEN id < 1000 THEN -1 WHEN id < 1200 THEN -2 ELSE id END AS key")
-    pieces = hot_keys(rows, "key")
+    pieces = hot_keys(rows, "key").pieces
     assert set(pieces) == {-1, -2}
     assert pieces[-1] >= 4 * pieces[-2]
 
 
+def test_hot_keys_and_cuts_are_found_from_a_sample_of_many_rows(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS time")
+    with session_settings(spark, {MIN_ROWS_SETTING: "250000"}):
+        assert hot_keys(rows, "key").pieces in ({-1: 4}, {-1: 5})
+        slices = Timeline(rows, "key", "time").slice(rows).where("key = -1").groupBy("_slice").count()
+    assert max(bag(slices, "count")) < 350_000
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_fanout_join_forms_every_pair_once(spark, seed):
     chance = random.Random(seed)

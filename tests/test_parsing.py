@@ -143,3 +143,4 @@ def test_fields_beyond_the_allowed_columns_are_kept_in_the_raw_line(spark, lake)
     bronze = lake.bronze(DEVICE).read_all_columns()
     assert set(bronze.columns) - set(DEVICE.bronze_schema.names) == {"common"}
     assert set(bag(bronze, "raw_line")) == set(texts)
+    assert bag(bronze, undeclared_value(bronze, DEVICE, "rare", "bigint")) == {2: 1, None: 1}

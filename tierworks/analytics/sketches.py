@@ -1,4 +1,8 @@
-"""Estimates from Spark's mergeable sketches. Only sketches of bounded size are shuffled, never the records."""
+"""Estimates from Spark's mergeable sketches. Only sketches of bounded size are shuffled, never the records.
+
+Each split of the input makes a sketch per group, and a large table has a million splits. So sketches are merged
+in two steps, first within a *lane* of splits, and no task has to read one from every split.
+"""
 
 import math
 
@@ -6,25 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.functions.dates import record_day, utc_date
-from tierworks.operators.skew import frequent_values, task_count
+from tierworks.operators.skew import task_count
 from tierworks.schemas import DATE, TIME_FIELD
 
+_LANES = 512
 # Distinct-count sketches of 2**14 slots have a standard error of 0.8%.
 _LOG_SLOTS = 14
 # A quantile sketch of this width is off by less than 0.1% of the rank.
 _QUANTILE_WIDTH = 4096
+# A frequent-items sketch with m slots is off by at most 3.5 / m of the rows.
+_SLOTS_PER_HEAVY_USER = 20
 _GREATEST_BIGINT = (1 << 63) - 1
 
 
 def daily_user_sketches(devices: DataFrame) -> DataFrame:
-    """Per record ``day``: the number of records with a user and a HyperLogLog sketch of these ``users``."""
-    dated = devices.select(record_day().alias("day"), "user_id").dropna()
+    """Summaries, several per record ``day``: the records with a user and a HyperLogLog sketch of these ``users``."""
+    dated = _in_lanes(devices.select(record_day().alias("day"), "user_id").dropna())
     users = F.hll_sketch_agg("user_id", _LOG_SLOTS).alias("users")
-    return dated.groupBy("day").agg(F.count("*").alias("records"), users)
+    return dated.groupBy("day", "lane").agg(F.count("*").alias("records"), users).drop("lane")
 
 
 def merge_daily_sketches(sketches: DataFrame) -> DataFrame:
-    """One summary per day from several, such as a stored one and one of late records."""
+    """One summary per day from several, such as a stored one and those of late records."""
     return sketches.groupBy("day").agg(F.sum("records").alias("records"), F.hll_union_agg("users").alias("users"))
 
 
@@ -40,17 +47,32 @@ def users_by_period(daily_sketches: DataFrame) -> DataFrame:
 
 
 def heavy_users(devices: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every user with at least ``share`` of the records and none with less than half of that."""
-    return frequent_values(devices, "user_id", share).toDF("user_id", "device_count_estimate", "total_rows")
+    """Every user with at least ``share`` of the records and none with less than half of that.
+
+    An estimate is off by less than a fifth of that share. ``total_rows`` is exact.
+    """
+    slots, most_users = math.ceil(_SLOTS_PER_HEAVY_USER / share), math.ceil(2 / share)
+    merged = (
+        _in_lanes(devices.select("user_id").dropna())
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(user_id, {slots}) AS sketch"))
+        # All lanes form one group. Without a grouping key, Spark 4.1 fails to combine an empty partition.
+        .groupBy(F.col("lane") < _LANES)
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"))
+    )
+    listed = f"inline(approx_top_k_estimate(sketch, {most_users})) AS (user_id, device_count_estimate)"
+    return merged.selectExpr(listed, "total_rows").where(f"device_count_estimate >= {0.75 * share}D * total_rows")
 
 
 def arrival_delay(records: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the milliseconds from a record's own time to bronze, per month of loading."""
     delay = F.coalesce(F.try_subtract(F.unix_millis("bronze_ingestion_time"), TIME_FIELD), F.lit(_GREATEST_BIGINT))
     months = (
-        records.dropna(subset=TIME_FIELD)
-        .groupBy(F.trunc(utc_date("bronze_ingestion_time"), "month").alias("load_month"))
+        _in_lanes(records.dropna(subset=TIME_FIELD))
+        .groupBy(F.trunc(utc_date("bronze_ingestion_time"), "month").alias("load_month"), "lane")
         .agg(F.count("*").alias("records"), F.kll_sketch_agg_bigint(delay, _QUANTILE_WIDTH).alias("delays"))
+        .groupBy("load_month")
+        .agg(F.sum("records").alias("records"), F.kll_merge_agg_bigint("delays", _QUANTILE_WIDTH).alias("delays"))
     )
     readings = (
         F.struct(
@@ -71,14 +93,23 @@ def partner_reach(devices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """
     side = math.isqrt(task_count(devices.sparkSession)) + 1
 
-    def sketches(records: DataFrame, column: str, dealt: str, copied: str) -> DataFrame:
-        users = F.theta_sketch_agg("user_id", _LOG_SLOTS).alias(f"{column}_users")
-        reduced = records.dropna(subset=["user_id", column]).groupBy(column).agg(users)
-        placed = reduced.withColumn(dealt, F.pmod(F.hash(column), F.lit(side)))
-        return placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+    def sketches(records: DataFrame, column: str, own_tile: str, every_tile: str) -> DataFrame:
+        return (
+            _in_lanes(records.select("user_id", column).dropna())
+            .groupBy(column, "lane")
+            .agg(F.theta_sketch_agg("user_id", _LOG_SLOTS).alias("users"))
+            .groupBy(column)
+            .agg(F.theta_union_agg("users", _LOG_SLOTS).alias(f"{column}_users"))
+            .withColumn(own_tile, F.pmod(F.hash(column), F.lit(side)))
+            .withColumn(every_tile, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+        )
 
     methods = sketches(subscriptions, "payment_method", "tile_row", "tile_column")
     platforms = sketches(devices, "platform", "tile_column", "tile_row")
     shared = F.theta_sketch_estimate(F.theta_intersection("payment_method_users", "platform_users"))
     cells = methods.join(platforms, ["tile_row", "tile_column"])
     return cells.select("payment_method", "platform", shared.alias("shared_users_estimate"))
+
+
+def _in_lanes(records: DataFrame) -> DataFrame:
+    return records.withColumn("lane", F.spark_partition_id() % _LANES)

@@ -72,9 +72,13 @@ def column_for(field: str, source: Source) -> str:
 
 
 def undeclared_value(bronze: DataFrame, source: Source, field: str, data_type: str) -> Column:
-    """An undeclared field of bronze as ``data_type``: null where it is absent or holds another kind."""
+    """An undeclared field of bronze as ``data_type``: null where it is absent or holds another kind.
+
+    Where a load had too many fields to give this one a column, it is taken from the kept ``raw_line``.
+    """
     column = column_for(field, source)
-    return variant_as(F.col(column), data_type) if column in bronze.columns else F.lit(None).cast(data_type)
+    in_line = parse_variants(F.col("raw_line"), {field: column})[column]
+    return variant_as(F.coalesce(column, in_line) if column in bronze.columns else in_line, data_type)
 
 
 @cache

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierworks.operators.frames import literal_frame
@@ -21,6 +21,7 @@ from tierworks.operators.skew import (
     piece_size,
     scatter,
     tasks_for,
+    total_and_hot_keys,
 )
 from tierworks.schemas import INT, columns
 
@@ -43,7 +44,7 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     spark = left.sparkSession
     left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
-    total, *largest = _measure_join(left, right, key) or [None]
+    total, hot = total_and_hot_keys(_join_sizes(left, right, key), key)
     if total is None or total.work <= piece_size(spark):
         return left.join(right, key)
 
@@ -53,7 +54,7 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         right = possible_matches(right, left, [key])
 
     size, keys = piece_size(spark, total.work), [key]
-    if splits := [_split(hot[key], hot.left_rows, hot.right_rows, size) for hot in largest if hot.work > size]:
+    if splits := [_split(found[key], found.left_rows, found.right_rows, size) for found in hot]:
         left, right = _salt(left, right, key, splits)
         keys += _SALTS
     # A fixed number of partitions keeps adaptive execution from merging them because their input is small.
@@ -68,10 +69,10 @@ def lookup_join(
     The rows of a hot key are cut into pieces, and its lookup row is copied to each. Finding these keys takes a
     scan of the key column, unless they are passed in as ``hot``.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
+    splits = [_Split(value, pieces, 1) for value, pieces in (hot or hot_keys(rows, key)).pieces.items()]
+    if not splits:
         return rows.join(lookup, key, how)
-    rows, lookup = _salt(rows, lookup, key, [_Split(value, pieces, 1) for value, pieces in hot.items()])
+    rows, lookup = _salt(rows, lookup, key, splits)
     return rows.join(lookup, [key, *_SALTS], how).drop(*_SALTS)
 
 
@@ -116,24 +117,14 @@ def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _measure_join(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
-    """The sizes of the whole join, then of its largest keys; nothing if both sides are empty.
-
-    ``work`` is the rows that go in and come out. ``left_paired`` is the left rows that have a partner.
-    """
-    spark = left.sparkSession
-    sizes = rows_per_key(left, right, key).selectExpr(
-        "double(left_rows) * right_rows + left_rows + right_rows AS work",
-        f"if(work > {piece_size(spark)}, `{key}`, NULL) AS `{key}`",
-        "left_rows",
-        "right_rows",
+def _join_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Per key, the rows of each side, those that have a partner, and as ``work`` all that go in and come out."""
+    return rows_per_key(left, right, key).selectExpr(
+        "*",
         "if(right_rows > 0, left_rows, 0) AS left_paired",
         "if(left_rows > 0, right_rows, 0) AS right_paired",
+        "double(left_rows) * right_rows + left_rows + right_rows AS work",
     )
-    sums = (F.sum(name).alias(name) for name in sizes.columns if name != key)
-    summed = sizes.rollup(key).agg(F.grouping(key).alias("is_total"), *sums)
-    listed = summed.where(f"is_total = 1 OR `{key}` IS NOT NULL").orderBy(F.desc("is_total"), F.desc("work"))
-    return listed.take(1 + piece_count(spark))
 
 
 def _split(key: object, left_rows: int, right_rows: int, pairs_per_piece: float) -> _Split:

@@ -1,14 +1,17 @@
-"""Finding keys that are too large for one task, and spreading their rows."""
+"""Finding keys that are too large for one task, and spreading their rows.
+
+Work is thought of in *pieces*, a few per task. A key is *hot* if it has more rows than one piece. All that is
+estimated here decides only which task gets a row, never whether the row counts.
+"""
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierworks.operators.frames import input_bytes
 
-HotKeys = dict[object, int]
-
 MIN_ROWS_SETTING = "spark.tierworks.skew.minRows"
 # What a 64-bit key takes up in the hash table of a broadcast join.
 HASH_ENTRY_BYTES = 48
@@ -17,10 +20,15 @@ _DEFAULT_MIN_ROWS = 250_000
 _STORED_ROW_BYTES = 64
 _PIECES_PER_TASK = 4
 _MAX_BROADCAST_BYTES = 256 << 20
+# So many sampled rows tell the size of a piece to within about a tenth.
+_SAMPLED_ROWS_PER_PIECE = 100
+
 
-# A frequent-items sketch with m slots is off by at most 3.5 / m of the rows. Spark allows a million slots.
-_SLOTS_PER_FREQUENT_VALUE, _MAX_SLOTS = 20, 1_000_000
-_MERGE_LANES = 512
+class HotKeys(NamedTuple):
+    """The number of pieces that each hot key needs, and the rows in one piece."""
+
+    pieces: dict[object, int]
+    piece_rows: float
 
 
 def task_count(spark: SparkSession) -> int:
@@ -48,42 +56,46 @@ def tasks_for(spark: SparkSession, total: float) -> int:
     return min(task_count(spark), math.ceil(_PIECES_PER_TASK * total / piece_size(spark)))
 
 
+def sampling_fraction(piece_rows: float) -> float:
+    """The share of the rows that is enough to measure pieces of this size."""
+    return min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that ``rows`` are read from would fit one piece, judging by its size in storage."""
     return input_bytes(rows) <= _STORED_ROW_BYTES * piece_size(rows.sparkSession)
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """(``value``, ``estimate``, ``total``) for the non-null values of a column that hold ``share`` of them.
-
-    It takes one scan and shuffles only sketches. No value with that share is missed, none with half of it is
-    listed, and an estimate is off by less than a fifth of it. ``total`` is exact. Sketches are merged in two
-    steps, so that no task has to read one from every split of the input.
-    """
-    slots = min(math.ceil(_SLOTS_PER_FREQUENT_VALUE / share), _MAX_SLOTS)
-    listed = min(math.ceil(2 / share), slots)
-    lanes = (
-        rows.selectExpr(f"`{column}` AS value")
-        .dropna()
-        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
-        .groupBy("lane")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {slots}) AS sketch"))
-    )
-    # All lanes form one group. Without a grouping key, Spark 4.1 fails to combine the sketches of an empty partition.
-    all_lanes = lanes.groupBy(F.col("lane") < _MERGE_LANES)
-    merged = all_lanes.agg(F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"))
-    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS (value, estimate)", "total")
-    return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
+def fits_broadcast(row_count: int, bytes_per_row: int) -> bool:
+    """Whether so many rows of at most this width may be sent to every executor."""
+    return row_count * bytes_per_row <= _MAX_BROADCAST_BYTES
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The non-null keys with more than ``piece_size`` rows, each with the number of pieces it needs."""
-    if is_small(rows):
-        return {}
+    """The non-null keys with more than ``piece_size`` rows, from one scan of the key column."""
     spark = rows.sparkSession
-    frequent = frequent_values(rows, key, 1 / piece_count(spark)).toArrow().to_pylist()
-    size = piece_size(spark, frequent[0]["total"] if frequent else 0)
-    return {found["value"]: math.ceil(found["estimate"] / size) for found in frequent if found["estimate"] > size}
+    if not is_small(rows):
+        fraction = sampling_fraction(piece_size(spark))
+        sample = rows.select(key).dropna().sample(fraction, seed=0)
+        total, hot = total_and_hot_keys(sample.groupBy(key).agg((F.count("*") / fraction).alias("work")), key)
+        if hot:
+            size = piece_size(spark, total.work)
+            return HotKeys({found[key]: math.ceil(found.work / size) for found in hot}, size)
+    return HotKeys({}, piece_size(spark))
+
+
+def total_and_hot_keys(sizes: DataFrame, key: str) -> tuple[Row | None, list[Row]]:
+    """The sums of the other columns of ``sizes``, None if it is empty, and its rows with more ``work`` than a piece.
+
+    ``sizes`` has one row per non-null key. Keys below the floor are merged at once, so that little is shuffled.
+    """
+    spark = sizes.sparkSession
+    candidates = sizes.withColumn(key, F.when(F.col("work") > piece_size(spark), F.col(key)))
+    sums = (F.sum(name).alias(name) for name in sizes.columns if name != key)
+    summed = candidates.rollup(key).agg(F.grouping(key).alias("is_total"), *sums)
+    listed = summed.where(f"is_total = 1 OR `{key}` IS NOT NULL").orderBy(F.desc("is_total"), F.desc("work"))
+    total, *largest = listed.take(1 + piece_count(spark)) or [None]
+    return total, [found for found in largest if found.work > piece_size(spark, total.work)]
 
 
 def scatter(rows: DataFrame, pieces: Column | int) -> Column:
@@ -93,8 +105,3 @@ def scatter(rows: DataFrame, pieces: Column | int) -> Column:
     partitions part ways, and a task that is run again after the loss of its executor gives the same numbers.
     """
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(pieces)).cast("int")
-
-
-def fits_broadcast(row_count: int, bytes_per_row: int) -> bool:
-    """Whether so many rows of at most this width may be sent to every executor."""
-    return row_count * bytes_per_row <= _MAX_BROADCAST_BYTES

@@ -4,16 +4,17 @@ A window partitioned by key sorts a hot key in a single task. Here its history i
 into slices. Each slice is a window of its own and inherits a summary of the slices before or after it.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tierworks.operators.frames import literal_frame
-from tierworks.operators.skew import HotKeys, hot_keys, scatter
+from tierworks.operators.skew import HotKeys, hot_keys, sampling_fraction, scatter
 from tierworks.schemas import BIGINT, INT, columns
 
 # Rows of equal time can be told apart by a jitter below this number, so that a cut may fall among them.
@@ -148,23 +149,18 @@ def as_of_join(probes: DataFrame, states: DataFrame, key: str, time: str, into:
 
 
 def _cuts_of(rows: DataFrame, key: str, time: str, hot: HotKeys) -> dict[object, list[tuple[int, int]]]:
-    """Ascending (time, jitter) cuts for each hot key. Their accuracy affects balance, never results."""
-    if not hot:
+    """Ascending (time, jitter) cuts for each hot key: one after every piece's worth of its rows.
+
+    They are placed by a sample of a fixed size per piece. Where they fall affects balance, never results.
+    """
+    if not hot.pieces:
         return {}
-    steps = 2 * max(hot.values())
-    wanted = literal_frame(rows.sparkSession, list(hot.items()), columns(rows.select(key).schema, pieces=INT))
-    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps))})")
-    quantiles = (
-        rows.where(F.col(time).isNotNull())
-        .join(F.broadcast(wanted), key)
-        .groupBy(key, "pieces")
-        .agg(F.percentile_approx(time, shares, 10 * steps).alias("quantiles"))
-    )
-    times = F.expr(f"transform(sequence(1, pieces - 1), piece -> quantiles[int(piece / pieces * {steps})])")
-    return {value: _separate_ties(cut_times) for value, cut_times in quantiles.select(key, times).collect()}
-
-
-def _separate_ties(times: list[int]) -> list[tuple[int, int]]:
-    """Give cuts that fall on the same time evenly spaced jitters."""
-    runs = ((time, len(list(equal))) for time, equal in groupby(times))
-    return [(time, _JITTERS * at // (size + 1)) for time, size in runs for at in range(1, size + 1)]
+    fraction = sampling_fraction(hot.piece_rows)
+    sample = rows.select(key, time).dropna().sample(fraction, seed=0)
+    placed = sample.withColumn("_jitter", (F.rand(seed=1) * _JITTERS).cast(INT))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(time, "_jitter"))
+    ends_piece = place % math.ceil(fraction * hot.piece_rows) == 0
+    cuts = defaultdict(list)
+    for value, cut_time, jitter, _ in sorted(placed.withColumn("_is_cut", ends_piece).where("_is_cut").collect()):
+        cuts[value].append((cut_time, jitter))
+    return cuts

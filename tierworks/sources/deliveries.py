@@ -18,14 +18,16 @@ _SPECIAL_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zst
 
 
 def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None, piece_lines: int = 100_000) -> None:
-    """Write landing lines to ``<folder>/<subfolder>/<piece>/<file name>``, in the order of their numbers.
+    """Write landing lines in order to ``<subfolder>/<piece>/<file name>`` in the new ``folder``.
 
     A file longer than ``piece_lines`` comes in several pieces of the same name, so no task holds more than that.
     Spark's writers cannot name their files, so the tasks write through Arrow, which reaches shared disks, HDFS,
     S3, GCS and Azure. A file gets its name only when it is complete, so a task may be run again.
     """
-    location = Storage(lines.sparkSession, folder).qualify(folder)
-    uri = quote(re.sub("^s3a:", "s3:", location), safe=":/@")
+    storage = Storage(lines.sparkSession, folder)
+    if storage.exists(folder):
+        raise FileExistsError(folder)
+    uri = quote(re.sub("^s3a:", "s3:", storage.qualify(folder)), safe=":/@")
 
     def write_file(piece: pa.Table) -> pa.Table:
         filesystem, root = FileSystem.from_uri(uri)

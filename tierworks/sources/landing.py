@@ -27,8 +27,8 @@ _OPEN_COST = {"spark.sql.files.openCostInBytes": "128k"}
 class Inbox:
     """A landing ``folder`` of files with one JSON object per line, in subfolders or not.
 
-    Files must appear whole, for instance by being renamed to ``*.json`` after the upload. The folder ``state``
-    keeps the progress, and a receipt for every split of a file that a load has read.
+    Files must appear whole, for instance by being renamed to ``*.json`` after the upload, and not change. The
+    folder ``state`` keeps the progress, and a receipt for every split of a file that a load has read.
     """
 
     _READ_OPTIONS = {"lineSep": "\n"}
