@@ -7,13 +7,15 @@ from functools import partial
 
 import pytest
 
-from tests.support import AUDIT, bag, deliver, lines
-from tierworks import DEVICE, SUBSCRIPTION, run_medallion
+from tests.support import AUDIT, assert_matches_sql, bag, deliver, lines, session_settings
+from tierworks import DEVICE, SUBSCRIPTION, Lakehouse, run_medallion
 from tierworks.cli import main
+from tierworks.jobs.medallion_sql import TABLE_SIZES
 from tierworks.layers import gold
 from tierworks.plans.accounting import UnbalancedLayers, reconcile, table_sizes
 from tierworks.plans.ingest import append_bronze, archive, ingest, promote
 from tierworks.plans.medallion import STOPS, DateCheck, RunStopped
+from tierworks.sources.dataset import read_lines
 from tierworks.sources.deliveries import restore_files
 from tierworks.sources.lines import Load, capture_lines
 from tierworks.sources.storage import Storage
@@ -165,6 +167,16 @@ def test_captured_lines_and_restored_files_make_a_round_trip(spark, tmp_path):
     assert bag(capture_lines(spark, str(tmp_path / "pieces")), "raw_line") == bag(captured, "raw_line")
 
 
+def test_a_run_on_a_file_system_that_only_hadoop_reaches(spark, awkward_dir, tmp_path):
+    landing, root = "viewfs://cluster/data/landing", "viewfs://cluster/data/lake"
+    with session_settings(spark, {"fs.viewfs.mounttable.cluster.link./data": tmp_path.as_uri()}):
+        for source in (DEVICE, SUBSCRIPTION):
+            restore_files(read_lines(spark, awkward_dir, source), f"{landing}/{source.name}")
+        run_medallion(spark, landing, root)
+        assert_matches_sql(table_sizes(Lakehouse(spark, root)).toArrow(), TABLE_SIZES, awkward_dir)
+    assert not list((tmp_path / "landing" / "device").rglob("*.json"))
+
+
 def test_reconciliation_fails_until_the_layers_balance(spark, lake):
     delivered = lines(spark, ["{}", "", "{broken"])
     append_bronze(lake, SUBSCRIPTION, Load.of(delivered), AUDIT)

@@ -3,11 +3,11 @@
 import posixpath
 import re
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +21,44 @@ def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None
     """Write landing lines in order to ``<subfolder>/<piece>/<file name>`` in the new ``folder``.
 
     A file longer than ``piece_lines`` comes in several pieces of the same name, so no task holds more than that.
-    Spark's writers cannot name their files, so the tasks write through Arrow, which reaches shared disks, HDFS,
-    S3, GCS and Azure. A file gets its name only when it is complete, so a task may be run again.
     """
     storage = Storage(lines.sparkSession, folder)
     if storage.exists(folder):
         raise FileExistsError(folder)
+    storage.make_folder(folder)
+
+    piece_no = F.floor((F.col("line_no") - 1) / piece_lines)
+    path = F.concat_ws("/", F.lit(subfolder).cast("string"), piece_no.cast("string"), stored_name(F.col("file_name")))
+    placed = lines.select(path.alias("path"), "line_no", "raw_line")
     uri = quote(re.sub("^s3a:", "s3:", storage.qualify(folder)), safe=":/@")
+    if _arrow_reaches(uri):
+        _write_from_tasks(placed, uri)
+    else:
+        _write_and_rename(placed, storage, folder)
+
+
+def stored_name(file_name: Column) -> Column:
+    """A URL-encoded name, which every file system takes. A tilde keeps Spark from hiding or unpacking the file."""
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.regexp_replace(encoded, rf"^(?=[_.]|$)|(?<=\.(?i:{'|'.join(_SPECIAL_ENDINGS)}))$", "~")
+
+
+def captured_name(file_name: Column) -> Column:
+    """The inverse of ``stored_name``."""
+    return F.url_decode(F.replace(file_name, F.lit("~")))
+
+
+def _arrow_reaches(uri: str) -> bool:
+    """Arrow knows fewer file systems than Hadoop, and does not share its credentials."""
+    try:
+        filesystem, folder = FileSystem.from_uri(uri)
+        return filesystem.get_file_info(folder).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _write_from_tasks(placed: DataFrame, uri: str) -> None:
+    """A file gets its name only when it is complete, so a task may be run again."""
 
     def write_file(piece: pa.Table) -> pa.Table:
         filesystem, root = FileSystem.from_uri(uri)
@@ -41,18 +72,18 @@ def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None
         filesystem.move(unfinished, f"{parent}/{name}")
         return piece.select(["path"]).slice(0, 1)
 
-    piece_no = F.floor((F.col("line_no") - 1) / piece_lines)
-    path = F.concat_ws("/", F.lit(subfolder).cast("string"), piece_no.cast("string"), stored_name(F.col("file_name")))
-    pieces = lines.select(path.alias("path"), "line_no", "raw_line").groupBy("path")
-    pieces.applyInArrow(write_file, "path string").write.save(format="noop", mode="append")
+    placed.groupBy("path").applyInArrow(write_file, "path string").write.save(format="noop", mode="append")
 
 
-def stored_name(file_name: Column) -> Column:
-    """A URL-encoded name, which every file system takes. A tilde keeps Spark from hiding or unpacking the file."""
-    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(encoded, rf"^(?=[_.]|$)|(?<=\.(?i:{'|'.join(_SPECIAL_ENDINGS)}))$", "~")
+def _write_and_rename(placed: DataFrame, storage: Storage, folder: str) -> None:
+    """The slower way: Spark's writer cannot name its files, so each is moved afterwards."""
+    parts = f"{folder}/_parts"
+    ordered = placed.repartition("path").sortWithinPartitions("path", "line_no")
+    ordered.drop("line_no").write.partitionBy("path").text(parts)
 
+    def target(part: str) -> str:
+        return f"{folder}/{unquote(posixpath.dirname(part).rpartition('/path=')[2])}"
 
-def captured_name(file_name: Column) -> Column:
-    """The inverse of ``stored_name``."""
-    return F.url_decode(F.replace(file_name, F.lit("~")))
+    storage.move_all((part.path, target(part.path)) for part in storage.data_files(parts))
+    # Only the emptied folders that the write above made are left.
+    storage.remove(parts)

@@ -25,7 +25,7 @@ class Storage:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme, as listings give it."""
