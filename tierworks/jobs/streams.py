@@ -107,6 +107,7 @@ def stream_current_devices(
 def _replay_landing(
     lake: Lakehouse, data_dir: str, source: Source, cutoffs: Sequence[datetime], handle: Callable[[Load], object]
 ) -> None:
+    """Start the source's file stream after each delivery. It knows from its checkpoint which files are new."""
     landing = LandingReplay(lake.spark, data_dir, [source], cutoffs)
     for _ in range(len(cutoffs) + 1):
         landing.deliver_next()

@@ -22,6 +22,7 @@ class Audit:
             raise ValueError("run_time needs a time zone")
 
     def stamp_bronze(self, rows: DataFrame, landing_schema: StructType, row_count: int) -> DataFrame:
+        """Add the six bronze columns. ``row_count`` is the size of the whole load, malformed lines included."""
         return rows.withColumns(
             {
                 "bronze_ingestion_time": F.lit(self.run_time),

@@ -26,6 +26,7 @@ class Lakehouse:
         self.database = database or f"gold_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
     def table(self, path: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
+        """The table at a path below the root. It is empty until its first write."""
         return Table(self.spark, f"{self.root}/{path}", schema, partition_by)
 
     def stored_tables(self) -> list[Table]:
@@ -55,6 +56,7 @@ class Lakehouse:
         return ExportInbox(self.spark, *self._inbox_folders(landing, f"{source.name}_exports"))
 
     def bookmark(self, name: str) -> Bookmark:
+        """The stored position of a batch step."""
         return Bookmark(self.spark, f"{self.root}/progress/{name}")
 
     def checkpoint(self, name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierworks.functions.json_text import is_blank
 from tierworks.operators.skew import fits_broadcast
 from tierworks.schemas import TEXT, columns
-from tierworks.session import tuned
+from tierworks.session import materialize, tuned
 from tierworks.sources import lines
 from tierworks.sources.batches import drain
 from tierworks.sources.lines import Load
@@ -99,6 +99,8 @@ class ExportInbox(Inbox):
     _READ_OPTIONS = {"wholetext": "true"}
 
     def _load(self, texts: DataFrame, label: str) -> Load:
+        # Exports are many and small. Opening them costs more than storing their texts for the passes below.
+        texts = materialize(texts)
         self._write_receipts(texts, label)
         documents = texts.withColumns({"file_name": lines.file_name_of("file_path"), "raw_text": F.col("raw_line")})
         return Load.of(lines.split_documents(documents), label)

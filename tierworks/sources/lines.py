@@ -27,15 +27,17 @@ def is_json_file() -> Column:
     return F.col("file_name").endswith(".json")
 
 
-def lines_to_parse(lines: DataFrame) -> DataFrame:
-    """The non-blank lines of ``*.json`` files.
+def is_loadable() -> Column:
+    """Whether a line goes to bronze: it is in a ``*.json`` file and is not blank."""
+    return is_json_file() & ~is_blank(F.col("raw_line"))
 
-    Parsing a line costs ten times as much as shuffling it, so a table too small to occupy all cores is spread.
-    """
-    filled = lines.where(is_json_file() & ~is_blank(F.col("raw_line")))
+
+def lines_to_parse(lines: DataFrame) -> DataFrame:
+    """The loadable lines. Parsing costs far more than shuffling, so a table too small for all cores is spread."""
+    loadable = lines.where(is_loadable())
     cores = lines.sparkSession.sparkContext.defaultParallelism
     is_worth_spreading = _FEW_BYTES < input_bytes(lines) < cores * _ROW_GROUP_BYTES
-    return filled.repartition(cores, "file_name", "line_no") if is_worth_spreading else filled
+    return loadable.repartition(cores, "file_name", "line_no") if is_worth_spreading else loadable
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,7 @@ class Load:
     @classmethod
     def of(cls, lines: DataFrame, label: str | None = None) -> "Load":
         """The load made of the non-blank lines of the ``*.json`` files among any landing lines."""
-        loadable = lines_to_parse(lines)
-        return cls(loadable, loadable.count(), label)
+        return cls(lines_to_parse(lines), lines.where(is_loadable()).count(), label)
 
 
 def with_origin(text_source: DataFrame) -> DataFrame:

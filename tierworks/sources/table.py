@@ -106,18 +106,19 @@ class Table:
         return commits[start:]
 
     def find(self, label: str) -> Commit | None:
+        """The finished write with this label, if there is one."""
         return next((commit for commit in self.commits() if commit.label == label), None)
 
     def paths(self, version: int | None = None) -> list[str]:
         """The fewest folders and files that hold exactly the rows of a version."""
         live = self.live_commits(version)
         replaced = set(self._replaced_by(live))
-        opened = {path[:at] for path in replaced for at, character in enumerate(path) if character == "/"}
+        partly_replaced = {path[:at] for path in replaced for at, character in enumerate(path) if character == "/"}
 
         def remaining(path: str) -> Iterator[str]:
             if path in replaced:
                 return
-            if path not in opened:
+            if path not in partly_replaced:
                 yield path
                 return
             for name in self.storage.names(path):
