@@ -149,12 +149,12 @@ def test_as_of_join_spreads_probes_that_share_a_key_or_even_a_time(spark, key, t
 
 
 @pytest.mark.usefixtures("many_small_tasks")
-@pytest.mark.parametrize(("links_per_task", "adaptive"), [(40, True), (40, False), (1_000_000, True)])
-def test_connected_components_of_chains_hubs_and_loose_pairs(spark, links_per_task, adaptive):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_connected_components_of_chains_hubs_and_loose_pairs(spark, adaptive):
     chance = random.Random(5)
     chain, hub, pair = chance.sample(range(-100, 200), 300), list(range(1000, 1100)), [-(2**63), 2**63 - 1]
     edges = [*zip(chain, chain[1:], strict=False), *((hub[-1], spoke) for spoke in hub), tuple(pair), (7000, 7000)]
     with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
-        found = connected_components(frame(spark, "a b", edges + edges[:50]).repartition(8), links_per_task)
+        found = connected_components(frame(spark, "a b", edges + edges[:50]).repartition(8))
     expected = [(node, min(group)) for group in (chain, hub, pair) for node in group if node != min(group)]
     assert bag(found) == Counter(expected)

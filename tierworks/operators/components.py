@@ -1,70 +1,50 @@
-"""Connected components by alternating two passes over the links.
+"""Connected components by distributed union-find, in DataFrame operations only.
 
-The scheme is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with its small-star
-pass widened from one node to all links of a partition. The number of links never grows, and long chains
-collapse in a logarithmic number of passes.
-"""
+Each pass hooks every root onto its smallest neighbouring root (union), flattens the trees by pointer jumping
+(find, with path compression) and keeps the links that still join two trees. Two passes at least halve the roots of
+a component, and a jump halves the depth of a tree.
 
-import math
-from collections.abc import Iterator
+Every join is between two stored tables. That is the shape in which adaptive execution splits the partition of a hub.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.operators.joins import with_group_totals
 from tierworks.session import materialize
 
 
-def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``root``) for two bigint columns of linked ids; ``root`` is the smallest id of the component.
 
     Roots themselves and unlinked nodes have no row.
     """
-    links = materialize(_merge_within_partitions(edges.toDF("node", "root").where("node != root")))
-    tasks = max(1, math.ceil(links.count() / links_per_task))
-    while True:
-        # After a merge a node has one link per partition, so bringing its links together overloads no task.
-        links = materialize(_merge_within_partitions(links.repartition(tasks, "node")))
-        if tasks == 1 or _is_star_forest(links):
-            return links
-        links = _merge_within_partitions(_large_star(links))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the smallest node around it."""
-    around = with_group_totals(_both_ways(links), ["node"], "neighbour", smallest=(F.min, "neighbour"))
-    return around.where("neighbour > node").select("neighbour", F.least("node", "smallest")).toDF("node", "root")
+    links = _distinct_links(edges)
+    forest = trees = _union(links)
+    while not (links := _between_trees(links, trees)).isEmpty():
+        trees = _union(links)
+        forest = materialize(_follow(forest, "root", trees).unionByName(trees))
+    return forest
 
 
-def _merge_within_partitions(links: DataFrame) -> DataFrame:
-    """Point every node at the smallest one that it can reach over the links of its partition."""
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    """Each link once, from its larger end ``node`` to its smaller end ``root``."""
+    ends = edges.toDF("a", "b").where("a != b")
+    return materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
-        if not pairs:
-            return
-        ids, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        ends, parent = ends.reshape(2, -1), np.arange(len(ids))
-        # Hook the larger end of each link onto the smaller, flatten the trees, and keep the links between trees.
-        while ends.size:
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            ends = parent[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        linked = ids != ids[parent]
-        yield pa.record_batch({"node": ids[linked], "root": ids[parent[linked]]})
 
-    return links.mapInArrow(merge, "node bigint, root bigint")
+def _union(links: DataFrame) -> DataFrame:
+    """Hook each node onto its smallest smaller neighbour, and point it at the top of the tree that this makes."""
+    parents = materialize(links.groupBy("node").agg(F.min("root").alias("root")))
+    while not parents.select(F.col("root").alias("node")).distinct().join(parents, "node").isEmpty():
+        parents = materialize(_follow(parents, "root", parents))
+    return parents
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node has at most one link to a smaller node, and then no other link at all."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("links"))
-    return nodes.where("smallest < node AND links > 1").isEmpty()
+def _between_trees(links: DataFrame, trees: DataFrame) -> DataFrame:
+    return _distinct_links(_follow(_follow(links, "node", trees), "root", trees))
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
+def _follow(links: DataFrame, end: str, parents: DataFrame) -> DataFrame:
+    """Move one end of every link to its parent, if it has one."""
+    joined = links.join(parents.toDF(end, "parent"), end, "left")
+    return joined.withColumn(end, F.coalesce("parent", end)).select("node", "root")
