@@ -19,7 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves and unlinked nodes have no row.
     """
     links = _distinct_links(edges)
-    forest = trees = _union(links)
+    return merge_components(_union(links), links)
+
+
+def merge_components(forest: DataFrame, edges: DataFrame) -> DataFrame:
+    """The components after adding stored ``edges`` to a ``forest`` that ``connected_components`` returned."""
+    links, trees = edges.toDF("node", "root"), forest
     while not (links := _between_trees(links, trees)).isEmpty():
         trees = _union(links)
         forest = materialize(_follow(forest, "root", trees).unionByName(trees))
