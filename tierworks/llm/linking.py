@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.llm.corpus import stored
-from tierworks.operators.components import connected_components
+from tierworks.operators.components import connected_components, merge_components
 from tierworks.operators.joins import fanout_join
 
+_ENDS = (("hub", "a"), ("other", "b"))
+
 
 def bucket_components(members: DataFrame, may_link: Column, contents: DataFrame, links: Column) -> DataFrame:
     """(``node``, ``root``) for every node that is connected to a smaller one.
@@ -31,8 +33,7 @@ def bucket_components(members: DataFrame, may_link: Column, contents: DataFrame,
     if divided.isEmpty():
         return forest
     untried = _distinct_pairs(_across_components(divided).where(may_link)).join(with_leaders, ["low", "high"], "anti")
-    bridges = stored(_verified(stored(untried), contents, links))
-    return forest if bridges.isEmpty() else connected_components(forest.union(bridges))
+    return merge_components(forest, stored(_verified(stored(untried), contents, links)))
 
 
 def _divided_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
@@ -56,8 +57,7 @@ def _distinct_pairs(met: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, links: Column) -> DataFrame:
-    """The hub is fetched first: its copies compress well, and its pairs are then verified where their other ends lie."""
-    pairs = pairs.selectExpr("hub", "if(hub = low, high, low) AS other")
-    for end, side in (("hub", "a"), ("other", "b")):
-        pairs = pairs.join(contents.select(F.col("node").alias(end), F.struct("*").alias(side)), end)
-    return pairs.where(links).select("hub", "other")
+    """The hub is fetched first, in order, so its copies compress well. Pairs are verified where their other ends lie."""
+    hubs, others = (contents.selectExpr(f"node AS {end}", f"struct(*) AS {side}") for end, side in _ENDS)
+    directed = pairs.selectExpr("hub", "if(hub = low, high, low) AS other")
+    return directed.join(hubs.hint("merge"), "hub").join(others, "other").where(links).select("hub", "other")
