@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tierworks.llm.corpus import texts_of
-from tierworks.llm.words import small_batches, split_words
+from tierworks.llm.words import as_objects, small_batches, split_words
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
@@ -58,7 +58,7 @@ def _encode_texts(encoder: SimpleNamespace, texts: pa.Array) -> list[bytes]:
 
 def _encode_words(encoder: SimpleNamespace, texts: pa.Array) -> list[bytes]:
     words = split_words(texts)
-    vocabulary = words.vocabulary.to_pylist()
+    vocabulary = as_objects(words.vocabulary)
     encoded = list(map(encoder.known.get, vocabulary))
     missing = [code for code, ids in enumerate(encoded) if ids is None]
     for first in range(0, len(missing), _WORDS_PER_CALL):

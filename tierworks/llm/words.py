@@ -28,7 +28,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """Two independent 64-bit hashes of every word, as two rows."""
-        digests = b"".join(map(xxhash.xxh3_128_digest, self.vocabulary.cast(pa.binary()).to_pylist()))
+        digests = b"".join(map(xxhash.xxh3_128_digest, as_objects(self.vocabulary.cast(pa.binary()))))
         return np.frombuffer(digests, np.uint64).reshape(-1, 2).T.take(self.codes, axis=1)
 
 
@@ -42,6 +42,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], bounds)
 
 
+def as_objects(strings: pa.Array) -> list:
+    """The same as ``to_pylist``, which is some twenty times slower because it makes an Arrow scalar of each value."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def run_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A signed 64-bit hash of the ``length`` words from each of ``starts``."""
     state = np.zeros(len(starts), np.uint64)
