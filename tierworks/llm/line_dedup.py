@@ -1,23 +1,21 @@
 """Fuzzy line deduplication by MinHash over character shingles, in DataFrame operations only.
 
-Signatures take one hash per shingle: the hash picks a bin, and each bin keeps its minimum. A bin that a short line
-leaves empty borrows from others in a fixed random order, as in Shrivastava, "Optimal Densification for Fast and
-Accurate Minwise Hashing" (2017).
+Signatures take one hash per shingle: the hash picks a bin, and each bin keeps its minimum. A short line would leave
+bins empty, so it is hashed in several sweeps, of which later ones only fill the gaps. This is the MinHash of
+Dahlgaard et al., "Fast Similarity Sketching" (2017).
 """
 
-import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierworks.llm.corpus import WORD, beside, stored, texts_of
 from tierworks.llm.linking import bucket_components
+from tierworks.operators.skew import hot_keys, piece_count
 
-_BORROWED_BINS = 3
-_SHINGLES_PER_ROW = 16
-# A line's place in the corpus is the single number ``doc_id * _PLACES + position``, which a hash aggregate can hold.
-_PLACES = 1 << 31
+_MIN_HASHES_PER_BIN = 3
+_SHINGLES_PER_ROW = 40
 
 
 @dataclass(frozen=True)
@@ -25,7 +23,7 @@ class LineSimilarity:
     """Lines are near copies if their sets of ``shingle`` characters have a Jaccard similarity of ``percent`` or more.
 
     A pair is compared if it agrees in all ``band_rows`` MinHash values of one of the ``bands``. With the defaults
-    that holds for about 99% of the pairs at the threshold, and for more above it.
+    that holds for about 98% of the pairs at the threshold, and for nearly all above it.
     """
 
     shingle: int = 7
@@ -48,7 +46,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     members = stored(_shared_bands(lines))
     sets = stored(_shingle_sets(_lines_to_compare(texts, lines, members), similarity.shingle))
 
-    common, total = "size(array_intersect(a.shingles, b.shingles))", "(size(a.shingles) + size(b.shingles))"
+    common = "(size(a.shingles) - size(array_except(a.shingles, b.shingles)))"
+    total = "(size(a.shingles) + size(b.shingles))"
     similar = F.expr(f"{100 + similarity.percent}L * {common} >= {similarity.percent}L * {total}")
     return _keep_only(docs, stored(_kept_positions(lines, bucket_components(members, F.lit(True), sets, similar))))
 
@@ -58,63 +57,71 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return split.where(F.col("line").rlike(WORD))
 
 
-def _units(line: str) -> str:
-    """SQL for a line as it is compared, in UTF-16, where a shingle is found without reading what lies before it."""
-    return f"encode(lower(trim({line})), 'UTF-16LE')"
+def _normalized(line: str) -> str:
+    return f"lower(trim({line}))"
 
 
 def _shingle_starts(lines: DataFrame, shingle: int, stride: int = 1) -> DataFrame:
-    """A row with the byte position ``start`` for every ``stride`` shingles of ``units``, up to the ``final`` one."""
-    measured = lines.withColumn("final", F.expr(f"greatest(length(units) - {2 * shingle - 1}, 1)"))
+    """A row with the byte position ``start`` for every ``stride`` shingles of ``line``, up to the ``final`` one.
+
+    Shingles are cut from ``units``, the line in UTF-16, where one is found without reading what lies before it.
+    """
+    encoded = lines.withColumn("units", F.encode("line", "UTF-16LE"))
+    measured = encoded.withColumn("final", F.expr(f"greatest(length(units) - {2 * shingle - 1}, 1)"))
     return measured.withColumn("start", F.expr(f"explode(sequence(1, final, {2 * stride}))"))
 
 
 def _signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row per distinct line: a ``node`` id, its first ``doc_id`` and ``position``, its ``copies`` and ``bands``."""
-    bins, chance = similarity.bands * similarity.band_rows, random.Random(0)
-    place = f"CAST(doc_id AS DECIMAL(19)) * {_PLACES} + position AS place"
-    encoded = _occurrences(texts).selectExpr(place, f"{_units('line')} AS units")
-    keyed = encoded.selectExpr("*", "xxhash64(units) AS digest", "crc32(units) AS more_digest")
-    shingle = F.expr(f"shiftrightunsigned(xxhash64(substring(units, start, {2 * similarity.shingle})), 33)")
-    hashed = _shingle_starts(keyed, similarity.shingle).withColumn("value", shingle)
-    minima = hashed.withColumn("bin", F.col("value") % bins).groupBy("digest", "more_digest").agg(
-        F.expr("min(place) FILTER (WHERE start = 1) AS place"),
-        F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
-        *(F.expr(f"min(value) FILTER (WHERE bin = {at}) AS min{at}") for at in range(bins)),
+    """One row per distinct line: a ``node`` id, its first ``doc_id`` and ``position``, its ``copies`` and ``bands``.
+
+    Equal lines are merged by a 96-bit digest first. That is the only shuffle; all shingles of a line stay in its task.
+    """
+    bands, rows, identity = similarity.bands, similarity.band_rows, ["digest", "checksum"]
+    normalized = _occurrences(texts).withColumn("line", F.expr(_normalized("line")))
+    merged = normalized.groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum")).agg(
+        F.min(F.struct("doc_id", "position")).alias("first"), F.first("line").alias("line"), F.count("*").alias("copies")
     )
 
-    def densified(own: int) -> Column:
-        return F.coalesce(*(f"min{at}" for at in [own, *chance.sample(range(bins), min(bins, _BORROWED_BINS))]))
-
-    def band(number: int) -> Column:
-        # Nulls leave a hash as it is, so a band without any value is recognised, and matches nothing.
-        values = map(densified, range(number, bins, similarity.bands))
-        return F.nullif(F.xxhash64(F.lit(number), *values), F.xxhash64(F.lit(number)))
-
-    signed = minima.withColumn("bands", F.array(*map(band, range(similarity.bands))))
-    return signed.selectExpr(
-        "monotonically_increasing_id() AS node",
-        f"(place - pmod(place, {_PLACES})) DIV {_PLACES} AS doc_id",
-        f"int(pmod(place, {_PLACES})) AS position",
-        "copies",
-        "bands",
+    last_sweep = f"int({_MIN_HASHES_PER_BIN * bands * rows - 1} DIV greatest(length(line) - {similarity.shingle - 1}, 1))"
+    sweeps = merged.selectExpr("*", "first.*", f"explode(sequence(0, {last_sweep})) AS sweep")
+    shingle = F.expr(f"shiftrightunsigned(xxhash64(sweep, substring(units, start, {2 * similarity.shingle})), 32)")
+    hashed = _shingle_starts(sweeps, similarity.shingle).withColumn("hash", shingle).selectExpr(
+        "*",
+        f"shiftright((hash & 65535) * {bands}, 16) AS band",
+        f"shiftright(hash * {rows}, 32) AS row",
+        "shiftleft(bigint(sweep), 32) | hash AS value",
     )
 
+    facts = ["doc_id", "position", "copies"]
+    minima = ", ".join(f"min(value) FILTER (WHERE row = {row})" for row in range(rows))
+    by_band = hashed.groupBy(*identity, "band").agg(
+        F.expr(f"xxhash64(band, {minima}) AS bucket"),
+        *(F.expr(f"min({name}) FILTER (WHERE start = 1) AS {name}") for name in facts),
+    )
+    buckets = ", ".join(f"min(bucket) FILTER (WHERE band = {band})" for band in range(bands))
+    signed = by_band.groupBy(*identity).agg(*(F.min(name).alias(name) for name in facts), F.expr(f"array({buckets}) AS bands"))
+    return signed.select(F.monotonically_increasing_id().alias("node"), *facts, "bands")
+
 
 def _shared_bands(lines: DataFrame) -> DataFrame:
-    """The lines of every band value that several have. The most copied line, the likely original, leads."""
-    members = lines.select(F.explode("bands").alias("bucket"), "node", (-F.col("copies")).alias("priority"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return members.dropna().join(stored(shared), "bucket", "semi")
+    """The lines of every band value that several have. The most copied line, the likely original, leads.
+
+    A hot value is known to be shared, so its lines are scattered and need not meet to be counted.
+    """
+    members = lines.select(F.explode("bands").alias("bucket"), "node", (-F.col("copies")).alias("priority")).dropna()
+    is_hot = F.col("bucket").isin(list(hot_keys(members, "bucket").pieces))
+    scattered = F.when(is_hot, F.col("node") % piece_count(lines.sparkSession)).otherwise(F.col("bucket"))
+    counted = members.withColumn("met", F.count("*").over(Window.partitionBy(scattered)))
+    return counted.where(is_hot | (F.col("met") > 1)).drop("met")
 
 
 def _lines_to_compare(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and ``units`` of the lines that share a band."""
+    """``node`` and ``line`` of the lines that share a band."""
     wanted = lines.join(members.select("node").distinct(), "node")
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "position")).alias("wanted"))
     split = texts.join(by_document, "doc_id").select(F.split("text", "\n").alias("lines"), "wanted")
     picked = split.select("lines", F.inline("wanted"))
-    return picked.selectExpr("node", f"{_units('get(lines, position)')} AS units").repartition("node").distinct()
+    return picked.selectExpr("node", f"{_normalized('get(lines, position)')} AS line").repartition("node").distinct()
 
 
 def _shingle_sets(lines: DataFrame, shingle: int) -> DataFrame:
@@ -131,9 +138,11 @@ def _shingle_sets(lines: DataFrame, shingle: int) -> DataFrame:
 
 def _kept_positions(lines: DataFrame, forest: DataFrame) -> DataFrame:
     """``doc_id`` and the positions, ``kept``, of its lines that are the first of their component."""
-    placed = lines.join(forest, "node", "left").select(F.coalesce("root", "node").alias("root"), "doc_id", "position")
-    first = placed.groupBy("root").agg(F.min(F.struct("doc_id", "position")).alias("first")).select("first.*")
-    return first.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("kept"))
+    places = lines.select("node", "doc_id", "position")
+    linked = forest.union(forest.select("root").distinct().select("root", "root"))
+    leading = places.join(linked, "node").groupBy("root").agg(F.min(F.struct("doc_id", "position")).alias("first"))
+    kept = places.join(linked, "node", "anti").drop("node").union(leading.select("first.*"))
+    return kept.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("kept"))
 
 
 def _keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
