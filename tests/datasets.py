@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tests.support import utc
 from tierworks.schemas import (
     DEVICE,
+    ERASURE_REQUESTS,
     INGESTION_TIMES,
     LANDING_DOCUMENTS,
     LANDING_LINES,
@@ -27,6 +28,7 @@ SCHEMAS = {
     "device_lines": LANDING_LINES,
     "subscription_lines": LANDING_LINES,
     "device_arrays": LANDING_DOCUMENTS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 TEXTS = [None, "", " ", "null", "Active", "Active", "active", "Active ", "\u00e9", "e\u0301", "\uffee", "\U0001f600"]
@@ -50,6 +52,7 @@ ODD_LINES = [
     *['{"always_null":null,"whole":1.0,"digits":"12","box":{},"tags":[],"huge":123456789012345678901234567890}'],
     *['{"_corrupt_record":"x","items":[1],"mixed":true}', '{"mixed":1}'],
 ]
+ODD_LINES += ['{"user_id" : "7', '{"user_id":7000,', '{"user_id":07}', '{"user_id":1}{"user_id":-3}']
 ODD_TIMES = ['"12"', '"-12"', '"007"', '"+12"', '" 12"', '"12\\n"', '""', '"9223372036854775808"', "1.5", "true"]
 ODD_TIMES += ["9223372036854775808", "[1]", '"2024-02-29"', '"2023-02-29"', '"2024-02-30"', '"0000-01-01"']
 ODD_TIMES += ['"0001-01-01"', '"1582-10-10"', '"9999-12-31T23:59:59Z"', '"2024-03-01T24:00:00Z"', '"2024-3-1"']
@@ -66,7 +69,7 @@ ODD_DOCUMENTS += ['[null,{"id":1,"deep":' + "[" * 30 + "]" * 30 + '},{"id":2}]']
 
 
 def write_dataset(folder, **tables):
-    """Write the five tables from lists of dicts; those not given are empty."""
+    """Write the six tables from lists of dicts; those not given are empty."""
     for name, schema in SCHEMAS.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, folder / f"{name}.parquet")
@@ -87,6 +90,10 @@ def write_awkward_dataset(folder, seed=1):
         {"file_name": name, "arrived_at": utc(2024, 3, 2), "raw_text": text}
         for name, text in zip(names, texts, strict=True)
     ]
+    tables["erasure_requests"] = [
+        {"request_id": number, "user_id": user, "requested_at": utc(2024, 3, 1)}
+        for number, user in enumerate([7, 7, None, -3, 30, 10**12])
+    ]
     return write_dataset(folder, **tables)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 
 from tierworks import Audit
 from tierworks.operators.frames import literal_frame
@@ -67,6 +68,22 @@ def rows_shuffled_last(frame):
     return [stages.apply(at).getRuntimeStatistics().rowCount().get() for at in range(stages.size())]
 
 
+def records_shuffled(spark, action):
+    """The records that all stages of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        marker = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
+        context.listenerBus().waitUntilEmpty()
+        return marker
+
+    first = next_stage()
+    action()
+    tracker, stages = spark.sparkContext.statusTracker(), range(first, next_stage())
+    attempts = (context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {name: spark.conf.get(name, None) for name in settings}

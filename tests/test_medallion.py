@@ -2,19 +2,23 @@
 
 import json
 import os
+from collections import Counter
 from datetime import date
 from functools import partial
 
 import pytest
 
-from tests.support import AUDIT, assert_matches_sql, bag, deliver, lines, session_settings
+from tests.support import AUDIT, assert_matches_sql, bag, deliver, duckdb_over, lines, session_settings
 from tierworks import DEVICE, SUBSCRIPTION, Lakehouse, run_medallion
 from tierworks.cli import main
+from tierworks.jobs.medallion import bronze_delivered_values
 from tierworks.jobs.medallion_sql import TABLE_SIZES
+from tierworks.jobs.terms_sql import BOTH_CHECKED
 from tierworks.layers import gold
 from tierworks.plans.accounting import UnbalancedLayers, reconcile, table_sizes
 from tierworks.plans.ingest import append_bronze, archive, ingest, promote
 from tierworks.plans.medallion import STOPS, DateCheck, RunStopped
+from tierworks.sources import moves
 from tierworks.sources.dataset import read_lines
 from tierworks.sources.deliveries import restore_files
 from tierworks.sources.lines import Load, capture_lines
@@ -104,6 +108,7 @@ def test_a_crash_at_every_kind_of_rename_is_survived(spark, lake, landing, monke
 
     for place in crashes:
         with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(moves, "task_uri", lambda *_: None)
             patch.setattr(Storage, "move", lambda *arguments, place=place: crashing_move(*arguments, place))
             run_medallion(spark, str(landing), lake.root)
     for _ in range(2):
@@ -130,7 +135,8 @@ def test_files_without_records_do_no_harm(lake, tmp_path):
         deliver(tmp_path / "device" / name, *texts)
         inbox.drain(partial(ingest, lake, DEVICE, audit=AUDIT))
     assert lake.bronze(DEVICE).read().count() == 0
-    assert archive(lake, DEVICE, inbox) == 1
+    assert archive(lake, DEVICE, inbox) == 2
+    assert not file_contents(tmp_path / "device")
 
 
 def test_a_file_is_not_archived_before_its_rows_are_stored(lake, landing):
@@ -167,6 +173,39 @@ def test_captured_lines_and_restored_files_make_a_round_trip(spark, tmp_path):
     assert bag(capture_lines(spark, str(tmp_path / "pieces")), "raw_line") == bag(captured, "raw_line")
 
 
+def test_lines_of_a_file_that_is_restored_in_pieces_keep_their_numbers(spark, lake, tmp_path):
+    texts = "if(id IN (5, 100005), '{broken', '{}') AS raw_line"
+    inbox = lake.inbox(str(tmp_path), DEVICE)
+    restore_files(spark.range(1, 100_010).selectExpr("'big.json' AS file_name", "id AS line_no", texts), inbox.folder)
+    inbox.drain(partial(ingest, lake, DEVICE, audit=AUDIT))
+    assert bag(lake.quarantine(DEVICE).read(), "file_name", "line_no") == {("big.json", 5): 1, ("big.json", 100_005): 1}
+
+
+def test_a_byte_order_mark_gets_one_verdict_from_files_and_from_captured_lines(spark, lake, tmp_path):
+    texts = ['\ufeff{"id": 1}', '\ufeff{"id": 2}']
+    deliver(tmp_path / "device" / "a.json", *texts)
+    lake.inbox(str(tmp_path), DEVICE).drain(partial(ingest, lake, DEVICE, audit=AUDIT))
+    ingest(lake, DEVICE, Load.of(lines(spark, texts)), AUDIT)
+    assert bag(lake.bronze(DEVICE).read(), "line_no", "id", "fault") == {(1, 1, None): 2, (2, None, "malformed"): 2}
+
+
+def test_a_default_run_keeps_every_delivered_value_in_bronze(spark, sample_dir):
+    def leaves(path, value):
+        if isinstance(value, dict | list):
+            members = value.items() if isinstance(value, dict) else enumerate(value)
+            return [leaf for name, member in members for leaf in leaves(f"{path}/{name}", member)]
+        return [] if value is None else [(path, value if isinstance(value, str) else json.dumps(value))]
+
+    declared, expected = {source.name: source.fields for source in (DEVICE, SUBSCRIPTION)}, Counter()
+    objects = f"SELECT source, file_name, line_no, raw_line FROM {BOTH_CHECKED} WHERE verdict IN ('good', 'bad_time')"
+    for *place, text in duckdb_over(sample_dir).sql(objects).fetchall():
+        record = json.loads(text, parse_int=str, parse_float=str)
+        undeclared = {name: value for name, value in record.items() if name not in declared[place[0]]}
+        expected.update((*place, *leaf) for leaf in leaves("", undeclared))
+    assert "/carrier" in {path for *_, path, _ in expected}
+    assert bag(bronze_delivered_values(spark, sample_dir)) == expected
+
+
 def test_a_run_on_a_file_system_that_only_hadoop_reaches(spark, awkward_dir, tmp_path):
     landing, root = "viewfs://cluster/data/landing", "viewfs://cluster/data/lake"
     with session_settings(spark, {"fs.viewfs.mounttable.cluster.link./data": tmp_path.as_uri()}):

@@ -5,16 +5,19 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import AUDIT, bag, lines, utc
 from tierworks import DEVICE, Audit
 from tierworks.analytics.landing import duplicate_files, infer_fields, schema_drift
 from tierworks.functions.dates import epoch_millis_to_date, parse_written_time
 from tierworks.functions.json_text import document_records
-from tierworks.layers.bronze import column_for, parse_lines, undeclared_value
+from tierworks.layers.bronze import column_for, parse_lines, undeclared_leaves, undeclared_value
 from tierworks.plans.ingest import append_bronze
 from tierworks.sources.lines import Load
 
+DEEP = '[{"a":' * 25 + "1.50" + "}]" * 25
+
 
 def outcomes(spark, texts, column):
     return dict(parse_lines(lines(spark, texts), DEVICE).select("raw_line", column).collect())
@@ -39,7 +42,7 @@ def test_faults(spark):
     assert outcomes(spark, expected, "fault") == expected
 
 
-@pytest.mark.parametrize("written", ["1709336140.295", "1.50", "1e3", "-0", "1E999", "[1, 2.0]", '{"a" : "}"}'])
+@pytest.mark.parametrize("written", ["1709336140.295", "1.50", "1e3", "-0", "1E999", "[1, 2.0]", '{"a" : "}"}', DEEP])
 def test_the_time_is_kept_as_written(spark, written):
     line = f'{{"x": {{"dt_current_timestamp": 0.5}}, "y": "\\",", "dt_current_timestamp" : {written} , "id": 1}}'
     assert outcomes(spark, [line], "dt_current_timestamp") == {line: written}
@@ -53,6 +56,9 @@ def test_text_fields_keep_other_values_as_text(spark):
         '{"model": false}': "false",
         '{"model": [1,  "a"]}': '[1,"a"]',
         '{"Model": "other"}': None,
+        '{"mod\\u0065l": 12345678.50}': "12345678.50",
+        '{"model": 1.0, "model": -2.50e1}': "-2.50e1",
+        f'{{"deep": {DEEP}, "model": 12345678.5}}': "12345678.5",
     }
     assert outcomes(spark, expected, "model") == expected
 
@@ -67,13 +73,14 @@ def test_very_long_and_very_wide_lines_are_read_whole(spark):
 def test_a_line_is_parsed_once_whatever_is_asked_of_it(spark, tmp_path):
     lines(spark, ["{}"]).write.parquet(str(tmp_path / "lines"))
     good = parse_lines(spark.read.parquet(str(tmp_path / "lines")), DEVICE).where("fault IS NULL AND id > 0")
-    assert good._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert good._jdf.queryExecution().optimizedPlan().toString().count('concat({"items":[') == 1
 
 
 def test_documents_are_split_into_their_elements_as_written(spark):
     expected = {
         '[\n {"a": 1.50},\n "{}", null ]\n': ['{"a": 1.50}', '"{}"', "null"],
         ' {"a": [1, 2]} ': ['{"a": [1, 2]}'],
+        f'[{{"a": {DEEP}}}, "{{\\"id\\":7}}", 12345678.5]': [f'{{"a": {DEEP}}}', '"{\\"id\\":7}"', "12345678.5"],
         "[]": [],
         '[{"a": 1}, {"a":': None,
         "{}, {}": None,
@@ -128,7 +135,7 @@ def test_copies_are_found_by_the_order_of_lines_and_not_their_numbers(spark):
 def test_bronze_gains_columns_whose_types_change_between_loads(spark, lake):
     loads = [['{"id": 1}'], ['{"id": 2, "size": 3}'], ['{"id": 3, "size": {"w": 9}, "Size": "XL", "fault": 1}']]
     for texts in loads:
-        append_bronze(lake, DEVICE, Load.of(lines(spark, texts)), AUDIT, max_new_columns=10)
+        append_bronze(lake, DEVICE, Load.of(lines(spark, texts)), AUDIT, add_columns=True)
     bronze = lake.bronze(DEVICE).read_all_columns()
     values = [undeclared_value(bronze, DEVICE, *wanted) for wanted in (("size", "bigint"), ("Size", "string"))]
     width = F.try_variant_get("size", "$.w", "int")
@@ -137,10 +144,27 @@ def test_bronze_gains_columns_whose_types_change_between_loads(spark, lake):
     assert column_for("fault", DEVICE) in bronze.columns
 
 
-def test_fields_beyond_the_allowed_columns_are_kept_in_the_raw_line(spark, lake):
-    texts = ['{"common": 1, "rare": 2}', '{"common": 3}']
-    append_bronze(lake, DEVICE, Load.of(lines(spark, texts)), AUDIT, max_new_columns=1)
+@pytest.mark.parametrize("add_columns", [False, True])
+def test_bronze_keeps_and_lists_any_number_of_undeclared_fields(spark, lake, add_columns):
+    fields = {f"f{number}": number for number in range(600)}
+    load = Load.of(lines(spark, [json.dumps(fields), '{"carrier": 1.50}']))
+    append_bronze(lake, DEVICE, load, AUDIT, add_columns)
     bronze = lake.bronze(DEVICE).read_all_columns()
-    assert set(bronze.columns) - set(DEVICE.bronze_schema.names) == {"common"}
-    assert set(bag(bronze, "raw_line")) == set(texts)
-    assert bag(bronze, undeclared_value(bronze, DEVICE, "rare", "bigint")) == {2: 1, None: 1}
+    assert set(bronze.columns) - set(DEVICE.bronze_schema.names) == ({*fields, "carrier"} if add_columns else set())
+    values = [undeclared_value(bronze, DEVICE, *wanted) for wanted in (("f599", "bigint"), ("carrier", "string"))]
+    assert bag(bronze, *values) == {(599, None): 1, (None, "1.50"): 1}
+    (described,) = bag(bronze, "bronze_schema")
+    assert set(StructType.fromJson(json.loads(described)).names) == {*DEVICE.fields, *fields, "carrier"}
+
+
+def test_every_undeclared_value_is_read_back_with_its_pointer(spark, lake):
+    texts = [f'{{"model": {{"x": 1}}, "a/~b": [true, null, {{}}, "\\u00e9"], "": 1, "": 1e3, "deep": {DEEP}}}']
+    texts += ['{"Id": "", "dt_current_timestamp": "soon"}', '{"id": "malformed", "lost": 1}', "{}"]
+    append_bronze(lake, DEVICE, Load.of(lines(spark, texts)), AUDIT)
+    assert set(bag(undeclared_leaves(lake.bronze(DEVICE).read(), DEVICE), "line_no", "path", "value")) == {
+        (1, "/a~1~0b/0", "true"),
+        (1, "/a~1~0b/3", "é"),
+        (1, "/", "1e3"),
+        (1, "/deep" + "/0/a" * 25, "1.50"),
+        (2, "/Id", ""),
+    }

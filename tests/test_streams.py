@@ -1,14 +1,15 @@
-"""A stream gives the same table after a replayed batch, an idle restart and a compaction of silver."""
+"""A stream gives the right table after a replayed batch, an idle restart, and a compaction or repair of silver."""
 
 from pathlib import Path
 
 import pytest
 
-from tests.support import AUDIT, bag, records
-from tierworks import DEVICE, SUBSCRIPTION
+from tests.support import AUDIT, bag, records, records_shuffled, utc
+from tierworks import DEVICE, SUBSCRIPTION, Lakehouse
 from tierworks.plans.ingest import import_history
 from tierworks.plans.publish import publish_gold
-from tierworks.plans.upkeep import compact
+from tierworks.plans.upkeep import compact, remove_replayed_loads
+from tierworks.session import run_together
 from tierworks.streaming.tables import following_tables
 
 REPORT = {"id": 1, "uid": "a", "user_id": 1, "dt_current_timestamp": 4_102_444_799_000, "payment_method": "Card"}
@@ -76,3 +77,36 @@ def test_a_pair_appears_whichever_side_comes_first(spark, lake, order):
         import_history(lake, source, records(spark, source, [REPORT]), f"batch-{number}")
         table.catch_up()
     assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("follows_before", [False, True])
+def test_followers_agree_with_silver_after_a_repair(spark, lake, follows_before):
+    tables = following_tables(lake, AUDIT)
+    replayed = {"user_id": 1, "uid": "b", "silver_ingestion_time": utc(2024, 1, 2)}
+    append_to_silver(lake, 0)
+    for source in (DEVICE, SUBSCRIPTION):
+        import_history(lake, source, records(spark, source, [REPORT | replayed]), "rerun")
+    if follows_before:
+        run_together(spark, [table.catch_up for table in tables.values()])
+    for source in (DEVICE, SUBSCRIPTION):
+        assert remove_replayed_loads(lake.silver(source))
+    for number in (1, 2):
+        append_to_silver(lake, number)
+        run_together(spark, [table.catch_up for table in tables.values()])
+    for name, (names, expected) in EXPECTED.items():
+        assert bag(tables[name].read(), *names) == expected
+
+
+def test_a_small_batch_shuffles_as_much_over_ten_times_the_history(spark, tmp_path):
+    def shuffled_by_three_rows(history_rows):
+        lake = Lakehouse(spark, str(tmp_path / str(history_rows)))
+        tables = following_tables(lake, AUDIT)
+        steps = [tables[name].catch_up for name in ("obt_streamed", "daily_device_counts")]
+        for size in (history_rows, 3):
+            rows = [{"id": number, "user_id": number, "dt_current_timestamp": 0} for number in range(size)]
+            for source in (DEVICE, SUBSCRIPTION):
+                import_history(lake, source, records(spark, source, rows), f"rows-{size}")
+            shuffled = records_shuffled(spark, lambda: run_together(spark, steps))
+        return shuffled
+
+    assert 0 < shuffled_by_three_rows(10_000) <= 1.5 * shuffled_by_three_rows(1_000) < 200

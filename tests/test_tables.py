@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tests.support import AUDIT, bag, parquet_files, records, session_settings, utc
 from tierworks import DEVICE, Audit, Lakehouse
 from tierworks.layers import gold
-from tierworks.plans.publish import publish, register_gold
-from tierworks.schemas import BIGINT, columns
+from tierworks.plans.dimensions import current_table, upsert_current
+from tierworks.plans.publish import publish, publish_gold, register_gold
+from tierworks.schemas import BIGINT, SOURCES, columns
 from tierworks.session import tuned, work_folder
 from tierworks.sources.keyed import KeyedTable
-from tierworks.sources.table import APPEND, OVERWRITE
+from tierworks.sources.storage import Storage
 
 
 @pytest.fixture
@@ -62,9 +63,9 @@ def test_a_failed_write_changes_nothing_and_can_be_retried(spark, numbers, write
     assert numbers.read().count() == {"append": 8, "overwrite": 5}[write]
 
 
-def test_a_rename_that_stopped_while_copying_is_no_commit(spark, numbers):
+def test_a_write_whose_marker_has_not_gone_is_no_commit(spark, numbers):
     half_copied = numbers.append(spark.range(3), "load")
-    numbers.storage.make_folder(half_copied.folder.replace("/commit=", "/.commit="))
+    numbers.storage.make_folder(half_copied.folder.replace("/commit-", "/.commit-"))
     assert numbers.read().count() == 0
     numbers.append(spark.range(3), "load")
     assert numbers.read().count() == 3
@@ -101,22 +102,47 @@ def test_the_remains_of_a_failed_write_are_obsolete_with_their_marker_last(spark
         numbers.overwrite(failing_after_some_tasks(spark), "lost")
     version = numbers.overwrite(spark.range(1)).number
     names = [path.rpartition("/")[2] for path in numbers.obsolete_paths(version)]
-    assert names == ["commit=00000001-overwrite-lost", ".commit=00000001-overwrite-lost"]
+    assert names == ["commit-00000001-overwrite-lost", ".commit-00000001-overwrite-lost"]
 
 
-def test_a_large_keyed_table_takes_changes_without_being_rewritten(spark, lake):
+def test_every_upsert_leaves_one_stored_row_per_key(spark, lake):
     table = lake.table("totals", columns(id=BIGINT, total=BIGINT))
-    totals = KeyedTable(
-        table, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")), 0, max_pending_batches=2
-    )
+    totals = KeyedTable(table, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
     expected = Counter()
     for number, ids in enumerate([range(20_000), range(3), range(19_999, 20_001), range(1)]):
         batch = spark.range(ids.start, ids.stop).withColumn("total", F.lit(1).cast(BIGINT))
         totals.upsert(batch, f"batch-{number}")
-        totals.upsert(batch, f"batch-{number}")
+        commit = totals.upsert(batch, f"batch-{number}")
         expected.update(ids)
-        assert dict(totals.read().collect()) == expected
-    assert [commit.kind for commit in table.commits()] == [OVERWRITE, APPEND, APPEND, OVERWRITE]
+        assert bag(totals.read()) == bag(spark.read.parquet(commit.folder)) == dict.fromkeys(expected.items(), 1)
+
+
+@pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
+def test_the_files_of_a_current_table_hold_one_row_per_uid(spark, lake, source):
+    for time in (2, 3, 1):
+        reports = [{"uid": uid, "dt_current_timestamp": time} for uid in ("a", "a", f"b{time}")]
+        upsert_current(lake, source, records(spark, source, reports), f"batch-{time}")
+    stored = spark.read.parquet(*current_table(lake, source).table.paths())
+    assert bag(stored, "uid", "dt_current_timestamp") == {("a", 3): 1, ("b1", 1): 1, ("b2", 2): 1, ("b3", 3): 1}
+
+
+def test_an_append_moves_only_its_marker(spark, numbers, monkeypatch):
+    moved, move = [], Storage.move
+    monkeypatch.setattr(Storage, "move", lambda *given: moved.append(given[2]) or move(*given))
+    commit = numbers.append(spark.range(9))
+    assert moved == [f"{commit.folder}/_replaces.json"]
+
+
+def test_one_failed_write_leaves_all_gold_names_on_the_earlier_run(spark, lake, monkeypatch):
+    silver = [records(spark, source, [{"user_id": 1}]) for source in SOURCES]
+    publish_gold(lake, *silver, AUDIT)
+    failing = gold.wide_table(*silver).withColumn("model", F.raise_error("stop").cast("string"))
+    monkeypatch.setattr(gold, "wide_table", lambda *_: failing)
+    with pytest.raises(Exception, match="stop"):
+        publish_gold(lake, *silver, Audit())
+    register_gold(lake)
+    for spec in gold.GOLD_TABLES:
+        assert bag(spark.table(lake.gold(spec).name), F.col("gold_ingestion_time") == AUDIT.run_time) == {True: 1}
 
 
 def test_a_reader_by_name_sees_one_whole_version(spark, lake):

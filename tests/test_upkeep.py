@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import AUDIT, bag, lines, parquet_files, records, utc
-from tierworks import DEVICE, SUBSCRIPTION, Audit
+from tierworks import DEVICE, SUBSCRIPTION, Audit, Lakehouse
 from tierworks.layers import gold, silver
 from tierworks.plans import dimensions, refresh, upkeep
 from tierworks.plans.ingest import import_history, ingest, replay_quarantine
@@ -34,7 +34,7 @@ def test_compaction_merges_small_files_and_leaves_large_ones(spark, lake):
     assert len(table.read().inputFiles()) == 2
     assert set(large_files) < set(table.read().inputFiles())
     assert upkeep.compact(table, target_bytes=80_000) is None
-    assert bag(table.read()) == before
+    assert bag(table.read()) == bag(spark.table(f"{lake.database}.silver_subscriptions")) == before
 
 
 @pytest.mark.parametrize("few_loads", [True, False])
@@ -48,6 +48,7 @@ def test_repair_rewrites_only_the_files_with_replayed_rows(spark, lake, monkeypa
     assert upkeep.remove_replayed_loads(table)
     assert bag(table.read().selectExpr("day(silver_ingestion_time)")) == {1: 2, 2: 1}
     assert first.folder in table.paths()
+    assert bag(spark.newSession().table(f"{lake.database}.silver_devices")) == bag(table.read())
     assert upkeep.remove_replayed_loads(table) is None
 
 
@@ -82,12 +83,13 @@ def test_quarantine_is_replayed_once_despite_a_stop_between_the_tables(spark, la
 def test_refreshing_days_adds_files_to_touched_partitions_only(spark, lake):
     old = [loaded_on(1, dt_current_timestamp=time) for time in (0, DAY_MS)]
     new = [loaded_on(2, dt_current_timestamp=time) for time in (0, 0, 2 * DAY_MS, None)]
-    publish(lake, gold.DEVICES, gold.devices_by_day(records(spark, DEVICE, old)), AUDIT)
+    first = publish(lake, gold.DEVICES, gold.devices_by_day(records(spark, DEVICE, old)), AUDIT)
     files_before = parquet_files(lake.root)
 
     for arrived in (new[:1], new, new):
         refresh.refresh_device_days(lake, records(spark, DEVICE, old + arrived), utc(2024, 1, 2), AUDIT)
     assert bag(lake.gold(gold.DEVICES).read(), "day") == {1: 3, 2: 1, 3: 1, None: 1}
+    assert bag(lake.gold(gold.DEVICES).versions.read(first.number), "day") == {1: 1, 2: 1}
     assert files_before < parquet_files(lake.root)
     assert "day=2" not in {path.parent.name for path in parquet_files(lake.root) - files_before}
 
@@ -159,7 +161,7 @@ def test_snapshots_are_replaced_by_date_and_expire_with_their_files(spark, lake)
 
 def test_expired_files_of_an_earlier_run_are_reported_and_not_removed(spark, lake):
     PartnershipSnapshots(lake).write(snapshot(spark, 0, 1))
-    later_run = PartnershipSnapshots(lake)
+    later_run = PartnershipSnapshots(Lakehouse(spark, lake.root))
     later_run.write(snapshot(spark, 40, 2))
     (left,) = later_run.expire(30)
     assert left.endswith("date=2024-01-01") and parquet_files(left)

@@ -15,11 +15,13 @@ from tierworks.analytics.landing import duplicate_files, infer_fields, schema_dr
 from tierworks.analytics.quality import rule_violations, standard_rules
 from tierworks.jobs.listing import available_jobs
 from tierworks.layers.gold import PARTNERSHIPS
+from tierworks.layers.silver import TimeRule
 from tierworks.operators.frames import union_tagged
-from tierworks.plans import ingest, upkeep
+from tierworks.plans import corrections, ingest, upkeep
 from tierworks.plans.accounting import gold_freshness, table_sizes
+from tierworks.plans.erasure import erase_users
 from tierworks.plans.medallion import STOPS, RunStopped
-from tierworks.plans.publish import expose_silver, register_gold
+from tierworks.plans.publish import expose_silver, register_tables
 from tierworks.plans.snapshots import PartnershipSnapshots
 from tierworks.schemas import SOURCES, Source
 from tierworks.session import run_together
@@ -55,7 +57,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             database=options.database,
             archive=not options.keep_files,
             only_unseen=options.only_unseen,
-            max_new_columns=options.max_new_columns,
+            add_columns=options.add_columns,
             files_per_load=options.files_per_load,
             stop_after=options.stop_after,
         )
@@ -76,7 +78,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = Lakehouse(spark, options.lakehouse, options.database)
-    register_gold(lake)
+    register_tables(lake)
     for source in SOURCES:
         expose_silver(lake.silver(source).read(), source)
     for name, table in following_tables(lake, Audit()).items():
@@ -107,7 +109,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake, audit = Lakehouse(spark, options.lakehouse), Audit()
+    lake, audit = Lakehouse(spark, options.lakehouse, options.database), Audit()
     outcome = {
         source.name: {
             "records_recovered": ingest.replay_quarantine(lake, source, audit).count(),
@@ -123,6 +125,23 @@ def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(outcome))
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake, audit = Lakehouse(spark, options.lakehouse, options.database), Audit()
+    rule = TimeRule(options.earliest, options.latest, options.decimal_seconds)
+    for source in SOURCES:
+        corrections.backfill(lake, source, options.start, options.end, rule, audit)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = Lakehouse(spark, options.lakehouse, options.database)
+    print(json.dumps({"files_returned": corrections.withdraw_run(lake, options.landing, options.run_time, Audit())}))
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = Lakehouse(spark, options.lakehouse, options.database)
+    print(json.dumps({"paths_to_remove": erase_users(lake, spark.read.parquet(options.requests), Audit())}))
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(available_jobs()[options.name](spark, options.data_dir), options)
 
@@ -139,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="a new folder for the whole result, as Parquet")
     result.add_argument("--show", type=int, default=20, help="the rows to print if there is no output folder")
     catalog = argparse.ArgumentParser(add_help=False)
-    catalog.add_argument("--database", help="the catalog database of the gold tables")
+    catalog.add_argument("--database", help="the catalog database of the tables")
 
     parser = argparse.ArgumentParser(prog="tierworks", description="A bronze, silver and gold lakehouse on PySpark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -152,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source-system", default=Audit.source_system)
     run.add_argument("--keep-files", action="store_true", help="leave loaded files in landing")
     run.add_argument("--only-unseen", action="store_true", help="skip records that silver holds already")
-    run.add_argument("--max-new-columns", type=int, default=0, help="undeclared fields to keep as bronze columns")
+    run.add_argument("--add-columns", action="store_true", help="give each undeclared field a column of bronze")
     run.add_argument("--files-per-load", type=int, help="divide a large backlog into loads of this many files")
     run.add_argument("--stop-after", choices=STOPS)
     run.set_defaults(action=_run)
@@ -162,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("tables", nargs="*", help="the tables to bring up to date; all by default")
     follow.set_defaults(action=_follow)
 
-    sql = commands.add_parser("sql", parents=[catalog, result], help="query the gold tables and the silver views")
+    sql = commands.add_parser("sql", parents=[catalog, result], help="query the tables of all layers by name")
     sql.add_argument("lakehouse")
     sql.add_argument("query")
     sql.set_defaults(action=_sql)
@@ -177,12 +196,32 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("lakehouse")
     audit.set_defaults(action=_audit)
 
-    tidy = commands.add_parser("tidy", help="replay quarantine, compact, snapshot and list obsolete files")
+    tidy = commands.add_parser("tidy", parents=[catalog], help="replay quarantine, compact, snapshot, list old files")
     tidy.add_argument("lakehouse")
     tidy.add_argument("--file-megabytes", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
     tidy.add_argument("--keep-days", type=int, default=30, help="how long snapshots and earlier versions are kept")
     tidy.set_defaults(action=_tidy)
 
+    backfill = commands.add_parser("backfill", parents=[catalog], help="derive loads from bronze under a new time rule")
+    backfill.add_argument("lakehouse")
+    backfill.add_argument("start", type=datetime.fromisoformat, help="the first run time to derive again")
+    backfill.add_argument("end", type=datetime.fromisoformat, help="the first run time to leave alone")
+    backfill.add_argument("--earliest", type=datetime.fromisoformat, help="reject record times before this")
+    backfill.add_argument("--latest", type=datetime.fromisoformat, help="reject record times after this")
+    backfill.add_argument("--decimal-seconds", action="store_true", help="accept times like 1709336140.295")
+    backfill.set_defaults(action=_backfill)
+
+    withdraw = commands.add_parser("withdraw", parents=[catalog], help="undo one run and return its files to landing")
+    withdraw.add_argument("landing")
+    withdraw.add_argument("lakehouse")
+    withdraw.add_argument("run_time", type=datetime.fromisoformat, help="the run's bronze_ingestion_time")
+    withdraw.set_defaults(action=_withdraw)
+
+    erase = commands.add_parser("erase", parents=[catalog], help="take users out of all layers")
+    erase.add_argument("lakehouse")
+    erase.add_argument("requests", help="a Parquet table with the column user_id")
+    erase.set_defaults(action=_erase)
+
     job = commands.add_parser("job", parents=[result], help="run a ready-made job on a dataset")
     job.add_argument("name", choices=available_jobs(), metavar="name")
     job.add_argument("data_dir")

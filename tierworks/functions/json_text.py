@@ -7,8 +7,9 @@ one value only if three items come back with a seal at both ends. This costs no
 
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
@@ -23,23 +24,16 @@ _STRICT = {
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _nested(depth: int) -> str:
-    deeper = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]'
-
-
-# The extent of one value inside JSON that is known to be valid. Beyond this depth it does not match, and
-# callers keep the parser's rendering of the value.
-_VALUE = rf'(?:{_STRING}|{_nested(12)}|[^\s,"\[\]{{}}]++)'
+# What follows the previous match, strings included, up to the next number; and that number.
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d.eE+-]++)'
+# The same up to and including the next bracket or comma.
+_UP_TO_DELIMITER = rf'\G(?:[^"\[\]{{}},]++|{_STRING})*+[\[\]{{}},]'
 
 # How the parser renders numbers whose spelling it may have changed: 1.50, 1e3, -0, 1e999.
 _RESPELT_NUMBER = r'\A(?:-?\d+\.\d|0\z|"-?Infinity"\z)'
 
 # What ``schema_of_variant`` calls the JSON values that fit each column type.
 _VARIANT_KINDS = {
-    "string": "",
     "double": "^(BIGINT|DECIMAL|DOUBLE)",
     "bigint": "^BIGINT",
     "boolean": "^BOOLEAN",
@@ -59,14 +53,20 @@ def parse_object(text: Column, schema: StructType) -> Column:
 def as_written(text: Column, field: str, parsed: Column, nested: bool = False) -> Column:
     """A text field of the object in ``text``, with a number spelt as the sender spelt it.
 
-    The parser would turn ``1709336140.295`` into ``1.709336140295E9``. Only such values are looked up in
-    the text again. With ``nested``, arrays and objects keep their spelling too.
+    The parser would turn ``1709336140.295`` into ``1.709336140295E9``. Only for such values is the text parsed
+    again, with every number in quotes. With ``nested``, arrays and objects keep their spelling too.
     """
-    name = f'"{re.escape(field)}"'
-    member = rf'\A\s*+\{{(?:\s*+(?!{name}){_STRING}\s*+:\s*+{_VALUE}\s*+,)*+\s*+{name}\s*+:\s*+(?!")({_VALUE})'
-    respelt = parsed.rlike(_RESPELT_NUMBER + (r"|\A[\[{]" if nested else ""))
-    written = F.get(F.regexp_extract_all(text, F.lit(member)), 0)
-    return F.coalesce(F.when(respelt, written), parsed)
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    written = F.when(parsed.rlike(_RESPELT_NUMBER), F.from_json(quoted, StructType().add(field, TEXT), _STRICT)[field])
+    if nested:
+        written = written.when(parsed.rlike(r"\A[\[{]"), _nested_as_written(text, field))
+    return F.coalesce(written, parsed)
+
+
+def text_member(text: Column, field: str) -> Column:
+    """Any top-level field of an object, read as a declared text field is."""
+    parsed = F.from_json(text, StructType().add(field, TEXT), _STRICT)[field]
+    return _let(parsed, lambda value: as_written(text, field, value))
 
 
 def field_names(text: Column) -> Column:
@@ -101,14 +101,21 @@ def document_records(text: Column) -> Column:
     lone = text.rlike(r"\A\s*+\{")
     array_text = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     rendered = _parse_sealed(array_text, ArrayType(TEXT), f'["{_SEAL}"]', lambda item: F.get(item, 0) == _SEAL)
-    written = F.regexp_extract_all(array_text, F.lit(rf"\G\s*+[\[,]\s*+({_VALUE})"))
+    is_valid = _let(rendered, lambda parsed: parsed.isNotNull() & (~lone | (F.size(parsed) == 1)))
+
+    def elements(array: str) -> Iterator[str]:
+        depth, start = 0, array.index("[") + 1
+        for token in re.finditer(r'"[^"\\]*(?:\\.[^"\\]*)*"|([\[{])|([\]}])|,', array):
+            depth += bool(token[1]) - bool(token[2])
+            if depth == 0 or depth == 1 and token[0] == ",":
+                yield array[start : token.start()].strip()
+                start = token.end()
 
-    def elements(parsed: Column) -> Column:
-        fallback = F.transform(parsed, lambda element: F.coalesce(element, F.lit("null")))
-        exact = _let(written, lambda found: F.when(F.size(found) == F.size(parsed), found).otherwise(fallback))
-        return F.when(parsed.isNotNull() & (~lone | (F.size(parsed) == 1)), exact)
+    def split(arrays: pa.Array) -> pa.Array:
+        found = [array and list(filter(None, elements(array))) for array in arrays.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
 
-    return _let(rendered, elements)
+    return F.arrow_udf(split, ArrayType(TEXT))(F.when(is_valid, array_text))
 
 
 def parse_variants(text: Column, column_of_field: dict[str, str]) -> Column:
@@ -119,11 +126,34 @@ def parse_variants(text: Column, column_of_field: dict[str, str]) -> Column:
 
 
 def variant_as(value: Column, data_type: str) -> Column:
-    """A variant as string, double, bigint or boolean; null if it holds another kind. Anything fits string."""
+    """A variant as double, bigint or boolean; null if it holds another kind."""
     fits = F.schema_of_variant(value).rlike(_VARIANT_KINDS[data_type])
     return F.when(fits, F.try_variant_get(value, "$", data_type))
 
 
+def _nested_as_written(text: Column, field: str) -> Column:
+    """The array or object in the last member of this name, cut from a valid object by counting brackets."""
+
+    def step(state: Column, token: Column) -> Column:
+        delimiter, end = token.substr(-1, 1), state["end"] + F.length(token)
+        depth = state["depth"] + delimiter.isin("[", "{").cast("int") - delimiter.isin("]", "}").cast("int")
+        is_cut = (state["depth"] == 0) | (depth == 0) | (depth == 1) & (delimiter == ",")
+        cuts = F.when(is_cut, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def members(state: Column) -> Column:
+        cuts, following = state["cuts"], F.slice(state["cuts"], 2, F.size(state["cuts"]))
+        return F.zip_with(cuts, following, lambda before, after: text.substr(before + 1, after - before - 1))
+
+    def has_the_name(member: Column) -> Column:
+        return F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0) == field
+
+    start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS array<int>))")
+    found = F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_DELIMITER), 0), start, step, members)
+    member = F.try_element_at(F.filter(found, has_the_name), F.lit(-1))
+    return F.get(F.regexp_extract_all(member, F.lit(rf"(?s)\A\s*+{_STRING}\s*+:\s*+([\[{{].*[\]}}])")), 0)
+
+
 def _parse_sealed_object(text: Column, item_type: DataType) -> Column:
     return _parse_sealed(text, item_type, f'{{"{_SEAL}":""}}', lambda item: item[_SEAL].isNotNull())
 

@@ -5,14 +5,14 @@ from inspect import getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierworks.jobs import estimates, gold, inspection, loading, medallion, reports, silver, streams
+from tierworks.jobs import estimates, gold, inspection, loading, medallion, reports, silver, streams, upkeep
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of the job modules that needs no more than ``(spark, data_dir)``."""
     return {
         name: function
-        for module in (medallion, loading, inspection, silver, gold, reports, streams, estimates)
+        for module in (medallion, upkeep, loading, inspection, silver, gold, reports, streams, estimates)
         for name, function in getmembers(module, isfunction)
         if function.__module__ == module.__name__ and _required_parameters(function) == ["spark", "data_dir"]
     }

@@ -14,14 +14,19 @@ from tierworks.jobs.terms_sql import (
     good_lines,
     strict_json,
 )
-from tierworks.layers.audit import describe_schema
 from tierworks.schemas import DEVICE, SUBSCRIPTION, Source
 
 
 def _stamped(checked: str, source: Source, run_time: str) -> str:
+    delivered = f"flatten(list(DISTINCT json_keys(doc)) OVER (PARTITION BY {run_time}))"
+    undeclared = f"""[
+        ',{{"metadata":{{}},"name":' || to_json(name) || ',"nullable":true,"type":"variant"}}'
+        FOR name IN list_sort(list_distinct({delivered})) IF name NOT IN {tuple(source.fields)}]"""
+    declared, bracket, ending = source.landing_schema.json().rpartition("]")
     return f"""(
     SELECT *, {run_time} AS bronze_ingestion_time, 'demo_users' AS bronze_source_system,
-        '{describe_schema(source.landing_schema)}' AS bronze_schema, 'loader' AS bronze_user_name,
+        concat('{declared}', array_to_string({undeclared}, ''), '{bracket}{ending}') AS bronze_schema,
+        'loader' AS bronze_user_name,
         count(*) OVER (PARTITION BY {run_time}) AS bronze_rows_written, 'json' AS bronze_base_format
     FROM {checked} WHERE {IN_BRONZE})"""
 
@@ -63,10 +68,10 @@ WITH files AS (
         END AS items
     FROM device_arrays
 ), elements AS (
-    SELECT file_name, generate_subscripts(items, 1)::INT AS element_no, unnest(items)::VARCHAR AS raw_line
+    SELECT file_name, generate_subscripts(items, 1)::INT AS line_no, unnest(items)::VARCHAR AS raw_line
     FROM files
 )
-SELECT file_name, element_no, {DEVICE_FIELDS} FROM {good_lines(checked_lines("elements", DEVICE_FIELDS))}
+SELECT file_name, line_no AS element_no, {DEVICE_FIELDS} FROM {good_lines(checked_lines("elements", DEVICE_FIELDS))}
 """
 
 REJECTED_LINES = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierworks.layers.audit import Audit
 from tierworks.operators.frames import union_tagged
+from tierworks.operators.joins import lookup_join
 from tierworks.plans.ingest import import_history
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import SOURCES, Source
@@ -51,6 +52,12 @@ def in_batches(rows: DataFrame, time: str, *cutoffs: datetime) -> list[DataFrame
     return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
+def arriving_whole(lines: DataFrame) -> DataFrame:
+    """Landing lines with ``arrived_at`` moved to that of the last line of their file."""
+    completed = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    return lookup_join(lines.drop("arrived_at"), completed, "file_name")
+
+
 def by_source(spark: SparkSession, report: Callable[[Source], DataFrame]) -> DataFrame:
     """The reports of both sources, made side by side and led by a ``source`` column."""
     reports = run_together(spark, [partial(report, source) for source in SOURCES])
@@ -58,14 +65,24 @@ def by_source(spark: SparkSession, report: Callable[[Source], DataFrame]) -> Dat
 
 
 class LandingReplay:
-    """A landing area at ``root`` that receives the dataset's files in deliveries, divided at ``cutoffs``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, sources: Sequence[Source], cutoffs: Sequence[datetime] = ()):
+    """A landing area at ``root`` that receives the dataset's files in deliveries, divided at ``cutoffs``.
+
+    With ``whole_files``, a file whose lines arrived on both sides of a cutoff comes with the later delivery.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        sources: Sequence[Source],
+        cutoffs: Sequence[datetime] = (),
+        whole_files: bool = False,
+    ):
         self.root = work_folder(spark, "landing")
 
         def hold_back(source: Source) -> HeldBatches:
-            batches = HeldBatches(spark, f"{self.root}/{source.name}")
-            batches.hold_files(read_lines(spark, data_dir, source), batch_number("arrived_at", cutoffs))
+            batches, lines = HeldBatches(spark, f"{self.root}/{source.name}"), read_lines(spark, data_dir, source)
+            batches.hold_files(arriving_whole(lines) if whole_files else lines, batch_number("arrived_at", cutoffs))
             return batches
 
         self._deliveries = run_together(spark, [partial(hold_back, source) for source in sources])

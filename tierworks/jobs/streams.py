@@ -78,7 +78,7 @@ def stream_gold_devices(
     """Gold devices, with each new silver row streamed into the partition of its own day."""
     streamed = {DEVICE: [*gold.DEVICE_TRAITS.names, TIME_FIELD, *INGESTION_TIMES.names]}
     lake = _replay_silver(spark, data_dir, streamed, cutoffs, partial(followers.follow_device_days, audit=audit))
-    return followers.streamed_device_days(lake).drop("gold_ingestion_time")
+    return followers.streamed_device_days(lake).read().drop("gold_ingestion_time")
 
 
 def stream_obt(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = SILVER_BATCHES) -> DataFrame:

@@ -25,6 +25,8 @@ BOTH_LINES = """(
     SELECT 'device' AS source, * FROM device_lines
     UNION ALL BY NAME SELECT 'subscription' AS source, * FROM subscription_lines)"""
 
+LINE_TEXT = "if(line_no = 1, ltrim(raw_line, chr(65279)), raw_line)"
+
 _INTEGER_FIELDS = ("id", "user_id", "version", "build_number")
 
 
@@ -53,13 +55,13 @@ def checked_lines(lines: str, fields: str) -> str:
     SELECT * EXCLUDE (time), {values} FROM (
         SELECT *, json_extract_string(doc, '$.dt_current_timestamp') AS time, CASE
             WHEN NOT ends_with(file_name, '.json') THEN 'ignored'
-            WHEN regexp_full_match(raw_line, '[ \t\r\n]*') THEN 'blank'
+            WHEN regexp_full_match({LINE_TEXT}, '[ \t\r\n]*') THEN 'blank'
             WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' OR {wrong_integer} THEN 'malformed'
             WHEN time IS NULL THEN 'good'
             WHEN regexp_full_match(time, '-?[0-9]+') AND TRY_CAST(time AS BIGINT) IS NOT NULL THEN 'good'
             ELSE 'bad_time' END AS verdict
         FROM (
-            SELECT *, CASE WHEN ends_with(file_name, '.json') THEN {strict_json("raw_line")} END AS doc
+            SELECT *, CASE WHEN ends_with(file_name, '.json') THEN {strict_json(LINE_TEXT)} END AS doc
             FROM {lines})))"""
 
 

@@ -1,19 +1,21 @@
 """Bronze: every non-blank landing line, parsed as far as it can be and signed by the run."""
 
 import hashlib
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from tierworks.functions.dates import parse_epoch_millis
-from tierworks.functions.json_text import as_written, parse_object, parse_variants, variant_as
+from tierworks.functions.json_text import as_written, parse_object, parse_variants, text_member, variant_as
 from tierworks.layers.audit import Audit
 from tierworks.schemas import TEXT, TIME_FIELD, Source
-from tierworks.sources.lines import Load
+from tierworks.sources.lines import Load, line_text
 
 MALFORMED, BAD_TIME = "malformed", "bad_time"
 
@@ -30,34 +32,31 @@ def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
     return lines.withColumn("_record", F.explode(F.array(record))).withColumns(values).drop("_record")
 
 
-def to_bronze(load: Load, source: Source, audit: Audit, max_new_columns: int = 0) -> DataFrame:
-    """The bronze rows of a load.
+def to_bronze(load: Load, source: Source, audit: Audit, add_columns: bool = False) -> DataFrame:
+    """The bronze rows of a load. Each keeps its whole ``raw_line``, and ``bronze_schema`` lists every field found.
 
-    With ``max_new_columns``, the load's undeclared fields become columns too, the commonest first. They are
-    variants, so a field may hold nested values or change its type between loads. If there are more fields
-    than that, every row keeps its ``raw_line`` and none is lost.
+    With ``add_columns``, every undeclared field becomes a column too. These are variants, so a field may hold nested
+    values or change its type between loads. That suits senders with a settled set of names, not ones that use
+    names as keys.
     """
-    found = undeclared_fields(load.lines, source, max_new_columns + 1) if max_new_columns else []
-    new_columns = {field: column_for(field, source) for field in found[:max_new_columns]}
+    found = undeclared_fields(load.lines, source)
+    new_columns = {field: column_for(field, source) for field in found if add_columns}
 
-    rows = parse_lines(load.lines, source)
-    raw_line, malformed = F.col("raw_line"), F.col("fault").eqNullSafe(MALFORMED)
+    rows, malformed = parse_lines(load.lines, source), F.col("fault").eqNullSafe(MALFORMED)
     if new_columns:
-        values = F.when(~malformed, parse_variants(raw_line, new_columns))
-        rows = rows.withColumn("_new", values).select(*rows.columns, "_new.*")
-    keep_line = F.lit(len(found) > max_new_columns) | (F.col("fault") == BAD_TIME)
-    rows = rows.withColumns({"corrupt_record": F.when(malformed, raw_line), "raw_line": F.when(keep_line, raw_line)})
+        values = F.when(~malformed, parse_variants(line_text(), new_columns))
+        rows = rows.select("*", F.inline(F.array(values)))
+    label = F.lit(load.label).cast(TEXT)
+    rows = rows.withColumns({"corrupt_record": F.when(malformed, F.col("raw_line")), "load": label})
 
-    described = StructType([*source.landing_schema, *(StructField(f, VariantType()) for f in new_columns)])
+    described = StructType([*source.landing_schema, *(StructField(field, VariantType()) for field in found)])
     stamped = audit.stamp_bronze(rows, described, load.row_count)
     return stamped.select(*source.bronze_schema.names, *new_columns.values())
 
 
-def undeclared_fields(lines: DataFrame, source: Source, most: int) -> Sequence[str]:
-    """The commonest top-level fields of the lines that the source does not declare."""
-    names = F.array_except(F.json_object_keys("raw_line"), F.lit(source.fields))
-    counts = lines.select(F.explode(names).alias("field")).groupBy("field").count()
-    return [row.field for row in counts.orderBy(F.desc("count"), "field").take(most)]
+def undeclared_fields(lines: DataFrame, source: Source) -> list[str]:
+    """The sorted top-level fields of the lines that the source does not declare."""
+    return sorted(name for (name,) in lines.select(F.explode(_undeclared_names(source))).distinct().collect())
 
 
 def column_for(field: str, source: Source) -> str:
@@ -74,17 +73,56 @@ def column_for(field: str, source: Source) -> str:
 def undeclared_value(bronze: DataFrame, source: Source, field: str, data_type: str) -> Column:
     """An undeclared field of bronze as ``data_type``: null where it is absent or holds another kind.
 
-    Where a load had too many fields to give this one a column, it is taken from the kept ``raw_line``.
+    Anything fits string, numbers as they were written. Loads that made no column of the field are read from
+    ``raw_line``.
     """
-    column = column_for(field, source)
-    in_line = parse_variants(F.col("raw_line"), {field: column})[column]
+    text, column = F.when(F.isnull("corrupt_record"), line_text()), column_for(field, source)
+    if data_type == "string":
+        return text_member(text, field)
+    in_line = parse_variants(text, {field: column})[column]
     return variant_as(F.coalesce(column, in_line) if column in bronze.columns else in_line, data_type)
 
 
+def undeclared_leaves(bronze: DataFrame, source: Source) -> DataFrame:
+    """Every string, number and boolean that silver drops: those at any depth in the undeclared fields of an object.
+
+    Returns ``file_name``, ``line_no``, the value's JSON Pointer as ``path``, and the ``value`` as text, numbers as
+    they were written. Where an object repeats a name, the last counts.
+    """
+    declared = set(source.fields)
+
+    def leaves(record: dict) -> Iterator[tuple[bytes, bytes]]:
+        pending = [("", {name: value for name, value in record.items() if name not in declared})]
+        while pending:
+            path, value = pending.pop()
+            if isinstance(value, dict):
+                pending += ((f"{path}/{key.replace('~', '~0').replace('/', '~1')}", value[key]) for key in value)
+            elif isinstance(value, list):
+                pending += ((f"{path}/{place}", item) for place, item in enumerate(value))
+            elif value is not None:
+                text = json.dumps(value) if isinstance(value, bool) else value
+                # An escape may name half a surrogate pair, which becomes a question mark as it does in Spark.
+                yield path.encode(errors="replace"), text.encode(errors="replace")
+
+    def flatten(texts: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+        records = (decoder.decode(text.decode(errors="replace")) for text in texts.to_pylist())
+        leaf = pa.struct({"path": pa.string(), "value": pa.string()})
+        return pa.array([list(leaves(record)) for record in records], pa.list_(leaf))
+
+    found = F.arrow_udf(flatten, "array<struct<path: string, value: string>>")(line_text().cast("binary"))
+    extended = bronze.where(F.isnull("corrupt_record") & (F.size(_undeclared_names(source)) > 0))
+    return extended.select("file_name", "line_no", F.inline(found))
+
+
+def _undeclared_names(source: Source) -> Column:
+    return F.array_except(F.json_object_keys(line_text()), F.lit(source.fields))
+
+
 @cache
 def _parse_expressions(source: Source) -> tuple[Column, dict[str, Column]]:
     """The parse of ``raw_line``, and the columns made of its result ``_record``. Every load reuses them."""
-    raw_line, record = F.col("raw_line"), F.col("_record")
+    raw_line, record = line_text(), F.col("_record")
 
     def value_of(field: StructField) -> Column:
         if field.dataType != TEXT:

@@ -11,7 +11,6 @@ from tierworks.functions.dates import record_day, utc_date
 from tierworks.layers.audit import Audit
 from tierworks.operators.joins import fanout_join
 from tierworks.operators.ranking import rank_by_count
-from tierworks.operators.skew import is_small
 from tierworks.schemas import BIGINT, DATE, INGESTION_TIMES, INT, TEXT, TIMESTAMP, columns
 
 DEVICE_TRAITS = columns(
@@ -85,9 +84,6 @@ def dated_devices(devices: DataFrame) -> DataFrame:
 
 def gather_by_day(dated: DataFrame) -> DataFrame:
     """Bring each day together to be written in few files. Large days are split and small ones share a task."""
-    if is_small(dated):
-        # Rebalancing would leave all days to one task, which opens their files one after the other.
-        return dated.repartition(dated.sparkSession.sparkContext.defaultParallelism, *DEVICES.partition_by)
     return dated.hint("rebalance", *DEVICES.partition_by)
 
 

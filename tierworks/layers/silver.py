@@ -1,16 +1,42 @@
 """Silver and quarantine: each bronze row goes to exactly one of them."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.functions.dates import parse_written_time
+from tierworks.functions.dates import parse_epoch_millis, parse_written_time
 from tierworks.layers.audit import Audit
-from tierworks.layers.bronze import BAD_TIME, parse_lines
+from tierworks.layers.bronze import BAD_TIME, MALFORMED, parse_lines
 from tierworks.operators.joins import null_safe_join, possible_matches
 from tierworks.operators.skew import HASH_ENTRY_BYTES, fits_broadcast
 from tierworks.schemas import QUARANTINE, TIME_FIELD, Source
 
 
+@dataclass(frozen=True)
+class TimeRule:
+    """Which record times are good. The defaults are the rule of the nightly job: null or any 64-bit integer.
+
+    ``earliest`` and ``latest`` are included. With ``decimal_seconds``, digits, a point and three digits are seconds.
+    """
+
+    earliest: datetime | None = None
+    latest: datetime | None = None
+    decimal_seconds: bool = False
+
+    def apply(self, bronze: DataFrame) -> DataFrame:
+        """Bronze rows with the time and the ``fault`` that they have under this rule. Malformed ones stay so."""
+        written = F.col(TIME_FIELD)
+        if self.decimal_seconds:
+            written = F.regexp_replace(written, r"\A([0-9]+)\.([0-9]{3})\z", "$1$2")
+        millis = parse_epoch_millis(written)
+        earliest, latest = (F.unix_millis(F.lit(limit)) if limit else millis for limit in (self.earliest, self.latest))
+        is_good = F.coalesce(millis.between(earliest, latest), written.isNull())
+        fault = F.when(F.col("fault") == MALFORMED, MALFORMED).when(~is_good, BAD_TIME)
+        return bronze.withColumns({TIME_FIELD: written, "fault": fault})
+
+
 def to_silver(bronze: DataFrame, source: Source, audit: Audit) -> DataFrame:
     """The good bronze rows with fixed, typed columns."""
     good = bronze.where(F.col("fault").isNull()).withColumn(TIME_FIELD, F.col(TIME_FIELD).try_cast("bigint"))
@@ -19,9 +45,13 @@ def to_silver(bronze: DataFrame, source: Source, audit: Audit) -> DataFrame:
 
 def to_quarantine(bronze: DataFrame) -> DataFrame:
     """The other bronze rows: their place in landing, their whole text and the ``reason``."""
-    rejected = bronze.where(F.col("fault").isNotNull())
-    explained = rejected.withColumns({"raw_line": F.coalesce("corrupt_record", "raw_line"), "reason": F.col("fault")})
-    return explained.select(*QUARANTINE.names)
+    return bronze.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason").select(*QUARANTINE.names)
+
+
+def imported(records: DataFrame, source: Source) -> DataFrame:
+    """Records that were silver elsewhere, with their own ingestion times. Absent columns are null."""
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in source.silver_schema if f.name not in records.columns}
+    return records.withColumns(absent).select(*source.silver_schema.names)
 
 
 def repair_written_times(quarantine: DataFrame, source: Source, audit: Audit) -> tuple[DataFrame, DataFrame]:

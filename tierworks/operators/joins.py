@@ -85,6 +85,12 @@ def possible_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def narrowed_to(history: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``possible_matches`` of an increment, or all of ``history`` if a count finds it too large to broadcast."""
+    is_small = fits_broadcast(increment.count(), HASH_ENTRY_BYTES)
+    return possible_matches(history, increment, keys) if is_small else history
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], member: str, **totals: tuple[Callable, Column | str]
 ) -> DataFrame:

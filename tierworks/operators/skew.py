@@ -10,14 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tierworks.operators.frames import input_bytes
-
 MIN_ROWS_SETTING = "spark.tierworks.skew.minRows"
 # What a 64-bit key takes up in the hash table of a broadcast join.
 HASH_ENTRY_BYTES = 48
 
 _DEFAULT_MIN_ROWS = 250_000
-_STORED_ROW_BYTES = 64
 _PIECES_PER_TASK = 4
 _MAX_BROADCAST_BYTES = 256 << 20
 # So many sampled rows tell the size of a piece to within about a tenth.
@@ -61,11 +58,6 @@ def sampling_fraction(piece_rows: float) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` are read from would fit one piece, judging by its size in storage."""
-    return input_bytes(rows) <= _STORED_ROW_BYTES * piece_size(rows.sparkSession)
-
-
 def fits_broadcast(row_count: int, bytes_per_row: int) -> bool:
     """Whether so many rows of at most this width may be sent to every executor."""
     return row_count * bytes_per_row <= _MAX_BROADCAST_BYTES
@@ -74,14 +66,11 @@ def fits_broadcast(row_count: int, bytes_per_row: int) -> bool:
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The non-null keys with more than ``piece_size`` rows, from one scan of the key column."""
     spark = rows.sparkSession
-    if not is_small(rows):
-        fraction = sampling_fraction(piece_size(spark))
-        sample = rows.select(key).dropna().sample(fraction, seed=0)
-        total, hot = total_and_hot_keys(sample.groupBy(key).agg((F.count("*") / fraction).alias("work")), key)
-        if hot:
-            size = piece_size(spark, total.work)
-            return HotKeys({found[key]: math.ceil(found.work / size) for found in hot}, size)
-    return HotKeys({}, piece_size(spark))
+    fraction = sampling_fraction(piece_size(spark))
+    sample = rows.select(key).dropna().sample(fraction, seed=0)
+    total, hot = total_and_hot_keys(sample.groupBy(key).agg((F.count("*") / fraction).alias("work")), key)
+    size = piece_size(spark, total.work if hot else 0)
+    return HotKeys({found[key]: math.ceil(found.work / size) for found in hot}, size)
 
 
 def total_and_hot_keys(sizes: DataFrame, key: str) -> tuple[Row | None, list[Row]]:

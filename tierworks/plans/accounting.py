@@ -1,5 +1,7 @@
 """Counting what the layers hold, to prove that nothing was lost or doubled between landing and gold."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tierworks.operators.joins import rows_per_key
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BOOLEAN, INT, SOURCES, TEXT, Source, columns
 from tierworks.session import materialize
-from tierworks.sources.lines import is_json_file
+from tierworks.sources.lines import is_json_file, line_text
 
 
 class UnbalancedLayers(Exception):
@@ -21,10 +23,11 @@ class UnbalancedLayers(Exception):
 
 def table_sizes(lake: Lakehouse) -> DataFrame:
     """The rows of every stored table and, where its ``user_id`` is validated, its distinct users."""
-    layers = {"bronze": lake.bronze, "silver": lake.silver, "quarantine": lake.quarantine}
-    tables = {(layer, source.table): table(source).read() for layer, table in layers.items() for source in SOURCES}
-    tables |= {("gold", spec.name): lake.gold(spec).read() for spec in gold.GOLD_TABLES}
+    return sizes_of({place: entry.read() for place, entry in lake.catalog_entries().items()})
+
 
+def sizes_of(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """The same for tables that are given by layer and name."""
     listed, user_ids = [], {}
     for number, ((layer, name), rows) in enumerate(tables.items()):
         has_users = layer in ("silver", "gold") and "user_id" in rows.columns
@@ -32,7 +35,8 @@ def table_sizes(lake: Lakehouse) -> DataFrame:
         user_ids[number] = rows.selectExpr("user_id" if has_users else "bigint(NULL) AS user_id")
     per_user = union_tagged("number", user_ids).groupBy("number", "user_id").count()
     sizes = per_user.groupBy("number").agg(F.sum("count").alias("rows"), F.count("user_id").alias("users"))
-    names = literal_frame(lake.spark, listed, columns(number=INT, layer=TEXT, table_name=TEXT, has_users=BOOLEAN))
+    described = columns(number=INT, layer=TEXT, table_name=TEXT, has_users=BOOLEAN)
+    names = literal_frame(sizes.sparkSession, listed, described)
     return names.join(sizes, "number", "left").selectExpr(
         "layer", "table_name", "coalesce(rows, 0) AS row_count", "if(has_users, coalesce(users, 0), NULL) AS users"
     )
@@ -84,7 +88,7 @@ def reconcile(lake: Lakehouse, source: Source, lines: DataFrame) -> DataFrame:
 
     Every line is ignored, blank or in bronze, and every bronze row is in quarantine or silver.
     """
-    landing_place = F.when(~is_json_file(), "ignored").when(is_blank(F.col("raw_line")), "blank").otherwise("filled")
+    landing_place = F.when(~is_json_file(), "ignored").when(is_blank(line_text()), "blank").otherwise("filled")
     places = [
         (lines, landing_place),
         (lake.bronze(source).read(), F.lit("bronze")),

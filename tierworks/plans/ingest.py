@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierworks.layers.audit import Audit
 from tierworks.layers.bronze import to_bronze
-from tierworks.layers.silver import repair_written_times, to_quarantine, to_silver, unseen_records
+from tierworks.layers.silver import imported, repair_written_times, to_quarantine, to_silver, unseen_records
 from tierworks.operators.skew import task_count
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import Source
@@ -18,9 +18,9 @@ from tierworks.sources.lines import Load
 from tierworks.sources.table import APPEND, Commit
 
 
-def append_bronze(lake: Lakehouse, source: Source, load: Load, audit: Audit, max_new_columns: int = 0) -> Commit:
-    """Store a load in bronze. See ``to_bronze`` for ``max_new_columns``."""
-    return lake.bronze(source).append(to_bronze(load, source, audit, max_new_columns), load.label)
+def append_bronze(lake: Lakehouse, source: Source, load: Load, audit: Audit, add_columns: bool = False) -> Commit:
+    """Store a load in bronze. See ``to_bronze`` for ``add_columns``."""
+    return lake.bronze(source).append(to_bronze(load, source, audit, add_columns), load.label)
 
 
 def promote(
@@ -64,9 +64,7 @@ def import_history(lake: Lakehouse, source: Source, records: DataFrame, label: s
 
     With ``by_load``, no file mixes two silver loads, as if each had been appended on its night.
     """
-    silver = lake.silver(source)
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in silver.schema if f.name not in records.columns}
-    rows = records.withColumns(absent).select(*silver.schema.names)
+    silver, rows = lake.silver(source), imported(records, source)
     if not by_load:
         return silver.append(rows, label)
     # Loads are written side by side, and a large one by as many tasks as have read it.
@@ -81,15 +79,13 @@ def replay_quarantine(lake: Lakehouse, source: Source, audit: Audit) -> DataFram
     between the two tables is made good by the next replay.
     """
     silver, quarantine = lake.silver(source), lake.quarantine(source)
-    commits = quarantine.commits()
-    closed = {commit.label for commit in commits}
-    recovered = []
-    for load in commits:
-        label = f"replay-{load.label}"
-        if load.kind == APPEND and label not in closed:
-            repaired, still_open = repair_written_times(quarantine.read_commits([load]), source, audit)
-            recovered.append(silver.append(repaired, label))
-            quarantine.replace([load.folder], still_open, label)
+    live, recovered = quarantine.paths(), []
+    for load in quarantine.commits():
+        paths = [path for path in live if f"{path}/".startswith(f"{load.folder}/")]
+        if paths and not load.label.startswith("replay-"):
+            repaired, still_open = repair_written_times(quarantine.read_paths(paths), source, audit)
+            recovered.append(silver.append(repaired, f"replay-{load.label}"))
+            quarantine.replace(paths, still_open, f"replay-{load.label}")
     return silver.read_commits(recovered)
 
 

@@ -1,13 +1,14 @@
 """The layout of a lakehouse: which table lies where, and under which name."""
 
 import hashlib
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tierworks.layers.gold import GoldSpec
-from tierworks.schemas import QUARANTINE, Source
-from tierworks.sources.catalog import PublishedTable
+from tierworks.layers.gold import GOLD_TABLES, GoldSpec
+from tierworks.schemas import QUARANTINE, SOURCES, Source
+from tierworks.sources.catalog import NamedTable, PublishedTable
 from tierworks.sources.landing import ExportInbox, Inbox
 from tierworks.sources.storage import Bookmark, Storage
 from tierworks.sources.table import Table
@@ -16,18 +17,22 @@ from tierworks.sources.table import Table
 class Lakehouse:
     """The tables below ``root``. All state is in storage, so a new object carries on where another stopped.
 
-    Gold tables are named in the catalog ``database``; by default one whose name is derived from the root.
+    The tables are named in the catalog ``database``, by default one whose name is derived from the root: gold ones by
+    their own names, the others like ``silver_devices``. An object stands for one run, and knows which folders it wrote.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self._storage = Storage(spark, root)
         self.root = self._storage.qualify(root)
-        self.database = database or f"gold_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.database = database or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self._own_folders: dict[str, set[str]] = defaultdict(set)
 
     def table(self, path: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         """The table at a path below the root. It is empty until its first write."""
-        return Table(self.spark, f"{self.root}/{path}", schema, partition_by)
+        table = Table(self.spark, f"{self.root}/{path}", schema, partition_by)
+        table.own_folders = self._own_folders[table.location]
+        return table
 
     def stored_tables(self) -> list[Table]:
         """Every table that has been written, without its columns: enough to look after its files."""
@@ -35,18 +40,24 @@ class Lakehouse:
         paths = (f"{layer}/{name}" for layer in layers for name in self._storage.names(f"{self.root}/{layer}"))
         return [self.table(path, StructType()) for path in paths]
 
-    def bronze(self, source: Source) -> Table:
-        return self.table(f"bronze/{source.table}", source.bronze_schema)
+    def bronze(self, source: Source) -> NamedTable:
+        return self._named("bronze", source, source.bronze_schema)
 
-    def silver(self, source: Source) -> Table:
-        return self.table(f"silver/{source.table}", source.silver_schema)
+    def silver(self, source: Source) -> NamedTable:
+        return self._named("silver", source, source.silver_schema)
 
-    def quarantine(self, source: Source) -> Table:
-        return self.table(f"quarantine/{source.table}", QUARANTINE)
+    def quarantine(self, source: Source) -> NamedTable:
+        return self._named("quarantine", source, QUARANTINE)
 
     def gold(self, spec: GoldSpec) -> PublishedTable:
         return PublishedTable(self.database, spec.name, self.table(f"gold/{spec.name}", spec.schema, spec.partition_by))
 
+    def catalog_entries(self) -> dict[tuple[str, str], PublishedTable]:
+        """The ten named tables, by layer and table."""
+        layers = {"bronze": self.bronze, "silver": self.silver, "quarantine": self.quarantine}
+        entries = {(layer, source.table): table(source).entry for layer, table in layers.items() for source in SOURCES}
+        return entries | {("gold", spec.name): self.gold(spec) for spec in GOLD_TABLES}
+
     def inbox(self, landing: str, source: Source) -> Inbox:
         """The line files in ``<landing>/<source>``. Their history is ``<landing>/history/<source>``."""
         return Inbox(self.spark, *self._inbox_folders(landing, source.name))
@@ -61,7 +72,18 @@ class Lakehouse:
 
     def checkpoint(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress."""
-        return f"{self.root}/progress/streams/{name}"
+        return f"{self.root}/progress/streams/{name}-{self.bookmark(f'restarts/{name}').position()}"
+
+    def restart_stream(self, name: str) -> None:
+        """Give the stream that feeds a table a new checkpoint, to which all input is new."""
+        restarts = self.bookmark(f"restarts/{name}")
+        restarts.advance(restarts.position() + 1)
+
+    def _named(self, layer: str, source: Source, schema: StructType) -> NamedTable:
+        location, name = f"{self.root}/{layer}/{source.table}", f"{layer}_{source.table}"
+        table = NamedTable(self.spark, location, schema, self.database, name)
+        table.own_folders = self._own_folders[table.location]
+        return table
 
     def _inbox_folders(self, landing: str, name: str) -> tuple[str, str, str]:
         return f"{landing}/{name}", f"{landing}/history/{name}", f"{self.root}/progress/landing/{name}"

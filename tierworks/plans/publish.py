@@ -8,9 +8,9 @@ from tierworks.functions.dates import record_day
 from tierworks.layers import gold
 from tierworks.layers.audit import Audit
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.schemas import LINEAGE, Source
+from tierworks.schemas import LINEAGE, SOURCES, Source
 from tierworks.session import run_together
-from tierworks.sources.table import Commit
+from tierworks.sources.table import OVERWRITE, Commit
 
 
 def expose_silver(silver: DataFrame, source: Source) -> None:
@@ -29,7 +29,10 @@ def publish(lake: Lakehouse, spec: gold.GoldSpec, rows: DataFrame, audit: Audit,
 
 
 def publish_gold(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame, audit: Audit) -> dict[str, int]:
-    """Overwrite the four gold tables, side by side, and return the new version of each by its name."""
+    """Overwrite the four gold tables, side by side, and return the new version of each by its name.
+
+    All four are written before any is published, so a failed write leaves them all on the earlier run.
+    """
     builders = {
         gold.OBT: partial(gold.wide_table, devices, subscriptions),
         gold.PARTNERSHIPS: partial(gold.purchases_by_method, subscriptions),
@@ -37,13 +40,27 @@ def publish_gold(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame,
         gold.DEVICES: partial(gold.devices_by_day, devices),
     }
 
-    def rebuild(spec: gold.GoldSpec) -> tuple[str, int]:
-        return spec.name, publish(lake, spec, builders[spec](), audit).number
+    def stage(spec: gold.GoldSpec) -> Commit:
+        return lake.gold(spec).versions.stage(OVERWRITE, spec.stamp(builders[spec](), audit))
+
+    staged = zip(builders, run_together(lake.spark, [partial(stage, spec) for spec in builders]), strict=True)
+    versions = {spec.name: lake.gold(spec).versions.finish(commit).number for spec, commit in staged}
+    register_gold(lake)
+    return versions
+
 
-    return dict(run_together(lake.spark, [partial(rebuild, spec) for spec in builders]))
+def rebuild_gold(lake: Lakehouse, audit: Audit) -> dict[str, int]:
+    """Overwrite the four gold tables from the lakehouse's own silver."""
+    return publish_gold(lake, *(lake.silver(source).read() for source in SOURCES), audit)
 
 
 def register_gold(lake: Lakehouse) -> None:
     """Name the stored gold tables in a catalog that has lost them or never knew them."""
     for spec in gold.GOLD_TABLES:
         lake.gold(spec).register()
+
+
+def register_tables(lake: Lakehouse) -> None:
+    """The same for the tables of all layers."""
+    for entry in lake.catalog_entries().values():
+        entry.register()

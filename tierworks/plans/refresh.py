@@ -1,7 +1,6 @@
-"""Bringing gold up to date from new silver rows alone, at a cost that follows the increment."""
+"""Bringing gold up to date from new silver rows. Old rows may be scanned, but only those that matter are shuffled."""
 
 from datetime import datetime, timedelta, timezone
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tierworks.layers import gold
 from tierworks.layers.audit import Audit
 from tierworks.operators.frames import union_all
+from tierworks.operators.joins import narrowed_to
 from tierworks.operators.ranking import rank_by_count
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.plans.publish import publish
@@ -43,8 +43,14 @@ def append_new_pairs(table: Table, old: Sides, new: Sides, label: str) -> Commit
     """
     if applied := table.find(label):
         return applied
-    with_new_device = partial(gold.wide_table, new.devices, old.subscriptions.unionByName(new.subscriptions))
-    with_old_device = partial(gold.wide_table, old.devices, new.subscriptions)
+
+    def with_new_device() -> DataFrame:
+        partners = narrowed_to(old.subscriptions, new.devices, ["user_id"])
+        return gold.wide_table(new.devices, partners.unionByName(new.subscriptions))
+
+    def with_old_device() -> DataFrame:
+        return gold.wide_table(narrowed_to(old.devices, new.subscriptions, ["user_id"]), new.subscriptions)
+
     pairs = union_all(run_together(table.spark, [with_new_device, with_old_device]))
     return table.append(pairs.withColumn("refresh_no", F.lit(len(table.commits()) + 1)), label)
 
@@ -84,17 +90,12 @@ def merge_device_counts(
 def refresh_device_days(lake: Lakehouse, devices: DataFrame, since: datetime, audit: Audit) -> None:
     """Add the silver rows loaded at or after ``since`` to the partitions of their days in gold devices.
 
-    Late records touch weeks of old days, so those partitions gain files and are not rewritten. Rows that an
-    earlier attempt stored are subtracted first: repeating the refresh, or finishing a broken one, is safe.
+    Late records touch weeks of old days, so those partitions gain files and are not rewritten. The files make a new
+    version, which readers see whole. Rows that an earlier refresh stored are subtracted, so repeating it is safe.
     """
-    table = lake.gold(gold.DEVICES)
-    table.register()
-    is_new = F.col("silver_ingestion_time") >= since
+    table, is_new = lake.gold(gold.DEVICES), F.col("silver_ingestion_time") >= since
     missing = gold.dated_devices(devices.where(is_new))
-
-    day_number = F.coalesce(F.col("year") * 10_000 + F.col("month") * 100 + F.col("day"), F.lit(0))
-    touched_days = [day for (day,) in missing.select(day_number).distinct().collect()]
-    stored = table.read().where(day_number.isin(touched_days) & is_new).select(*missing.columns)
+    stored = table.versions.read().where(is_new).select(*missing.columns)
     if not stored.isEmpty():
         missing = missing.exceptAll(stored)
     table.insert(gold.DEVICES.stamp(gold.gather_by_day(missing), audit))

@@ -46,7 +46,7 @@ class PartnershipSnapshots:
     def expire(self, keep_days: int = 30) -> list[str]:
         """Drop all but the newest date and the ``keep_days - 1`` calendar dates before it.
 
-        The files of dropped and rewritten snapshots are removed if this object wrote them. Those that
+        The files of dropped and rewritten snapshots are removed if this run wrote them. Those that
         earlier runs wrote leave the table too, and their folders are returned for the storage's owner.
         """
         if keep_days < 1:
@@ -55,7 +55,7 @@ class PartnershipSnapshots:
         newest = max((day for day, _ in partitions), default=None)
         if expired := [folder for day, folder in partitions if (newest - day).days >= keep_days]:
             self.table.replace(expired, None)
-        return self.table.discard_replaced()
+        return self.table.discard_obsolete()
 
     def read(self) -> DataFrame:
         return self.table.read()

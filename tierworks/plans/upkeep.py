@@ -1,42 +1,38 @@
-"""Rewrites of stored silver. Each swaps only the files it has to, in one commit, so a stop loses nothing."""
+"""Rewrites of stored tables. Each swaps the folders of whole writes in one commit, so a stop loses nothing."""
 
 import math
 from datetime import datetime
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.operators.joins import lookup_join
-from tierworks.operators.skew import HASH_ENTRY_BYTES, fits_broadcast, scatter
+from tierworks.operators.skew import HASH_ENTRY_BYTES, fits_broadcast
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.session import materialize
-from tierworks.sources.table import Commit, Table
+from tierworks.sources.table import COMPACT, Commit, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
-# Files above this share of the target size are not worth rewriting.
+# A write whose files average this share of the target size is not worth rewriting.
 _FULL_ENOUGH = 0.75
 
 
 def compact(silver: Table, target_bytes: int = TARGET_FILE_BYTES) -> Commit | None:
     """Merge the small files into fewer of about ``target_bytes``, changing no row; None if that gains nothing.
 
-    The new files follow the order of loading, so that readers of recent loads can still skip the others.
+    Spark lists the files, and its scan packs them by size. Nothing is shuffled.
     """
-    paths, sizes = [], []
-    for path in silver.paths():
-        files = list(silver.storage.data_files(path))
-        small = [file for file in files if file.size < _FULL_ENOUGH * target_bytes]
-        paths += [path] if small == files else [file.path for file in small]
-        sizes += [file.size for file in small]
-    file_count = max(1, math.ceil(sum(sizes) / target_bytes))
-    if file_count >= len(sizes):
+    if not (live := silver.paths()):
         return None
-    rows = silver.read_paths(paths)
-    spread = rows.withColumn("_lot", scatter(rows, 1 << 20))
-    merged = spread.repartitionByRange(file_count, "silver_ingestion_time", "_lot")
-    return silver.replace(paths, merged.drop("_lot"))
+    files = silver.spark.read.load(live, "binaryFile", recursiveFileLookup=True)
+    writes = files.groupBy(_write_of("path")).agg(F.sum("length").alias("bytes"), F.count("*").alias("files"))
+    small = writes.where(F.col("bytes") / F.col("files") < _FULL_ENOUGH * target_bytes).collect()
+    file_count = max(1, math.ceil(sum(write.bytes for write in small) / target_bytes))
+    if file_count >= sum(write.files for write in small):
+        return None
+    paths = _paths_of(silver, {write.folder for write in small})
+    return silver.finish(silver.stage(COMPACT, silver.read_paths(paths).coalesce(file_count), replaced=paths))
 
 
 def remove_replayed_loads(silver: Table) -> Commit | None:
@@ -44,6 +40,8 @@ def remove_replayed_loads(silver: Table) -> Commit | None:
 
     Loads are told apart by their times and not by content, so repeats that came from the source all stay.
     """
+    if not silver.commits():
+        return None
     loads = silver.read().groupBy("bronze_ingestion_time")
     appends = loads.agg(F.min("silver_ingestion_time").alias("_first"), F.max("silver_ingestion_time").alias("_last"))
     replayed_loads = materialize(appends.where("_last > _first").drop("_last"))
@@ -55,15 +53,39 @@ def remove_replayed_loads(silver: Table) -> Commit | None:
             return rows.join(F.broadcast(replayed_loads), "bronze_ingestion_time", "left")
         return lookup_join(rows, replayed_loads, "bronze_ingestion_time", "left")
 
-    in_files = silver.read().select("_metadata.file_path", "bronze_ingestion_time", "silver_ingestion_time")
-    spoilt = with_first_append(in_files).where(is_replay).select("file_path").distinct()
-    paths = [silver.storage.qualify(unquote(url)) for (url,) in spoilt.toLocalIterator()]
+    paths = paths_holding(silver, with_first_append(with_file_path(silver.read())).where(is_replay))
     if not paths:
         return None
     rows = silver.read_paths(paths)
     return silver.replace(paths, with_first_append(rows).where(~is_replay).select(*rows.columns))
 
 
+def replace_where(table: Table, condition: Column, rows: DataFrame | None = None) -> Commit | None:
+    """Swap the rows that meet a condition for ``rows``, or for nothing. Writes without such a row are not touched."""
+    paths = paths_holding(table, with_file_path(table.read()).where(condition)) if table.commits() else []
+    if not paths and rows is None:
+        return None
+    kept = table.read_paths(paths).where(~condition.eqNullSafe(True))
+    return table.replace(paths, kept if rows is None else kept.unionByName(rows))
+
+
+def with_file_path(stored: DataFrame) -> DataFrame:
+    return stored.select("*", "_metadata.file_path")
+
+
+def paths_holding(table: Table, rows: DataFrame) -> list[str]:
+    """The table's paths of the writes in which these rows lie, by their ``file_path``. One row per write is fetched."""
+    return _paths_of(table, {write.folder for write in rows.select(_write_of("file_path")).distinct().collect()})
+
+
 def obsolete_paths(lake: Lakehouse, keep_since: datetime) -> list[str]:
     """The paths that no version of any table since ``keep_since`` reads. Removing them is up to the caller."""
     return [path for table in lake.stored_tables() for path in table.obsolete_paths(table.version_at(keep_since))]
+
+
+def _write_of(file: str) -> Column:
+    return F.regexp_extract(file, r".*/(commit-[^/]+)/", 1).alias("folder")
+
+
+def _paths_of(table: Table, folders: set[str]) -> list[str]:
+    return [path for path in table.paths() if path.removeprefix(f"{table.location}/").partition("/")[0] in folders]

@@ -38,6 +38,7 @@ LINEAGE = columns(file_name=TEXT, line_no=BIGINT, arrived_at=TIMESTAMP)
 
 LANDING_LINES = columns(LINEAGE, raw_line=TEXT)
 LANDING_DOCUMENTS = columns(file_name=TEXT, arrived_at=TIMESTAMP, raw_text=TEXT)
+ERASURE_REQUESTS = columns(request_id=BIGINT, user_id=BIGINT, requested_at=TIMESTAMP)
 
 BRONZE_AUDIT = columns(
     bronze_ingestion_time=TIMESTAMP,
@@ -81,8 +82,8 @@ class Source:
 
     @property
     def bronze_schema(self) -> StructType:
-        """Bronze as stored. ``raw_line`` is filled only where the other columns do not say it all."""
-        return columns(self.bronze_columns, LANDING_LINES, fault=TEXT)
+        """Bronze as stored. ``raw_line`` keeps all that was delivered, and ``load`` is the label of its load."""
+        return columns(self.bronze_columns, LANDING_LINES, fault=TEXT, load=TEXT)
 
     @property
     def silver_columns(self) -> StructType:

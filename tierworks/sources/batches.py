@@ -1,10 +1,9 @@
 """Running a stream over all input that waits, so that each batch takes effect once."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from tierworks.session import tuned
 from tierworks.sources.storage import Storage
@@ -17,30 +16,20 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str],
     the label therefore happen once. Labels include the id of the checkpoint, so a new checkpoint, whose
     batches count from zero again, is never mistaken for a replay.
     """
-    storage = Storage(stream.sparkSession, checkpoint)
+    spark = stream.sparkSession
+    storage = Storage(spark, checkpoint)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         checkpoint_id = json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"]
         handle(batch, f"{checkpoint_id[-12:]}-{batch_id}")
 
-    _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), checkpoint)
+    # By default a file stream starts one task for each file of a batch, only to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with tuned(spark, listing):
+        writer = stream.writeStream.foreachBatch(handle_batch).trigger(availableNow=True)
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def same_stream(label: str, other_label: str) -> bool:
     """Whether two labels are those of batches of one checkpoint."""
     return label.rpartition("-")[0] == other_label.rpartition("-")[0]
-
-
-def drain_to_parquet(stream: DataFrame, checkpoint: str, folder: str, partition_by: Sequence[str]) -> None:
-    """Append all input that waits to a folder, then stop. Spark's file sink stores each batch once."""
-    writer = stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
-    # Even a small batch touches many partitions, whose files should not all be opened by one task.
-    with tuned(stream.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
-        _catch_up(stream.sparkSession, writer, checkpoint)
-
-
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    # By default a file stream starts one task for each file of a batch, only to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with tuned(spark, listing):
-        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

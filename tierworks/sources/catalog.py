@@ -2,16 +2,18 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierworks.sources.table import Commit, Table
 
 
 class PublishedTable:
-    """An external, partitioned catalog table whose location is the newest of its stored ``versions``.
+    """An external catalog table whose location is the newest of its stored ``versions``.
 
-    Publishing writes a whole new version and then changes the location in one catalog update. Readers see
-    the old table or the new one, never a mixture, and a failed write changes nothing.
+    Publishing writes the new files and then changes the location in one catalog update. Readers see the old table
+    or the new one, never a mixture, and a failed write changes nothing. The location of a version that lies in
+    several folders is a glob, which Spark expands itself; readers need none of this library.
     """
 
     def __init__(self, database: str, table: str, versions: Table):
@@ -22,20 +24,21 @@ class PublishedTable:
 
     def register(self) -> None:
         """Create the name if it is missing and point it at the newest version. No stored file changes."""
-        location = _sql_string(self._newest_folder())
+        location = _sql_string(self._newest_location())
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
             return
-        parent = _sql_string(posixpath.dirname(self.versions.location))
+        parent = _sql_string(posixpath.dirname(posixpath.dirname(self.versions.location)))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {parent}")
         # Created in such a session, the table finds its partitions in its folder. Partitions listed in the
         # catalog would have to be swapped one by one, and repaired whenever the name is created again.
         creator = self.spark.newSession()
         creator.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
-        creator.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.versions.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.versions.partition_by)}) LOCATION {location}"
-        )
+        options = ", ".join(f"{name} {_sql_string(value)}" for name, value in self.versions.read_options.items())
+        definition = f"({self.versions.schema.toDDL()}) USING parquet OPTIONS ({options}) LOCATION {location}"
+        if self.versions.partition_by:
+            definition += f" PARTITIONED BY ({', '.join(self.versions.partition_by)})"
+        creator.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
     def unregister(self) -> None:
         """Forget the name and keep the files. A managed table would lose them, so it is refused."""
@@ -49,9 +52,11 @@ class PublishedTable:
         self.register()
         return commit
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add files to the partitions of the newest version. Unlike ``publish``, this is not atomic."""
-        rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+    def insert(self, rows: DataFrame) -> Commit:
+        """Publish a version that has these rows too. No earlier file changes."""
+        commit = self.versions.append(rows)
+        self.register()
+        return commit
 
     def read(self) -> DataFrame:
         """The table by its name, which is created if it is missing, with the columns in their declared order."""
@@ -59,9 +64,22 @@ class PublishedTable:
             self.register()
         return self.spark.table(self.name).select(*self.versions.schema.names)
 
-    def _newest_folder(self) -> str:
-        commits = self.versions.commits() or [self.versions.overwrite(self.versions.read())]
-        return commits[-1].folder
+    def _newest_location(self) -> str:
+        paths = self.versions.paths() or [self.versions.replace([], None).folder]
+        return paths[0] if len(paths) == 1 else self.versions.pattern(paths)
+
+
+class NamedTable(Table):
+    """A table whose catalog ``entry`` follows each of its writes."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, database: str, name: str):
+        super().__init__(spark, location, schema)
+        self.entry = PublishedTable(database, name, self)
+
+    def finish(self, staged: Commit) -> Commit:
+        super().finish(staged)
+        self.entry.register()
+        return staged
 
 
 def _sql_string(text: str) -> str:

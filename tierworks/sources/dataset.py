@@ -1,12 +1,20 @@
 """A dataset: a folder of Parquet tables with silver's history and a capture of what waits in landing.
 
-``<source>_records`` holds silver rows, ``<source>_lines`` one row per line of a landing file, and
-``device_arrays`` one row per export file.
+``<source>_records`` holds silver rows, ``<source>_lines`` one row per line of a landing file,
+``device_arrays`` one row per export file, and ``erasure_requests`` one row per request to erase an account.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierworks.schemas import INGESTION_TIMES, LANDING_DOCUMENTS, LANDING_LINES, SOURCES, Source, columns
+from tierworks.schemas import (
+    ERASURE_REQUESTS,
+    INGESTION_TIMES,
+    LANDING_DOCUMENTS,
+    LANDING_LINES,
+    SOURCES,
+    Source,
+    columns,
+)
 
 
 def read_records(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -28,3 +36,7 @@ def read_lines(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
 def read_exports(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """The whole text of every export file of the source."""
     return spark.read.schema(LANDING_DOCUMENTS).parquet(f"{data_dir}/{source.name}_arrays.parquet")
+
+
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(ERASURE_REQUESTS).parquet(f"{data_dir}/erasure_requests.parquet")

@@ -1,16 +1,17 @@
 """Restoring captured landing lines to the files they came in, so that a delivery can be replayed."""
 
 import posixpath
-import re
 import uuid
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierworks.sources.lines import PIECE_FOLDER
+from tierworks.sources.moves import task_uri
 from tierworks.sources.storage import Storage
 
 # Endings by which Spark takes a file for compressed, or for a copy in progress.
@@ -21,17 +22,17 @@ def restore_files(lines: DataFrame, folder: str, subfolder: Column | None = None
     """Write landing lines in order to ``<subfolder>/<piece>/<file name>`` in the new ``folder``.
 
     A file longer than ``piece_lines`` comes in several pieces of the same name, so no task holds more than that.
+    Their lines keep their numbers when they are loaded.
     """
     storage = Storage(lines.sparkSession, folder)
     if storage.exists(folder):
         raise FileExistsError(folder)
     storage.make_folder(folder)
 
-    piece_no = F.floor((F.col("line_no") - 1) / piece_lines)
-    path = F.concat_ws("/", F.lit(subfolder).cast("string"), piece_no.cast("string"), stored_name(F.col("file_name")))
+    piece = F.concat(F.lit(PIECE_FOLDER), F.expr(f"string((line_no - 1) DIV {piece_lines} * {piece_lines})"))
+    path = F.concat_ws("/", F.lit(subfolder).cast("string"), piece, stored_name(F.col("file_name")))
     placed = lines.select(path.alias("path"), "line_no", "raw_line")
-    uri = quote(re.sub("^s3a:", "s3:", storage.qualify(folder)), safe=":/@")
-    if _arrow_reaches(uri):
+    if uri := task_uri(storage, folder):
         _write_from_tasks(placed, uri)
     else:
         _write_and_rename(placed, storage, folder)
@@ -48,15 +49,6 @@ def captured_name(file_name: Column) -> Column:
     return F.url_decode(F.replace(file_name, F.lit("~")))
 
 
-def _arrow_reaches(uri: str) -> bool:
-    """Arrow knows fewer file systems than Hadoop, and does not share its credentials."""
-    try:
-        filesystem, folder = FileSystem.from_uri(uri)
-        return filesystem.get_file_info(folder).type == FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def _write_from_tasks(placed: DataFrame, uri: str) -> None:
     """A file gets its name only when it is complete, so a task may be run again."""
 

@@ -12,31 +12,16 @@ from tierworks.sources.table import Commit, Table
 class KeyedTable:
     """A table with one state per key. ``combine`` reduces any mixture of stored and new rows to that.
 
-    Keys of a batch are scattered over all files, so an upsert in place rewrites the whole table. That is
-    done while the table is small. A large table stores the combined changes beside its base, applies them
-    on reading, and folds them in once they reach a share of the base or become too many.
+    The keys of a batch are scattered over all files, so an upsert writes a whole new version. Every stored
+    version holds exactly one row per key.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
-    small_table_bytes: int = 256 << 20
-    max_pending_share: float = 0.25
-    max_pending_batches: int = 32
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> Commit:
         """Update known keys and insert new ones, unless the batch ``label`` was applied before."""
-        if self._rewrite_is_due():
-            return self.table.overwrite(self.combine(self.table.read().unionByName(changes)), label)
-        return self.table.append(self.combine(changes), label)
+        return self.table.overwrite(self.combine(self.table.read().unionByName(changes)), label)
 
     def read(self, version: int | None = None) -> DataFrame:
-        rows = self.table.read(version)
-        return self.combine(rows) if len(self.table.live_commits(version)) > 1 else rows
-
-    def _rewrite_is_due(self) -> bool:
-        base, *pending = [self.table.storage.size(commit.folder) for commit in self.table.live_commits()] or [0]
-        return (
-            base <= self.small_table_bytes
-            or sum(pending) >= self.max_pending_share * base
-            or len(pending) >= self.max_pending_batches
-        )
+        return self.table.read(version)

@@ -1,7 +1,7 @@
 """Landing folders: each ``*.json`` file is read once and moved to history after its rows are stored."""
 
-from collections.abc import Callable, Container
-from urllib.parse import unquote
+import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tierworks.session import materialize, tuned
 from tierworks.sources import lines
 from tierworks.sources.batches import drain
 from tierworks.sources.lines import Load
+from tierworks.sources.moves import move_files
 from tierworks.sources.storage import Bookmark, Storage
 from tierworks.sources.table import Table
 
@@ -62,22 +63,42 @@ class Inbox:
         with tuned(self._spark, _OPEN_COST):
             drain(texts, checkpoint, lambda batch, label: handle(self._load(lines.with_serials(batch), label)))
 
-    def archive(self, stored_loads: Container[str]) -> int:
-        """Move the files of the loads with these labels to ``history/<label>/`` and count them."""
+    def archive(self, stored_loads: Collection[str]) -> int:
+        """Move the files of the loads with these labels to ``history/<label>/`` and count them.
+
+        Files of zero bytes, which no load has a row of, go to history too.
+        """
         archived = self._archived.position()
         waiting = [commit for commit in self._receipts.commits() if commit.number > archived]
         if not waiting:
             return 0
-
-        def move(load: str, url: str) -> tuple[str, str]:
-            path = self._storage.qualify(unquote(url))
-            return path, f"{self.history}/{load}{path.removeprefix(self.folder)}"
-
-        files = self._receipts.read_commits(waiting).select("load", "file_path").distinct().toLocalIterator()
-        moved = self._storage.move_all(move(load, url) for load, url in files if load in stored_loads)
+        files = self._files_of(self._receipts.read_commits(waiting), stored_loads)
+        moved = move_files(files.selectExpr("in_landing AS source", "in_history AS target"), self.folder, self.history)
+        moved += self._archive_empty_files()
         self._archived.advance(waiting[-1].number)
         return moved
 
+    def bring_back(self, loads: Collection[str]) -> int:
+        """Move the archived files of these loads to ``<folder>/<label>/``, where they count as new, and count them."""
+        if not loads or not self._storage.exists(self.history):
+            return 0
+        files = self._files_of(self._receipts.read(), loads)
+        return move_files(files.selectExpr("in_history AS source", "in_history AS target"), self.history, self.folder)
+
+    def _files_of(self, receipts: DataFrame, loads: Collection[str]) -> DataFrame:
+        """The paths that the files of these loads have ``in_landing`` and ``in_history``, below those folders."""
+        depth = len(list(filter(None, self.folder.split("/"))))
+        relative = F.regexp_replace(lines.path_of("file_path"), rf"\A(?:[^/]+/+){{{depth}}}", "")
+        paths = relative.alias("in_landing"), F.concat_ws("/", "load", relative).alias("in_history")
+        return receipts.where(F.col("load").isin(list(loads))).select(*paths).distinct()
+
+    def _archive_empty_files(self) -> int:
+        """Only the few files that archiving has left behind are looked at."""
+        left = self._storage.data_files(self.folder)
+        empty = [file.path for file in left if not file.size and file.path.endswith(".json")]
+        target = f"{self.history}/empty-{uuid.uuid4().hex[:12]}"
+        return self._storage.move_all((path, target + path.removeprefix(self.folder)) for path in empty)
+
     def _load(self, texts: DataFrame, label: str) -> Load:
         """Number the lines. A batch of a stream keeps its splits, so it need not be stored in between."""
         receipts, totals = self._write_receipts(texts, label)

@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierworks.functions.json_text import document_records, is_blank
-from tierworks.operators.frames import input_bytes
 from tierworks.schemas import BIGINT, LANDING_LINES, TEXT, columns
 from tierworks.session import materialize
 from tierworks.sources.storage import Storage
 
 SPLITS = columns(file_path=TEXT, split_start=BIGINT, file_name=TEXT, line_shift=BIGINT, filled_lines=BIGINT)
+BYTE_ORDER_MARK = "\ufeff"
 
-# Stored lines that one task parses in a moment, and the least that a task usually gets of a Parquet table.
-_FEW_BYTES, _ROW_GROUP_BYTES = 512 << 10, 8 << 20
+# A long file may be delivered in pieces of the same name, each in a folder that tells how many lines come before it.
+PIECE_FOLDER = "after-line-"
 
 
 def is_json_file() -> Column:
@@ -27,17 +27,19 @@ def is_json_file() -> Column:
     return F.col("file_name").endswith(".json")
 
 
+def line_text() -> Column:
+    """``raw_line`` without the byte-order mark that may start a file. Spark's line reader drops it by itself."""
+    return F.when(F.col("line_no") == 1, F.ltrim("raw_line", F.lit(BYTE_ORDER_MARK))).otherwise(F.col("raw_line"))
+
+
 def is_loadable() -> Column:
     """Whether a line goes to bronze: it is in a ``*.json`` file and is not blank."""
-    return is_json_file() & ~is_blank(F.col("raw_line"))
+    return is_json_file() & ~is_blank(line_text())
 
 
 def lines_to_parse(lines: DataFrame) -> DataFrame:
-    """The loadable lines. Parsing costs far more than shuffling, so a table too small for all cores is spread."""
-    loadable = lines.where(is_loadable())
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    is_worth_spreading = _FEW_BYTES < input_bytes(lines) < cores * _ROW_GROUP_BYTES
-    return loadable.repartition(cores, "file_name", "line_no") if is_worth_spreading else loadable
+    """The loadable lines, with the text that is validated."""
+    return lines.where(is_loadable()).withColumn("raw_line", line_text())
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class Load:
     @classmethod
     def of(cls, lines: DataFrame, label: str | None = None) -> "Load":
         """The load made of the non-blank lines of the ``*.json`` files among any landing lines."""
-        return cls(lines_to_parse(lines), lines.where(is_loadable()).count(), label)
+        loadable = lines.where(is_loadable())
+        return cls(loadable, loadable.count(), label)
 
 
 def with_origin(text_source: DataFrame) -> DataFrame:
@@ -75,9 +78,10 @@ def measure_splits(texts: DataFrame) -> DataFrame:
         F.count_if(~is_blank(F.col("raw_line"))).alias("filled_lines"),
         F.max("serial").alias("last_serial"),
     )
+    before_piece = F.regexp_extract("file_path", rf"/{PIECE_FOLDER}(\d+)/[^/]*\z", 1).try_cast("bigint")
     last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    measures = {"file_name": file_name_of("file_path"), "line_shift": last_line - F.col("last_serial")}
-    return splits.withColumns(measures).select(*SPLITS.names)
+    shift = F.coalesce(before_piece, F.lit(0)) + last_line - F.col("last_serial")
+    return splits.withColumns({"file_name": file_name_of("file_path"), "line_shift": shift}).select(*SPLITS.names)
 
 
 def number_lines(texts: DataFrame, splits: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def split_documents(documents: DataFrame) -> DataFrame:
 
     A lone object is one element. Any other file stays whole as line 0, which then fails validation.
     """
-    records = documents.withColumn("records", document_records(F.col("raw_text")))
+    records = documents.withColumn("records", document_records(F.ltrim("raw_text", F.lit(BYTE_ORDER_MARK))))
     elements = records.selectExpr(
         "file_name",
         "arrived_at",
@@ -112,9 +116,13 @@ def split_documents(documents: DataFrame) -> DataFrame:
     return elements.withColumn("line_no", F.col("first_no") + F.col("place")).select(*LANDING_LINES.names)
 
 
+def path_of(url: Column | str) -> Column:
+    """The plain path of the file at a URL such as ``_metadata.file_path``."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def file_name_of(url: Column | str) -> Column:
-    """The plain name of the file at a URL such as ``_metadata.file_path``."""
-    return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B")))
+    return path_of(F.substring_index(url, "/", -1))
 
 
 def _read_texts(spark: SparkSession, folder: str) -> DataFrame:

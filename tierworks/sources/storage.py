@@ -54,10 +54,6 @@ class Storage:
             else:
                 yield StoredFile(found, entry.getLen())
 
-    def size(self, path: str) -> int:
-        """The bytes stored at or below a path."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def modified(self, folder: str) -> datetime:
         """When the last file directly in a folder was written. Folders of an object store have no time."""
         files = (entry for entry in self._fs.listStatus(self._path(folder)) if entry.isFile())

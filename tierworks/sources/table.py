@@ -1,8 +1,9 @@
 """Parquet tables in which every write is a folder of its own, and is there whole or not at all.
 
-A write goes to ``commit=<number>-<kind>-<label>`` and counts once the hidden entry of the same name is gone.
-Files are never written twice. So a failed write changes nothing, a reader keeps the version it started with,
-and earlier versions stay readable. A label is written once, which makes retries harmless.
+A write goes to ``commit-<number>-<kind>-<label>`` and counts once the hidden entry of the same name is gone.
+Files are written in place, once, and only that entry moves, so an object store copies nothing.
+A failed write changes nothing, a reader keeps the version it started with, and earlier versions stay readable.
+A label is written once, which makes retries harmless.
 
 A table has one writer at a time and any number of readers.
 """
@@ -19,12 +20,16 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierworks.session import tuned
 from tierworks.sources.storage import Storage
 
-APPEND, OVERWRITE, REPLACE = "append", "overwrite", "replace"
+# A compaction is a replacement that changes no row.
+APPEND, OVERWRITE, REPLACE, COMPACT = "append", "overwrite", "replace", "compact"
 
-_FOLDER = re.compile(r"\.?commit=(?P<number>\d+)-(?P<kind>append|overwrite|replace)-(?P<label>[\w-]+)", re.ASCII)
+_FOLDER = re.compile(r"\.?commit-(?P<number>\d+)-(?P<kind>[a-z]+)-(?P<label>[\w-]+)", re.ASCII)
 _REPLACED_PATHS = "_replaces.json"
+# Even few rows may touch many partitions, whose files should not all be opened by one task.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 @dataclass(frozen=True)
@@ -50,19 +55,57 @@ class Table:
         self.location = self.storage.qualify(location)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._written_here: set[str] = set()
+        self.own_folders: set[str] = set()
+        # Partitions lie below the folders of several writes, which Spark would otherwise take for several tables.
+        partitioned = {"basePath": self.location, "ignoreInvalidPartitionPaths": "true"}
+        self.read_options = partitioned if partition_by else {"recursiveFileLookup": "true"}
 
     def append(self, rows: DataFrame, label: str | None = None, files_by: Sequence[str] = ()) -> Commit:
         """Add rows, unless ``label`` was written before. ``files_by`` columns only sort rows into files."""
-        return self._commit(APPEND, rows, label, files_by=files_by)
+        return self.finish(self.stage(APPEND, rows, label, files_by=files_by))
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Make ``rows`` the whole content, unless ``label`` was written before. They may read this table."""
-        return self._commit(OVERWRITE, rows, label)
+        return self.finish(self.stage(OVERWRITE, rows, label))
 
     def replace(self, paths: Sequence[str], rows: DataFrame | None, label: str | None = None) -> Commit:
         """Swap some of the table's files or folders for ``rows``, or for nothing, and keep the rest."""
-        return self._commit(REPLACE, rows, label, replaced=paths)
+        return self.finish(self.stage(REPLACE, rows, label, replaced=paths))
+
+    def stage(
+        self,
+        kind: str,
+        rows: DataFrame | None,
+        label: str | None = None,
+        replaced: Sequence[str] = (),
+        files_by: Sequence[str] = (),
+    ) -> Commit:
+        """Write the files of a commit, which no reader sees before ``finish``."""
+        if label and (earlier := self.find(label)):
+            return earlier
+        if rows is not None:
+            self._check_columns(rows)
+        number = 1 + max((attempt.number for attempt in self.attempts()), default=0)
+        label = label or uuid.uuid4().hex[:12]
+        name = f"commit-{number:08d}-{kind}-{label}"
+        if not _FOLDER.fullmatch(name):
+            raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
+
+        folder, relative = f"{self.location}/{name}", [path.removeprefix(f"{self.location}/") for path in replaced]
+        self.storage.write_text(f"{self.location}/.{name}", json.dumps(relative))
+        if rows is None:
+            self.storage.make_folder(folder)
+        else:
+            with tuned(rows.sparkSession, _MANY_WRITERS if self.partition_by else {}):
+                rows.write.parquet(folder, partitionBy=[*self.partition_by, *files_by])
+        self.own_folders.add(folder)
+        return Commit(number, kind, label, folder)
+
+    def finish(self, staged: Commit) -> Commit:
+        hidden = f"{self.location}/.{posixpath.basename(staged.folder)}"
+        if self.storage.exists(hidden):
+            self.storage.move(hidden, f"{staged.folder}/{_REPLACED_PATHS}")
+        return staged
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or as they were after commit number ``version``."""
@@ -76,8 +119,7 @@ class Table:
         """The rows in some of the table's files or folders."""
         if not paths:
             return self._no_rows()
-        layout = {"basePath": self.location} if self.partition_by else {"recursiveFileLookup": "true"}
-        rows = self.spark.read.options(**layout).schema(self.schema).parquet(*paths)
+        rows = self.spark.read.options(**self.read_options).schema(self.schema).parquet(*paths)
         return rows.select(*self.schema.names) if self.partition_by else rows
 
     def read_all_columns(self) -> DataFrame:
@@ -88,14 +130,18 @@ class Table:
         schema = StructType([*self.schema, *(field for field in stored if field.name not in self.schema.names)])
         return Table(self.spark, self.location, schema, self.partition_by).read_paths(paths)
 
-    def stream_appends(self, max_batch_bytes: int = 1 << 40) -> DataFrame:
-        """Appended rows as a stream. Rewrites, such as compaction, do not deliver their rows again."""
+    def stream_paths(self, paths: Sequence[str], max_batch_bytes: int = 1 << 40) -> DataFrame:
+        """These files or folders as a stream. A checkpoint skips those that it has seen in an earlier one."""
         reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.parquet(f"{self.location}/commit=*-{APPEND}-*")
+        return reader.parquet(self.pattern(paths or ["nothing"]), recursiveFileLookup=True)
+
+    def pattern(self, paths: Sequence[str]) -> str:
+        """One glob that stands for these files or folders of the table."""
+        return f"{self.location}/{{{','.join(path.removeprefix(f'{self.location}/') for path in paths)}}}"
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        attempts = self._attempts()
+        attempts = self.attempts()
         unfinished = {attempt.number for attempt in attempts if attempt.is_hidden}
         return [attempt for attempt in attempts if attempt.number not in unfinished]
 
@@ -134,7 +180,7 @@ class Table:
         """
         live = self.live_commits(oldest_version)
         needed = {commit.number for commit in live}
-        earlier = (attempt for attempt in self._attempts() if live and attempt.number < live[-1].number)
+        earlier = (attempt for attempt in self.attempts() if live and attempt.number < live[-1].number)
         unread = [attempt.folder for attempt in earlier if attempt.number not in needed]
         return unread + list(filter(self.storage.exists, self._replaced_by(live)))
 
@@ -143,20 +189,24 @@ class Table:
         earlier = (commit for commit in reversed(self.commits()) if self.storage.modified(commit.folder) <= time)
         return next((commit.number for commit in earlier), 0)
 
-    def discard_replaced(self) -> list[str]:
-        """Remove the replaced files and folders that this object wrote; versions that held them are lost.
+    def discard_obsolete(self) -> list[str]:
+        """Remove the data in ``own_folders`` that the newest version does not read; earlier versions are lost.
 
         What an earlier run wrote is never removed. Those paths are returned for the storage's owner.
         """
         left = []
-        for path in filter(self.storage.exists, self._replaced_by(self.commits())):
-            if any(path.startswith(f"{folder}/") for folder in self._written_here):
+        for path in self.obsolete_paths(max((commit.number for commit in self.commits()), default=0)):
+            if path in self.own_folders:
+                # The folder itself keeps the label of its write, and what that replaced.
+                for name in set(self.storage.names(path)) - {_REPLACED_PATHS}:
+                    self.storage.remove(f"{path}/{name}")
+            elif any(path.startswith(f"{folder}/") for folder in self.own_folders):
                 self.storage.remove(path)
             else:
                 left.append(path)
         return left
 
-    def _attempts(self) -> list[Commit]:
+    def attempts(self) -> list[Commit]:
         """The folders of all writes, finished or not, oldest first. A hidden entry follows the folder it marks."""
         matches = filter(None, map(_FOLDER.fullmatch, self.storage.names(self.location)))
         found = (Commit(int(m["number"]), m["kind"], m["label"], f"{self.location}/{m.string}") for m in matches)
@@ -164,45 +214,10 @@ class Table:
 
     def _replaced_by(self, commits: Sequence[Commit]) -> Iterator[str]:
         for commit in commits:
-            if commit.kind == REPLACE:
+            if commit.kind in (REPLACE, COMPACT):
                 listed = json.loads(self.storage.read_text(f"{commit.folder}/{_REPLACED_PATHS}"))
                 yield from (f"{self.location}/{path}" for path in listed)
 
-    def _commit(
-        self,
-        kind: str,
-        rows: DataFrame | None,
-        label: str | None,
-        replaced: Sequence[str] = (),
-        files_by: Sequence[str] = (),
-    ) -> Commit:
-        if label and (earlier := self.find(label)):
-            return earlier
-        if rows is not None:
-            self._check_columns(rows)
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        label = label or uuid.uuid4().hex[:12]
-        name = f"commit={number:08d}-{kind}-{label}"
-        if not _FOLDER.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
-
-        hidden, folder = f"{self.location}/.{name}", f"{self.location}/{name}"
-        if kind == APPEND:
-            # Streams take up appended files as soon as they see them, so all must appear at once.
-            rows.write.parquet(hidden, partitionBy=[*self.partition_by, *files_by])
-            self.storage.move(hidden, folder)
-        else:
-            # An object store renames by copying, so a rewrite goes to its place and only a marker moves.
-            relative = [path.removeprefix(f"{self.location}/") for path in replaced]
-            self.storage.write_text(hidden, json.dumps(relative))
-            if rows is None:
-                self.storage.make_folder(folder)
-            else:
-                rows.write.parquet(folder, partitionBy=self.partition_by)
-            self.storage.move(hidden, f"{folder}/{_REPLACED_PATHS}")
-        self._written_here.add(folder)
-        return Commit(number, kind, label, folder)
-
     def _check_columns(self, rows: DataFrame) -> None:
         given = {field.simpleString() for field in rows.schema}
         if lacking := [field.simpleString() for field in self.schema if field.simpleString() not in given]:

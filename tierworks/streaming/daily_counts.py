@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.functions.dates import record_day
+from tierworks.operators.joins import narrowed_to
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BIGINT, DATE, INT, TEXT, columns
 from tierworks.sources.batches import drain
 from tierworks.sources.keyed import KeyedTable
+from tierworks.sources.table import Table
 
 _GROUP = columns(dt_current=DATE, platform=TEXT)
 _COUNTS = columns(_GROUP, records=BIGINT, unique_records=BIGINT)
@@ -21,6 +23,11 @@ def daily_counts(lake: Lakehouse) -> KeyedTable:
     return KeyedTable(lake.table("gold/daily_device_counts", _COUNTS), _add_up)
 
 
+def device_sightings(lake: Lakehouse) -> Table:
+    """What each id of each batch added to the counts, by month."""
+    return lake.table("state/device_sightings", _SIGHTINGS, ("month",))
+
+
 def follow_daily_counts(lake: Lakehouse, devices: DataFrame) -> None:
     """Count the device records that are new in the stream, whatever their day."""
     dated = devices.select(record_day().alias("dt_current"), "platform", "id")
@@ -31,12 +38,13 @@ def follow_daily_counts(lake: Lakehouse, devices: DataFrame) -> None:
 def _count_batch(lake: Lakehouse, batch: DataFrame, label: str) -> None:
     """Add a batch to the daily counts, once per ``label``.
 
-    What each id added to the counts is kept for good, by month, so a repeat is known however late it comes.
-    A batch is compared with the months that it touches and no others.
+    Sightings are kept for good, so a repeat is known however late it comes. Only the months that a batch touches
+    are scanned, of which the years 1 to 9999 have 120,000, and only the sightings of its own ids are shuffled.
     """
-    sightings = lake.table("state/device_sightings", _SIGHTINGS, ("month",))
+    sightings = device_sightings(lake)
     months = [month for (month,) in batch.select("month").distinct().collect()]
-    known = sightings.read().where(F.col("month").isin(months)).where("id IS NOT NULL AND unique_records > 0")
+    counted = sightings.read().where(F.col("month").isin(months)).where("id IS NOT NULL AND unique_records > 0")
+    known = narrowed_to(counted, batch, batch.columns)
     both = batch.withColumn("arrived", F.lit(1)).union(known.select(*batch.columns, F.lit(0)))
     per_id = both.groupBy(*batch.columns).agg(
         F.expr("sum(arrived) AS records"), F.expr("if(id IS NULL, sum(arrived), min(arrived)) AS unique_records")

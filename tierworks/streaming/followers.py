@@ -1,4 +1,4 @@
-"""Gold tables that follow a stream of silver records, such as ``lake.silver(DEVICE).stream_appends()``.
+"""Gold tables that follow a stream of silver records. ``tables`` connects them to a lakehouse's own silver.
 
 Each function processes what has arrived since its last call and returns. Records may be months late and may
 carry any clock, so no watermark could ever close their state. The state is therefore kept in the stored
@@ -13,8 +13,7 @@ from tierworks.layers.audit import Audit
 from tierworks.plans import dimensions, refresh
 from tierworks.plans.lakehouse import Lakehouse
 from tierworks.schemas import BOOLEAN, SUBSCRIPTION, Source, columns
-from tierworks.sources.batches import drain, drain_to_parquet, same_stream
-from tierworks.sources.storage import Storage
+from tierworks.sources.batches import drain, same_stream
 from tierworks.sources.table import Table
 
 _PAIRED_RECORDS = columns(gold.DEVICE_TRAITS, gold.SUBSCRIPTION_TRAITS, is_device=BOOLEAN)
@@ -35,7 +34,7 @@ def follow_device_ranking(lake: Lakehouse, devices: DataFrame, audit: Audit) ->
     def merge(batch: DataFrame, label: str) -> None:
         refresh.merge_device_counts(lake, batch, audit, label, _own_version(lake, gold.DEVICE_RANKING, label))
 
-    drain(devices.select("user_id"), lake.checkpoint("device_ranking"), merge)
+    drain(devices.select("user_id"), lake.checkpoint("devices_count_by_users"), merge)
 
 
 def follow_current_state(lake: Lakehouse, records: DataFrame, source: Source) -> None:
@@ -65,15 +64,16 @@ def follow_user_keys(lake: Lakehouse, devices: DataFrame, subscriptions: DataFra
 
 def follow_device_days(lake: Lakehouse, devices: DataFrame, audit: Audit) -> None:
     """Append new device records to the partitions of their days, however old these are."""
-    rows = gold.DEVICES.stamp(gold.devices_by_day(devices), audit)
-    drain_to_parquet(rows, lake.checkpoint("device_days"), _streamed_days_folder(lake), gold.DEVICES.partition_by)
 
+    def append(batch: DataFrame, label: str) -> None:
+        streamed_device_days(lake).append(gold.DEVICES.stamp(gold.gather_by_day(batch), audit), label)
 
-def streamed_device_days(lake: Lakehouse) -> DataFrame:
+    drain(gold.dated_devices(devices), lake.checkpoint("devices_streamed"), append)
+
+
+def streamed_device_days(lake: Lakehouse) -> Table:
     """The gold devices table that ``follow_device_days`` writes."""
-    folder = _streamed_days_folder(lake)
-    written = [folder] if Storage(lake.spark, folder).exists(folder) else []
-    return lake.spark.read.schema(gold.DEVICES.schema).parquet(*written).select(*gold.DEVICES.schema.names)
+    return lake.table("gold/devices_streamed", gold.DEVICES.schema, gold.DEVICES.partition_by)
 
 
 def follow_wide_table(lake: Lakehouse, devices: DataFrame, subscriptions: DataFrame) -> None:
@@ -82,7 +82,7 @@ def follow_wide_table(lake: Lakehouse, devices: DataFrame, subscriptions: DataFr
     Both streams share one checkpoint, so every batch has a definite past. A join of two streams would keep
     all rows of a hot user in one partition of its state; this join is an ordinary one and can split them.
     """
-    paired = lake.table("state/paired_records", _PAIRED_RECORDS)
+    paired = paired_records(lake)
 
     def sides(records: DataFrame) -> refresh.Sides:
         return refresh.Sides(records.where("is_device"), records.where("NOT is_device"))
@@ -95,7 +95,7 @@ def follow_wide_table(lake: Lakehouse, devices: DataFrame, subscriptions: DataFr
     device_side = devices.select(*gold.DEVICE_TRAITS.names, F.lit(True).alias("is_device"))
     other_side = subscriptions.select("user_id", *gold.SUBSCRIPTION_TRAITS.names, F.lit(False).alias("is_device"))
     arrivals = device_side.unionByName(other_side, allowMissingColumns=True).dropna(subset="user_id")
-    drain(arrivals, lake.checkpoint("wide_table"), pair_up)
+    drain(arrivals, lake.checkpoint("obt_streamed"), pair_up)
 
 
 def streamed_wide_table(lake: Lakehouse) -> Table:
@@ -103,11 +103,12 @@ def streamed_wide_table(lake: Lakehouse) -> Table:
     return refresh.growing_wide_table(lake, "obt_streamed")
 
 
+def paired_records(lake: Lakehouse) -> Table:
+    """The records of both sides that ``follow_wide_table`` has seen."""
+    return lake.table("state/paired_records", _PAIRED_RECORDS)
+
+
 def _own_version(lake: Lakehouse, spec: gold.GoldSpec, label: str) -> int:
     """The version that this stream published last. One that a full run published may count the batch already."""
     commits = lake.gold(spec).versions.commits()
     return max((commit.number for commit in commits if same_stream(commit.label, label)), default=0)
-
-
-def _streamed_days_folder(lake: Lakehouse) -> str:
-    return f"{lake.root}/gold/devices_streamed"

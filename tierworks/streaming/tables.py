@@ -1,6 +1,6 @@
 """The tables that can follow a lakehouse's silver, by name: how to bring each up to date and how to read it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,9 +10,10 @@ from tierworks.layers import gold
 from tierworks.layers.audit import Audit
 from tierworks.plans import dimensions
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.schemas import DEVICE, SOURCES, SUBSCRIPTION
+from tierworks.schemas import DEVICE, SOURCES, SUBSCRIPTION, Source
+from tierworks.sources.table import APPEND, COMPACT, Table
 from tierworks.streaming import followers
-from tierworks.streaming.daily_counts import daily_counts, follow_daily_counts
+from tierworks.streaming.daily_counts import daily_counts, device_sightings, follow_daily_counts
 
 
 class FollowingTable(NamedTuple):
@@ -22,42 +23,63 @@ class FollowingTable(NamedTuple):
 
 def following_tables(lake: Lakehouse, audit: Audit) -> dict[str, FollowingTable]:
     """Each table has a checkpoint of its own, so any of them can be brought up to date at any time."""
-    devices, subscriptions = (lake.silver(source).stream_appends() for source in SOURCES)
-    return {
-        "partnerships": FollowingTable(
-            partial(followers.follow_purchase_counts, lake, subscriptions, audit),
-            lake.gold(gold.PARTNERSHIPS).read,
-        ),
-        "devices_count_by_users": FollowingTable(
-            partial(followers.follow_device_ranking, lake, devices, audit),
-            lake.gold(gold.DEVICE_RANKING).read,
-        ),
-        "devices_streamed": FollowingTable(
-            partial(followers.follow_device_days, lake, devices, audit),
-            partial(followers.streamed_device_days, lake),
-        ),
-        "obt_streamed": FollowingTable(
-            partial(followers.follow_wide_table, lake, devices, subscriptions),
-            followers.streamed_wide_table(lake).read,
-        ),
-        "devices_current": FollowingTable(
-            partial(followers.follow_current_state, lake, devices, DEVICE),
-            dimensions.current_table(lake, DEVICE).read,
-        ),
-        "subscriptions_current": FollowingTable(
-            partial(followers.follow_current_state, lake, subscriptions, SUBSCRIPTION),
-            dimensions.current_table(lake, SUBSCRIPTION).read,
-        ),
-        "status_history": FollowingTable(
-            partial(followers.follow_status_history, lake, subscriptions),
-            dimensions.status_history(lake).read,
-        ),
-        "user_keys": FollowingTable(
-            partial(followers.follow_user_keys, lake, devices, subscriptions),
-            dimensions.user_keys(lake).read,
-        ),
-        "daily_device_counts": FollowingTable(
-            partial(follow_daily_counts, lake, devices),
-            daily_counts(lake).read,
-        ),
-    }
+    tables = {}
+
+    def add(name: str, sources: Sequence[Source], follow: Callable, read: Callable, *state: Table) -> None:
+        tables[name] = FollowingTable(partial(follow_silver, lake, name, sources, partial(follow, lake), state), read)
+
+    # These two count from nothing whenever their checkpoint is new, so readers never see them emptied.
+    for spec, source, follow in (
+        (gold.PARTNERSHIPS, SUBSCRIPTION, followers.follow_purchase_counts),
+        (gold.DEVICE_RANKING, DEVICE, followers.follow_device_ranking),
+    ):
+        add(spec.name, [source], partial(follow, audit=audit), lake.gold(spec).read)
+
+    days, pairs = followers.streamed_device_days(lake), followers.streamed_wide_table(lake)
+    add("devices_streamed", [DEVICE], partial(followers.follow_device_days, audit=audit), days.read, days)
+    add("obt_streamed", SOURCES, followers.follow_wide_table, pairs.read, pairs, followers.paired_records(lake))
+    for source in SOURCES:
+        current, follow = dimensions.current_table(lake, source), partial(followers.follow_current_state, source=source)
+        add(f"{source.table}_current", [source], follow, current.read, current.table)
+
+    history, counts = dimensions.status_history(lake), daily_counts(lake)
+    add("status_history", [SUBSCRIPTION], followers.follow_status_history, history.read, history)
+    # A key stays with its user whatever becomes of silver.
+    add("user_keys", SOURCES, followers.follow_user_keys, dimensions.user_keys(lake).read)
+    add("daily_device_counts", [DEVICE], follow_daily_counts, counts.read, counts.table, device_sightings(lake))
+    return tables
+
+
+def follow_silver(
+    lake: Lakehouse, name: str, sources: Sequence[Source], follow: Callable[..., None], state: Sequence[Table] = ()
+) -> None:
+    """Call ``follow`` with a stream per source of the finished appends that the follower ``name`` has not had.
+
+    If silver has changed in another way, as by a repair, the follower starts over: its ``state`` is emptied, its
+    checkpoint is new, and the streams bring silver as it is now. A compaction changes no row and does not count.
+    """
+    silver = {source: lake.silver(source) for source in sources}
+    followed = {source: lake.bookmark(f"followed/{name}/{source.table}") for source in sources}
+    versions = {source: max((commit.number for commit in silver[source].commits()), default=0) for source in sources}
+    appended = {source: _appended(silver[source], followed[source].position(), versions[source]) for source in sources}
+
+    paths = appended
+    if None in appended.values():
+        paths = {source: silver[source].paths(versions[source]) for source in sources}
+        lake.restart_stream(name)
+        for table in state:
+            table.overwrite(table.read_paths([]))
+    follow(*(silver[source].stream_paths(paths[source]) for source in sources))
+    # A source that made the follower start over is marked last, so a stop in between makes it start over again.
+    for source in sorted(sources, key=lambda source: appended[source] is None):
+        followed[source].advance(versions[source])
+
+
+def _appended(table: Table, old_version: int, new_version: int) -> list[str] | None:
+    """The folders whose rows make the difference between two versions; None if it is more, or if some are gone."""
+    changes = [c for c in table.commits() if old_version < c.number <= new_version]
+    if any(commit.kind not in (APPEND, COMPACT) for commit in changes):
+        return None
+    numbers = {attempt.number for attempt in table.attempts()}
+    is_whole = numbers.issuperset(range(old_version + 1, new_version + 1))
+    return [commit.folder for commit in changes if commit.kind == APPEND] if is_whole else None
