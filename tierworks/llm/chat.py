@@ -86,7 +86,8 @@ def escape(text: Column) -> Column:
     """A form of the text in which no control string occurs. Other text stays as it is."""
     for character, entity in _ENTITIES.items():
         reserved = [string for string in (*_ENTITIES.values(), *CONTROL_STRINGS) if string.startswith(character)]
-        text = F.regexp_replace(text, f"{re.escape(character)}(?={'|'.join(re.escape(s[1:]) for s in reserved)})", entity)
+        rests = "|".join(re.escape(string[1:]) for string in reserved)
+        text = F.regexp_replace(text, f"{re.escape(character)}(?={rests})", entity)
     return text
 
 
@@ -100,5 +101,6 @@ def unescape(text: Column) -> Column:
 def _render(role: Column, text: Column) -> Column:
     opening, closing = F.concat(F.lit(_ROLE), escape(role), F.lit(_SAYS)), F.lit(_END_OF_ROLE)
     for name, (opener, closer) in _MARKERS.items():
-        opening, closing = F.when(role == name, opener).otherwise(opening), F.when(role == name, closer).otherwise(closing)
+        opening = F.when(role == name, opener).otherwise(opening)
+        closing = F.when(role == name, closer).otherwise(closing)
     return F.concat(opening, escape(text), closing)

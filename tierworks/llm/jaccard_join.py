@@ -86,7 +86,8 @@ def _equal_sets(texts: DataFrame, n: int) -> DataFrame:
 
     described = stored(texts.mapInArrow(describe, "doc_id bigint, size bigint, digest binary").distinct())
     first = stored(described.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
-    return stored(described.join(first, "digest", "left").selectExpr("doc_id", "size", "coalesce(node, doc_id) AS node"))
+    classed = described.join(first, "digest", "left")
+    return stored(classed.selectExpr("doc_id", "size", "coalesce(node, doc_id) AS node"))
 
 
 def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
@@ -97,7 +98,8 @@ def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
     shares_enough = f"100L * size(grams) >= {percent} * size"
     held = stored(sets.where(shares_enough)).select("node", "size", F.explode("grams").alias("gram"))
     frequencies = stored(held.groupBy("gram").count().where("count > 1"))
-    ranked = f"shiftleft(least(floor(3 * log2(count)), 127), {_HASH_BITS}) | shiftrightunsigned(gram, {64 - _HASH_BITS})"
+    level = "least(floor(3 * log2(count)), 127)"
+    ranked = f"shiftleft({level}, {_HASH_BITS}) | shiftrightunsigned(gram, {64 - _HASH_BITS})"
     weighed = held.join(frequencies, "gram").selectExpr("node", "size", f"{ranked} AS gram").repartition("node")
     ordered = weighed.groupBy("node", "size").agg(F.sort_array(F.collect_list("gram")).alias("grams"))
     return stored(ordered.where(shares_enough))

@@ -18,7 +18,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the ``cycle`` repeated over the sources in code point order, with null last."""
     sources = docs.select("source").distinct().withColumn("unnamed", F.isnull("source"))
     numbered = number_rows(sources, ["unnamed", "source"], "place", after=-1)
-    return numbered.select("source", F.get(F.lit(list(cycle)), (F.col("place") % len(cycle)).cast("int")).alias("weight"))
+    weight = F.get(F.lit(list(cycle)), (F.col("place") % len(cycle)).cast("int"))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def allot_copies(
@@ -40,7 +41,8 @@ def allot_copies(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id", "source", size.alias("size")).count())
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    weighted = null_safe_join(totals, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
+    one_each = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+    weighted = null_safe_join(totals, one_each, ["source"], "left")
     targets = _targets(stored(weighted.fillna(0, "weight")), share, max_repeats)
 
     rates = targets.withColumns(
@@ -52,8 +54,8 @@ def allot_copies(
     rated = stored(null_safe_join(sizes, rates, ["source"]))
     laid_out = with_sum_before(rated, "expected", ["source"], F.xxhash64(F.lit(seed), "doc_id"), order_by=["size"])
     copies = F.expr("floor(shift + before + expected) - floor(shift + before)").cast("int")
-    taken = copies * F.col("size") * F.col("count")
-    return laid_out.select("doc_id", "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"), "source")
+    allotted = laid_out.withColumns({"copies": copies, "taken": copies * F.col("size") * F.col("count")})
+    return allotted.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def emit_copies(docs: DataFrame, allotment: DataFrame) -> DataFrame:

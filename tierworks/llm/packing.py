@@ -30,7 +30,7 @@ class Pattern(NamedTuple):
 
 
 class _Slots(NamedTuple):
-    """Pieces of one length, from ``first_rank`` to before ``end_rank``, fill ``repeats`` adjacent slots per sequence."""
+    """Pieces of one length, from ``first_rank`` to before ``end_rank``, fill ``repeats`` slots in each sequence."""
 
     length: int
     first_rank: int

@@ -32,4 +32,5 @@ def _sum_by_levels(rows: DataFrame, value: str, within: Sequence[str], levels: S
         return summed
     totals = rows.groupBy(*part).agg(F.sum(value).cast(kind).alias(value))
     starts = _sum_by_levels(totals, value, within, outer).select(*part, F.col("before").alias("_start"))
-    return null_safe_join(summed, starts, part).withColumn("before", F.expr("before + _start").cast(kind)).drop("_start")
+    shifted = null_safe_join(summed, starts, part)
+    return shifted.withColumn("before", F.expr("before + _start").cast(kind)).drop("_start")

@@ -118,7 +118,8 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """Packed pieces with a checksum in place of their ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, END_ID, SEQUENCE_LENGTH, by_word=True)
-    return pack(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), SEQUENCE_LENGTH)
+    checksums = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pack(checksums, SEQUENCE_LENGTH)
 
 
 def _is_held_out() -> Column:

@@ -28,7 +28,8 @@ SIMILARITY_COMPONENTS = f"""
         SELECT DISTINCT doc_id, run FROM ({_runs(_LOWER, 5)}) WHERE place = 1 OR place + 4 <= total),
     sizes AS (SELECT doc_id, count(run) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     common AS (
-        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (run) GROUP BY ALL),
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+        FROM shingles a JOIN shingles b USING (run) GROUP BY ALL),
     links AS (
         SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * common.n >= 75 * (a.n + b.n - common.n)),

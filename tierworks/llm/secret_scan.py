@@ -13,7 +13,7 @@ from tierworks.llm.corpus import stored
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of ``pattern``, which ends the match. A rule that is not ``certain`` matches much else."""
+    """The secret is ``group`` of ``pattern``, which ends the match. Rules that are not ``certain`` match more."""
 
     kind: str
     pattern: str
@@ -23,8 +23,9 @@ class Rule(NamedTuple):
 
 
 # The shapes of credentials, in the order in which spans with one start are listed.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
+    Rule("assign", _ASSIGNMENT, 2, 6, True),
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20, True),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24, True),
     Rule("url", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1, 8, False),
@@ -73,7 +74,8 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
         "doc_id", "text", F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner")
     )
     found = F.posexplode(F.array(*map(_matches, RULES))).alias("rule", "matches")
-    matches = owned.select("doc_id", "repository", "owner", found).select("*", F.posexplode("matches").alias("nth", "match"))
+    by_rule = owned.select("doc_id", "repository", "owner", found)
+    matches = by_rule.select("*", F.posexplode("matches").alias("nth", "match"))
     value = F.col("match.value")
     described = matches.select(
         *("doc_id", "repository", "owner", "rule", "nth"),
@@ -81,7 +83,7 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
         F.length(value).alias("length"),
         F.sha2(value, 256).alias("value_sha256"),
         _looks_random(value).alias("looks_random"),
-        *(F.get(F.lit([getattr(rule, name) for rule in RULES]), "rule").alias(name) for name in ("kind", "min_length", "certain")),
+        *map(_of_rule, ("kind", "min_length", "certain")),
     )
     once = described.where("length IS NOT NULL").distinct().repartition("doc_id")
     end = F.sum("advance").over(Window.partitionBy("doc_id", "repository", "owner", "rule").orderBy("nth"))
@@ -89,6 +91,10 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     return spans.withColumn("known", F.bool_or("certain").over(Window.partitionBy("doc_id", "start")))
 
 
+def _of_rule(name: str) -> Column:
+    return F.get(F.lit([getattr(rule, name) for rule in RULES]), "rule").alias(name)
+
+
 def _matches(rule: Rule) -> Column:
     """Each match of a rule in ``text`` with the gap before it; null for the many texts that have none."""
     pattern = F.lit(rule.pattern)

@@ -89,8 +89,8 @@ def top_inner_products(
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
     measured = typed.withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"))
-    once = measured.groupBy("vec_id").agg(F.min(F.when(F.col("norm") < _MAX_NORM, F.struct("vector", "norm"))).alias("own"))
-    return once.dropna().select("vec_id", "own.*")
+    in_range = F.when(F.col("norm") < _MAX_NORM, F.struct("vector", "norm"))
+    return measured.groupBy("vec_id").agg(F.min(in_range).alias("own")).dropna().select("vec_id", "own.*")
 
 
 def _singular_basis(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:

@@ -117,7 +117,8 @@ def _split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     ends = np.concatenate([np.flatnonzero(octets == ord("\n")), after_stops[~np.isin(after_stops, bounds)]])
     cuts = np.union1d(bounds, ends + 1)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content.translate(_WITHOUT_PUNCTUATION))]
-    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers), np.searchsorted(bounds, cuts[:-1], "right") - 1
+    sentences = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    return sentences, np.searchsorted(bounds, cuts[:-1], "right") - 1
 
 
 def _word_features(words: pa.Array) -> list[pa.Array]:

@@ -16,7 +16,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Word ``i`` of the batch is ``vocabulary[codes[i]]``; text ``t`` holds words ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Word ``i`` is ``vocabulary[codes[i]]``; text ``t`` holds words ``bounds[t]`` to ``bounds[t + 1]``."""
 
     vocabulary: pa.Array
     codes: np.ndarray
