@@ -30,7 +30,9 @@ _TYPOGRAPHIC_MARKS = "¡¿«»‘’“”„…–—"
 
 _LOGIT_WITHOUT_EVIDENCE = -5.0
 _MIN_TOXIC_DOCUMENTS = 2
-_L1_PENALTY, _LEARNING_RATE, _STEPS = 0.1, 0.3, 300
+_L1_PENALTY, _LEARNING_RATE, _STEPS = 0.25, 0.3, 300
+# Each step hides some sentences, so that an insult is learnt even if it always came with another.
+_HIDDEN_SHARE = 0.15
 
 
 class ToxicityModel(NamedTuple):
@@ -186,13 +188,13 @@ def _fit(bags: pa.Table, features: list[str], clean_weight: float) -> ToxicityMo
     # The last parameter is the logarithm of the leak, which is kept too small to reject a document by itself.
     parameters = np.append(np.ones(len(features)), -3.0)
     lowest, highest = np.append(np.zeros(len(features)), -12.0), np.append(np.full(len(features), np.inf), -1.0)
-    squares = np.zeros_like(parameters)
+    squares, chance = np.zeros_like(parameters), np.random.default_rng(0)
     for step in range(_STEPS):
-        leak = np.exp(parameters[-1])
+        leak, shown = np.exp(parameters[-1]), chance.random(len(instances)) > _HIDDEN_SHARE
         evidence = np.bincount(hit_instances, parameters[hit_features], len(instances))
-        hazards = leak + np.bincount(instance_bags, _hazard(evidence), len(toxic))
+        hazards = leak + np.bincount(instance_bags, shown * _hazard(evidence), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), clean_weight)
-        by_evidence = by_hazard[instance_bags] / (1 + np.exp(-evidence - _LOGIT_WITHOUT_EVIDENCE))
+        by_evidence = shown * by_hazard[instance_bags] / (1 + np.exp(-evidence - _LOGIT_WITHOUT_EVIDENCE))
         by_weight = np.bincount(hit_features, by_evidence[hit_instances], len(features)) + _L1_PENALTY
         gradient = np.append(by_weight, leak * by_hazard.sum())
         squares += (gradient**2 - squares) / min(step + 1, 10)
