@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierworks.operators.joins import null_safe_join
+from tierworks.operators.joins import narrowed_to, null_safe_join
 from tierworks.session import materialize
 
 # ``monotonically_increasing_id`` keeps the position within the partition in its lower 33 bits.
@@ -32,8 +32,9 @@ def rank_by_count(counts: DataFrame, count: str) -> DataFrame:
 
 def top_ranks(counts: DataFrame, count: str, within: Sequence[str], last_rank: int) -> DataFrame:
     """The rows ranked at most ``last_rank`` in their group, with their ``rank``. Any number may tie."""
-    levels = count_levels(counts, count, within).where(F.col("rank") <= last_rank)
-    return null_safe_join(counts, levels.drop("members"), [*within, count])
+    levels = materialize(count_levels(counts, count, within).where(F.col("rank") <= last_rank).drop("members"))
+    # Most rows share a few low counts. They are left out before the join, which would put each count in one task.
+    return null_safe_join(narrowed_to(counts, levels, [*within, count]), levels, [*within, count])
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:

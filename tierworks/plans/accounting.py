@@ -12,7 +12,7 @@ from tierworks.layers.bronze import BAD_TIME, MALFORMED
 from tierworks.operators.frames import literal_frame, union_all, union_tagged
 from tierworks.operators.joins import rows_per_key
 from tierworks.plans.lakehouse import Lakehouse
-from tierworks.schemas import BOOLEAN, INT, SOURCES, TEXT, Source, columns
+from tierworks.schemas import BOOLEAN, INT, TEXT, Source, columns
 from tierworks.session import materialize
 from tierworks.sources.lines import is_json_file, line_text
 

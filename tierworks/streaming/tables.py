@@ -77,9 +77,9 @@ def follow_silver(
 
 def _appended(table: Table, old_version: int, new_version: int) -> list[str] | None:
     """The folders whose rows make the difference between two versions; None if it is more, or if some are gone."""
-    changes = [c for c in table.commits() if old_version < c.number <= new_version]
+    changes = [commit for commit in table.commits() if old_version < commit.number <= new_version]
     if any(commit.kind not in (APPEND, COMPACT) for commit in changes):
         return None
-    numbers = {attempt.number for attempt in table.attempts()}
-    is_whole = numbers.issuperset(range(old_version + 1, new_version + 1))
-    return [commit.folder for commit in changes if commit.kind == APPEND] if is_whole else None
+    folders = [commit.folder for commit in changes if commit.kind == APPEND]
+    has_no_gap = {attempt.number for attempt in table.attempts()}.issuperset(range(old_version + 1, new_version + 1))
+    return folders if has_no_gap and all(any(table.storage.data_files(folder)) for folder in folders) else None
