@@ -1,7 +1,8 @@
 """Documents as pieces of token ids."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,23 +19,29 @@ from tierworks.llm.words import as_objects, small_batches, split_words
 TOKEN = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-# Some 150 MB in each Python worker.
-_MAX_CACHED_WORDS, _MAX_CACHED_WORD_LENGTH = 1_000_000, 32
-_WORDS_PER_CALL = 4096
+# What each Python worker may remember: about a million words with their ids.
+_CACHE_BYTES = 40 << 20
+_WORDS_PER_CALL = 256
+_SEPARATOR = "\x01"
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int, by_word: bool = False
+) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``max_length`` and a shorter last one.
 
     Returns ``doc_id``, ``start`` (ids before the piece), ``length``, ``doc_tokens`` and ``ids``, as ``TOKEN`` bytes.
-    A null or empty text is ``end_id`` alone. Every row is tokenized, a repeated one too, since a mix repeats on purpose.
+    A null or empty text is ``end_id`` alone. Every row is tokenized, since a mix repeats rows on purpose.
 
-    ``tokenizer_file`` is a file of the ``tokenizers`` library; executors need no copy. ``by_word`` encodes each distinct
-    word once, which is several times faster, but right only for tokenizers that split at white space and drop it.
+    ``tokenizer_file`` is a file of the ``tokenizers`` library; executors need no copy. ``by_word`` encodes each
+    distinct word once. That is several times faster, but right only for tokenizers that split at white space and
+    drop it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker unpacks a broadcast once, so its tasks share the loaded tokenizer and the words that it has seen.
-    encoder = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(definition=definition, tokenizer=None, known={}))
+    known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+    state = SimpleNamespace(definition=definition, tokenizer=None, known=known)
+    encoder = docs.sparkSession.sparkContext.broadcast(state)
     encode = _encode_words if by_word else _encode_texts
     ending, width = np.array([end_id], TOKEN).tobytes(), TOKEN.itemsize
 
@@ -53,30 +60,44 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
 
 
 def _encode_texts(encoder: SimpleNamespace, texts: pa.Array) -> list[bytes]:
-    return [ids for text in texts.to_pylist() for ids in _tokenize(encoder, [text])]
+    return [_tokenize(encoder, text).tobytes() for text in texts.to_pylist()]
 
 
 def _encode_words(encoder: SimpleNamespace, texts: pa.Array) -> list[bytes]:
-    words = split_words(texts)
-    vocabulary = as_objects(words.vocabulary)
-    encoded = list(map(encoder.known.get, vocabulary))
-    missing = [code for code, ids in enumerate(encoded) if ids is None]
-    for first in range(0, len(missing), _WORDS_PER_CALL):
-        codes = missing[first : first + _WORDS_PER_CALL]
-        for code, ids in zip(codes, _tokenize(encoder, [vocabulary[code] for code in codes]), strict=True):
-            encoded[code] = ids
-            if len(encoder.known) < _MAX_CACHED_WORDS and len(vocabulary[code]) <= _MAX_CACHED_WORD_LENGTH:
-                encoder.known[vocabulary[code]] = ids
-    by_text = pa.ListArray.from_arrays(words.bounds, pa.array(encoded, pa.binary()).take(words.codes))
+    words, known = split_words(texts), encoder.known
+    vocabulary = words.vocabulary.cast(pa.string())
+    codes_of_known = pc.index_in(known["word"], vocabulary)
+    found = codes_of_known.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(vocabulary)), found)
+
+    new_words = vocabulary.take(missing)
+    calls = (_tokenize_each(encoder, some) for some in batched(as_objects(new_words), _WORDS_PER_CALL))
+    new_ids = pa.array(list(chain.from_iterable(calls)), pa.binary())
+    if known.nbytes < _CACHE_BYTES:
+        encoder.known = pa.concat_batches([known, pa.record_batch({"word": new_words, "ids": new_ids})])
+
+    ids = pa.concat_arrays([known["ids"].filter(codes_of_known.is_valid()), new_ids])
+    places = np.argsort(np.concatenate([found, missing]))
+    by_text = pa.ListArray.from_arrays(words.bounds, ids.take(places[words.codes]))
     return pc.binary_join(by_text, b"").to_pylist()
 
 
-def _tokenize(encoder: SimpleNamespace, texts: list[str]) -> list[bytes]:
+def _tokenize_each(encoder: SimpleNamespace, words: Sequence[str]) -> list[bytes]:
+    """The ids of each word. One text of them all, cut again at a separator, costs half as much as a call for each."""
+    ids = _tokenize(encoder, "".join(f"{word} {_SEPARATOR} " for word in words))
+    separator, content = _tokenize(encoder, _SEPARATOR), ids.tobytes()
+    ends = (np.flatnonzero(ids == separator[0]) * TOKEN.itemsize).tolist() if len(separator) == 1 else []
+    if len(ends) != len(words):
+        # A word holds the separator, or the tokenizer has no single id for it.
+        return [_tokenize(encoder, word).tobytes() for word in words]
+    return [content[before + TOKEN.itemsize : end] for before, end in pairwise([-TOKEN.itemsize, *ends])]
+
+
+def _tokenize(encoder: SimpleNamespace, text: str) -> np.ndarray:
     if encoder.tokenizer is None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder.tokenizer = Tokenizer.from_str(encoder.definition)
         encoder.tokenizer.no_truncation()
         encoder.tokenizer.no_padding()
-    encodings = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+    return np.array(encoder.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
