@@ -14,6 +14,8 @@ _WHILE_STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join need not sort its large side when every partition of the other one has been measured at this size or less.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Texts are worked on a few megabytes at a time; larger batches only take memory, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
