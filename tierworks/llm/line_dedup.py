@@ -7,15 +7,16 @@ Dahlgaard et al., "Fast Similarity Sketching" (2017).
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierworks.llm.corpus import WORD, beside, stored, texts_of
-from tierworks.llm.linking import bucket_components
+from tierworks.llm.linking import Screen, bucket_components
 from tierworks.operators.skew import hot_keys, piece_count
 
 _MIN_HASHES_PER_BIN = 3
-_SHINGLES_PER_ROW = 40
+_SHINGLES_PER_ROW = 24
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     common = "(size(a.shingles) - size(array_except(a.shingles, b.shingles)))"
     total = "(size(a.shingles) + size(b.shingles))"
     similar = F.expr(f"{100 + similarity.percent}L * {common} >= {similarity.percent}L * {total}")
-    return _keep_only(docs, stored(_kept_positions(lines, bucket_components(members, F.lit(True), sets, similar))))
+    screen = Screen(_parity_sketches, _may_be_similar(similarity.percent))
+    forest = bucket_components(members, F.lit(True), sets, similar, screen)
+    return _keep_only(docs, stored(_kept_positions(lines, forest)))
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
@@ -79,10 +82,13 @@ def _signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     bands, rows, identity = similarity.bands, similarity.band_rows, ["digest", "checksum"]
     normalized = _occurrences(texts).withColumn("line", F.expr(_normalized("line")))
     merged = normalized.groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum")).agg(
-        F.min(F.struct("doc_id", "position")).alias("first"), F.first("line").alias("line"), F.count("*").alias("copies")
+        F.min(F.struct("doc_id", "position")).alias("first"),
+        F.first("line").alias("line"),
+        F.count("*").alias("copies"),
     )
 
-    last_sweep = f"int({_MIN_HASHES_PER_BIN * bands * rows - 1} DIV greatest(length(line) - {similarity.shingle - 1}, 1))"
+    shingle_count = f"greatest(length(line) - {similarity.shingle - 1}, 1)"
+    last_sweep = f"int({_MIN_HASHES_PER_BIN * bands * rows - 1} DIV {shingle_count})"
     sweeps = merged.selectExpr("*", "first.*", f"explode(sequence(0, {last_sweep})) AS sweep")
     shingle = F.expr(f"shiftrightunsigned(xxhash64(sweep, substring(units, start, {2 * similarity.shingle})), 32)")
     hashed = _shingle_starts(sweeps, similarity.shingle).withColumn("hash", shingle).selectExpr(
@@ -99,7 +105,9 @@ def _signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
         *(F.expr(f"min({name}) FILTER (WHERE start = 1) AS {name}") for name in facts),
     )
     buckets = ", ".join(f"min(bucket) FILTER (WHERE band = {band})" for band in range(bands))
-    signed = by_band.groupBy(*identity).agg(*(F.min(name).alias(name) for name in facts), F.expr(f"array({buckets}) AS bands"))
+    signed = by_band.groupBy(*identity).agg(
+        *(F.min(name).alias(name) for name in facts), F.expr(f"array({buckets}) AS bands")
+    )
     return signed.select(F.monotonically_increasing_id().alias("node"), *facts, "bands")
 
 
@@ -125,17 +133,36 @@ def _lines_to_compare(texts: DataFrame, lines: DataFrame, members: DataFrame) ->
 
 
 def _shingle_sets(lines: DataFrame, shingle: int) -> DataFrame:
-    """``node`` and the distinct hashes of all its ``shingles``.
+    """``node`` and the distinct 32-bit hashes of all its ``shingles``.
 
     They are made in rows and gathered again, because a lambda over an array is interpreted and several times slower.
     """
-    hashes = (f"hash(substring(units, least(start + {2 * at}, final), {2 * shingle}))" for at in range(_SHINGLES_PER_ROW))
+    starts = (f"least(start + {2 * step}, final)" for step in range(_SHINGLES_PER_ROW))
+    hashes = (f"hash(substring(units, {start}, {2 * shingle}))" for start in starts)
     runs = _shingle_starts(lines, shingle, _SHINGLES_PER_ROW).selectExpr("node", f"array({', '.join(hashes)}) AS run")
     # Without the generator, the hashes would move into the aggregate, which is interpreted too.
     computed = runs.select("node", F.explode(F.array("run")).alias("run"))
     return computed.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("run"))).alias("shingles"))
 
 
+def _parity_sketches(sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, and a bitmap in which each of its shingles has flipped one bit."""
+    flips = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle").selectExpr(
+        "node", "size", "shiftleft(1L, shingle & 63) AS bit", f"shiftright(shingle, 6) & {_PARITY_WORDS - 1} AS word"
+    )
+    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0) AS word{word}" for word in range(_PARITY_WORDS))
+    return flips.groupBy("node", "size").agg(*map(F.expr, words))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Shared shingles cancel out, so two sets differ in at least as many shingles as their bitmaps do in bits.
+
+    The counts are added as doubles: checks for overflow would make the generated code too long to be compiled.
+    """
+    differing = " + ".join(f"double(bit_count(a.word{word} ^ b.word{word}))" for word in range(_PARITY_WORDS))
+    return F.expr(f"({differing}) * {100 + percent} <= (double(a.size) + b.size) * {100 - percent}")
+
+
 def _kept_positions(lines: DataFrame, forest: DataFrame) -> DataFrame:
     """``doc_id`` and the positions, ``kept``, of its lines that are the first of their component."""
     places = lines.select("node", "doc_id", "position")
@@ -146,9 +173,8 @@ def _kept_positions(lines: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def _keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    split = beside(docs, kept, "left").select(
-        "doc", F.coalesce("kept", F.array()).alias("kept"), F.split(F.coalesce("doc.text", F.lit("")), "\n").alias("lines")
-    )
+    lines = F.split(F.coalesce("doc.text", F.lit("")), "\n")
+    split = beside(docs, kept, "left").select("doc", F.coalesce("kept", F.array()).alias("kept"), lines.alias("lines"))
     blank = F.array_compact(F.transform("lines", lambda line, position: F.when(~line.rlike(WORD), position)))
     counted = split.withColumn("blank", blank).withColumn("n_lines", (F.size("lines") - F.size("blank")).cast("long"))
     n_removed = F.col("n_lines") - F.size("kept")

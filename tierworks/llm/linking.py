@@ -6,6 +6,7 @@ that of trying them all.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,29 @@ from pyspark.sql import functions as F
 from tierworks.llm.corpus import stored
 from tierworks.operators.components import connected_components, merge_components
 from tierworks.operators.joins import fanout_join
+from tierworks.session import tuned
 
 _ENDS = (("hub", "a"), ("other", "b"))
+# A screen is a long join condition. As one generated method, it runs four times slower than in pieces.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": 5000}
 
 
-def bucket_components(members: DataFrame, may_link: Column, contents: DataFrame, links: Column) -> DataFrame:
+class Screen(NamedTuple):
+    """A filter that loses no link: ``sketches`` sums up contents by ``node``; ``admits`` reads ``a`` and ``b``."""
+
+    sketches: Callable[[DataFrame], DataFrame]
+    admits: Column
+
+
+def bucket_components(
+    members: DataFrame, may_link: Column, contents: DataFrame, links: Column, screen: Screen | None = None
+) -> DataFrame:
     """(``node``, ``root``) for every node that is connected to a smaller one.
 
     ``members`` is a stored table of ``bucket``, ``node``, ``priority`` (the lowest leads) and whatever the cheap filter
     ``may_link`` reads from two such rows, ``a`` and ``b``. ``contents`` is a stored table with one row per ``node``;
-    ``links`` decides on two of these, again ``a`` and ``b``. It is evaluated once per pair.
+    ``links`` decides on two of these, again ``a`` and ``b``. It is evaluated once per pair. A ``screen`` spares it
+    most pairs of the second step, in which each outlier of a large group meets the whole group.
     """
     members = members.select("bucket", "node", F.struct("priority", *members.drop("bucket", "priority")).alias("b"))
     leaders = stored(members.groupBy("bucket").agg(F.min("b").alias("a")))
@@ -32,13 +46,27 @@ def bucket_components(members: DataFrame, may_link: Column, contents: DataFrame,
     divided = _divided_buckets(members, forest)
     if divided.isEmpty():
         return forest
+    if screen:
+        sketches = stored(screen.sketches(contents.join(divided, "node", "semi")))
+        sketched = F.struct("b.*", *sketches.drop("node").columns).alias("b")
+        divided = stored(divided.join(sketches, "node").select("bucket", "root", "main", sketched))
+        may_link &= screen.admits
     untried = _distinct_pairs(_across_components(divided).where(may_link)).join(with_leaders, ["low", "high"], "anti")
-    return merge_components(forest, stored(_verified(stored(untried), contents, links)))
+    with tuned(untried.sparkSession, _SHORT_METHODS):
+        untried = stored(untried)
+    return merge_components(forest, stored(_verified(untried, contents, links)))
+
+
+def bucket_links(members: DataFrame, may_link: Column, contents: DataFrame, links: Column) -> DataFrame:
+    """Every link, from its ``low`` to its ``high`` node, for the same arguments. Near copies have very many."""
+    a, b = (members.select("bucket", F.struct(*members.drop("bucket")).alias(side)) for side in "ab")
+    candidates = _distinct_pairs(fanout_join(a, b, "bucket").where("a.node < b.node").where(may_link))
+    return _verified(stored(candidates), contents, links).toDF("low", "high")
 
 
 def _divided_buckets(members: DataFrame, forest: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, with their ``root`` and the bucket's commonest, ``main``."""
-    placed = stored(members.join(forest, "node", "left").select("bucket", "b", F.coalesce("root", "node").alias("root")))
+    placed = stored(members.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node")))
     parts = placed.groupBy("bucket", "root").count().groupBy("bucket")
     largest = parts.agg(F.max(F.struct("count", "root")).root.alias("main"), F.count("*").alias("parts"))
     return stored(placed.join(stored(largest.where("parts > 1").drop("parts")), "bucket"))
@@ -57,7 +85,7 @@ def _distinct_pairs(met: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, links: Column) -> DataFrame:
-    """The hub is fetched first, in order, so its copies compress well. Pairs are verified where their other ends lie."""
+    """Hubs are fetched first, in order, so that their copies compress. A pair is verified where its other end lies."""
     hubs, others = (contents.selectExpr(f"node AS {end}", f"struct(*) AS {side}") for end, side in _ENDS)
     directed = pairs.selectExpr("hub", "if(hub = low, high, low) AS other")
     return directed.join(hubs.hint("merge"), "hub").join(others, "other").where(links).select("hub", "other")
