@@ -1,6 +1,7 @@
 """The n-gram Jaccard join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import documents, edited, jaccard_components, prose, words_of
 from tests.support import bag
 from tierworks.llm import linking
-from tierworks.llm.jaccard_join import overlap_bound, reaches_overlap, similarity_components
+from tierworks.llm.jaccard_join import overlap_bound, reaches_overlap, similar_pairs, similarity_components
 
 
 def brute_force(texts, n=5, percent=75):
@@ -30,6 +31,15 @@ def test_dense_sets_around_the_threshold(spark):
     assert bag(found) == brute_force(dict(enumerate(texts)), 1, 70)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    chance = random.Random(9)
+    sets = [set(chance.choices("abcdefghijkl", k=chance.randint(1, 12))) for _ in range(200)]
+    classes, pairs = similar_pairs(documents(spark, list(map(" ".join, sets))), n=1)
+    assert dict(classes.collect()) == dict(enumerate(map(sets.index, sets)))
+    candidates = combinations(sorted(set(map(sets.index, sets))), 2)
+    assert bag(pairs) == {(a, b): 1 for a, b in candidates if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+
+
 def test_chains_ties_and_odd_rows(spark):
     words, long_text = prose("tie", 104).split(), prose("long", 60_000)
     texts = [None, "", " \t\n", "", "Few words", "few\x0bWORDS ", "few", "É", "é", long_text, edited(long_text, 0, 900)]

@@ -6,18 +6,18 @@ comes first and meets nothing, so it is only counted: a set travels as its ``siz
 too. N-grams are compared by 56-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.llm.corpus import beside, stored, texts_of
-from tierworks.llm.linking import bucket_components
+from tierworks.llm.linking import bucket_components, bucket_links
 from tierworks.llm.repeats import Entries, bucket_count, repeated_entries
 from tierworks.llm.words import enumerate_groups, run_hashes, small_batches, split_words, starts_of
 
@@ -32,6 +32,29 @@ def similarity_components(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
     ``percent`` or more. A text of fewer words is one n-gram. One without words, or a null one, has none and links
     with nothing. Repeated rows of a document give one row.
     """
+    classes, forest = _join(docs, n, percent, bucket_components)
+    placed = classes.join(forest, "node", "left")
+    return placed.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, node) AS component_id")
+
+
+def similar_pairs(docs: DataFrame, n: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
+    """The links themselves: (``doc_id``, ``class_id``) for every document, and (``low``, ``high``) for linked classes.
+
+    A class is all documents with one set, named by the first. Unlike the components, this result grows with the
+    square of a group of near copies.
+    """
+    classes, pairs = _join(docs, n, percent, bucket_links)
+    return classes.selectExpr("doc_id", "node AS class_id"), pairs
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their component."""
+    first = similarity_components(docs, n, percent).where("doc_id = component_id").select("doc_id")
+    return beside(docs, stored(first), "semi").select("doc.*")
+
+
+def _join(docs: DataFrame, n: int, percent: int, link: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The classes of equal sets, and what ``link`` makes of their prefixes, filters and verification."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     texts = texts_of(docs)
@@ -44,16 +67,7 @@ def similarity_components(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
     length_filter = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
     positional_filter = F.least("a.remaining", "b.remaining") >= overlap
     links = F.arrow_udf(_reach_overlaps, "boolean")("a.grams", "b.grams", overlap)
-    forest = bucket_components(_prefixes(sets, percent), length_filter & positional_filter, sets, links)
-
-    placed = classes.join(forest, "node", "left")
-    return placed.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, node) AS component_id")
-
-
-def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their component."""
-    first = similarity_components(docs, n, percent).where("doc_id = component_id").select("doc_id")
-    return beside(docs, stored(first), "semi").select("doc.*")
+    return classes, link(_prefixes(sets, percent), length_filter & positional_filter, sets, links)
 
 
 def _gram_sets(batch: pa.RecordBatch, n: int) -> list[np.ndarray]:
