@@ -20,7 +20,7 @@ BASE_RULES = {
 
 def brute_force(text):
     spans = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(BASE_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -47,6 +47,15 @@ def test_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
         assert [row[f"n_{kind}"] for kind in BASE_RULES] == [",".join(expected).count(kind) for kind in BASE_RULES]
 
 
+def test_the_span_of_an_assignment_begins_with_its_name(spark):
+    docs = documents(spark, [f"😀 Api_Key = '{made_up_token(0)}' token=short", "secret:" + "0f" * 12])
+    assert bag(find_secrets(docs), "doc_id", "kind", "start", "value_start", "end") == {
+        (0, "assign", 2, 13, 47): 1,
+        (1, "assign", 0, 7, 31): 1,
+        (1, "hex", 7, 7, 31): 1,
+    }
+
+
 @pytest.mark.usefixtures("only_native_steps")
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own, bare, bare_copied, passed_on = map(made_up_token, range(5))
