@@ -70,6 +70,11 @@ def rows_shuffled_last(frame):
 
 def records_shuffled(spark, action):
     """The records that all stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action):
+    """Spark's figures for each stage of an action."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage():
@@ -80,8 +85,7 @@ def records_shuffled(spark, action):
     first = next_stage()
     action()
     tracker, stages = spark.sparkContext.statusTracker(), range(first, next_stage())
-    attempts = (context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
-    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager

@@ -22,6 +22,7 @@ from tierworks.jobs.replay import (
 from tierworks.layers import gold
 from tierworks.layers.audit import Audit
 from tierworks.layers.silver import TimeRule, imported
+from tierworks.operators.counting import rows_and_distinct
 from tierworks.operators.frames import union_tagged
 from tierworks.plans.accounting import sizes_of, table_sizes
 from tierworks.plans.corrections import backfill, withdraw_run
@@ -67,8 +68,8 @@ def object_store_append(spark: SparkSession, data_dir: str, cutoff: datetime = S
             stages[stage_no] = union_tagged("reader", readers)
         return union_tagged("stage_no", stages)
 
-    loads = by_source(spark, seen_by_readers).groupBy("stage_no", "source", "reader", "silver_ingestion_time")
-    return loads.agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("users"))
+    load = ["stage_no", "source", "reader", "silver_ingestion_time"]
+    return rows_and_distinct(by_source(spark, seen_by_readers), load, "user_id").toDF(*load, "records", "users")
 
 
 def medallion_upkeep_by_name(
