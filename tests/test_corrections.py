@@ -6,11 +6,12 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import AUDIT, bag, deliver, lines, parquet_files, utc
+from tests.support import AUDIT, bag, deliver, lines, parquet_files, records_shuffled, session_settings, utc
 from tierworks import DEVICE, SUBSCRIPTION, Audit, run_medallion
 from tierworks.cli import main
 from tierworks.layers import gold
 from tierworks.layers.silver import TimeRule
+from tierworks.plans import erasure
 from tierworks.plans.corrections import backfill, withdraw_run
 from tierworks.plans.erasure import erase_users
 from tierworks.plans.ingest import ingest, replay_quarantine
@@ -100,3 +101,29 @@ def test_no_file_keeps_an_erased_user_and_no_other_is_rewritten(spark, lake, tmp
     assert bag(lake.quarantine(DEVICE).entry.read(), "raw_line") == {"{x": 1}
     assert bag(lake.gold(gold.DEVICES).read(), "user_id", "year") == {(1, None): 1, (2, 1970): 1}
     assert bag(lake.gold(gold.DEVICE_RANKING).read(), "user_id", "rank") == {(1, 1): 1, (2, 1): 1}
+
+
+@pytest.mark.parametrize("few_requests", [True, False])
+def test_an_erasure_shuffles_the_rows_that_stay_only_if_it_must(spark, lake, tmp_path, monkeypatch, few_requests):
+    monkeypatch.setattr(erasure, "fits_broadcast", lambda *_: few_requests)
+    landing, others = tmp_path / "landing", [{"user_id": ERASED}, {}, f'{{"user_id": {ERASED}, "mod']
+    deliver(landing / "device" / "a.json", *[{"user_id": 1}] * 1000, *others)
+    deliver(landing / "subscription" / "a.json", {"user_id": 1}, *others)
+    run_medallion(spark, str(landing), lake, AUDIT)
+
+    requests = spark.range(ERASED, ERASED + 1).toDF("user_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = records_shuffled(spark, lambda: erase_users(lake, requests, AUDIT))
+    assert (shuffled < 1000) == few_requests
+    assert not files_naming(lake, ERASED)
+    assert bag(lake.gold(gold.OBT).read(), "user_id") == {1: 1000}
+    for table in (lake.bronze(DEVICE), lake.silver(DEVICE), lake.gold(gold.DEVICES)):
+        assert bag(table.read(), "user_id") == {1: 1000, None: 1}
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_tables_are_rewritten_with_zstd_unless_the_session_names_a_codec(spark, lake, settings, codec):
+    rows = spark.range(3).coalesce(1)
+    with session_settings(spark, settings):
+        lake.table("state/numbers", rows.schema).overwrite(rows)
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in parquet_files(lake.root)} == {codec}
