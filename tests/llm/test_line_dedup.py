@@ -65,3 +65,16 @@ def test_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     bands = {(row.doc_id, row.position): set(row.bands) - {None} for row in signed.collect()}
     found = sum(bool(bands[doc_id, 0] & bands[doc_id, 1]) for doc_id in range(len(pairs)))
     assert len(pairs) > 1000 and found / len(pairs) > 0.98
+
+
+@pytest.mark.parametrize("bands, groups", [(12, 4), (5, 2)])
+def test_several_bands_share_a_group_of_the_aggregate(spark, bands, groups):
+    signed = _signed_lines(documents(spark, [prose(seed, 200) for seed in range(10)]), LineSimilarity(bands=bands))
+    assert [len(set(row.bands) - {None}) for row in signed.collect()] == [bands] * 10
+
+    step, sizes = signed._jdf.queryExecution().executedPlan().executedPlan().plan(), []
+    while step.children().nonEmpty():
+        if step.nodeName() == "HashAggregate":
+            sizes.append(step.metrics().apply("numOutputRows").value())
+        step = step.children().head()
+    assert max(sizes) == 10 * groups
