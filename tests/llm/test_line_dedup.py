@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import documents, edited, jaccard_components, prose
 from tests.support import bag
+from tierworks.llm import line_dedup
 from tierworks.llm.line_dedup import LineSimilarity, _signed_lines, dedup_lines
 
 
@@ -78,3 +79,11 @@ def test_several_bands_share_a_group_of_the_aggregate(spark, bands, groups):
             sizes.append(step.metrics().apply("numOutputRows").value())
         step = step.children().head()
     assert max(sizes) == 10 * groups
+
+
+def test_shortcuts_keep_a_pair_that_is_exactly_at_the_threshold(spark):
+    sets = spark.createDataFrame([(n, list(range(n))) for n in (74, 75, 100)], "node bigint, shingles array<int>")
+    sketches = line_dedup._parity_sketches(sets)
+    for rows, admits in [(sets, line_dedup._similar(75)), (sketches, line_dedup._may_be_similar(75))]:
+        a, b = (rows.selectExpr(f"struct(*) AS {side}") for side in "ab")
+        assert bag(a.join(b, admits).where("a.node < b.node"), "a.node", "b.node") == {(74, 75): 1, (75, 100): 1}
