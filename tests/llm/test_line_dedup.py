@@ -5,9 +5,10 @@ import random
 import pytest
 
 from tests.llm.support import documents, edited, jaccard_components, prose
-from tests.support import bag
+from tests.support import bag, session_settings, stages_of
 from tierworks.llm import line_dedup
 from tierworks.llm.line_dedup import LineSimilarity, _signed_lines, dedup_lines
+from tierworks.operators.skew import MIN_ROWS_SETTING
 
 
 def shingles(line):
@@ -87,3 +88,37 @@ def test_shortcuts_keep_a_pair_that_is_exactly_at_the_threshold(spark):
     for rows, admits in [(sets, line_dedup._similar(75)), (sketches, line_dedup._may_be_similar(75))]:
         a, b = (rows.selectExpr(f"struct(*) AS {side}") for side in "ab")
         assert bag(a.join(b, admits).where("a.node < b.node"), "a.node", "b.node") == {(74, 75): 1, (75, 100): 1}
+
+
+def test_finding_candidates_shuffles_texts_once_and_no_row_per_band(spark):
+    lines = [prose(seed, 150) for seed in range(3000)]
+    lines += [edited(line, 0, 1) for line in lines[:10]]
+    docs = documents(spark, ["\n".join(lines[start : start + 10]) for start in range(0, len(lines), 10)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: dedup_lines(docs))
+    assert sum(stage.shuffleWriteBytes() > sum(map(len, lines)) / 2 for stage in stages) == 1
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * len(lines)
+
+
+def test_different_lines_with_one_digest_keep_their_own_near_copies(spark):
+    # The second line is made up for the test, to have the hash of the first.
+    one, other = "an ordinary line", "ghqmgkdmx4la1ta9"
+    docs = documents(spark, [one, other, other, f"{one}s", f"{other}s"])
+    assert docs.where("doc_id < 2").selectExpr("xxhash64(text)").distinct().count() == 1
+    assert dict(dedup_lines(docs).select("doc.doc_id", "doc.text").collect()) == {0: one, 1: other, 2: "", 3: "", 4: ""}
+
+
+@pytest.mark.parametrize("blocks, hot", [(1, []), (7, []), (100, [5 << 40])])
+def test_blocks_keep_every_line_of_a_shared_band(spark, blocks, hot):
+    shared = [(bucket, digest) for bucket in (-(2**63), -1, 0, 2**63 - 1) for digest in (-1, 1)]
+    shared += [(5 << 40, digest) for digest in range(50)]
+    alone = [(digest << 40, digest) for digest in range(6, 200)]
+    members = spark.createDataFrame(shared + alone, "bucket bigint, digest bigint").repartition(3)
+    assert bag(line_dedup._shared_bands(members, blocks, hot)) == dict.fromkeys(shared, 1)
+
+
+def test_the_sample_finds_hot_bands_within_one_long_document(spark):
+    crowd = "\n".join(f"{prose('crowd', 60)} {number}" for number in range(4000))
+    with session_settings(spark, {MIN_ROWS_SETTING: "1000"}):
+        band_count, hot = line_dedup._estimate_bands(documents(spark, [crowd]), LineSimilarity())
+    assert band_count == pytest.approx(12 * 4000, rel=0.2) and len(hot) == 12
